@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coverbook.feeds import CLAIMS, FACT_FEEDS, PAYMENTS, POLICIES
 from coverbook.functions.money import MONEY, money_sum
-from coverbook.functions.periods import Grain, period_end, period_of, yearmonth
+from coverbook.functions.periods import Grain, period_end, period_of, within, yearmonth
 from coverbook.operators.timeseries import standing_totals
 from coverbook.plans.book import Book
 from coverbook.plans.ledger import sum_ledger
@@ -38,7 +38,7 @@ def claims_outside_term(book: Book) -> DataFrame:
     return (
         book.rows(CLAIMS, ["policy_type", *TERM])
         .groupBy("policy_type", timing)
-        .agg(F.count("*").alias("claim_count"), money_sum("claim_amount").alias("claims"))
+        .agg(F.count("*").alias("claim_count"), money_sum("claims", "claim_amount"))
     )
 
 
@@ -86,7 +86,7 @@ def premium_earned(book: Book, run_date: date) -> DataFrame:
         .agg(
             F.zeroifnull(F.sum("policies")).alias("policies_in_force"),
             (F.zeroifnull(F.sum(premium_days)) / DAYS_PER_YEAR).cast(MONEY).alias("earned_premium"),
-            money_sum("total_payments").alias("total_payments"),
+            money_sum("total_payments"),
         )
     )
 
@@ -100,20 +100,18 @@ def mart_reconciliation(book: Book, run_date: date) -> DataFrame:
         .agg(F.sum("amount").alias("amount"))
     )
     months = reported_periods(sums.where("feed = 'payments'"), Grain.MONTH, run_date)
-    quarters = sorted({month // Grain.QUARTER.months for month in months})
-
-    in_months = F.col("period").between(months.start, months.stop - 1)
+    quarters = range(months[0] // 3, months[-1] // 3 + 1) if months else months
     parts = {
-        "all_time": F.lit(True),
-        "undated": F.isnull("period"),
-        "in_monthly": in_months,
-        "outside_months": ~in_months,
-        "in_quarterly": F.col("in_force") & F.floor(F.col("period") / Grain.QUARTER.months).isin(quarters),
+        "all_time": None,
+        "undated": "period IS NULL",
+        "in_monthly": within(months),
+        "outside_months": f"NOT {within(months)}",
+        "in_quarterly": f"in_force AND {within(quarters, 'period DIV 3')}",
     }
     every_kind = F.lit([feed.name for feed in FACT_FEEDS])
     kinds = F.when(F.isnull("feed"), every_kind).otherwise(F.array("feed"))
     return (
         sums.withColumn("kind", F.explode(kinds))
         .groupBy("policy_type", "kind")
-        .agg(*(money_sum(F.when(rows, F.col("amount"))).alias(part) for part, rows in parts.items()))
+        .agg(*(money_sum(part, "amount", rows) for part, rows in parts.items()))
     )

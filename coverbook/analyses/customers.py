@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coverbook.analyses.coverage import TERM, is_in_force
 from coverbook.feeds import CLAIMS, POLICIES
 from coverbook.functions.money import MONEY, money_sum
-from coverbook.functions.periods import Grain, yearquarter
+from coverbook.functions.periods import Grain, within, yearquarter
 from coverbook.operators.components import connected_components
 from coverbook.operators.ranking import highest_first, running_totals, top_per_group
 from coverbook.plans.book import Book, HistoryBook
@@ -33,9 +33,8 @@ def loss_streaks(book: Book, run_date: date, min_quarters: int = 2) -> DataFrame
     """Each unbroken run of quarters in which a customer's policies in force lost money."""
     ledger = book.ledger(inherited=["customer_id", *TERM]).withColumn("in_force", is_in_force())
     totals = PeriodTotals.of(ledger, ["customer_id", "in_force"], Grain.QUARTER, run_date)
-    reported = F.col("period").between(totals.periods.start, totals.periods.stop - 1)
     losing = (
-        totals.sums.where(F.col("in_force") & reported)
+        totals.sums.where(f"in_force AND {within(totals.periods)}")
         .withColumn("net_income", F.expr("total_payments + total_endorsements - claims"))
         .where("net_income < 0")
     )
@@ -45,7 +44,7 @@ def loss_streaks(book: Book, run_date: date, min_quarters: int = 2) -> DataFrame
         yearquarter(F.min("period")).alias("first_quarter"),
         yearquarter(F.max("period")).alias("last_quarter"),
         F.count("*").cast("int").alias("quarters"),
-        money_sum("net_income").alias("net_income"),
+        money_sum("net_income"),
     )
     return streaks.where(F.col("quarters") >= min_quarters).drop("streak")
 
@@ -53,7 +52,7 @@ def loss_streaks(book: Book, run_date: date, min_quarters: int = 2) -> DataFrame
 def claims_concentration(book: Book) -> DataFrame:
     """All customers with claims, largest first, with their running share of the total."""
     claims = book.rows(CLAIMS, ["customer_id"])
-    customers = materialize(claims.groupBy("customer_id").agg(money_sum("claim_amount").alias("claims")))
+    customers = materialize(claims.groupBy("customer_id").agg(money_sum("claims", "claim_amount")))
     order = highest_first("claims", ["customer_id"])
     ranked = running_totals(customers, order, {"place": F.lit(1), "running_claims": "claims"})
     all_claims = customers.agg(F.sum("claims").cast("double")).scalar()
@@ -81,6 +80,6 @@ def linked_customer_risk(book: HistoryBook) -> DataFrame:
         members.toDF("customer_id", "group_id")
         .join(totals, "customer_id", "left")
         .groupBy("group_id")
-        .agg(F.count("*").alias("customers"), *(money_sum(m).alias(m) for m in MEASURES))
+        .agg(F.count("*").alias("customers"), *map(money_sum, MEASURES))
     )
     return groups.select("group_id", "customers", *income_and_losses())

@@ -27,9 +27,8 @@ def risk_all_segments(book: Book) -> DataFrame:
 
     The cube is taken over the finest segments' totals, so it multiplies those and not the facts.
     """
-    sums = (money_sum(measure).alias(measure) for measure in MEASURES)
     cube = segment_totals(book, SEGMENT).cube(*SEGMENT)
-    totals = cube.agg(F.expr(LEVEL), F.sum("policies").alias("policies"), *sums)
+    totals = cube.agg(F.expr(LEVEL), F.sum("policies").alias("policies"), *map(money_sum, MEASURES))
     return totals.select("level", *SEGMENT, "policies", *income_and_losses())
 
 

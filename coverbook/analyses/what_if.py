@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.feeds import FACT_FEEDS, PAYMENTS, POLICIES
+from coverbook.feeds import PAYMENTS, POLICIES
 from coverbook.functions.money import money_sum
 from coverbook.operators.relational import union_all
 from coverbook.operators.versions import latest_version
@@ -16,20 +16,19 @@ from coverbook.plans.ledger import LEDGER_KEY, has_valid_amount, sum_ledger
 from coverbook.plans.totals import attach_totals, income_and_losses, segment_ledger, segment_totals
 from coverbook.tables import CURRENT, Table
 
-# The sign that an endorsement's type implies for its amount.
-ENDORSEMENT_SIGNS = {"Coverage Increase": 1, "Coverage Decrease": -1, "Cancellation": -1}
+# The sign that an endorsement's type implies for its amount; null if it implies none.
+IMPLIED_SIGN = """
+    CASE endorsement_type
+        WHEN 'Coverage Increase' THEN 1
+        WHEN 'Coverage Decrease' THEN -1
+        WHEN 'Cancellation' THEN -1
+    END"""
 
 POLICIES_WITH_PLACEHOLDERS = Table(
     "trn_policies_with_placeholders", {**CURRENT[POLICIES].types, "is_placeholder": "boolean"}
 )
 
 
-def implied_sign() -> Column:
-    """The sign that a ledger row's endorsement type implies; null if it implies none."""
-    signs = " ".join(f"WHEN '{name}' THEN {sign}" for name, sign in ENDORSEMENT_SIGNS.items())
-    return F.expr(f"CASE endorsement_type {signs} END")
-
-
 def loss_ratio_sign_rules(book: HistoryBook) -> DataFrame:
     """Each type's loss ratio as sent, with endorsements signed by type, and with absolute payments.
 
@@ -41,13 +40,12 @@ def loss_ratio_sign_rules(book: HistoryBook) -> DataFrame:
         lambda feed, rows: rows.withColumn(feed.amount, F.abs(feed.amount)) if feed is PAYMENTS else rows
     )
     absolute = made_positive.ledger([PAYMENTS], by).withColumn("feed", F.lit("absolute"))
+    signed_by_type = f"ifnull({IMPLIED_SIGN} * abs(amount), amount)"
     totals = sum_ledger(
         segment_ledger(book, by).unionByName(absolute),
         by,
-        money_sum(F.expr("if(feed = 'absolute', amount, NULL)")).alias("absolute_payments"),
-        money_sum(
-            F.when(F.col("feed") == "endorsements", F.ifnull(implied_sign() * F.abs("amount"), "amount"))
-        ).alias("signed_endorsements"),
+        money_sum("absolute_payments", "amount", where="feed = 'absolute'"),
+        money_sum("signed_endorsements", signed_by_type, where="feed = 'endorsements'"),
     )
     rules = totals.withColumnsRenamed({"total_payments": "paid", "total_endorsements": "endorsed"})
     rules = rules.selectExpr(

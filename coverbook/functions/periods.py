@@ -51,6 +51,11 @@ def period_spine(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
+def within(periods: range, period: str = "period") -> str:
+    """The SQL condition that a period is one of ``periods``."""
+    return f"({period} BETWEEN {periods.start} AND {periods.stop - 1})"
+
+
 def yearmonth(month: ColumnOrName) -> Column:
     """A monthly period written as a number such as 202503."""
     month = as_column(month)

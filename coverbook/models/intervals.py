@@ -29,7 +29,7 @@ def loss_ratio_intervals(book: Book, confidence: float = 0.9) -> DataFrame:
     """
     policies = policy_totals(book, ["policy_type"])
     block = F.pmod(F.xxhash64("policy_id"), F.lit(BLOCKS)).alias("block")
-    sums = [money_sum(measure).alias(measure) for measure in ("income", "losses")]
+    sums = [money_sum("income"), money_sum("losses")]
     blocks = materialize(
         policies.select("policy_type", block, *income_and_losses())
         .groupBy("policy_type", "block")

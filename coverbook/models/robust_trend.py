@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coverbook.feeds import CLAIMS, PAYMENTS
 from coverbook.functions.money import money_sum
+from coverbook.functions.periods import within
 from coverbook.plans.book import Book
 from coverbook.plans.totals import monthly_totals
 
@@ -34,10 +35,9 @@ def least_absolute_lines(
     value per period, with zeros for idle ones. Under two periods there is no line.
     """
     count = len(periods)
-    reported = F.col("period").between(periods.start, periods.stop - 1)
-    entry = F.when(reported, F.struct("period", F.col(measure).cast("double")))
+    entry = F.when(F.expr(within(periods)), F.struct("period", F.col(measure).cast("double")))
     series = sums.groupBy(*keys).agg(
-        money_sum(F.when(reported, F.col(measure))).alias("total"),
+        money_sum("total", measure, within(periods)),
         F.map_from_entries(F.collect_list(entry)).alias("by_period"),
     )
     all_periods = F.when(F.lit(count > 1), F.sequence(F.lit(periods.start), F.lit(periods.stop - 1)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.analyses.what_if import implied_sign
+from coverbook.analyses.what_if import IMPLIED_SIGN
 from coverbook.operators.joins import look_up
 from coverbook.operators.ranking import highest_first, running_totals
 from coverbook.plans.book import Book
@@ -26,7 +26,7 @@ SIGNALS = {
     "dated before the term": f"datediff(effective_date, fact_date) > {GRACE_DAYS}",
     "dated after the term": f"datediff(fact_date, expiration_date) > {GRACE_DAYS}",
     "dated after it was received": "fact_date > date(loaded_at)",
-    "sign contradicts the type": "amount * implied_sign < 0",
+    "sign contradicts the type": f"amount * {IMPLIED_SIGN} < 0",
 }
 
 
@@ -62,8 +62,7 @@ def suspect_records(book: Book) -> DataFrame:
 def _with_signs(book: Book) -> DataFrame:
     """The ledger with each fact's size in ``deviations``, and one flag per signal in ``signs``."""
     ledger = book.ledger(inherited=["policy_type", "effective_date", "expiration_date", "premium"])
-    size = F.expr("ln(abs(amount)) - ln(premium)")
-    facts = materialize(ledger.withColumns({"size": size, "implied_sign": implied_sign()}))
+    facts = materialize(ledger.withColumn("size", F.expr("ln(abs(amount)) - ln(premium)")))
 
     sizes = facts.groupBy(*PEERS).agg(F.avg("size").alias("mean"), F.stddev("size").alias("spread"))
     bookings = facts.dropna(subset=BOOKING).groupBy(*BOOKING).agg(F.count("*").alias("bookings"))

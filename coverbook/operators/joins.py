@@ -67,6 +67,11 @@ class ParentLink:
         # Both sides of a join, and every retry, must see the very same list.
         return cls(key, materialize(find_hot_keys(children, key)))
 
+    @property
+    def broadcasts(self) -> bool:
+        """Whether joining costs no shuffle of the children."""
+        return self.hot_keys is None
+
     def join(
         self,
         children: DataFrame,
@@ -77,7 +82,7 @@ class ParentLink:
         """An inner, left, semi or anti join on the key and, optionally, a further condition."""
         parents = parents.withColumnRenamed(self.key, "_parent_key")
         matches = f"{self.key} = _parent_key"
-        if self.hot_keys is None:
+        if self.broadcasts:
             parents = F.broadcast(parents)
         else:
             children, parents = self._spread(children), self._repeat(parents)

@@ -31,4 +31,4 @@ def filter_date_range(
 
 def roll_up(rows: DataFrame, by: Sequence[ColumnOrName], measures: Iterable[str]) -> DataFrame:
     """Sum money columns to a coarser grain, under their own names."""
-    return rows.groupBy(*by).agg(*(money_sum(measure).alias(measure) for measure in measures))
+    return rows.groupBy(*by).agg(*map(money_sum, measures))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions import ColumnOrName
-from coverbook.functions.periods import period_spine
+from coverbook.functions.periods import period_spine, within
 
 
 def densify_periods(
@@ -24,8 +24,7 @@ def densify_periods(
     other periods, or of none, only make their key appear.
     """
     before_first = periods.start - 1
-    in_range = f"period >= {periods.start} AND period < {periods.stop}"
-    placed = sums.withColumn("_own", F.expr(f"if({in_range}, period, {before_first})"))
+    placed = sums.withColumn("_own", F.expr(f"if({within(periods)}, period, {before_first})"))
     following = F.lead("_own", default=periods.stop).over(Window.partitionBy(*keys).orderBy("_own"))
     covered = period_spine(F.greatest("_own", F.lit(periods.start)), F.col("_next") - 1)
     filled = placed.withColumn("_next", following).withColumn("period", F.explode(covered))

@@ -52,8 +52,7 @@ class Book:
 
     def rows(self, feed: Feed, inherited: Sequence[str] = ()) -> DataFrame:
         """One row per id, with the ``inherited`` columns of its parent or grandparent."""
-        rows = self.table(feed)
-        return self.with_parent(rows, [feed], inherited) if inherited else rows
+        return self._inherit(self.table(feed), [feed], inherited)
 
     def select(self, feed: Feed, columns: Sequence[str]) -> DataFrame:
         """Just some columns of :meth:`rows`, whether they are the feed's own or inherited."""
@@ -61,21 +60,17 @@ class Book:
 
     def ledger(self, feeds: Sequence[Feed] = FACT_FEEDS, inherited: Sequence[str] = ()) -> DataFrame:
         """The facts as ledger rows, with ``inherited`` columns of their policy or customer."""
-        facts = self.stored_facts(feeds)
-        return self.with_parent(facts, feeds, inherited) if inherited else facts
+        return self._inherit(self.stored_facts(feeds), feeds, inherited)
 
     def stored_facts(self, feeds: Sequence[Feed] = FACT_FEEDS) -> DataFrame:
         """Every row of the fact tables, as ledger rows."""
         return union_all(as_ledger(feed, self.table(feed)) for feed in feeds)
 
-    def with_parent(
-        self, rows: DataFrame, feeds: Sequence[Feed], inherited: Sequence[str] = ()
-    ) -> DataFrame:
-        """The rows of ``feeds`` whose parent is in the book, with its ``inherited`` columns."""
-        parent, link = feeds[0].parent, self.link(*feeds)
-        if not inherited:
-            return link.keep_with_parent(rows, self.ids(parent))
-        return link.join(rows, self.select(parent, [parent.key, *inherited]))
+    def _inherit(self, rows: DataFrame, feeds: Sequence[Feed], columns: Sequence[str]) -> DataFrame:
+        if not columns:
+            return rows
+        parent = feeds[0].parent
+        return self.link(*feeds).join(rows, self.select(parent, [parent.key, *columns]))
 
 
 class HistoryBook(Book):
@@ -84,8 +79,6 @@ class HistoryBook(Book):
     A version is valid if its parent is in the book and, for claims and payments, its amount is
     above zero. Each id stands at its latest valid version, so a bad new version leaves the last
     good one in place, and an orphan enters as soon as its parent exists.
-
-    The join that validates a version also brings its inherited columns, which saves a shuffle.
     """
 
     TABLES = HISTORY
@@ -101,24 +94,52 @@ class HistoryBook(Book):
         earlier = F.col("loaded_at") < wall_clock(cutoff)
         return self.derived(lambda _, history: history.where(earlier))
 
+    def ids(self, feed: Feed) -> DataFrame:
+        if not feed.parent:
+            return super().ids(feed)
+        versions = keep_positive(self.table(feed), feed).select(feed.key, feed.parent.key)
+        return self.link(feed).keep_with_parent(versions, self.ids(feed.parent)).select(feed.key)
+
     def valid_versions(self, feed: Feed, inherited: Sequence[str] = ()) -> DataFrame:
         """All of a feed's versions that qualify for the book."""
-        return self._valid(feed, CURRENT[feed].columns, inherited)
-
-    def ids(self, feed: Feed) -> DataFrame:
-        keys = [feed.key, feed.parent.key] if feed.parent else [feed.key]
-        return self._valid(feed, keys).select(feed.key)
+        return self._valid_versions([feed], inherited)[feed]
 
     def rows(self, feed: Feed, inherited: Sequence[str] = ()) -> DataFrame:
-        return latest_version(self.valid_versions(feed, inherited), [feed.key])
+        early, late = self._when_to_inherit([feed], inherited)
+        latest = latest_version(self.valid_versions(feed, early), [feed.key])
+        return self._inherit(latest, [feed], late)
 
     def ledger(self, feeds: Sequence[Feed] = FACT_FEEDS, inherited: Sequence[str] = ()) -> DataFrame:
-        versions = self.stored_facts(feeds).where(has_valid_amount())
-        return latest_version(self.with_parent(versions, feeds, inherited), LEDGER_KEY)
-
-    def _valid(self, feed: Feed, columns: Sequence[str], inherited: Sequence[str] = ()) -> DataFrame:
-        versions = keep_positive(self.table(feed), feed).select(*columns)
-        return self.with_parent(versions, [feed], inherited) if feed.parent else versions
+        early, late = self._when_to_inherit(feeds, inherited)
+        latest = union_all(
+            as_ledger(feed, latest_version(versions, [feed.key]), early)
+            for feed, versions in self._valid_versions(feeds, early).items()
+        )
+        return self._inherit(latest, feeds, late)
+
+    def _when_to_inherit(
+        self, feeds: Sequence[Feed], columns: Sequence[str]
+    ) -> tuple[Sequence[str], Sequence[str]]:
+        """The columns to join before, and those to join after, choosing the latest versions.
+
+        If validating the versions takes a shuffle, that join brings the columns too and saves
+        another. If the parents are broadcast, joining later keeps the shuffled rows narrow.
+        """
+        return (columns, ()) if columns and not self.link(*feeds).broadcasts else ((), columns)
+
+    def _valid_versions(
+        self, feeds: Sequence[Feed], inherited: Sequence[str]
+    ) -> dict[Feed, DataFrame]:
+        """The valid versions of feeds that share a parent, all joined to one shuffle of it."""
+        versions = {f: keep_positive(self.table(f), f).select(*CURRENT[f].columns) for f in feeds}
+        if not (parent := feeds[0].parent):
+            return versions
+        link = self.link(*feeds)
+        if inherited:
+            join, parents = link.join, self.select(parent, [parent.key, *inherited])
+        else:
+            join, parents = link.keep_with_parent, self.ids(parent)
+        return {feed: join(rows, parents) for feed, rows in versions.items()}
 
 
 def keep_positive(versions: DataFrame, feed: Feed) -> DataFrame:

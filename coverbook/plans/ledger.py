@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coverbook.feeds import FACT_FEEDS, Feed
 from coverbook.functions import ColumnOrName
-from coverbook.functions.money import LOSS_STATUSES, MONEY
+from coverbook.functions.money import LOSS_STATUSES, money_sum_sql
 
 # Each feed's columns keep their relative order, so ties between versions are broken in the
 # ledger exactly as in the feed's own table.
@@ -33,14 +33,11 @@ MEASURES = {
     "claims": "feed = 'claims'",
 }
 
-MEASURE_SUMS = [
-    f"CAST(ifnull(sum(amount) FILTER (WHERE {rows}), 0) AS {MONEY}) AS {measure}"
-    for measure, rows in MEASURES.items()
-]
+MEASURE_SUMS = [f"{money_sum_sql('amount', rows)} AS {name}" for name, rows in MEASURES.items()]
 
 
-def as_ledger(feed: Feed, rows: DataFrame) -> DataFrame:
-    """Versions or current rows of one fact feed in the ledger's columns."""
+def as_ledger(feed: Feed, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Versions or current rows of one fact feed in the ledger's columns, plus those to ``keep``."""
     sources = {
         **{column: column for column in (*feed.columns, "loaded_at")},
         "record_id": feed.key,
@@ -52,7 +49,8 @@ def as_ledger(feed: Feed, rows: DataFrame) -> DataFrame:
         *(
             f"CAST({sources.get(column, 'NULL')} AS {sql_type}) AS {column}"
             for column, sql_type in LEDGER_TYPES.items()
-        )
+        ),
+        *keep,
     )
 
 

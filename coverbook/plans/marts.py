@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache
 
@@ -50,9 +50,12 @@ def loss_ratio_monthly(book: Book, run_date: date) -> DataFrame:
     return _loss_ratio_monthly(monthly_totals(book, ["policy_type"], run_date))
 
 
-def segment_monthly(book: Book, run_date: date) -> DataFrame:
-    """Payments and claims of each type, state and industry in every month since the first payment."""
-    return _segment_monthly(monthly_totals(book, SEGMENT, run_date, [CLAIMS, PAYMENTS]))
+def segment_monthly(book: Book, run_date: date, by: Sequence[str] = SEGMENT) -> DataFrame:
+    """Payments and claims of each segment in every month since the first payment.
+
+    The stored mart is by type, state and industry. A one-off report can ask for fewer labels.
+    """
+    return _segment_monthly(monthly_totals(book, by, run_date, [CLAIMS, PAYMENTS]))
 
 
 def customer_risk(book: Book) -> DataFrame:
@@ -122,4 +125,5 @@ def _loss_ratio_monthly(totals: PeriodTotals) -> DataFrame:
 
 
 def _segment_monthly(totals: PeriodTotals) -> DataFrame:
-    return SEGMENT_MONTHLY.conform(totals.dense().withColumn("yearmonth", yearmonth("period")))
+    measures = [column for column in SEGMENT_MONTHLY.columns if column in MEASURES]
+    return totals.dense().select(yearmonth("period").alias("yearmonth"), *totals.by, *measures)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverbook import tables
 from coverbook.functions.money import loss_ratio, losses
 from coverbook.functions.text import concat_label
 from coverbook.operators.joins import join_null_safe
 from coverbook.operators.ranking import highest_first, rank_list, top_and_bottom
 from coverbook.operators.relational import roll_up
 from coverbook.operators.timeseries import linear_trend
+from coverbook.sources.warehouse import Warehouse
 
 # Above this loss ratio, claims cost more than the business brought in.
 BREAK_EVEN = 1
@@ -120,6 +122,29 @@ def exposure_by_customer(policy_quarterly: DataFrame, key: str = "customer_name"
     return roll_up(policy_quarterly, [key, "yearquarter"], _EXPOSURE_SUMS)
 
 
+# The mart from which each report is made.
+REPORT_MARTS = {
+    loss_ratio_ranking: tables.LOSS_RATIO_BY_TYPE,
+    loss_ratio_for_year: tables.LOSS_RATIO_MONTHLY,
+    trend_by_policy_type: tables.SEGMENT_MONTHLY,
+    trend_by_state: tables.SEGMENT_MONTHLY,
+    trend_by_industry: tables.SEGMENT_MONTHLY,
+    trend_extreme_segments: tables.SEGMENT_MONTHLY,
+    risk_by_customer: tables.CUSTOMER_RISK,
+    risk_by_state: tables.CUSTOMER_RISK,
+    risk_by_industry: tables.CUSTOMER_RISK,
+    risk_by_state_industry: tables.CUSTOMER_RISK,
+    risk_by_state_policy_type: tables.CUSTOMER_RISK,
+    exposure_by_quarter: tables.POLICY_QUARTERLY,
+    exposure_by_customer: tables.POLICY_QUARTERLY,
+}
+
+
+def stored_report(warehouse: Warehouse, report: Callable[..., DataFrame], **parameters) -> DataFrame:
+    """Run one of the reports above on its mart as the warehouse holds it."""
+    return report(warehouse.read(REPORT_MARTS[report]), **parameters)
+
+
 def _trend_report(trends: DataFrame, by: Sequence[str]) -> DataFrame:
     leading = [*by, "yearmonth", "month_index"]
     others = [column for column in trends.columns if column not in leading]

@@ -41,13 +41,14 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 def plain_sql(name: str) -> str | None:
     """A query's result, with its default parameters, as DuckDB SQL over the dataset's tables.
 
-    The file ``sql/<name>.sql`` may name, in a ``-- uses:`` comment, common table expressions from
-    ``sql/shared`` to put before it. Estimates and models have no exact statement and give ``None``.
+    It comes from ``sql/<name>.sql``. Queries without a single exact statement give ``None``.
     """
     path = SQL / f"{name}.sql"
-    if not path.is_file():
-        return None
-    query = path.read_text()
+    return with_shared_sql(path.read_text()) if path.is_file() else None
+
+
+def with_shared_sql(query: str) -> str:
+    """Put before a query the table expressions in ``sql/shared`` that its ``-- uses:`` line names."""
     used = [line.removeprefix(USES).split() for line in query.splitlines() if line.startswith(USES)]
     shared = [(SQL / "shared" / f"{part}.sql").read_text() for parts in used for part in parts]
     return f"WITH\n{', '.join(shared)}SELECT * FROM (\n{query})" if shared else query

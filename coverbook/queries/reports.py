@@ -25,24 +25,27 @@ def loss_ratio_for_year(
 
 def trend_by_policy_type(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Monthly payments and claims by status per policy type, with trend lines."""
-    return reports.trend_by_policy_type(marts.segment_monthly(open_book(spark, data_dir), run_date))
+    mart = marts.segment_monthly(open_book(spark, data_dir), run_date, ["policy_type"])
+    return reports.trend_by_policy_type(mart)
 
 
 def trend_by_state(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Monthly payments and claims per state, with trend lines."""
-    return reports.trend_by_state(marts.segment_monthly(open_book(spark, data_dir), run_date))
+    mart = marts.segment_monthly(open_book(spark, data_dir), run_date, ["state"])
+    return reports.trend_by_state(mart)
 
 
 def trend_by_industry(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Monthly payments and claims per industry, with trend lines."""
-    return reports.trend_by_industry(marts.segment_monthly(open_book(spark, data_dir), run_date))
+    mart = marts.segment_monthly(open_book(spark, data_dir), run_date, ["industry"])
+    return reports.trend_by_industry(mart)
 
 
 def trend_extreme_segments(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Monthly payments, claims and trend lines of the five best and worst types and states."""
-    mart = marts.segment_monthly(open_book(spark, data_dir), run_date)
+    mart = marts.segment_monthly(open_book(spark, data_dir), run_date, ["policy_type", "state"])
     return reports.trend_extreme_segments(mart)
 
 

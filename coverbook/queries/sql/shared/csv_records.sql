@@ -13,11 +13,11 @@ csv_fields AS (
 ),
 csv_values AS (
     SELECT *,
-           [if(x ~ '[+-]?[0-9]+', try_cast(x AS BIGINT), NULL) FOR x IN f] AS id,
-           [if(x ~ '[0-9]{4}-[0-9]{2}-[0-9]{2}' AND x >= '0001', try_cast(x AS DATE), NULL)
-            FOR x IN f] AS day,
-           [if(x ~ '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)', try_cast(x AS DECIMAL(12, 2)), NULL)
-            FOR x IN f] AS large,
+           [if(regexp_full_match(x, '[+-]?[0-9]+'), try_cast(x AS BIGINT), NULL) FOR x IN f] AS id,
+           [if(regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND x >= '0001',
+               try_cast(x AS DATE), NULL) FOR x IN f] AS day,
+           [if(regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'),
+               try_cast(x AS DECIMAL(12, 2)), NULL) FOR x IN f] AS large,
            [try_cast(x AS DECIMAL(8, 2)) FOR x IN large] AS small
     FROM csv_fields
 ),

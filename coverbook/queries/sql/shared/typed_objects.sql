@@ -11,13 +11,14 @@ object_fields AS (
     WHERE json_type(object) = 'OBJECT'
 ),
 typed_objects AS (
-    SELECT if(f[1] ~ '[+-]?[0-9]+', try_cast(f[1] AS BIGINT), NULL) AS endorsement_id,
-           if(f[2] ~ '[+-]?[0-9]+', try_cast(f[2] AS BIGINT), NULL) AS policy_id,
+    SELECT if(regexp_full_match(f[1], '[+-]?[0-9]+'), try_cast(f[1] AS BIGINT), NULL)
+               AS endorsement_id,
+           if(regexp_full_match(f[2], '[+-]?[0-9]+'), try_cast(f[2] AS BIGINT), NULL) AS policy_id,
            f[3] AS endorsement_type,
-           if(f[4] ~ '[0-9]{4}-[0-9]{2}-[0-9]{2}' AND f[4] >= '0001', try_cast(f[4] AS DATE), NULL)
-               AS endorsement_date,
-           if(f[5] ~ '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)', try_cast(f[5] AS DECIMAL(8, 2)), NULL)
-               AS endorsement_amount,
+           if(regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND f[4] >= '0001',
+              try_cast(f[4] AS DATE), NULL) AS endorsement_date,
+           if(regexp_full_match(f[5], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'),
+              try_cast(f[5] AS DECIMAL(8, 2)), NULL) AS endorsement_amount,
            loaded_at
     FROM object_fields
     WHERE (f[1] ISNULL OR endorsement_id NOTNULL) AND (f[2] ISNULL OR policy_id NOTNULL)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverbook.feeds import CSV_FEEDS, Feed
-from coverbook.functions.money import MONEY, money_sum
+from coverbook.functions.money import MONEY, money_sum_sql
 from coverbook.operators.relational import union_all
 from coverbook.session import run_together
 from coverbook.sources.csv_files import locate_lines, mark_headers, parse_csv_lines
@@ -74,6 +74,6 @@ def _file_counts(lines: DataFrame, accepted: dict[Feed, DataFrame]) -> DataFrame
         .agg(
             F.count("stored").alias("accepted"),
             F.expr("sum(sent) - count(stored) AS skipped"),
-            F.when(has_amounts, money_sum("amount")).alias("amount"),
+            F.when(has_amounts, F.expr(money_sum_sql("amount"))).alias("amount"),
         )
     )

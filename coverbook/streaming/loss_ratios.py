@@ -70,7 +70,7 @@ def _restated(ratios: DataFrame, changes: DataFrame) -> DataFrame:
     return (
         ratios.unionByName(differences.select(*CELL, "facts", *income_and_losses()))
         .groupBy(*CELL)
-        .agg(F.sum("facts").alias("facts"), *(money_sum(m).alias(m) for m in ("income", "losses")))
+        .agg(F.sum("facts").alias("facts"), money_sum("income"), money_sum("losses"))
         .where("facts > 0")
         .withColumn("loss_ratio", safe_ratio("losses", "income"))
     )
