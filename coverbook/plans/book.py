@@ -15,7 +15,7 @@ from coverbook.functions.periods import wall_clock
 from coverbook.operators.joins import ParentLink
 from coverbook.operators.relational import union_all
 from coverbook.operators.versions import latest_version
-from coverbook.plans.ledger import LEDGER_KEY, as_ledger, has_valid_amount
+from coverbook.plans.ledger import as_ledger
 from coverbook.sources.warehouse import Warehouse
 from coverbook.tables import CURRENT, HISTORY
 

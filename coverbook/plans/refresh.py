@@ -70,8 +70,6 @@ def rebuild_all(spark: SparkSession, landing: str, target: str, run_date: date)
     """
     warehouse = Warehouse(spark, target)
     deliveries = list_deliveries(spark, landing)
-    if not deliveries:
-        raise FileNotFoundError(f"{landing} holds no delivery to rebuild from")
     newest = list(latest_deliveries(deliveries).values())
     for table in (RUN_RECORD, *NIGHTLY_TABLES):
         warehouse.clear(table)

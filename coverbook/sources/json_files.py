@@ -1,4 +1,8 @@
-"""JSON deliveries: each file is one array of objects, which are stored whole and typed later."""
+"""JSON deliveries: each file is one array of objects, which are stored whole and typed later.
+
+Text is parsed as a variant, which keeps decimal numbers exact where Spark's other JSON types pass
+them through a double. A variant cannot hold a field name twice, so those types are the fallback.
+"""
 
 from __future__ import annotations
 
@@ -26,9 +30,10 @@ def read_json_bodies(spark: SparkSession, path: str) -> DataFrame:
 
 def split_json_arrays(files: DataFrame, feed: Feed) -> DataFrame:
     """Replace each ``body`` by the text of its ``elements``; null unless it is one whole array."""
-    parsed = files.withColumn("parsed", _parse_whole("body", "array<variant>", feed))
-    elements = F.when(F.col("parsed.complete"), F.transform("parsed.value", lambda v: F.to_json(v)))
-    return parsed.withColumn("elements", elements).drop("body", "parsed")
+    text = _quote_odd_numbers("body", feed)
+    exact = F.transform(_parse_whole(text, "array<variant>"), lambda element: F.to_json(element))
+    elements = F.coalesce(exact, _parse_whole(text, "array<string>"))
+    return files.withColumn("elements", computed_once(elements)).drop("body")
 
 
 def read_json_objects(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
@@ -46,23 +51,20 @@ def parse_json_objects(objects: DataFrame, feed: Feed) -> DataFrame:
 
     Only top-level fields with exactly the columns' names count. Numbers may come as strings.
     """
-    parsed = objects.withColumn("parsed", _parse_whole("variant_col", "variant", feed))
-    fields = F.col("parsed.value").try_cast(f"struct<{text_schema(feed)}>")
-    return type_fields(parsed, F.when(F.col("parsed.complete"), fields), feed).drop("parsed")
+    text, as_text = _quote_odd_numbers("variant_col", feed), f"struct<{text_schema(feed)}>"
+    exact = _parse_whole(text, "variant").try_cast(as_text)
+    return type_fields(objects, F.coalesce(exact, _parse_whole(text, as_text)), feed)
 
 
-def _parse_whole(text: ColumnOrName, sql_type: str, feed: Feed) -> Column:
-    """Parse JSON text into a struct of its ``value`` and whether it is ``complete``.
+def _parse_whole(text: Column, sql_type: str) -> Column:
+    """JSON text as a value of the type; null unless the text is exactly one such value.
 
     Spark stops reading after the first value. Inside an envelope, text that is cut short or that
-    goes on after its value breaks the envelope too, which loses the closing flag. Variants keep
-    decimal numbers exact, where other JSON types would pass them through a double.
+    goes on after its value breaks the envelope too, which loses the closing flag.
     """
-    envelope = F.concat(
-        F.lit('{"value":'), _quote_odd_numbers(text, feed), F.lit(',"complete":true}')
-    )
-    schema = f"value {sql_type}, complete boolean"
-    return computed_once(F.from_json(envelope, schema, STANDARD_JSON))
+    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    parsed = F.from_json(envelope, f"value {sql_type}, complete boolean", STANDARD_JSON)
+    return F.get(F.filter(F.array(parsed), lambda whole: whole.complete), 0).value
 
 
 def _quote_odd_numbers(text: ColumnOrName, feed: Feed) -> Column:

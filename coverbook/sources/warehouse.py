@@ -123,12 +123,12 @@ class Warehouse:
             rows = upsert_by_key(self.read(table), table.conform(rows), table.key)
         self.replace(table, rows, name)
 
-    def patch(self, table: Table, rows: DataFrame, name: str) -> None:
-        """Upsert a few rows by writing only them. Every ``MAX_PATCHES`` the table is rewritten."""
+    def patch(self, table: Table, rows: DataFrame) -> None:
+        """Upsert a few rows by adding them as a slice. Many patches later, the table is rewritten."""
         if len(self.slices(table)) > MAX_PATCHES:
             self.upsert(table, rows)
         else:
-            self.put_slice(table, rows, name)
+            self.put_slice(table, rows, f"patch-{self._next_version(table)}")
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of replaced or abandoned writes, for a retention job to expire between runs."""

@@ -66,8 +66,8 @@ def raise_quality_alerts(runner: StreamRunner) -> StreamingQuery:
         F.count("*").alias("versions"),
     )
 
-    def store(updated: DataFrame, name: str) -> None:
-        runner.warehouse.patch(QUALITY_ALERTS, updated, name)
+    def store(updated: DataFrame, _: str) -> None:
+        runner.warehouse.patch(QUALITY_ALERTS, updated)
 
     return runner.start("quality_alerts", alerts, store)
 
@@ -89,7 +89,7 @@ def hold_early_claims(runner: StreamRunner) -> StreamingQuery:
     def store(updated: DataFrame, name: str) -> None:
         updated = materialize(updated)
         new_policies = updated.where("claim_id IS NULL").withColumnRenamed("seen_at", "policy_seen_at")
-        warehouse.patch(POLICY_ARRIVALS, new_policies, name)
+        warehouse.patch(POLICY_ARRIVALS, new_policies)
 
         new_claims = updated.where("claim_id IS NOT NULL").withColumnRenamed("seen_at", "claim_seen_at")
         held = warehouse.read(EARLY_CLAIMS).select(*new_claims.columns)

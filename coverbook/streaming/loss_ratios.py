@@ -53,7 +53,7 @@ def keep_loss_ratios(runner: StreamRunner, policies: DataFrame) -> StreamingQuer
         if name not in warehouse.slices(LIVE_LOSS_RATIOS):
             ratios = _restated(warehouse.read(LIVE_LOSS_RATIOS), changes)
             warehouse.replace(LIVE_LOSS_RATIOS, ratios, name)
-        warehouse.patch(COUNTED_FACTS, changes.select(*LEDGER_KEY, "new.*"), name)
+        warehouse.patch(COUNTED_FACTS, changes.select(*LEDGER_KEY, "new.*"))
 
     versions = union_all(as_ledger(feed, runner.read(feed)) for feed in FACT_FEEDS)
     return runner.start("loss_ratios", versions.where(has_valid_amount()), store)

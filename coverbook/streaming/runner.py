@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from coverbook.feeds import Feed
+from coverbook.sources.filesystem import FileSystem
 from coverbook.sources.warehouse import Warehouse
 from coverbook.tables import CURRENT, schema_of
 
@@ -43,8 +44,9 @@ class StreamRunner:
 
     def read(self, feed: Feed, types: Mapping[str, str] | None = None) -> DataFrame:
         """A feed's arriving rows; by default its business columns and ``loaded_at``."""
-        schema = schema_of(types or CURRENT[feed].types)
-        return self.reader().schema(schema).parquet(f"{self.inbox}/{feed.name}")
+        folder = f"{self.inbox}/{feed.name}"
+        FileSystem(self.warehouse.spark, folder).make_folder(folder)
+        return self.reader().schema(schema_of(types or CURRENT[feed].types)).parquet(folder)
 
     def start(
         self, name: str, rows: DataFrame, store: Callable[[DataFrame, str], None]
@@ -52,7 +54,7 @@ class StreamRunner:
         """Start a stream that hands each batch's new or updated rows to ``store``.
 
         After a failure Spark repeats the last batch with the same rows, and ``store`` gets the
-        same batch name. Writing under that name makes the repeat harmless.
+        same batch name. Upserts are harmless to repeat, and so are slices put under that name.
         """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (

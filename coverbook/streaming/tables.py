@@ -45,9 +45,9 @@ def keep_current(runner: StreamRunner, feed: Feed, parents: DataFrame) -> Stream
     """
     warehouse, table = runner.warehouse, CURRENT[feed]
 
-    def store(batch: DataFrame, name: str) -> None:
+    def store(batch: DataFrame, _: str) -> None:
         valid = ParentLink.measure(batch, parents, feed.parent.key).keep_with_parent(batch, parents)
         changes = superseding_versions(warehouse.read(table), valid, table.key)
-        warehouse.patch(table, changes.select(*table.key, "new.*"), name)
+        warehouse.patch(table, changes.select(*table.key, "new.*"))
 
     return runner.start(f"current_{feed.name}", keep_positive(runner.read(feed), feed), store)

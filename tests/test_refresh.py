@@ -158,7 +158,7 @@ def test_feeds_without_files_give_empty_tables(spark, tmp_path):
 
 def test_a_wrong_landing_folder_does_not_clear_the_warehouse(spark, golden, tmp_path):
     with pytest.raises(FileNotFoundError):
-        rebuild_all(spark, str(tmp_path), golden.warehouse.root, RUN_DATE)
+        rebuild_all(spark, str(tmp_path / "misspelt"), golden.warehouse.root, RUN_DATE)
     assert golden.warehouse.slices(HISTORY[CLAIMS])
 
 
