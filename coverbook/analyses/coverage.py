@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.feeds import CLAIMS, FACT_FEEDS, PAYMENTS, POLICIES
-from coverbook.functions.money import MONEY, money_sum
+from coverbook.functions.money import LOSS_STATUSES, MONEY, money_sum
 from coverbook.functions.periods import Grain, period_end, period_of, within, yearmonth
 from coverbook.operators.timeseries import standing_totals
 from coverbook.plans.book import Book
@@ -51,6 +51,38 @@ def policies_without_payments(book: Book) -> DataFrame:
     return policies.where("total_payments = 0").select(*shown, "claim_count", "claims")
 
 
+def frequency_and_severity(book: Book, run_date: date) -> DataFrame:
+    """Per type and year of inception, whether losses come from many claims or from large ones.
+
+    Exposure is the cover given through the run date, in ``policy_years``. Only losses dated within
+    that cover count: ``frequency`` is their number per policy year, ``severity`` their mean amount.
+    """
+    covered_until = F.least("expiration_date", F.lit(run_date))
+    has_cover = F.isnotnull("expiration_date") & (F.col("effective_date") <= covered_until)
+    policies = book.select(POLICIES, ["policy_type", *TERM])
+    exposure = policies.withColumn("days", F.datediff(covered_until, "effective_date") + 1)
+    losses = book.rows(CLAIMS, ["policy_type", *TERM]).where(
+        F.col("claim_status").isin(*LOSS_STATUSES)
+        & F.col("claim_date").between(F.col("effective_date"), covered_until)
+    )
+    years = (
+        exposure.unionByName(losses, allowMissingColumns=True)
+        .where(has_cover)
+        .groupBy("policy_type", F.year("effective_date").alias("policy_year"))
+        .agg(
+            F.count("days").alias("policies"),
+            (F.sum("days") / DAYS_PER_YEAR).alias("policy_years"),
+            F.count("claim_amount").alias("claim_count"),
+            money_sum("losses", "claim_amount"),
+        )
+    )
+    return years.selectExpr(
+        "*",
+        "claim_count / policy_years AS frequency",
+        "try_divide(double(losses), claim_count) AS severity",
+    )
+
+
 def premium_earned(book: Book, run_date: date) -> DataFrame:
     """Per month and type, the premium earned day by day beside the payments received.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.feeds import CHILD_FEEDS, POLICIES, Feed
+from coverbook.functions.periods import Grain, period_of, yearmonth
 from coverbook.operators.relational import union_all
 from coverbook.operators.versions import run_starts
 from coverbook.plans.book import HistoryBook
@@ -16,6 +17,7 @@ from coverbook.tables import CURRENT, Table
 
 # The policy id that the source system gives to facts whose policy it doesn't know.
 STAND_IN_POLICY = 999999
+LAG_LIMITS = (7, 30, 90)
 
 ORPHAN_ALERTS = Table(
     "orphaned_data",
@@ -129,3 +131,21 @@ def issue_timeline(history: DataFrame, rule: Rule) -> DataFrame:
         "fixed_at",
         "ifnull(next_position, beyond) - position AS versions",
     )
+
+
+def arrival_lag(history: DataFrame, feed: Feed) -> DataFrame:
+    """Per month of a fact feed's dates, how long its records took to be loaded for the first time.
+
+    This tells how long a month's figures keep moving. A record counts with its first dated
+    version, and one that is dated ahead has no lag.
+    """
+    first = F.expr(f"min(struct(loaded_at, {feed.date} AS fact_date)) AS first")
+    records = history.dropna(subset=[feed.key, feed.date]).groupBy(feed.key).agg(first)
+    days = F.expr("greatest(datediff(first.loaded_at, first.fact_date), 0)")
+    month = yearmonth(period_of("first.fact_date", Grain.MONTH)).alias("yearmonth")
+    return records.groupBy(F.lit(feed.name).alias("feed"), month).agg(
+        F.count("*").alias("records"),
+        *(F.count_if(days > limit).alias(f"over_{limit}_days") for limit in LAG_LIMITS),
+        F.avg(days).alias("mean_days"),
+        F.max(days).alias("max_days"),
+    )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverbook.feeds import CLAIMS, PAYMENTS, POLICIES, SEGMENT
+from coverbook.feeds import CLAIMS, CUSTOMERS, PAYMENTS, POLICIES, SEGMENT
 from coverbook.functions.money import money_sum
 from coverbook.functions.periods import yearmonth
 from coverbook.operators.ranking import lowest_first, running_totals
@@ -55,5 +55,7 @@ def rolling_loss_ratio(book: Book, run_date: date, months: int = 12) -> DataFram
 
 def dimension_members(book: Book) -> DataFrame:
     """The distinct values of each reporting dimension among the policies, with their sorted place."""
-    values = book.select(POLICIES, DIMENSIONS).unpivot([], list(DIMENSIONS), "dimension", "member")
+    accounts = book.select(POLICIES, ["customer_id", "policy_type"]).distinct()
+    labelled = accounts.join(book.rows(CUSTOMERS), "customer_id")
+    values = labelled.unpivot([], list(DIMENSIONS), "dimension", "member")
     return running_totals(values.distinct(), lowest_first("member"), {"place": F.lit(1)}, ["dimension"])

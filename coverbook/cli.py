@@ -10,15 +10,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverbook.feeds import CSV_FEEDS, FEEDS
+from coverbook.feeds import FEEDS
 from coverbook.plans import refresh
 from coverbook.plans.book import Book
-from coverbook.plans.quarantine import quarantine_lines
+from coverbook.plans.quarantine import quarantine_deliveries
 from coverbook.plans.reports import REPORT_MARTS, stored_report
 from coverbook.plans.sql_functions import register_sql_functions
 from coverbook.queries.catalog import all_queries
 from coverbook.session import build_session
-from coverbook.sources.csv_files import read_numbered_lines
 from coverbook.sources.dataset import Dataset
 from coverbook.sources.landing import latest_deliveries, list_deliveries
 from coverbook.sources.warehouse import Warehouse
@@ -72,10 +71,10 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Store the lines of the newest CSV deliveries that the loads skip."""
+    """Store what the loads skip in the newest deliveries, and count it by file and reason."""
+    warehouse = Warehouse(spark, options.warehouse)
     newest = latest_deliveries(list_deliveries(spark, options.landing))
-    folders = [delivery.folder for feed, delivery in newest.items() if feed in CSV_FEEDS]
-    return quarantine_lines(Warehouse(spark, options.warehouse), read_numbered_lines(spark, folders))
+    return quarantine_deliveries(warehouse, list(newest.values())).orderBy("file_name", "reason")
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -22,6 +22,7 @@ BANDS = {
     "premium_band": "string(floor(log2(premium)))",
     "term_band": "string(round(log2(datediff(expiration_date, effective_date) / 365)))",
 }
+INPUTS = [*SEGMENT, *BANDS]
 HASHED_FEATURES = 2**13
 # The precision of a normal prior on each label's effect: rare labels stay near the average.
 PRIOR_PRECISION = 16
@@ -43,19 +44,19 @@ def score_policies(book: Book, scored_from: date) -> DataFrame:
             (F.col("effective_date") < scored_from).alias("is_older"),
         )
     )
-    older = policies.where("is_older").withColumn("label", F.col("elevated").cast("double"))
     newer = policies.where("NOT is_older")
+    # Alike policies become one weighted example, so the fit's passes don't grow with the book.
+    older = policies.where("is_older").groupBy(*INPUTS, F.expr("double(elevated) AS label")).count()
+    older = materialize(older)
 
-    examples, elevated = older.agg(F.count("*"), F.count_if("elevated")).first()
+    examples, elevated = older.selectExpr("ifnull(sum(count), 0)", "ifnull(sum(count * label), 0)").first()
     if elevated in (0, examples):
         base_rate = (elevated + 1) / (examples + 2)
         return newer.select("policy_id", "elevated", F.lit(base_rate).alias("score"))
 
-    features = FeatureHasher(
-        inputCols=[*SEGMENT, *BANDS], outputCol="features", numFeatures=HASHED_FEATURES
-    )
+    features = FeatureHasher(inputCols=INPUTS, outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / examples, standardization=False, tol=1e-4
+        weightCol="count", regParam=PRIOR_PRECISION / examples, standardization=False, tol=1e-4
     )
     scored = Pipeline(stages=[features, regression]).fit(older).transform(newer)
     return scored.select("policy_id", "elevated", vector_to_array("probability")[1].alias("score"))

@@ -18,7 +18,7 @@ READERS = {"csv": read_csv_snapshot, "json": read_json_objects}
 def load_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
     """Replace a feed's raw table by a delivery, going on past bad records and broken files."""
     feed = delivery.feed
-    rows = READERS[feed.file_format](warehouse.spark, delivery.folder, feed)
+    rows = READERS[feed.file_format](warehouse.spark, delivery.path, feed)
     warehouse.replace(RAW[feed], rows, delivery.night)
 
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from coverbook.feeds import CSV_FEEDS
+from coverbook.feeds import CSV_FEEDS, ENDORSEMENTS
 from coverbook.operators.relational import union_all
-from coverbook.sources.csv_files import parse_csv_lines
+from coverbook.sources.csv_files import parse_csv_lines, read_numbered_lines
+from coverbook.sources.json_files import parse_json_objects, read_json_bodies, split_json_arrays
+from coverbook.sources.landing import Delivery
 from coverbook.sources.warehouse import Warehouse
 from coverbook.tables import Table
 
@@ -21,6 +26,12 @@ REJECTED_LINES = Table(
     },
 )
 
+REJECTED_OBJECTS = Table(
+    "rejected_objects",
+    {"file_name": "string", "position": "int", "reason": "string", "variant_col": "string"},
+)
+BROKEN_FILE = "file"
+
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The numbered CSV lines that are neither a header nor a good record, with the reason."""
@@ -29,7 +40,39 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return union_all(REJECTED_LINES.conform(rows.where("reason IS NOT NULL")) for rows in parsed)
 
 
+def rejected_objects(files: DataFrame) -> DataFrame:
+    """The endorsements that never reach the history, by ``position`` in their file, from 1.
+
+    A file that is not one complete array gives a single row, without a position.
+    """
+    arrays = split_json_arrays(files.select("file_name", "body"), ENDORSEMENTS)
+    elements = arrays.where("elements IS NULL OR size(elements) > 0").select(
+        "file_name", F.posexplode_outer("elements").alias("index", "variant_col")
+    )
+    rejected = parse_json_objects(elements, ENDORSEMENTS).where("reason IS NOT NULL")
+    reason = F.when(F.isnull("index"), BROKEN_FILE).otherwise(F.col("reason"))
+    return REJECTED_OBJECTS.conform(rejected.withColumns({"position": F.col("index") + 1, "reason": reason}))
+
+
+def quarantine_objects(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Replace the table of rejected JSON objects and files, and return it as stored."""
+    warehouse.replace(REJECTED_OBJECTS, rejected_objects(files))
+    return warehouse.read(REJECTED_OBJECTS)
+
+
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the table of rejected lines, and return it as stored."""
     warehouse.replace(REJECTED_LINES, rejected_lines(lines))
     return warehouse.read(REJECTED_LINES)
+
+
+def quarantine_deliveries(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> DataFrame:
+    """Fill both tables from delivered files, and return the ``count`` per file and reason."""
+    spark = warehouse.spark
+    if paths := [delivery.path for delivery in deliveries if delivery.feed in CSV_FEEDS]:
+        quarantine_lines(warehouse, read_numbered_lines(spark, paths))
+    if paths := [delivery.path for delivery in deliveries if delivery.feed is ENDORSEMENTS]:
+        quarantine_objects(warehouse, read_json_bodies(spark, paths))
+    tables = (REJECTED_LINES, REJECTED_OBJECTS)
+    rejects = union_all(warehouse.read(table).select("file_name", "reason") for table in tables)
+    return rejects.groupBy("file_name", "reason").count()

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coverbook.feeds import FEEDS, Feed
+from coverbook.feeds import FEEDS
 from coverbook.functions.money import MONEY
-from coverbook.functions.periods import wall_clock
+from coverbook.functions.periods import stamp, wall_clock
 from coverbook.operators.relational import union_all
 from coverbook.plans.book import Book, HistoryBook
 from coverbook.plans.current import refresh_current_tables
@@ -105,30 +105,48 @@ def _step_name(delivery: Delivery) -> str:
 
 def _ingest(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> None:
     """Nothing is validated on the way into history, so the feeds don't wait for each other."""
+    by_feed = ([delivery for delivery in deliveries if delivery.feed is feed] for feed in FEEDS)
+    run_together(warehouse.spark, [partial(_ingest_feed, warehouse, own) for own in by_feed if own])
 
-    def ingest_feed(feed: Feed) -> None:
-        for delivery in deliveries:
-            if delivery.feed is feed:
-                _ingest_delivery(warehouse, delivery)
 
-    run_together(warehouse.spark, [partial(ingest_feed, feed) for feed in FEEDS])
+def _ingest_feed(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> None:
+    """Load one feed's deliveries, append their nights and put them on record.
 
-
-def _ingest_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
-    """Load, append and put on record. The first two steps are safe to repeat if the last is lost."""
-    feed, delivered_at = delivery.feed, wall_clock(delivery.delivered_at)
-    load_delivery(warehouse, delivery)
-    snapshot = read_records(warehouse, feed).withColumn("loaded_at", delivered_at)
-    counted = {
-        "accepted": snapshot,
-        "appended": append_nights(warehouse, feed, snapshot, [delivery.delivered_at]),
-        "history_rows": warehouse.read(HISTORY[feed]),
-    }
-    tally = union_all(rows.selectExpr(f"'{name}' AS counted") for name, rows in counted.items())
-    counts = tally.selectExpr(*(f"count_if(counted = '{name}') AS {name}" for name in counted))
-    record = counts.withColumns({"feed": F.lit(feed.name), "delivered_at": delivered_at})
-    warehouse.put_slice(RUN_RECORD, record, _step_name(delivery))
-    log.info("took %s of %s into history", feed.name, delivery.delivered_at)
+    The record comes last. If a stop prevents it, loading and appending are safe to repeat.
+    """
+    feed, loaded = deliveries[0].feed, []
+    for delivery in deliveries:
+        load_delivery(warehouse, delivery)
+        loaded_at = wall_clock(delivery.delivered_at)
+        loaded.append(read_records(warehouse, feed).withColumn("loaded_at", loaded_at))
+    snapshots = union_all(loaded)
+    appended = append_nights(warehouse, feed, snapshots, [d.delivered_at for d in deliveries])
+
+    record = _run_record(deliveries, snapshots, appended, warehouse.read(HISTORY[feed]))
+    step_name = F.concat("feed", F.lit("-"), stamp("delivered_at"))
+    warehouse.put_slices(RUN_RECORD, record, step_name, [_step_name(d) for d in deliveries])
+    log.info("took %d deliveries of %s into history", len(deliveries), feed.name)
+
+
+def _run_record(
+    deliveries: Sequence[Delivery], accepted: DataFrame, appended: DataFrame, history: DataFrame
+) -> DataFrame:
+    """Count each delivery's rows. Its history is today's less what later deliveries appended."""
+    nights = F.array(*(wall_clock(delivery.delivered_at) for delivery in deliveries))
+    tally = union_all(
+        rows.selectExpr("loaded_at AS delivered_at", f"'{kind}' AS kind")
+        for kind, rows in {
+            "delivered": history.sparkSession.range(1).select(F.explode(nights).alias("loaded_at")),
+            "accepted": accepted,
+            "appended": appended,
+        }.items()
+    )
+    counts = tally.groupBy("delivered_at").agg(
+        *(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in ("accepted", "appended"))
+    )
+    since = F.sum("appended").over(Window.partitionBy("feed").orderBy(F.desc("delivered_at")))
+    history_rows = history.groupBy().count().scalar() - since + F.col("appended")
+    return counts.withColumn("feed", F.lit(deliveries[0].feed.name)).withColumn("history_rows", history_rows)
 
 
 def _restore_latest_raw(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> None:
@@ -139,8 +157,10 @@ def _restore_latest_raw(warehouse: Warehouse, deliveries: Sequence[Delivery]) ->
 
 
 def _publish(warehouse: Warehouse, run_date: date) -> None:
-    """Derive current tables, log and marts. Each is named for the state of the histories that it
-    came from, so finished tables are not written again."""
+    """Derive the current tables, the quality log and the marts from the histories.
+
+    Each write is named for the state of the histories, so a finished table isn't written again.
+    """
     histories = HistoryBook.stored_in(warehouse)
     state = repr([warehouse.slices(table) for table in HISTORY.values()])
     edition = f"history-{hashlib.sha256(state.encode()).hexdigest()[:16]}"

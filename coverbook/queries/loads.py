@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.feeds import CLAIMS, CUSTOMERS, ENDORSEMENTS, PAYMENTS, POLICIES, Feed
 from coverbook.plans.loads import load_latest
-from coverbook.plans.quarantine import quarantine_lines
+from coverbook.plans.quarantine import quarantine_lines, quarantine_objects
 from coverbook.sources.archive import restore_landing
 from coverbook.sources.dataset import Dataset
 from coverbook.sources.warehouse import Warehouse
@@ -42,6 +42,12 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_lines(Warehouse.temporary(spark), Dataset(spark, data_dir).csv_lines())
 
 
+def load_json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine every broken JSON file and untypable endorsement, and list places and reasons."""
+    files = Dataset(spark, data_dir).json_files()
+    return quarantine_objects(Warehouse.temporary(spark), files).drop("variant_col")
+
+
 def _load(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     landing = restore_landing(Dataset(spark, data_dir), [feed], newest_only=True)
     return load_latest(Warehouse.temporary(spark), landing, feed)

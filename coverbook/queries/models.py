@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverbook.feeds import CLAIMS
 from coverbook.models import (
     closing_amounts,
     clusters,
@@ -13,10 +14,12 @@ from coverbook.models import (
     forecast,
     intervals,
     relativities,
+    reserves,
     robust_trend,
     suspects,
 )
 from coverbook.queries.common import LAST_YEAR, RUN_DATE, START_OF_YEAR, open_book
+from coverbook.sources.dataset import Dataset
 
 
 def loss_ratio_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +56,13 @@ def claim_closing_amount_model(
     return closing_amounts.predict_closing_amounts(open_book(spark, data_dir), cutoff)
 
 
+def chain_ladder_reserves(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Each loss quarter's projected ultimate losses, and the reserve that they still call for."""
+    return reserves.chain_ladder(Dataset(spark, data_dir).history(CLAIMS), run_date)
+
+
 def segment_forecast(
     spark: SparkSession, data_dir: str, learn_through: date = date(LAST_YEAR, 12, 31)
 ) -> DataFrame:

@@ -74,6 +74,13 @@ def premium_earned_monthly(
     return coverage.premium_earned(open_book(spark, data_dir), run_date)
 
 
+def claim_frequency_severity(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Losses split into claims per policy year and mean claim size, by type and inception year."""
+    return coverage.frequency_and_severity(open_book(spark, data_dir), run_date)
+
+
 def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often claims move between statuses, and how long each move takes."""
     return claim_development.status_transitions(Dataset(spark, data_dir).history(CLAIMS))

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.analyses import data_quality, estimates
-from coverbook.feeds import CHILD_FEEDS, CLAIMS, ENDORSEMENTS, FEEDS, PAYMENTS, POLICIES
+from coverbook.feeds import CHILD_FEEDS, CLAIMS, ENDORSEMENTS, FACT_FEEDS, FEEDS, PAYMENTS, POLICIES
 from coverbook.operators.relational import union_all
 from coverbook.plans import quality
 from coverbook.queries.common import RUN_DATE, START_OF_YEAR, open_book, stored
@@ -97,6 +97,12 @@ def issue_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(data_quality.issue_timeline(history(rule.feed), rule) for rule in quality.RULES)
 
 
+def fact_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the claims, payments and endorsements of each month were first loaded."""
+    history = Dataset(spark, data_dir).history
+    return union_all(data_quality.arrival_lag(history(feed), feed) for feed in FACT_FEEDS)
+
+
 def approx_hot_policy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policy ids that draw a large share of a feed: stand-in ids and master policies."""
     return estimates.hot_policy_keys(open_book(spark, data_dir))

@@ -58,9 +58,9 @@ def mark_headers(located: DataFrame) -> DataFrame:
     )
 
 
-def read_numbered_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """Every line in some delivery folders, blank ones too: file_name, line_no, feed and line."""
-    text = spark.read.text(folders, recursiveFileLookup=True)
+def read_numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every line in some deliveries, blank ones too: file_name, line_no, feed and line."""
+    text = spark.read.text(paths, recursiveFileLookup=True)
     # Splits can differ from one scan to the next, so the positions are fixed before reuse.
     lines = materialize(mark_headers(locate_lines(text)))
     split = ["file_path", "file_block_start"]

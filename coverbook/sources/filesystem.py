@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,16 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def partitions_in(self, folder: str, column: str) -> dict[str, str]:
+        """The subfolders named ``<column>=<value>``, by their value."""
+        names = (name for name in self.names_in(folder) if name.startswith(f"{column}="))
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+
+    def modified_at(self, path: str) -> datetime:
+        """When a file was last written, in UTC without a zone."""
+        milliseconds = self._hadoop.getFileStatus(self._path(path)).getModificationTime()
+        return datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
+
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 

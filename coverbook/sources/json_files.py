@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 from coverbook.feeds import Feed
 from coverbook.functions import ColumnOrName
 from coverbook.functions.text import written_form
+from coverbook.sources.landing import file_name_of
 from coverbook.sources.records import computed_once, text_schema, type_fields
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
-def read_json_bodies(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path`` and ``body`` of each file under ``path``.
+def read_json_bodies(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The ``file_name`` and ``body`` of each file under ``path``.
 
     Only its end shows whether a file is complete, so one task reads one file; a large delivery
     has to come as many files.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path", "value AS body")
+    return files.select(file_name_of("_metadata.file_path"), "value").toDF("file_name", "body")
 
 
 def split_json_arrays(files: DataFrame, feed: Feed) -> DataFrame:

@@ -3,6 +3,11 @@
 A delivery is one full snapshot of one feed, in any number of files::
 
     <landing>/feed=claims/delivered_at=20250701T003000/claims.csv
+
+A small sender may instead replace one file per feed every day. Its modification time is then the
+time of delivery::
+
+    <landing>/claims.csv
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ class Delivery:
 
     feed: Feed
     delivered_at: datetime
-    folder: str
+    path: str
 
     @property
     def night(self) -> str:
@@ -39,13 +44,12 @@ def list_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     files = FileSystem(spark, landing)
     if not files.exists(landing):
         raise FileNotFoundError(f"the landing folder {landing} does not exist")
-    deliveries = []
+    landing, deliveries = landing.rstrip("/"), []
     for feed in FEEDS:
-        folder = f"{landing.rstrip('/')}/feed={feed.name}"
-        for name in files.names_in(folder):
-            label, _, moment = name.partition("=")
-            if label == "delivered_at":
-                deliveries.append(Delivery(feed, datetime.fromisoformat(moment), f"{folder}/{name}"))
+        for moment, folder in files.partitions_in(f"{landing}/feed={feed.name}", "delivered_at").items():
+            deliveries.append(Delivery(feed, datetime.fromisoformat(moment), folder))
+        if files.exists(single_file := f"{landing}/{feed.name}.{feed.file_format}"):
+            deliveries.append(Delivery(feed, files.modified_at(single_file), single_file))
     return sorted(deliveries, key=lambda delivery: delivery.delivered_at)
 
 
@@ -55,8 +59,9 @@ def latest_deliveries(deliveries: Iterable[Delivery]) -> dict[Feed, Delivery]:
 
 
 def feed_of(file_path: ColumnOrName) -> Column:
-    """The feed in whose landing folder a file lies."""
-    return F.regexp_extract(file_path, r".*/feed=([^/]+)/delivered_at=", 1)
+    """The feed in whose landing folder a file lies, or after which a single CSV file is named."""
+    by_folder, by_name = r"(?<=/feed=)[^/]+(?=/delivered_at=)", r"(?<=/)[^/]+(?=\.csv\z)"
+    return F.regexp_substr(file_path, F.lit(f"{by_folder}|{by_name}"))
 
 
 def file_name_of(file_path: ColumnOrName) -> Column:

@@ -21,6 +21,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from coverbook.operators.joins import join_null_safe
 from coverbook.operators.versions import greatest_per_key, upsert_by_key
 from coverbook.sources.filesystem import FileSystem
 from coverbook.sources.scratch import scratch_folder
@@ -106,11 +107,14 @@ class Warehouse:
         ``slice_of`` gives each row's slice. A named slice that gets no rows becomes empty.
         """
         folder = self._new_folder(table)
-        sliced = table.conform(rows).withColumn("slice", slice_of)
+        # Slices are small next to the tables that they come from. Rebalanced, they fill few files.
+        sliced = table.conform(rows).withColumn("slice", slice_of).hint("rebalance", "slice")
         sliced.write.partitionBy("slice").parquet(self._locate(table, folder))
-        written = self._files.names_in(self._locate(table, folder))
+        written = self._files.partitions_in(self._locate(table, folder), "slice")
+        if strays := written.keys() - set(names):
+            raise ValueError(f"rows for {table.name} fall into unnamed slices: {sorted(strays)}")
         for name in names:
-            part = f"{folder}/slice={name}" if f"slice={name}" in written else None
+            part = f"{folder}/slice={name}" if name in written else None
             self._commit(table, {name: part}, keep_others=True)
 
     def mark(self, table: Table, names: Iterable[str]) -> None:
@@ -118,10 +122,16 @@ class Warehouse:
         self._commit(table, dict.fromkeys(names), keep_others=True)
 
     def upsert(self, table: Table, rows: DataFrame, name: str = WHOLE_TABLE) -> None:
-        """Update matched keys and insert new ones, never deleting, by rewriting the table."""
+        """Update matched keys and insert new ones, never deleting, by rewriting the table.
+
+        The rows are written first and their keys read back, so they are computed only once.
+        """
+        folder = self._write(table, rows)
         if self.slices(table):
-            rows = upsert_by_key(self.read(table), table.conform(rows), table.key)
-        self.replace(table, rows, name)
+            written = self._scan(table, [folder]).select(*table.key)
+            kept = join_null_safe(self.read(table), written, table.key, "left_anti")
+            kept.write.mode("append").parquet(self._locate(table, folder))
+        self._commit(table, {name: folder}, keep_others=False)
 
     def patch(self, table: Table, rows: DataFrame) -> None:
         """Upsert a few rows by adding them as a slice. Many patches later, the table is rewritten."""

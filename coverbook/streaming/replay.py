@@ -38,17 +38,12 @@ def replay(
     _hold(spark, tables, instalment, held)
 
     files = FileSystem(spark, folder)
-    waiting: dict[int, list[str]] = {}
-    for feed in tables:
-        files.make_folder(f"{inbox}/{feed.name}")
-        for name in files.names_in(f"{held}/{feed.name}"):
-            label, _, number = name.partition("=")
-            if label == "instalment":
-                waiting.setdefault(int(number), []).append(f"{feed.name}/{name}")
-
-    for _, parts in sorted(waiting.items()):
-        for part in parts:
-            files.move(f"{held}/{part}", f"{inbox}/{part}")
+    parts = {feed: files.partitions_in(f"{held}/{feed.name}", "instalment") for feed in tables}
+    for number in sorted(set().union(*parts.values()), key=int):
+        for feed in tables:
+            if number in parts[feed]:
+                files.make_folder(f"{inbox}/{feed.name}")
+                files.move(parts[feed][number], f"{inbox}/{feed.name}/{number}")
         start(StreamRunner(warehouse, inbox)).awaitTermination()
 
 

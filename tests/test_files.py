@@ -5,8 +5,9 @@ from __future__ import annotations
 import csv
 import io
 import json
+import os
 import random
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
@@ -150,7 +151,7 @@ def test_restored_files_read_back_as_the_archived_lines(spark, small_data, tmp_p
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     archive = Dataset(session, small_data).csv_lines()
     restore_csv_files(archive, str(tmp_path))
-    folders = [delivery.folder for delivery in list_deliveries(session, str(tmp_path))]
+    folders = [delivery.path for delivery in list_deliveries(session, str(tmp_path))]
     assert rows_of(read_numbered_lines(session, folders)) == rows_of(archive.drop("delivered_at"))
 
 
@@ -161,3 +162,16 @@ def test_a_long_file_is_restored_in_parts_without_losing_a_record(spark, tmp_pat
     assert len(list(tmp_path.rglob("*.txt"))) == 3
     loaded = read_csv_snapshot(spark, str(tmp_path), PAYMENTS)
     assert rows_of(loaded, "payment_id") == [(n,) for n in range(2, 26)]
+
+
+def test_a_single_file_that_is_replaced_is_a_new_delivery(warehouse, tmp_path):
+    file = tmp_path / "payments.csv"
+    for day in (1, 2):
+        file.write_text(f"header\n{day},1,,\n")
+        written_at = datetime(2025, 7, day, tzinfo=UTC).timestamp()
+        os.utime(file, (written_at, written_at))
+        (delivery,) = list_deliveries(warehouse.spark, str(tmp_path))
+        assert (delivery.feed, delivery.delivered_at) == (PAYMENTS, datetime(2025, 7, day))
+        assert rows_of(load_latest(warehouse, str(tmp_path), PAYMENTS), "payment_id") == [(day,)]
+    lines = read_numbered_lines(warehouse.spark, [delivery.path])
+    assert rows_of(lines, "feed", "line_no") == [("payments", 1), ("payments", 2)]

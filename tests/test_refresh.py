@@ -13,6 +13,7 @@ from coverbook.feeds import CLAIMS, CUSTOMERS, ENDORSEMENTS, FEEDS, PAYMENTS
 from coverbook.plans import reports
 from coverbook.plans.book import Book
 from coverbook.plans.ledger import MEASURES
+from coverbook.plans.quarantine import REJECTED_LINES
 from coverbook.plans.refresh import nightly_refresh, rebuild_all, table_report
 from coverbook.plans.sql_functions import register_sql_functions
 from coverbook.plans.totals import policy_totals
@@ -189,7 +190,8 @@ def test_the_command_line_reaches_reports_sql_and_the_quarantine(spark, golden,
     assert len(run("refresh", "--landing", golden.landing, "--run-date", str(RUN_DATE))) == 21
     assert len(run("report", "loss_ratio_for_year", "--set", "year=2025")) == 18
     assert run("sql", "SELECT count(*) FROM policy_totals_all() JOIN trn_claims USING (policy_id)") == [(6,)]
-    assert run("quarantine", "--landing", golden.landing) == [
+    assert run("quarantine", "--landing", golden.landing) == [("payments.csv", "payment_date", 1)]
+    assert rows_of(golden.warehouse.read(REJECTED_LINES)) == [
         ("payments.csv", 8, "payments", "payment_date", "106,10,not-a-date,1.00")
     ]
 
