@@ -34,8 +34,9 @@ def validity_intervals(history: DataFrame, feed: Feed) -> DataFrame:
 
 
 def field_changes(history: DataFrame, feed: Feed) -> DataFrame:
-    """One row per field that differs from the record's previous version, with both values as text."""
-    before = F.lag(F.struct(*feed.attributes)).over(Window.partitionBy(feed.key).orderBy("loaded_at"))
+    """One row per field that differs from the previous version, with both values as text."""
+    in_order = Window.partitionBy(feed.key).orderBy("loaded_at")
+    before = F.lag(F.struct(*feed.attributes)).over(in_order)
     versions = history.where(f"{feed.key} IS NOT NULL").withColumn("before", before)
     fields = ", ".join(f"'{c}', string(before.{c}), string({c})" for c in feed.attributes)
     compared = versions.where("before IS NOT NULL").selectExpr(

@@ -51,7 +51,7 @@ def development_triangle(claim_history: DataFrame, run_date: date) -> DataFrame:
 
 
 def quarterly_valuations(claim_history: DataFrame, run_date: date) -> DataFrame:
-    """The development triangle by integer periods: ``loss_period``, valued at the end of ``period``."""
+    """The triangle by integer periods: each ``loss_period`` at the end of each ``period``."""
     versions = keep_positive(claim_history, CLAIMS).select(*CURRENT[CLAIMS].columns)
     is_loss = F.col("claim_status").isin(*LOSS_STATUSES) & F.isnotnull("claim_date")
     spans = _spans(versions, Grain.QUARTER).where(is_loss)
@@ -87,7 +87,7 @@ def open_exposure(book: HistoryBook, run_date: date) -> DataFrame:
 
 def _spans(versions: DataFrame, grain: Grain) -> DataFrame:
     """Each claim's last version of each ``period``, which stands ``until`` its next such period."""
-    dated = versions.where("claim_id IS NOT NULL").withColumn("period", period_of("loaded_at", grain))
-    closing = latest_version(dated, ["claim_id", "period"])
+    dated = versions.withColumn("period", period_of("loaded_at", grain))
+    closing = latest_version(dated.where("claim_id IS NOT NULL"), ["claim_id", "period"])
     in_order = Window.partitionBy("claim_id").orderBy("period")
     return closing.withColumn("until", F.lead("period").over(in_order))

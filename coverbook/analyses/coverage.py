@@ -94,7 +94,8 @@ def premium_earned(book: Book, run_date: date) -> DataFrame:
         book.select(POLICIES, ["policy_type", *TERM, "premium"])
         .where("effective_date <= expiration_date")
         .fillna({"premium": 0})
-        .withColumns({end: period_of(day, Grain.MONTH) for end, day in zip(("first", "last"), TERM)})
+        .withColumn("first", period_of("effective_date", Grain.MONTH))
+        .withColumn("last", period_of("expiration_date", Grain.MONTH))
     )
     spans = terms.selectExpr(
         "policy_type",

@@ -39,8 +39,9 @@ def loss_streaks(book: Book, run_date: date, min_quarters: int = 2) -> DataFrame
         .where("net_income < 0")
     )
     # Along an unbroken run the period and the row number grow together.
-    streak = F.col("period") - F.row_number().over(Window.partitionBy("customer_id").orderBy("period"))
-    streaks = losing.withColumn("streak", streak).groupBy("customer_id", "streak").agg(
+    in_order = Window.partitionBy("customer_id").orderBy("period")
+    losing = losing.withColumn("streak", F.col("period") - F.row_number().over(in_order))
+    streaks = losing.groupBy("customer_id", "streak").agg(
         yearquarter(F.min("period")).alias("first_quarter"),
         yearquarter(F.max("period")).alias("last_quarter"),
         F.count("*").cast("int").alias("quarters"),

@@ -55,15 +55,20 @@ def missing_values(history: DataFrame, feed: Feed) -> DataFrame:
     return counts.select(F.lit(feed.name).alias("feed"), F.inline("counts"))
 
 
-def orphan_alerts(book: HistoryBook, ignored_policies: Sequence[int] = (STAND_IN_POLICY,)) -> DataFrame:
+def orphan_alerts(
+    book: HistoryBook, ignored_policies: Sequence[int] = (STAND_IN_POLICY,)
+) -> DataFrame:
     """The missing parents that hold records back: how many records, and since when."""
 
+    def without_ignored(feed: Feed, history: DataFrame) -> DataFrame:
+        is_ignored = F.col("policy_id").isin(*ignored_policies)
+        return history.where(~is_ignored) if feed.parent is POLICIES else history
+
+    watched = book.derived(without_ignored)
+
     def orphans(feed: Feed) -> DataFrame:
         parent = feed.parent
-        versions = book.table(feed).select(feed.key, parent.key, "loaded_at")
-        if parent is POLICIES:
-            versions = versions.where(~F.col(parent.key).isin(*ignored_policies))
-        return book.link(feed).find_orphans(versions, book.ids(parent)).selectExpr(
+        return watched.orphans(feed, ["loaded_at"]).selectExpr(
             f"'{CURRENT[feed].name}' AS table_name",
             f"'{CURRENT[parent].name}' AS foreign_table",
             f"{parent.key} AS key_value",
@@ -86,13 +91,16 @@ def dropped_records(book: HistoryBook, feed: Feed) -> DataFrame:
     parent = feed.parent
     tests = {f"{parent.key} IS NULL": "null parent", "parent_found IS NULL": "missing parent"}
     if feed.positive_only:
-        tests |= {f"{feed.amount} IS NULL": "null amount", f"{feed.amount} <= 0": "non-positive amount"}
+        tests[f"{feed.amount} IS NULL"] = "null amount"
+        tests[f"{feed.amount} <= 0"] = "non-positive amount"
     reason = " ".join(f"WHEN {test} THEN '{text}'" for test, text in tests.items())
 
     parents = book.ids(parent).distinct().withColumn("parent_found", F.lit(True))
-    versions = book.link(feed).join(book.table(feed).select(*CURRENT[feed].columns), parents, "left")
+    versions = book.table(feed).select(*CURRENT[feed].columns)
     records = (
-        versions.withColumn("reason", F.expr(f"CASE {reason} END"))
+        book.link(feed)
+        .join(versions, parents, "left")
+        .withColumn("reason", F.expr(f"CASE {reason} END"))
         .groupBy(feed.key)
         .agg(
             F.max(F.struct("loaded_at", *feed.attributes, "reason")).alias("newest"),

@@ -68,13 +68,17 @@ def hot_policy_keys(book: Book, min_share: float = 0.005) -> DataFrame:
         )
         for feed, rows in keys.items()
     )
-    candidates = F.broadcast(materialize(union_all(sketched)).selectExpr("*", "policy_id AS candidate"))
-
-    counts = union_all(keys.values()).join(candidates, ["feed", "policy_id"], "left")
-    counts = counts.groupBy("feed", F.col("candidate").alias("policy_id")).count()
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("feed"))
-    hot = counts.withColumn("share", share).where(F.isnotnull("policy_id") & (F.col("share") >= min_share))
+    candidates = F.broadcast(materialize(union_all(sketched)))
 
+    marked = candidates.withColumn("candidate", F.col("policy_id"))
+    hot = (
+        union_all(keys.values())
+        .join(marked, ["feed", "policy_id"], "left")
+        .groupBy("feed", F.col("candidate").alias("policy_id"))
+        .count()
+        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("feed")))
+        .where(F.isnotnull("policy_id") & (F.col("share") >= min_share))
+    )
     policies = book.table(POLICIES).join(candidates, "policy_id", "left_semi")
     known = policies.selectExpr("policy_id", "true AS known").distinct()
     return hot.join(known, "policy_id", "left").selectExpr(

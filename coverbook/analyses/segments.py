@@ -50,12 +50,16 @@ def rolling_loss_ratio(book: Book, run_date: date, months: int = 12) -> DataFram
     sums = {measure: F.sum(measure).over(trailing) for measure in MEASURES}
     rolling = monthly_totals(book, pair, run_date).dense()
     rolling = rolling.withColumns({"months": F.count("*").over(trailing).cast("int"), **sums})
-    return rolling.select(yearmonth("period").alias("yearmonth"), *pair, "months", *income_and_losses())
+    return rolling.select(
+        yearmonth("period").alias("yearmonth"), *pair, "months", *income_and_losses()
+    )
 
 
 def dimension_members(book: Book) -> DataFrame:
-    """The distinct values of each reporting dimension among the policies, with their sorted place."""
+    """The distinct values of each reporting dimension among the policies, in sorted places."""
     accounts = book.select(POLICIES, ["customer_id", "policy_type"]).distinct()
     labelled = accounts.join(book.rows(CUSTOMERS), "customer_id")
     values = labelled.unpivot([], list(DIMENSIONS), "dimension", "member")
-    return running_totals(values.distinct(), lowest_first("member"), {"place": F.lit(1)}, ["dimension"])
+    return running_totals(
+        values.distinct(), lowest_first("member"), {"place": F.lit(1)}, ["dimension"]
+    )

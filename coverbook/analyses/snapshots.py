@@ -13,7 +13,7 @@ from coverbook.plans.history import nights_in, with_normal_status
 
 
 def duplicate_keys(snapshots: DataFrame, feed: Feed) -> DataFrame:
-    """Ids sent more than once in a night: their ``copies``, and how many ``variants`` those have."""
+    """Ids sent more than once in a night: their ``copies`` and distinct ``variants``."""
     rows = with_normal_status(snapshots.where(f"{feed.key} IS NOT NULL"), feed)
     variants = rows.groupBy("loaded_at", *feed.columns).count()
     records = variants.groupBy("loaded_at", F.col(feed.key).alias("record_id")).agg(

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.feeds import PAYMENTS, POLICIES
+from coverbook.feeds import PAYMENTS, POLICIES, Feed
 from coverbook.functions.money import money_sum
 from coverbook.operators.relational import union_all
 from coverbook.operators.versions import latest_version
@@ -35,11 +35,13 @@ def loss_ratio_sign_rules(book: HistoryBook) -> DataFrame:
     A payment made positive becomes valid and may replace an older version, so that rule chooses
     the payments anew. They join the ledger as a feed of their own, and one sum serves all rules.
     """
+
+    def with_absolute_payments(feed: Feed, history: DataFrame) -> DataFrame:
+        return history.withColumn(feed.amount, F.abs(feed.amount)) if feed is PAYMENTS else history
+
     by = ["policy_type"]
-    made_positive = book.derived(
-        lambda feed, rows: rows.withColumn(feed.amount, F.abs(feed.amount)) if feed is PAYMENTS else rows
-    )
-    absolute = made_positive.ledger([PAYMENTS], by).withColumn("feed", F.lit("absolute"))
+    absolute = book.derived(with_absolute_payments).ledger([PAYMENTS], by)
+    absolute = absolute.withColumn("feed", F.lit("absolute"))
     signed_by_type = f"ifnull({IMPLIED_SIGN} * abs(amount), amount)"
     totals = sum_ledger(
         segment_ledger(book, by).unionByName(absolute),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverbook.feeds import FEEDS
 from coverbook.plans import refresh
 from coverbook.plans.book import Book
+from coverbook.plans.history import compact_history
 from coverbook.plans.quarantine import quarantine_deliveries
 from coverbook.plans.reports import REPORT_MARTS, stored_report
 from coverbook.plans.sql_functions import register_sql_functions
@@ -23,6 +24,7 @@ from coverbook.sources.landing import latest_deliveries, list_deliveries
 from coverbook.sources.warehouse import Warehouse
 from coverbook.tables import HISTORY, NIGHTLY_TABLES, RUN_RECORD
 
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 REPORTS = {report.__name__: report for report in REPORT_MARTS}
 PARAMETER_TYPES = {
     "date": date.fromisoformat,
@@ -45,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(options.show, truncate=50)
+        result.show(options.show, truncate=False)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -77,6 +79,18 @@ def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return quarantine_deliveries(warehouse, list(newest.values())).orderBy("file_name", "reason")
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rewrite a feed's history without versions that only repeat their predecessor."""
+    history = compact_history(Warehouse(spark, options.warehouse), FEEDS_BY_NAME[options.feed])
+    return history.groupBy().count()
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the folders of replaced or abandoned writes, which a retention job may expire."""
+    folders = Warehouse(spark, options.warehouse).unused_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a standard report on its stored mart."""
     report = REPORTS[options.name]
@@ -110,7 +124,9 @@ def _parameters(function: Callable, assignments: Sequence[str]) -> dict[str, obj
         name: annotation.removesuffix(" | None")
         for name, annotation in inspect.get_annotations(function).items()
     }
-    known = [name for name, kind in declared.items() if kind in PARAMETER_TYPES and name != "data_dir"]
+    known = [
+        name for name, kind in declared.items() if kind in PARAMETER_TYPES and name != "data_dir"
+    ]
     parameters = {}
     for assignment in assignments:
         name, _, value = assignment.partition("=")
@@ -125,9 +141,9 @@ def _parser() -> argparse.ArgumentParser:
         "--landing": {"required": True, "help": "folder of delivered files"},
         "--warehouse": {"required": True, "help": "root folder of the tables"},
         "--dataset": {"required": True, "help": "folder of exported Parquet tables"},
-        "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
+        "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "or today"},
         "--max-deliveries": {"type": int, "help": "stop after this many waiting deliveries"},
-        "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter"},
+        "--set": {"action": "append", "default": [], "help": "a parameter, as NAME=VALUE"},
         "--master": {"help": "Spark master; by default that of spark-submit"},
         "--output": {"help": "write the result to this new Parquet folder"},
         "--show": {"type": int, "default": 50, "help": "rows to show without --output"},
@@ -146,6 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_rebuild, "--landing", "--warehouse", "--run-date")
     add(_adopt, "--dataset", "--warehouse")
     add(_quarantine, "--landing", "--warehouse")
+    add(_compact, "--warehouse").add_argument("feed", choices=FEEDS_BY_NAME)
+    add(_unused, "--warehouse")
     add(_report, "--warehouse", "--set").add_argument("name", choices=REPORTS)
     add(_sql, "--warehouse").add_argument("statement")
     add(_query, "--dataset", "--set").add_argument("name", choices=all_queries(), metavar="name")

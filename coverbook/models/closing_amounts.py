@@ -67,6 +67,6 @@ def _typical_growth(claims: DataFrame) -> DataFrame:
     )
     evidence = F.zeroifnull(F.col("examples") * F.col("median"))
     alike = Window.partitionBy("reported_closed")
-    portfolio = F.zeroifnull(F.try_divide(F.sum(evidence).over(alike), F.sum("examples").over(alike)))
-    blended = (evidence + portfolio * CREDIBILITY) / (F.col("examples") + CREDIBILITY)
+    portfolio = F.try_divide(F.sum(evidence).over(alike), F.sum("examples").over(alike))
+    blended = (evidence + F.zeroifnull(portfolio) * CREDIBILITY) / (F.col("examples") + CREDIBILITY)
     return groups.select(*PEERS, F.exp(blended).alias("growth"))

@@ -13,11 +13,9 @@ from coverbook.plans.totals import segment_totals
 from coverbook.sources.scratch import materialize
 
 TRAITS = ("policies", "total_payments", "claims")
-# K-means can settle on a poor grouping, so the best of several starts is kept.
-SEEDS = (1, 2, 3)
 
 
-def customer_clusters(book: Book, clusters: int = 5) -> DataFrame:
+def customer_clusters(book: Book, clusters: int = 5, seed: int = 1) -> DataFrame:
     """Each customer with a policy, its traits and its k-means ``cluster``.
 
     Traits are compared on a logarithmic scale, so that a few huge accounts don't define the
@@ -29,8 +27,7 @@ def customer_clusters(book: Book, clusters: int = 5) -> DataFrame:
         return customers.withColumn("cluster", F.lit(0))
 
     points = customers.withColumn("features", array_to_vector(F.array(*map(F.log1p, TRAITS))))
-    fits = (KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points) for seed in SEEDS)
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points)
 
     centres = [tuple(centre[::-1]) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

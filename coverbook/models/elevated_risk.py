@@ -49,7 +49,7 @@ def score_policies(book: Book, scored_from: date) -> DataFrame:
     older = policies.where("is_older").groupBy(*INPUTS, F.expr("double(elevated) AS label")).count()
     older = materialize(older)
 
-    examples, elevated = older.selectExpr("ifnull(sum(count), 0)", "ifnull(sum(count * label), 0)").first()
+    examples, elevated = older.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
     if elevated in (0, examples):
         base_rate = (elevated + 1) / (examples + 2)
         return newer.select("policy_id", "elevated", F.lit(base_rate).alias("score"))

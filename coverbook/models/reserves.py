@@ -22,8 +22,11 @@ def chain_ladder(claim_history: DataFrame, run_date: date) -> DataFrame:
     has one row per age, so the calendar bounds it.
     """
     last = Grain.QUARTER.containing(run_date + timedelta(days=1)) - 1
-    triangle = quarterly_valuations(claim_history, run_date).where(F.col("period") <= last)
-    triangle = materialize(triangle.withColumn("age", F.expr("period - loss_period")).where("age >= 0"))
+    triangle = materialize(
+        quarterly_valuations(claim_history, run_date)
+        .where(f"period BETWEEN loss_period AND {last}")
+        .withColumn("age", F.expr("period - loss_period"))
+    )
 
     next_valuation = Window.partitionBy("loss_period").orderBy("period").rangeBetween(1, 1)
     steps = triangle.withColumn("next", F.zeroifnull(F.sum("incurred").over(next_valuation)))
@@ -32,7 +35,8 @@ def chain_ladder(claim_history: DataFrame, run_date: date) -> DataFrame:
 
     ages = triangle.where(F.col("period") == last).join(factors, "age", "full")
     to_ultimate = F.ifnull(F.product("factor").over(Window.orderBy(F.desc("age"))), F.lit(1.0))
-    return ages.withColumn("to_ultimate", to_ultimate).where("loss_period IS NOT NULL").select(
+    quarters = ages.withColumn("to_ultimate", to_ultimate).where("loss_period IS NOT NULL")
+    return quarters.select(
         yearquarter("loss_period").alias("loss_quarter"),
         "age",
         zero_fill("incurred").alias("incurred"),

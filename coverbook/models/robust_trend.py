@@ -28,7 +28,7 @@ def robust_claim_trend(book: Book, run_date: date) -> DataFrame:
 def least_absolute_lines(
     sums: DataFrame, keys: Sequence[str], measure: str, periods: range
 ) -> DataFrame:
-    """Each key's total over ``periods``, and the ``slope``, ``intercept`` and ``abs_error`` of its line.
+    """Each key's total over ``periods``, and its line: ``slope``, ``intercept``, ``abs_error``.
 
     For a given slope the best intercept is the median residual, and the remaining error is convex
     in the slope, so bisection on its gradient finds the best line. A series is an array of one
@@ -40,7 +40,7 @@ def least_absolute_lines(
         money_sum("total", measure, within(periods)),
         F.map_from_entries(F.collect_list(entry)).alias("by_period"),
     )
-    all_periods = F.when(F.lit(count > 1), F.sequence(F.lit(periods.start), F.lit(periods.stop - 1)))
+    all_periods = F.expr(f"if({count} > 1, sequence({periods.start}, {periods.stop - 1}), NULL)")
     values = F.transform(all_periods, lambda period: F.zeroifnull(F.col("by_period")[period]))
 
     median_residual = F.get(_ranked_residuals(F.col("slope")), count // 2).residual
@@ -49,7 +49,13 @@ def least_absolute_lines(
         series.withColumn("values", values)
         .withColumn("slope", _best_slope(count))
         .withColumn("intercept", median_residual)
-        .select(*keys, F.col("total").alias(measure), "slope", "intercept", _sum(errors).alias("abs_error"))
+        .select(
+            *keys,
+            F.col("total").alias(measure),
+            "slope",
+            "intercept",
+            _sum(errors).alias("abs_error"),
+        )
     )
 
 
@@ -63,8 +69,8 @@ def _best_slope(count: int) -> Column:
     def step(slope: Column, halvings: Column) -> Column:
         # The line should be steeper if the points above it lie later than those below it.
         ranked = _ranked_residuals(slope)
-        pull = _sum(F.transform(ranked, lambda point, rank: F.sign(rank * 2 - (count - 1)) * point.x))
-        return slope + F.sign(pull) * reach / F.pow(F.lit(2), halvings)
+        pulls = F.transform(ranked, lambda point, rank: F.sign(rank * 2 - (count - 1)) * point.x)
+        return slope + F.sign(_sum(pulls)) * reach / F.pow(F.lit(2), halvings)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(BISECTIONS)), F.lit(0.0), step)
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.analyses.what_if import IMPLIED_SIGN
+from coverbook.feeds import FACT_FEEDS
 from coverbook.operators.joins import look_up
 from coverbook.operators.ranking import highest_first, running_totals
 from coverbook.plans.book import Book
@@ -14,17 +15,23 @@ from coverbook.sources.scratch import materialize
 PEERS = ("feed", "policy_type")
 BOOKING = ("feed", "policy_id", "fact_date", "amount")
 
-# An amount is unusual from this many standard deviations above its peers, on a logarithmic scale.
-UNUSUAL_SIZE = 3
+# Amounts are compared on a logarithmic scale, and are unusual from this many standard deviations.
+UNUSUAL = 3
+# A policy's instalments hardly vary, so at least this spread is assumed for them.
+MIN_SPREAD = 0.5
 # Facts are often dated a little outside the term for harmless reasons.
 GRACE_DAYS = 30
 
 SIGNALS = {
-    "unusually large for the premium": f"deviations > {UNUSUAL_SIZE}",
+    "unusually large for the premium": f"feed != 'payments' AND deviations > {UNUSUAL}",
+    "unlike the policy's other payments": f"feed = 'payments' AND deviations > {UNUSUAL}",
     "above the yearly premium": "feed != 'claims' AND abs(amount) > premium",
     "booked more than once": "bookings > 1",
-    "dated before the term": f"datediff(effective_date, fact_date) > {GRACE_DAYS}",
-    "dated after the term": f"datediff(fact_date, expiration_date) > {GRACE_DAYS}",
+    # An inverted term is the policy's error, which the quality log already reports.
+    "dated outside the term": f"""
+        effective_date <= expiration_date
+        AND fact_date NOT BETWEEN effective_date - {GRACE_DAYS} AND expiration_date + {GRACE_DAYS}
+    """,
     "dated after it was received": "fact_date > date(loaded_at)",
     "sign contradicts the type": f"amount * {IMPLIED_SIGN} < 0",
 }
@@ -37,13 +44,14 @@ def suspect_records(book: Book) -> DataFrame:
     the same feed and policy type, that show it. What is routine thus weighs little without any
     hand-set weights. An unusual amount also adds its standard deviations beyond the threshold.
     """
-    facts = _with_signs(book)
-    shares = F.array(*(F.avg(F.col("signs")[n].cast("int")) for n in range(len(SIGNALS))))
-    peers = facts.groupBy(*PEERS).agg(shares.alias("shares"))
-    suspects = look_up(facts.where(F.array_contains("signs", True)), peers, PEERS)
+    suspects = materialize(_with_signs(book).where(F.array_contains("signs", True)))
+    shares = [F.count_if(F.col("signs")[n]) / F.max("peers") for n in range(len(SIGNALS))]
+    suspects = look_up(
+        suspects, suspects.groupBy(*PEERS).agg(F.array(*shares).alias("shares")), PEERS
+    )
 
     surprises = F.zip_with("signs", "shares", lambda shown, share: F.when(shown, -F.log(share)))
-    excess = F.greatest(F.col("deviations") - UNUSUAL_SIZE, F.lit(0.0))
+    excess = F.greatest(F.col("deviations") - UNUSUAL, F.lit(0.0))
     score = F.aggregate(F.array_compact(surprises), excess, lambda total, part: total + part)
     reasons = F.zip_with("signs", F.lit(list(SIGNALS)), lambda shown, text: F.when(shown, text))
     scored = suspects.select(
@@ -62,12 +70,37 @@ def suspect_records(book: Book) -> DataFrame:
 def _with_signs(book: Book) -> DataFrame:
     """The ledger with each fact's size in ``deviations``, and one flag per signal in ``signs``."""
     ledger = book.ledger(inherited=["policy_type", "effective_date", "expiration_date", "premium"])
-    facts = materialize(ledger.withColumn("size", F.expr("ln(abs(amount)) - ln(premium)")))
+    facts = materialize(ledger.withColumn("size", F.log(F.abs("amount"))))
 
-    sizes = facts.groupBy(*PEERS).agg(F.avg("size").alias("mean"), F.stddev("size").alias("spread"))
+    for_premium = F.col("size") - F.log("premium")
+    peers = facts.groupBy(*PEERS).agg(
+        F.count("*").alias("peers"),
+        F.avg(for_premium).alias("peer_size"),
+        F.stddev(for_premium).alias("peer_spread"),
+    )
+    payments = facts.where("feed = 'payments'").groupBy("policy_id")
+    payments = payments.agg(
+        F.expr("count(*) AS payments"),
+        F.expr("sum(size) AS sizes"),
+        F.expr("sum(size * size) AS squares"),
+    )
     bookings = facts.dropna(subset=BOOKING).groupBy(*BOOKING).agg(F.count("*").alias("bookings"))
-    compared = look_up(look_up(facts, sizes, PEERS), bookings.where("bookings > 1"), BOOKING)
 
+    compared = look_up(look_up(facts, peers, PEERS), bookings.where("bookings > 1"), BOOKING)
+    compared = book.link(*FACT_FEEDS).join(compared, payments, "left")
+
+    among_peers = F.try_divide(for_premium - F.col("peer_size"), "peer_spread")
+    deviations = F.when(F.col("feed") == "payments", _among_other_payments()).otherwise(among_peers)
     signs = F.array(*(F.expr(f"ifnull({test}, false)") for test in SIGNALS.values()))
-    deviations = F.expr("try_divide(size - mean, spread)")
     return compared.withColumn("deviations", deviations).withColumn("signs", signs)
+
+
+def _among_other_payments() -> Column:
+    """How far a payment lies from its policy's other payments, if there are at least three.
+
+    Some policies are paid monthly and some yearly, so the premium is no yardstick for payments.
+    """
+    size, others = F.col("size"), F.when(F.col("payments") > 3, F.col("payments") - 1)
+    mean = (F.col("sizes") - size) / others
+    variance = (F.col("squares") - size**2) / others - mean**2
+    return F.abs(size - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_SPREAD**2)))

@@ -19,7 +19,9 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
 
     Nodes that are linked only to themselves are left out.
     """
-    oriented = links.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low")
+    oriented = links.selectExpr(
+        f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
+    )
     edges = stage(oriented.where("high != low").distinct())
     while not _only_stars(edges):
         edges = stage(_contract(edges))
@@ -35,7 +37,7 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    """One large-star and one small-star step. A hub's edges are joined skew-safely, never listed."""
+    """One large-star and one small-star step. A hub's edges are joined, never gathered."""
     by_low, by_high = (ParentLink.measure(edges, edges, end) for end in ("low", "high"))
 
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")

@@ -36,7 +36,9 @@ def find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     Shares add up to one, so there are at most four hot keys per shuffle partition, whatever the
     size of the data.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    adaptive_tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    tasks = int(adaptive_tasks or settings.get("spark.sql.shuffle.partitions"))
     counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
     load = F.col("count") * tasks / counts.agg(F.sum("count")).scalar()
     hot = counts.withColumn("load", load).where(F.col("load") >= HOT_SHARE_OF_TASK)
@@ -102,20 +104,36 @@ class ParentLink:
         return children.where(f"{self.key} IS NOT NULL")
 
     def _with_pieces(self, rows: DataFrame, key: str) -> DataFrame:
-        marked = rows.join(F.broadcast(self.hot_keys), F.expr(f"{key} <=> _hot_key"), "left")
-        return marked.drop("_hot_key")
+        return rows.join(F.broadcast(self.hot_keys), F.expr(f"{key} <=> _hot_key"), "left")
 
     def _spread(self, children: DataFrame) -> DataFrame:
         # The input partition separates exact copies. Unlike a random salt, this one is the same
         # when a lost task is run again.
         row_hash = F.xxhash64(F.spark_partition_id(), *children.columns)
         salt = F.when(F.isnull("_pieces"), 0).otherwise(F.pmod(row_hash, "_pieces"))
-        return self._with_pieces(children, self.key).withColumn("_salt", salt).drop("_pieces")
+        marked = self._with_pieces(children, self.key)
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_pieces")
 
     def _repeat(self, parents: DataFrame) -> DataFrame:
         salts = F.expr("explode(sequence(0L, ifnull(_pieces, 1) - 1))")
+        # The same key, but one that Catalyst can't push the join's null check through. The plan
+        # below stays as the caller built it, so the caller's other uses share its shuffles.
+        key = F.ifnull("_hot_key", "_parent_key")
         marked = self._with_pieces(parents, "_parent_key")
-        return marked.withColumn("_parent_salt", salts).drop("_pieces")
+        repeated = marked.withColumns({"_parent_key": key, "_parent_salt": salts})
+        return repeated.drop("_hot_key", "_pieces")
+
+
+def split_orphans(children: DataFrame, parents: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The children whose parent exists, and those whose parent doesn't. Null keys are in neither.
+
+    Only distinct keys meet the parents. The children then meet just the missing keys, which can be
+    broadcast long after the parents have outgrown that.
+    """
+    named = children.where(f"{key} IS NOT NULL")
+    missing = stage(named.select(key).distinct().join(parents, key, "left_anti"))
+    link = ParentLink.measure(named, missing, key)
+    return link.join(named, missing, "left_anti"), link.join(named, missing, "left_semi")
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

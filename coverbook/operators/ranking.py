@@ -73,7 +73,8 @@ def running_totals(
     blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
     block = [*within, "_block"]
 
-    earlier = Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*within).orderBy("_block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     sums = blocks.groupBy(*block).agg(*(F.sum(v).alias(name) for name, v in totals.items()))
     offsets = sums.select(*block, *(F.sum(name).over(earlier).alias(name) for name in totals))
 

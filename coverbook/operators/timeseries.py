@@ -28,7 +28,9 @@ def densify_periods(
     following = F.lead("_own", default=periods.stop).over(Window.partitionBy(*keys).orderBy("_own"))
     covered = period_spine(F.greatest("_own", F.lit(periods.start)), F.col("_next") - 1)
     filled = placed.withColumn("_next", following).withColumn("period", F.explode(covered))
-    return filled.selectExpr(*keys, "period", *(f"if(period = _own, {m}, 0) AS {m}" for m in measures))
+    return filled.selectExpr(
+        *keys, "period", *(f"if(period = _own, {m}, 0) AS {m}" for m in measures)
+    )
 
 
 def running_balances(

@@ -58,7 +58,9 @@ class Book:
         """Just some columns of :meth:`rows`, whether they are the feed's own or inherited."""
         return self.rows(feed, [c for c in columns if c not in feed.types]).select(*columns)
 
-    def ledger(self, feeds: Sequence[Feed] = FACT_FEEDS, inherited: Sequence[str] = ()) -> DataFrame:
+    def ledger(
+        self, feeds: Sequence[Feed] = FACT_FEEDS, inherited: Sequence[str] = ()
+    ) -> DataFrame:
         """The facts as ledger rows, with ``inherited`` columns of their policy or customer."""
         return self._inherit(self.stored_facts(feeds), feeds, inherited)
 
@@ -100,6 +102,11 @@ class HistoryBook(Book):
         versions = keep_positive(self.table(feed), feed).select(feed.key, feed.parent.key)
         return self.link(feed).keep_with_parent(versions, self.ids(feed.parent)).select(feed.key)
 
+    def orphans(self, feed: Feed, columns: Sequence[str] = ()) -> DataFrame:
+        """The id, parent id and ``columns`` of each version whose parent is not in the book."""
+        versions = self.table(feed).select(feed.key, feed.parent.key, *columns)
+        return self.link(feed).find_orphans(versions, self.ids(feed.parent))
+
     def valid_versions(self, feed: Feed, inherited: Sequence[str] = ()) -> DataFrame:
         """All of a feed's versions that qualify for the book."""
         return self._valid_versions([feed], inherited)[feed]
@@ -109,7 +116,9 @@ class HistoryBook(Book):
         latest = latest_version(self.valid_versions(feed, early), [feed.key])
         return self._inherit(latest, [feed], late)
 
-    def ledger(self, feeds: Sequence[Feed] = FACT_FEEDS, inherited: Sequence[str] = ()) -> DataFrame:
+    def ledger(
+        self, feeds: Sequence[Feed] = FACT_FEEDS, inherited: Sequence[str] = ()
+    ) -> DataFrame:
         early, late = self._when_to_inherit(feeds, inherited)
         latest = union_all(
             as_ledger(feed, latest_version(versions, [feed.key]), early)

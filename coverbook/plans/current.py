@@ -1,4 +1,8 @@
-"""Keep the five current tables equal to the book that the histories give."""
+"""Keep the five current tables equal to the book that the histories give.
+
+Histories and parents only grow, so a version that is valid stays valid. A refresh therefore looks
+only at the nights appended since the last one, and at the orphans that it held back then.
+"""
 
 from __future__ import annotations
 
@@ -7,44 +11,63 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from coverbook.feeds import CUSTOMERS, FACT_FEEDS, POLICIES, Feed
-from coverbook.operators.joins import join_null_safe
+from coverbook.operators.joins import join_null_safe, split_orphans
 from coverbook.operators.versions import compare_by_key, latest_version
 from coverbook.plans.book import Book, HistoryBook, keep_positive
-from coverbook.plans.quality import replace_log_slices
+from coverbook.plans.quality import feed_issues, replace_log_slices
 from coverbook.session import run_together
 from coverbook.sources.scratch import materialize
 from coverbook.sources.warehouse import Warehouse
-from coverbook.tables import CURRENT
+from coverbook.tables import CURRENT, HELD_BACK, HISTORY
+
+
+def refresh_current(warehouse: Warehouse, feed: Feed, parents: Book) -> DataFrame:
+    """Upsert a feed's stored history into its current table, and replace its rows in the log.
 
+    An id keeps its row unless a better valid version has come, and is never deleted. The merged
+    parts of the history are put on record last, so a refresh that was stopped is done again.
 
-def refresh_current(warehouse: Warehouse, histories: HistoryBook, feed: Feed) -> DataFrame:
-    """Upsert one current table, replace its rows in the quality log, and return it as stored."""
-    jobs = [partial(warehouse.upsert, CURRENT[feed], histories.rows(feed))]
-    if feed.parent:
-        jobs.append(partial(replace_log_slices, warehouse, histories, [feed]))
-    run_together(warehouse.spark, jobs)
-    return warehouse.read(CURRENT[feed])
+    Args:
+        warehouse: Holds the feed's history, its current table and the quality log.
+        feed: The feed to refresh.
+        parents: The book in which the feed's parents are looked up.
+    """
+    table, history = CURRENT[feed], HISTORY[feed]
+    merged = warehouse.slices(table)
+    new = {
+        night: part
+        for night, part in warehouse.slices(history).items()
+        if part and part not in merged
+    }
+    versions = warehouse.read_slices(history, new).select(*table.columns)
+    if parent := feed.parent:
+        versions = versions.unionByName(warehouse.read(HELD_BACK[feed]))
+        versions, orphans = split_orphans(versions, parents.ids(parent), parent.key)
+
+    rivals = warehouse.read(table).unionByName(keep_positive(versions, feed))
+    warehouse.rewrite(table, latest_version(rivals, table.key))
+    if parent:
+        warehouse.replace(HELD_BACK[feed], orphans.distinct())
+        issues = feed_issues(feed, warehouse.read(history), warehouse.read(HELD_BACK[feed]))
+        replace_log_slices(warehouse, [feed], issues)
+    warehouse.mark(table, new.values())
+    return warehouse.read(table)
 
 
-def refresh_current_tables(warehouse: Warehouse, histories: HistoryBook, edition: str) -> None:
-    """Upsert all five current tables, each validated against its freshly stored parent.
+def refresh_current_tables(warehouse: Warehouse, edition: str) -> None:
+    """Refresh all five current tables and the log, each table against its freshly stored parent.
 
     Tables that already carry the name ``edition`` are finished and are left alone.
     """
 
-    def upsert(feed: Feed) -> None:
-        table = CURRENT[feed]
-        if edition in warehouse.slices(table):
-            return
-        versions = keep_positive(histories.table(feed), feed).select(*table.columns)
-        if feed.parent:
-            parents = Book.stored_in(warehouse).ids(feed.parent)
-            versions = histories.link(feed).keep_with_parent(versions, parents)
-        warehouse.upsert(table, latest_version(versions, table.key), edition)
-
-    upsert(CUSTOMERS)
-    upsert(POLICIES)
-    run_together(warehouse.spark, [partial(upsert, feed) for feed in FACT_FEEDS])
+    def refresh(feed: Feed) -> None:
+        if edition not in warehouse.slices(CURRENT[feed]):
+            refresh_current(warehouse, feed, Book.stored_in(warehouse))
+            warehouse.mark(CURRENT[feed], [edition])
+
+    refresh(CUSTOMERS)
+    refresh(POLICIES)
+    run_together(warehouse.spark, [partial(refresh, feed) for feed in FACT_FEEDS])
 
 
 def merge_changes(warehouse: Warehouse, histories: HistoryBook, feed: Feed) -> DataFrame:

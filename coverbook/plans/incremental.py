@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.feeds import CUSTOMERS, FACT_FEEDS, POLICIES
-from coverbook.functions.periods import wall_clock
+from coverbook.functions.periods import stamp_of, wall_clock
 from coverbook.operators.joins import join_null_safe
 from coverbook.operators.relational import roll_up, union_all
 from coverbook.operators.versions import compare_by_key, latest_version
@@ -36,7 +36,9 @@ def customer_risk_changes(stored: DataFrame, book: HistoryBook, since: datetime)
     differences = stage(_fact_differences(book, owners, reassigned, is_recent))
 
     relabelled = book.table(CUSTOMERS).where(is_recent)
-    affected = union_all(rows.select("customer_id") for rows in (differences, reassigned, relabelled))
+    affected = union_all(
+        rows.select("customer_id") for rows in (differences, reassigned, relabelled)
+    )
     affected = stage(affected.distinct())
 
     before = stored.join(affected, "customer_id", "left_semi")
@@ -56,15 +58,21 @@ def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def update_customer_risk(warehouse: Warehouse, book: HistoryBook, since: datetime) -> DataFrame:
-    """Bring the stored mart, which reflects the versions before ``since``, up to date."""
-    stored = warehouse.read(CUSTOMER_RISK)
+    """Bring the stored mart, which reflects the versions before ``since``, up to date.
+
+    The mart records the update, because adding the same differences again would double them. A
+    rerun therefore changes nothing and returns no changes.
+    """
+    stored, update = warehouse.read(CUSTOMER_RISK), f"updated-since-{stamp_of(since)}"
+    if update in warehouse.slices(CUSTOMER_RISK):
+        return stored.selectExpr("'' AS action", "*").limit(0)
     changes = materialize(customer_risk_changes(stored, book, since))
-    warehouse.replace(CUSTOMER_RISK, apply_changes(stored, changes))
+    warehouse.replace(CUSTOMER_RISK, apply_changes(stored, changes), update)
     return changes
 
 
 def _policy_owners(book: HistoryBook, since: datetime) -> DataFrame:
-    """Each policy's customer and type, with the ``sides`` (old book, new book) that they hold on."""
+    """Each policy's customer and type, and the ``sides`` (old or new book) on which they hold."""
     columns = ["policy_id", *ACCOUNT]
     old = book.known_before(since).select(POLICIES, columns).withColumn("side", F.lit(OLD))
     new = book.select(POLICIES, columns).withColumn("side", F.lit(NEW))
@@ -79,10 +87,12 @@ def _fact_differences(
     link = book.link(*FACT_FEEDS)
     versions = book.stored_facts().where(has_valid_amount())
     on_reassigned = link.keep_with_parent(versions.select(*LEDGER_KEY, "policy_id"), reassigned)
-    touched = union_all(rows.select(*LEDGER_KEY) for rows in (versions.where(is_recent), on_reassigned))
+    touched = union_all(
+        rows.select(*LEDGER_KEY) for rows in (versions.where(is_recent), on_reassigned)
+    )
     candidates = join_null_safe(versions, stage(touched.distinct()), LEDGER_KEY, "left_semi")
 
-    on_each_side = link.join(candidates, owners).withColumn("side", F.explode("sides")).drop("sides")
-    known = on_each_side.where((F.col("side") == NEW) | ~is_recent)
+    on_each_side = link.join(candidates, owners).withColumn("side", F.explode("sides"))
+    known = on_each_side.where((F.col("side") == NEW) | ~is_recent).drop("sides")
     standing = latest_version(known, [*LEDGER_KEY, "side"])
     return sum_ledger(standing.withColumn("amount", F.expr("amount * side")), ACCOUNT)

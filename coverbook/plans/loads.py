@@ -30,7 +30,7 @@ def load_latest(warehouse: Warehouse, landing: str, feed: Feed) -> DataFrame:
 
 
 def typed_records(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Raw rows as business columns. JSON objects are typed here; those that can't be are skipped."""
+    """Raw rows as business columns. JSON objects are typed here, and bad ones are skipped."""
     if feed.file_format == "csv":
         return raw
     return skip_bad_rows(parse_json_objects(raw, feed)).drop("variant_col")

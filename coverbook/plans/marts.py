@@ -121,7 +121,8 @@ def _type_mart(table: Table, totals: DataFrame) -> DataFrame:
 
 
 def _loss_ratio_monthly(totals: PeriodTotals) -> DataFrame:
-    return _type_mart(LOSS_RATIO_MONTHLY, totals.dense().withColumn("yearmonth", yearmonth("period")))
+    months = totals.dense().withColumn("yearmonth", yearmonth("period"))
+    return _type_mart(LOSS_RATIO_MONTHLY, months)
 
 
 def _segment_monthly(totals: PeriodTotals) -> DataFrame:

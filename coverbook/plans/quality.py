@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coverbook.feeds import CHILD_FEEDS, PAYMENTS, POLICIES, Feed
 from coverbook.operators.relational import union_all
-from coverbook.plans.book import Book, HistoryBook
+from coverbook.plans.book import HistoryBook
 from coverbook.sources.warehouse import Warehouse
 from coverbook.tables import CURRENT, QUALITY_LOG
 
@@ -50,52 +50,52 @@ def rule_issues(history: DataFrame, rule: Rule) -> DataFrame:
     return _as_issues(offenders, rule.feed, F.lit(rule.reason), rule.action_taken)
 
 
-def orphan_issues(histories: HistoryBook, feed: Feed, parents: Book | None = None) -> DataFrame:
-    """One log row for each record and parent that it has named but that is not in the book.
-
-    ``parents`` may give the stored current tables, which saves deriving the parents again.
-    """
+def orphan_issues(orphans: DataFrame, feed: Feed) -> DataFrame:
+    """One log row for each record among the orphan versions and each parent that it has named."""
     parent = feed.parent
-    versions = histories.table(feed).select(feed.key, parent.key)
-    orphans = histories.link(feed).find_orphans(versions, (parents or histories).ids(parent))
     missing_in = F.lit(ORPHAN_REASON.format(parent_table=CURRENT[parent].name))
     reason = F.concat(missing_in, F.col(parent.key).cast("string"))
-    return _as_issues(orphans.distinct(), feed, reason, ORPHAN_ACTION)
+    return _as_issues(orphans.select(feed.key, parent.key).distinct(), feed, reason, ORPHAN_ACTION)
 
 
-def quality_issues(
-    histories: HistoryBook, feeds: Sequence[Feed] = CHILD_FEEDS, parents: Book | None = None
-) -> DataFrame:
-    """All distinct issues of the feeds. Several rules may fire for one record."""
-    broken = [rule_issues(histories.table(rule.feed), rule) for rule in RULES if rule.feed in feeds]
-    return union_all([*broken, *(orphan_issues(histories, feed, parents) for feed in feeds)])
+def feed_issues(feed: Feed, history: DataFrame, orphans: DataFrame) -> DataFrame:
+    """All distinct issues of one feed. Several rules may fire for one record."""
+    broken = [rule_issues(history, rule) for rule in RULES if rule.feed is feed]
+    return union_all([*broken, orphan_issues(orphans, feed)])
+
 
+def quality_issues(book: HistoryBook, feeds: Sequence[Feed] = CHILD_FEEDS) -> DataFrame:
+    """The issues of the feeds' whole histories."""
+    return union_all(feed_issues(feed, book.table(feed), book.orphans(feed)) for feed in feeds)
 
-def replace_log_slices(
-    warehouse: Warehouse,
-    histories: HistoryBook,
-    feeds: Sequence[Feed] = CHILD_FEEDS,
-    parents: Book | None = None,
-) -> None:
+
+def replace_log_slices(warehouse: Warehouse, feeds: Sequence[Feed], issues: DataFrame) -> None:
     """Replace the feeds' rows in the stored log, if need be by no rows, and keep all others."""
-    issues = quality_issues(histories, feeds, parents)
     names = [CURRENT[feed].name for feed in feeds]
     warehouse.put_slices(QUALITY_LOG, issues, F.col("table_name"), names)
 
 
+def refresh_log(
+    warehouse: Warehouse, book: HistoryBook, feeds: Sequence[Feed] = CHILD_FEEDS
+) -> DataFrame:
+    """Replace the feeds' rows by the issues of their whole histories, and return the whole log."""
+    replace_log_slices(warehouse, feeds, quality_issues(book, feeds))
+    return warehouse.read(QUALITY_LOG)
+
+
 def exclude_logged(issues: DataFrame, log: DataFrame) -> DataFrame:
-    """The issues that the log doesn't hold. A null id equals nothing, so its issue is always new."""
+    """The issues that the log lacks. A null id equals nothing, so its issue is always new."""
     return issues.join(log, ["table_name", "table_id", "reason"], "left_anti")
 
 
-def append_new_issues(warehouse: Warehouse, histories: HistoryBook, run: str) -> DataFrame:
+def append_new_issues(warehouse: Warehouse, book: HistoryBook, run: str) -> DataFrame:
     """Add the issues that the stored log lacks, keep resolved ones, and return those added.
 
     This keeps a log as an audit trail instead of replacing it. ``run`` names the append: a run
     that has already appended appends nothing more.
     """
     if run not in warehouse.slices(QUALITY_LOG):
-        issues = exclude_logged(quality_issues(histories), warehouse.read(QUALITY_LOG))
+        issues = exclude_logged(quality_issues(book), warehouse.read(QUALITY_LOG))
         warehouse.put_slice(QUALITY_LOG, issues, run)
     return warehouse.read_slices(QUALITY_LOG, [run])
 

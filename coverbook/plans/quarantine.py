@@ -51,7 +51,9 @@ def rejected_objects(files: DataFrame) -> DataFrame:
     )
     rejected = parse_json_objects(elements, ENDORSEMENTS).where("reason IS NOT NULL")
     reason = F.when(F.isnull("index"), BROKEN_FILE).otherwise(F.col("reason"))
-    return REJECTED_OBJECTS.conform(rejected.withColumns({"position": F.col("index") + 1, "reason": reason}))
+    return REJECTED_OBJECTS.conform(
+        rejected.withColumns({"position": F.col("index") + 1, "reason": reason})
+    )
 
 
 def quarantine_objects(warehouse: Warehouse, files: DataFrame) -> DataFrame:

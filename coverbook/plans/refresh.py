@@ -15,16 +15,14 @@ from coverbook.feeds import FEEDS
 from coverbook.functions.money import MONEY
 from coverbook.functions.periods import stamp, wall_clock
 from coverbook.operators.relational import union_all
-from coverbook.plans.book import Book, HistoryBook
 from coverbook.plans.current import refresh_current_tables
 from coverbook.plans.history import append_nights
 from coverbook.plans.loads import load_delivery, read_records
 from coverbook.plans.marts import refresh_marts
-from coverbook.plans.quality import replace_log_slices
 from coverbook.session import run_together
 from coverbook.sources.landing import Delivery, latest_deliveries, list_deliveries
 from coverbook.sources.warehouse import Warehouse
-from coverbook.tables import HISTORY, NIGHTLY_TABLES, QUALITY_LOG, RAW, RUN_RECORD
+from coverbook.tables import HELD_BACK, HISTORY, NIGHTLY_TABLES, RAW, RUN_RECORD
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +69,7 @@ def rebuild_all(spark: SparkSession, landing: str, target: str, run_date: date)
     warehouse = Warehouse(spark, target)
     deliveries = list_deliveries(spark, landing)
     newest = list(latest_deliveries(deliveries).values())
-    for table in (RUN_RECORD, *NIGHTLY_TABLES):
+    for table in (RUN_RECORD, *HELD_BACK.values(), *NIGHTLY_TABLES):
         warehouse.clear(table)
     warehouse.mark(RUN_RECORD, [_step_name(d) for d in deliveries if d not in newest])
     _ingest(warehouse, newest)
@@ -133,20 +131,19 @@ def _run_record(
 ) -> DataFrame:
     """Count each delivery's rows. Its history is today's less what later deliveries appended."""
     nights = F.array(*(wall_clock(delivery.delivered_at) for delivery in deliveries))
+    every_night = history.sparkSession.range(1).select(F.explode(nights).alias("loaded_at"))
+    counted = {"night": every_night, "accepted": accepted, "appended": appended}
     tally = union_all(
         rows.selectExpr("loaded_at AS delivered_at", f"'{kind}' AS kind")
-        for kind, rows in {
-            "delivered": history.sparkSession.range(1).select(F.explode(nights).alias("loaded_at")),
-            "accepted": accepted,
-            "appended": appended,
-        }.items()
+        for kind, rows in counted.items()
     )
-    counts = tally.groupBy("delivered_at").agg(
-        *(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in ("accepted", "appended"))
+    counts = tally.groupBy(F.lit(deliveries[0].feed.name).alias("feed"), "delivered_at").agg(
+        F.expr("count_if(kind = 'accepted') AS accepted"),
+        F.expr("count_if(kind = 'appended') AS appended"),
     )
-    since = F.sum("appended").over(Window.partitionBy("feed").orderBy(F.desc("delivered_at")))
-    history_rows = history.groupBy().count().scalar() - since + F.col("appended")
-    return counts.withColumn("feed", F.lit(deliveries[0].feed.name)).withColumn("history_rows", history_rows)
+    appended_since = F.sum("appended").over(Window.orderBy(F.desc("delivered_at")))
+    history_now = history.groupBy().count().scalar()
+    return counts.withColumn("history_rows", history_now - appended_since + F.col("appended"))
 
 
 def _restore_latest_raw(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> None:
@@ -161,16 +158,8 @@ def _publish(warehouse: Warehouse, run_date: date) -> None:
 
     Each write is named for the state of the histories, so a finished table isn't written again.
     """
-    histories = HistoryBook.stored_in(warehouse)
     state = repr([warehouse.slices(table) for table in HISTORY.values()])
     edition = f"history-{hashlib.sha256(state.encode()).hexdigest()[:16]}"
-
-    def refresh_log() -> None:
-        if edition not in warehouse.slices(QUALITY_LOG):
-            replace_log_slices(warehouse, histories, parents=Book.stored_in(warehouse))
-            warehouse.mark(QUALITY_LOG, [edition])
-
-    refresh_current_tables(warehouse, histories, edition)
-    marts = partial(refresh_marts, warehouse, run_date, f"{edition}-on-{run_date}")
-    run_together(warehouse.spark, [refresh_log, marts])
+    refresh_current_tables(warehouse, edition)
+    refresh_marts(warehouse, run_date, f"{edition}-on-{run_date}")
     log.info("current tables, quality log and marts are up to date for %s", run_date)

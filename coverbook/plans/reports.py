@@ -82,7 +82,9 @@ def risk_by(customer_risk: DataFrame, by: Sequence[str], top: int | None = None)
     return rank_list(_ratio_of_sums(customer_risk, by), highest_first("loss_ratio", by), top)
 
 
-def risk_by_customer(customer_risk: DataFrame, top: int = 10, above: float = BREAK_EVEN) -> DataFrame:
+def risk_by_customer(
+    customer_risk: DataFrame, top: int = 10, above: float = BREAK_EVEN
+) -> DataFrame:
     """The customers with the highest loss ratios above a threshold. Namesakes stay apart."""
     customers = _ratio_of_sums(customer_risk, ["customer_id", "customer_name"])
     elevated = customers.where(F.col("loss_ratio") > above)
@@ -140,7 +142,9 @@ REPORT_MARTS = {
 }
 
 
-def stored_report(warehouse: Warehouse, report: Callable[..., DataFrame], **parameters) -> DataFrame:
+def stored_report(
+    warehouse: Warehouse, report: Callable[..., DataFrame], **parameters
+) -> DataFrame:
     """Run one of the reports above on its mart as the warehouse holds it."""
     return report(warehouse.read(REPORT_MARTS[report]), **parameters)
 

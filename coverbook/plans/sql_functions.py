@@ -33,8 +33,8 @@ RETURN
         SELECT policy_id, max(premium) AS premium, {", ".join(MEASURE_SUMS)}
         FROM policy_entries
         WHERE feed IS NULL
-           OR ifnull(fact_date >= start_date, start_date IS NULL)
-              AND ifnull(fact_date <= end_date, end_date IS NULL)
+           OR (start_date IS NULL OR fact_date >= start_date)
+              AND (end_date IS NULL OR fact_date <= end_date)
         GROUP BY policy_id
     )
 """

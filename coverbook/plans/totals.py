@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coverbook.feeds import FACT_FEEDS, POLICIES, Feed
 from coverbook.functions.money import MONEY, income, loss_ratio, losses, safe_ratio
 from coverbook.functions.periods import Grain, period_of, period_spine
-from coverbook.operators.relational import filter_date_range, roll_up, union_all
+from coverbook.operators.relational import filter_date_range, roll_up
 from coverbook.operators.timeseries import densify_periods
 from coverbook.plans.book import Book
 from coverbook.plans.ledger import MEASURES, sum_ledger
@@ -37,7 +37,8 @@ def with_results(totals: DataFrame) -> DataFrame:
 def income_and_losses() -> list[Column]:
     """The columns ``income``, ``losses`` and ``loss_ratio`` of summed measures."""
     earned, lost = income(), losses()
-    return [earned.alias("income"), lost.alias("losses"), safe_ratio(lost, earned).alias("loss_ratio")]
+    ratio = safe_ratio(lost, earned)
+    return [earned.alias("income"), lost.alias("losses"), ratio.alias("loss_ratio")]
 
 
 def policy_totals(
@@ -74,10 +75,7 @@ def segment_ledger(
     The blank rows have no feed. They add to no measure, but keep idle segments in every sum.
     """
     facts = filter_date_range(book.ledger(feeds, by), "fact_date", start, end)
-    policies = book.select(POLICIES, ["policy_id", *by])
-    # The policies with an id are exactly those that the facts join, so Spark reuses their shuffle.
-    blanks = union_all(policies.where(f"policy_id {test}") for test in ("IS NOT NULL", "IS NULL"))
-    return facts.unionByName(blanks, allowMissingColumns=True)
+    return facts.unionByName(book.select(POLICIES, by), allowMissingColumns=True)
 
 
 def segment_totals(

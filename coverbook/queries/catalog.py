@@ -48,7 +48,7 @@ def plain_sql(name: str) -> str | None:
 
 
 def with_shared_sql(query: str) -> str:
-    """Put before a query the table expressions in ``sql/shared`` that its ``-- uses:`` line names."""
+    """Put before a query the parts of ``sql/shared`` that its ``-- uses:`` line names."""
     used = [line.removeprefix(USES).split() for line in query.splitlines() if line.startswith(USES)]
     shared = [(SQL / "shared" / f"{part}.sql").read_text() for parts in used for part in parts]
     return f"WITH\n{', '.join(shared)}SELECT * FROM (\n{query})" if shared else query

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.feeds import CLAIMS, CUSTOMERS, ENDORSEMENTS, PAYMENTS, POLICIES, Feed
 from coverbook.plans.current import merge_changes, refresh_current
-from coverbook.queries.common import START_OF_YEAR, open_book
+from coverbook.queries.common import START_OF_YEAR, open_book, warehouse_over
+from coverbook.sources.dataset import Dataset
 from coverbook.sources.warehouse import Warehouse
 from coverbook.tables import CURRENT
 
@@ -48,4 +49,5 @@ def upsert_claim_changes(
 
 
 def _refresh(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return refresh_current(Warehouse.temporary(spark), open_book(spark, data_dir), feed)
+    warehouse = warehouse_over(Dataset(spark, data_dir), [feed])
+    return refresh_current(warehouse, feed, parents=open_book(spark, data_dir))

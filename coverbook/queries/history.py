@@ -34,7 +34,7 @@ def history_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_endorsements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type each night's objects, append the unseen versions to col_endorsements, and return them."""
+    """Append each night's unseen endorsement versions to col_endorsements, and return them."""
     return _append(spark, data_dir, ENDORSEMENTS)
 
 

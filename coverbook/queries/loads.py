@@ -38,7 +38,7 @@ def load_endorsements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every CSV line, of any delivery, that the loads skip, with its place and reason."""
+    """Quarantine the CSV lines of all deliveries that the loads skip, with place and reason."""
     return quarantine_lines(Warehouse.temporary(spark), Dataset(spark, data_dir).csv_lines())
 
 

@@ -49,7 +49,9 @@ def mart_loss_ratio_monthly(
     return stored(tables.LOSS_RATIO_MONTHLY, marts.loss_ratio_monthly(book, run_date))
 
 
-def mart_segment_monthly(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def mart_segment_monthly(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Replace the mart of monthly payments and claims per policy type, state and industry."""
     book = open_book(spark, data_dir)
     return stored(tables.SEGMENT_MONTHLY, marts.segment_monthly(book, run_date))

@@ -28,7 +28,7 @@ def loss_ratio_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The effects of policy type, state and industry on the loss ratio, as factors that multiply."""
+    """The effects of type, state and industry on the loss ratio, as factors that multiply."""
     return relativities.segment_relativities(open_book(spark, data_dir))
 
 

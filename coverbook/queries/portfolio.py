@@ -102,21 +102,21 @@ def open_exposure_by_month(
 
 
 def placeholder_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the policies with placeholders for missing ones, and show the money on each of those."""
+    """Store the policies with placeholders for missing ones, and show the money on those."""
     book = open_book(spark, data_dir)
     policies = stored(what_if.POLICIES_WITH_PLACEHOLDERS, what_if.policies_with_placeholders(book))
     return what_if.placeholder_totals(book, policies)
 
 
 def loss_ratio_sign_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each policy type's loss ratio under other rules for endorsement signs and negative payments."""
+    """Each type's loss ratio under other rules for endorsement signs and negative payments."""
     return what_if.loss_ratio_sign_rules(open_book(spark, data_dir))
 
 
 def loss_ratio_restatement(
     spark: SparkSession, data_dir: str, year: int = LAST_YEAR, cutoff: datetime = START_OF_YEAR
 ) -> DataFrame:
-    """A year's loss ratios as known at a cut-off and as known now, after late and corrected records."""
+    """A year's loss ratios as known at a cut-off and now, after late and corrected records."""
     return what_if.loss_ratio_restatement(open_book(spark, data_dir), year, cutoff)
 
 

@@ -13,14 +13,11 @@ from coverbook.plans import quality
 from coverbook.queries.common import RUN_DATE, START_OF_YEAR, open_book, stored
 from coverbook.sources.dataset import Dataset
 from coverbook.sources.warehouse import Warehouse
-from coverbook.tables import QUALITY_LOG
 
 
 def quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write cleaned_data: inverted terms, non-positive payments and the orphans of every feed."""
-    warehouse = Warehouse.temporary(spark)
-    quality.replace_log_slices(warehouse, open_book(spark, data_dir))
-    return warehouse.read(QUALITY_LOG)
+    return quality.refresh_log(Warehouse.temporary(spark), open_book(spark, data_dir))
 
 
 def replace_log_slice(
@@ -28,9 +25,8 @@ def replace_log_slice(
 ) -> DataFrame:
     """In the log as it stood at ``since``, refresh the claims' rows and leave all others alone."""
     warehouse, book = Warehouse.temporary(spark), open_book(spark, data_dir)
-    quality.replace_log_slices(warehouse, book.known_before(since))
-    quality.replace_log_slices(warehouse, book, [CLAIMS])
-    return warehouse.read(QUALITY_LOG)
+    quality.refresh_log(warehouse, book.known_before(since))
+    return quality.refresh_log(warehouse, book, [CLAIMS])
 
 
 def append_new_issues(
@@ -38,7 +34,7 @@ def append_new_issues(
 ) -> DataFrame:
     """To the log as it stood at ``since``, append the issues that it lacks, and return them."""
     warehouse, book = Warehouse.temporary(spark), open_book(spark, data_dir)
-    quality.replace_log_slices(warehouse, book.known_before(since))
+    quality.refresh_log(warehouse, book.known_before(since))
     return quality.append_new_issues(warehouse, book, run=f"appended-{run_date}")
 
 
@@ -55,22 +51,22 @@ def audit_nonpositive_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_orphan_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policies that have named a customer who is not in the book."""
-    return quality.orphan_issues(open_book(spark, data_dir), POLICIES)
+    return quality.orphan_issues(open_book(spark, data_dir).orphans(POLICIES), POLICIES)
 
 
 def audit_orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims that have named a policy which is not in the book."""
-    return quality.orphan_issues(open_book(spark, data_dir), CLAIMS)
+    return quality.orphan_issues(open_book(spark, data_dir).orphans(CLAIMS), CLAIMS)
 
 
 def audit_orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that have named a policy which is not in the book."""
-    return quality.orphan_issues(open_book(spark, data_dir), PAYMENTS)
+    return quality.orphan_issues(open_book(spark, data_dir).orphans(PAYMENTS), PAYMENTS)
 
 
 def audit_orphan_endorsements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The endorsements that have named a policy which is not in the book."""
-    return quality.orphan_issues(open_book(spark, data_dir), ENDORSEMENTS)
+    return quality.orphan_issues(open_book(spark, data_dir).orphans(ENDORSEMENTS), ENDORSEMENTS)
 
 
 def missing_values_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +76,7 @@ def missing_values_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace orphaned_data: the missing parents that hold records back, bar the stand-in policy."""
+    """Replace orphaned_data: the missing parents that hold records back, without the stand-in."""
     alerts = data_quality.orphan_alerts(open_book(spark, data_dir))
     return stored(data_quality.ORPHAN_ALERTS, alerts)
 
@@ -94,7 +90,9 @@ def dropped_record_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each inverted term and non-positive payment appeared, and when it was corrected."""
     history = Dataset(spark, data_dir).history
-    return union_all(data_quality.issue_timeline(history(rule.feed), rule) for rule in quality.RULES)
+    return union_all(
+        data_quality.issue_timeline(history(rule.feed), rule) for rule in quality.RULES
+    )
 
 
 def fact_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ from coverbook.tables import RUN_RECORD
 def rebuild_all(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Build all 21 tables from the newest files alone, and report their rows and amounts."""
     landing = restore_landing(Dataset(spark, data_dir), newest_only=True)
-    return refresh.table_report(refresh.rebuild_all(spark, landing, scratch_folder(spark), run_date))
+    warehouse = refresh.rebuild_all(spark, landing, scratch_folder(spark), run_date)
+    return refresh.table_report(warehouse)
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -33,7 +34,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 def nightly_refresh_resume(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Stop the nightly refresh before the last night's payments, restart it, and show its record."""
+    """Stop the refresh before the last night's payments, start it again, and show its record."""
     dataset = Dataset(spark, data_dir)
     landing, target = restore_landing(dataset), warehouse_over(dataset).root
     first_start = _deliveries_before_last(list_deliveries(spark, landing), PAYMENTS)

@@ -23,7 +23,9 @@ def loss_ratio_for_year(
     return reports.loss_ratio_for_year(mart, year)
 
 
-def trend_by_policy_type(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def trend_by_policy_type(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Monthly payments and claims by status per policy type, with trend lines."""
     mart = marts.segment_monthly(open_book(spark, data_dir), run_date, ["policy_type"])
     return reports.trend_by_policy_type(mart)
@@ -79,7 +81,9 @@ def exposure_by_quarter(spark: SparkSession, data_dir: str, run_date: date = RUN
     return reports.exposure_by_quarter(marts.policy_quarterly(open_book(spark, data_dir), run_date))
 
 
-def exposure_by_customer(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def exposure_by_customer(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Income, claims and net income per customer name and quarter."""
     mart = marts.policy_quarterly(open_book(spark, data_dir), run_date)
     return reports.exposure_by_customer(mart)

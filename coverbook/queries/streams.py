@@ -1,4 +1,4 @@
-"""Backfill each stream from a dataset, with a stop and restart between batches; return its table."""
+"""Backfill each stream from a dataset, restarting between batches, and return its table."""
 
 from __future__ import annotations
 

@@ -24,7 +24,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("coverbook")
     if master:

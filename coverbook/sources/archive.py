@@ -44,12 +44,12 @@ def restore_csv_files(lines: DataFrame, landing: str, lines_per_part: int = LINE
     A long file is restored as parts of at most ``lines_per_part`` lines, so no task holds more
     than that. A part without a header line of its own starts with a filler.
     """
-    is_header = F.col("line_no") == 1
+    is_header, is_blank = F.col("line_no") == 1, F.col("line").rlike(r"\A[\x00- ]*\z")
     parts = (
         lines.where(F.col("feed").isin([feed.name for feed in CSV_FEEDS]))
         .groupBy("feed", "delivered_at", "file_name", F.ceil(F.col("line_no") / lines_per_part))
         .agg(
-            F.max(F.when(is_header & F.col("line").rlike(r"[^\x00- ]"), F.col("line"))).alias("header"),
+            F.max(F.when(is_header & ~is_blank, F.col("line"))).alias("header"),
             F.collect_list(F.when(~is_header, F.struct("line_no", "line"))).alias("records"),
         )
     )
@@ -67,7 +67,7 @@ def restore_csv_files(lines: DataFrame, landing: str, lines_per_part: int = LINE
 def restore_json_files(files: DataFrame, landing: str) -> None:
     """Write each archived endorsement file back as it was sent."""
     feed = F.lit(ENDORSEMENTS.name).alias("feed")
-    _write_bodies(files.repartition("file_name").select(feed, "delivered_at", "body"), landing)
+    _write_bodies(files.select(feed, "delivered_at", "body"), landing)
 
 
 def _write_bodies(files: DataFrame, landing: str) -> None:

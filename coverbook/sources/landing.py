@@ -46,7 +46,8 @@ def list_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
         raise FileNotFoundError(f"the landing folder {landing} does not exist")
     landing, deliveries = landing.rstrip("/"), []
     for feed in FEEDS:
-        for moment, folder in files.partitions_in(f"{landing}/feed={feed.name}", "delivered_at").items():
+        folders = files.partitions_in(f"{landing}/feed={feed.name}", "delivered_at")
+        for moment, folder in folders.items():
             deliveries.append(Delivery(feed, datetime.fromisoformat(moment), folder))
         if files.exists(single_file := f"{landing}/{feed.name}.{feed.file_format}"):
             deliveries.append(Delivery(feed, files.modified_at(single_file), single_file))

@@ -59,7 +59,7 @@ class Warehouse:
 
         In a table with a key, a row in a later slice hides the earlier row with the same key.
         """
-        folders = [folder for folder in self.slices(table).values() if folder]
+        folders = self._folders(table)
         if not table.key or len(folders) < 2:
             return self._scan(table, folders)
         patches = self._scan(table, folders[1:]).selectExpr("*", "_metadata.file_path")
@@ -108,7 +108,7 @@ class Warehouse:
         """
         folder = self._new_folder(table)
         # Slices are small next to the tables that they come from. Rebalanced, they fill few files.
-        sliced = table.conform(rows).withColumn("slice", slice_of).hint("rebalance", "slice")
+        sliced = table.conform(rows).withColumn("slice", slice_of).hint("rebalance")
         sliced.write.partitionBy("slice").parquet(self._locate(table, folder))
         written = self._files.partitions_in(self._locate(table, folder), "slice")
         if strays := written.keys() - set(names):
@@ -121,30 +121,37 @@ class Warehouse:
         """Add slices without rows, whose names put finished work on record."""
         self._commit(table, dict.fromkeys(names), keep_others=True)
 
-    def upsert(self, table: Table, rows: DataFrame, name: str = WHOLE_TABLE) -> None:
+    def upsert(self, table: Table, rows: DataFrame) -> None:
         """Update matched keys and insert new ones, never deleting, by rewriting the table.
 
         The rows are written first and their keys read back, so they are computed only once.
         """
         folder = self._write(table, rows)
-        if self.slices(table):
+        if self._folders(table):
             written = self._scan(table, [folder]).select(*table.key)
             kept = join_null_safe(self.read(table), written, table.key, "left_anti")
             kept.write.mode("append").parquet(self._locate(table, folder))
-        self._commit(table, {name: folder}, keep_others=False)
+        self._commit(table, {WHOLE_TABLE: folder}, keep_others=False)
 
     def patch(self, table: Table, rows: DataFrame) -> None:
-        """Upsert a few rows by adding them as a slice. Many patches later, the table is rewritten."""
-        if len(self.slices(table)) > MAX_PATCHES:
+        """Upsert a few rows by adding them as a slice. Only many patches lead to a rewrite."""
+        if len(self._folders(table)) > MAX_PATCHES:
             self.upsert(table, rows)
         else:
             self.put_slice(table, rows, f"patch-{self._next_version(table)}")
 
-    def unused_folders(self, table: Table) -> list[str]:
+    def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, for a retention job to expire between runs."""
-        used = {folder.split("/")[0] for folder in self.slices(table).values() if folder}
-        names = self._files.names_in(f"{self.root}/{table.name}")
-        return [self._locate(table, n) for n in names if n.startswith("data-") and n not in used]
+        unused = []
+        for table in (Table(name, {}) for name in self._files.names_in(self.root)):
+            used = {folder.partition("/")[0] for folder in self._folders(table)}
+            for name in self._files.names_in(f"{self.root}/{table.name}"):
+                if name.startswith("data-") and name not in used:
+                    unused.append(self._locate(table, name))
+        return unused
+
+    def _folders(self, table: Table) -> list[str]:
+        return [folder for folder in self.slices(table).values() if folder]
 
     def _locate(self, table: Table, folder: str) -> str:
         is_adopted = ":" in folder

@@ -29,7 +29,9 @@ QUALITY_ALERTS = Table(
 )
 
 POLICY_ARRIVALS = Table(
-    "policy_arrivals", {"policy_id": "bigint", "policy_seen_at": "timestamp_ntz"}, key=("policy_id",)
+    "policy_arrivals",
+    {"policy_id": "bigint", "policy_seen_at": "timestamp_ntz"},
+    key=("policy_id",),
 )
 
 EARLY_CLAIMS = Table(
@@ -88,14 +90,15 @@ def hold_early_claims(runner: StreamRunner) -> StreamingQuery:
 
     def store(updated: DataFrame, name: str) -> None:
         updated = materialize(updated)
-        new_policies = updated.where("claim_id IS NULL").withColumnRenamed("seen_at", "policy_seen_at")
-        warehouse.patch(POLICY_ARRIVALS, new_policies)
+        new_policies = updated.where("claim_id IS NULL")
+        warehouse.patch(POLICY_ARRIVALS, new_policies.selectExpr("*", "seen_at AS policy_seen_at"))
 
-        new_claims = updated.where("claim_id IS NOT NULL").withColumnRenamed("seen_at", "claim_seen_at")
+        new_claims = updated.where("claim_id IS NOT NULL").toDF(*pair, "claim_seen_at")
         held = warehouse.read(EARLY_CLAIMS).select(*new_claims.columns)
         candidates = upsert_by_key(held, new_claims, pair)
         arrivals = warehouse.read(POLICY_ARRIVALS)
-        matched = ParentLink.measure(candidates, arrivals, "policy_id").join(candidates, arrivals, "left")
+        link = ParentLink.measure(candidates, arrivals, "policy_id")
+        matched = link.join(candidates, arrivals, "left")
         early = matched.where("policy_seen_at IS NULL OR policy_seen_at > claim_seen_at")
         waited_days = F.datediff("policy_seen_at", "claim_seen_at")
         warehouse.replace(EARLY_CLAIMS, early.withColumn("waited_days", waited_days), name)

@@ -20,7 +20,8 @@ from coverbook.streaming.runner import StreamRunner
 from coverbook.tables import Table
 
 RECEIVED = {
-    feed: Table(f"received_{feed.name}", {**feed.types, "file_name": "string"}) for feed in CSV_FEEDS
+    feed: Table(f"received_{feed.name}", {**feed.types, "file_name": "string"})
+    for feed in CSV_FEEDS
 }
 
 RECEIVED_FILES = Table(
@@ -53,7 +54,8 @@ def load_new_files(runner: StreamRunner) -> StreamingQuery:
         stored = {feed: warehouse.read_slices(RECEIVED[feed], [name]) for feed in CSV_FEEDS}
         warehouse.put_slice(RECEIVED_FILES, _file_counts(lines, stored), name)
 
-    arriving = locate_lines(runner.reader().text(runner.inbox)).withColumn("feed", feed_of("file_path"))
+    arriving = locate_lines(runner.reader().text(runner.inbox))
+    arriving = arriving.withColumn("feed", feed_of("file_path"))
     csv_lines = arriving.where(F.col("feed").isin([feed.name for feed in CSV_FEEDS]))
     return runner.start("new_files", csv_lines, store)
 
@@ -63,7 +65,10 @@ def _file_counts(lines: DataFrame, accepted: dict[Feed, DataFrame]) -> DataFrame
     sent = lines.selectExpr("file_name", "feed", "int(NOT is_header) AS sent")
     stored = union_all(
         rows.selectExpr(
-            "file_name", f"'{feed.name}' AS feed", "1 AS stored", f"{feed.amount or 'NULL'} AS amount"
+            "file_name",
+            f"'{feed.name}' AS feed",
+            "1 AS stored",
+            f"{feed.amount or 'NULL'} AS amount",
         )
         for feed, rows in accepted.items()
     )

@@ -49,7 +49,8 @@ def keep_loss_ratios(runner: StreamRunner, policies: DataFrame) -> StreamingQuer
 
     def store(batch: DataFrame, name: str) -> None:
         valid = ParentLink.measure(batch, policies, "policy_id").join(batch, policy_types)
-        changes = materialize(superseding_versions(warehouse.read(COUNTED_FACTS), valid, LEDGER_KEY))
+        counted = warehouse.read(COUNTED_FACTS)
+        changes = materialize(superseding_versions(counted, valid, LEDGER_KEY))
         if name not in warehouse.slices(LIVE_LOSS_RATIOS):
             ratios = _restated(warehouse.read(LIVE_LOSS_RATIOS), changes)
             warehouse.replace(LIVE_LOSS_RATIOS, ratios, name)
@@ -61,10 +62,12 @@ def keep_loss_ratios(runner: StreamRunner, policies: DataFrame) -> StreamingQuer
 
 def _restated(ratios: DataFrame, changes: DataFrame) -> DataFrame:
     """The ratios with old versions taken back and new ones added. Emptied cells disappear."""
-    signed = changes.selectExpr("feed", "stack(2, old, -1, new, 1) AS (version, sign)")
-    entries = signed.select("feed", "sign", "version.*").where("fact_date IS NOT NULL")
-    entries = entries.withColumns(
-        {"yearmonth": yearmonth(period_of("fact_date", Grain.MONTH)), "amount": F.expr("amount * sign")}
+    entries = (
+        changes.selectExpr("feed", "stack(2, old, -1, new, 1) AS (version, sign)")
+        .select("feed", "sign", "version.*")
+        .where("fact_date IS NOT NULL")
+        .withColumn("yearmonth", yearmonth(period_of("fact_date", Grain.MONTH)))
+        .withColumn("amount", F.expr("amount * sign"))
     )
     differences = sum_ledger(entries, CELL, F.sum("sign").alias("facts"))
     return (

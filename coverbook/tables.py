@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from coverbook.feeds import CUSTOMERS, FEEDS, SEGMENT
+from coverbook.feeds import CHILD_FEEDS, CUSTOMERS, FEEDS, SEGMENT
 from coverbook.functions.money import MONEY, RATIO
 
 
@@ -50,9 +50,8 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns from ``rows``, in stored order and with the stored types."""
-        return rows.selectExpr(
-            *(f"CAST({column} AS {sql_type}) AS {column}" for column, sql_type in self.types.items())
-        )
+        casts = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.types.items())
+        return rows.selectExpr(*casts)
 
 
 LOADED_AT = {"loaded_at": "timestamp_ntz"}
@@ -81,6 +80,9 @@ CURRENT = {
     for feed in FEEDS
 }
 
+# Versions whose parent has not come yet. Each refresh tests them again.
+HELD_BACK = {feed: Table(f"held_{feed.name}", CURRENT[feed].types) for feed in CHILD_FEEDS}
+
 QUALITY_LOG = Table(
     "cleaned_data",
     {"table_name": "string", "table_id": "bigint", "reason": "string", "action_taken": "string"},
@@ -154,6 +156,7 @@ POLICY_QUARTERLY = Table(
 
 MARTS = (LOSS_RATIO_BY_TYPE, LOSS_RATIO_MONTHLY, SEGMENT_MONTHLY, CUSTOMER_RISK, POLICY_QUARTERLY)
 
+# The tables that a refresh reports on; HELD_BACK and RUN_RECORD are its own bookkeeping.
 NIGHTLY_TABLES = (*RAW.values(), *HISTORY.values(), *CURRENT.values(), QUALITY_LOG, *MARTS)
 
 RUN_RECORD = Table(

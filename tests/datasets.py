@@ -34,8 +34,12 @@ LABELS = {
     "endorsement_type": ["Coverage Increase", "Coverage Decrease", "Cancellation", "Other"],
 }
 AMOUNTS = ["-500", "0", "0.01", "100", "100", "250.50", "4000", "999999.99"]
-ODD_DAYS = [date(2025, 12, 31), date(2026, 1, 1), date(2026, 6, 30), date(2026, 7, 1), date(2099, 12, 31)]
-BAD_VALUES = ["n/a", "1e3", " 7", "2025-02-30", "2025-1-2", "1000000000000", "+5", "1.005", "NULL", ""]
+ODD_DAYS = [
+    date(2025, 12, 31), date(2026, 1, 1), date(2026, 6, 30), date(2026, 7, 1), date(2099, 12, 31)
+]
+BAD_VALUES = [
+    "n/a", "1e3", " 7", "2025-02-30", "2025-1-2", "1000000000000", "+5", "1.005", "NULL", ""
+]
 
 STORED_NIGHTS = [
     *(datetime(2024, 11, 30, 1) + timedelta(days=31 * month) for month in range(18)),
@@ -45,7 +49,9 @@ STORED_NIGHTS = [
     datetime(2026, 6, 1, 2),
     datetime(2026, 6, 9),
 ]
-SNAPSHOT_NIGHTS = [datetime(2026, 6, 11, 1, 0, 0, 250000), datetime(2026, 6, 12), datetime(2026, 6, 13)]
+SNAPSHOT_NIGHTS = [
+    datetime(2026, 6, 11, 1, 0, 0, 250000), datetime(2026, 6, 12), datetime(2026, 6, 13)
+]
 DELIVERY_NIGHTS = [datetime(2026, 6, 14, 0, 30), datetime(2026, 6, 15, 0, 30, 0, 500)]
 
 
@@ -117,7 +123,9 @@ def _record(rng: random.Random, feed: Feed) -> tuple:
             return rng.choices([hot, stand_in, any_parent], [6, 1, 13])[0]
         if sql_type == "date":
             day = date(2024, 11, 1) + timedelta(days=rng.randrange(640))
-            shift = {"claim_date": -100, "effective_date": -150, "expiration_date": 100}.get(column, 0)
+            shift = {
+                "claim_date": -100, "effective_date": -150, "expiration_date": 100
+            }.get(column, 0)
             return rng.choice(ODD_DAYS) if rng.random() < 0.1 else day + timedelta(days=shift)
         return rng.choice(LABELS[column]) if column in LABELS else Decimal(rng.choice(AMOUNTS))
 
@@ -143,7 +151,9 @@ def _csv_line(rng: random.Random, record: tuple) -> str:
         return quoted if "," in text or '"' in text or rng.random() < 0.2 else text
 
     line = ",".join(map(field, record))
-    broken = ["", "  ", f"{line},", line.rpartition(",")[0], f'"{line}', line.rpartition(",")[0] + ',"1']
+    broken = [
+        "", "  ", f"{line},", line.rpartition(",")[0], f'"{line}', line.rpartition(",")[0] + ',"1'
+    ]
     return rng.choice(broken) if rng.random() < 0.1 else line
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from coverbook import cli
-from coverbook.feeds import FEEDS
+from coverbook.feeds import FEEDS, PAYMENTS
 from coverbook.queries.catalog import all_queries
 from coverbook.sources.dataset import Dataset
 from coverbook.tables import HISTORY
@@ -27,6 +27,20 @@ def test_parameters_are_typed_and_checked(spark, small_data, tmp_path):
 
 def test_adopt_starts_a_warehouse_from_exported_histories(spark, small_data, tmp_path):
     output = str(tmp_path / "out")
-    cli.main(["adopt", "--dataset", small_data, "--warehouse", str(tmp_path / "w"), "--output", output])
-    expected = [(HISTORY[feed].name, Dataset(spark, small_data).history(feed).count()) for feed in FEEDS]
+    cli.main(
+        ["adopt", "--dataset", small_data, "--warehouse", str(tmp_path / "w"), "--output", output]
+    )
+    expected = [
+        (HISTORY[feed].name, Dataset(spark, small_data).history(feed).count()) for feed in FEEDS
+    ]
     assert_same_rows(spark.read.parquet(output).drop("amount").collect(), expected)
+
+
+def test_compacting_twice_leaves_one_unused_folder(spark, small_data, warehouse, capsys):
+    warehouse.adopt(HISTORY[PAYMENTS], Dataset(spark, small_data).history_path(PAYMENTS))
+    shown = []
+    for command in (["compact", "payments"], ["compact", "payments"], ["unused"]):
+        cli.main([*command, "--warehouse", warehouse.root])
+        shown.append(capsys.readouterr().out)
+    assert shown[0] == shown[1]
+    assert shown[2].count("col_payments/data-") == 1

@@ -54,7 +54,9 @@ PAYMENT_LINES = {
 }
 
 OBJECTS = {
-    '{"endorsement_id": "304", "endorsement_amount": 1.005}': (304, None, None, None, Decimal("1.01")),
+    '{"endorsement_id": "304", "endorsement_amount": 1.005}': (
+        304, None, None, None, Decimal("1.01")
+    ),
     '{"endorsement_amount": 0.004999999999999999999}': (None, None, None, None, 0),
     '{"endorsement_amount": 0.00001, "policy_id": "NULL"}': (None, None, None, None, 0),
     ' {\n"endorsement_type" : " a\\"\\u00e9 "} ': (None, None, ' a"é ', None, None),
@@ -91,7 +93,9 @@ def test_csv_values_are_typed_strictly(spark, ansi):
 
 def test_json_fields_are_typed_strictly(spark):
     objects = spark.createDataFrame([(text,) for text in OBJECTS], "variant_col string")
-    assert outcomes(parse_json_objects(objects, ENDORSEMENTS), "variant_col", ENDORSEMENTS) == OBJECTS
+    assert outcomes(
+        parse_json_objects(objects, ENDORSEMENTS), "variant_col", ENDORSEMENTS
+    ) == OBJECTS
 
 
 def test_any_text_survives_a_round_trip_through_a_csv_file(spark, tmp_path):
@@ -140,7 +144,7 @@ def test_broken_json_files_give_no_rows_and_objects_are_stored_whole(warehouse,
 
 
 def test_a_repeated_json_field_does_not_cost_the_file(warehouse, tmp_path):
-    body = '[{"endorsement_id": 1}, {"endorsement_id": 2, "note": 1, "note": 2}, {"endorsement_id": 3}]'
+    body = '[{"endorsement_id": 1}, {"endorsement_id": 2, "x": 1, "x": 2}, {"endorsement_id": 3}]'
     deliver(tmp_path, ENDORSEMENTS, NIGHT, body)
     loaded = load_latest(warehouse, str(tmp_path), ENDORSEMENTS)
     assert rows_of(loaded, "endorsement_id") == [(1,), (2,), (3,)]
@@ -157,8 +161,12 @@ def test_restored_files_read_back_as_the_archived_lines(spark, small_data, tmp_p
 
 def test_a_long_file_is_restored_in_parts_without_losing_a_record(spark, tmp_path):
     lines = ["", *(f"{n},1,," for n in range(2, 26))]
-    rows = [("_a b.csv", n, "payments", datetime(2025, 7, 1), line) for n, line in enumerate(lines, 1)]
-    restore_csv_files(spark.createDataFrame(rows, schema_of(CSV_LINES)), str(tmp_path), lines_per_part=10)
+    rows = [
+        ("_a b.csv", n, "payments", datetime(2025, 7, 1), line) for n, line in enumerate(lines, 1)
+    ]
+    restore_csv_files(
+        spark.createDataFrame(rows, schema_of(CSV_LINES)), str(tmp_path), lines_per_part=10
+    )
     assert len(list(tmp_path.rglob("*.txt"))) == 3
     loaded = read_csv_snapshot(spark, str(tmp_path), PAYMENTS)
     assert rows_of(loaded, "payment_id") == [(n,) for n in range(2, 26)]

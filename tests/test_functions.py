@@ -44,8 +44,12 @@ def test_money_sums_are_exact_and_never_null(spark):
 
 def test_periods_and_their_labels(spark):
     for day, expected in {
-        date(2024, 2, 29): (202402, "2024Q1", date(2024, 2, 29), date(2024, 1, 1), date(2024, 3, 31)),
-        date(1999, 12, 1): (199912, "1999Q4", date(1999, 12, 31), date(1999, 10, 1), date(1999, 12, 31)),
+        date(2024, 2, 29): (
+            202402, "2024Q1", date(2024, 2, 29), date(2024, 1, 1), date(2024, 3, 31)
+        ),
+        date(1999, 12, 1): (
+            199912, "1999Q4", date(1999, 12, 31), date(1999, 10, 1), date(1999, 12, 31)
+        ),
     }.items():
         month, quarter = (periods.period_of(F.lit(day), grain) for grain in Grain)
         row = spark.range(1).select(
@@ -64,7 +68,9 @@ def test_stamps_ignore_the_time_zone_and_read_back(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/Chicago")
     skipped_by_daylight_saving = datetime(2025, 3, 9, 2, 30)
-    for moment in (skipped_by_daylight_saving, datetime(2020, 10, 10), datetime(2025, 1, 1, 0, 0, 0, 500)):
+    for moment in (
+        skipped_by_daylight_saving, datetime(2020, 10, 10), datetime(2025, 1, 1, 0, 0, 0, 500)
+    ):
         (text,) = session.range(1).select(periods.stamp(periods.wall_clock(moment))).first()
         assert text == periods.stamp_of(moment)
         assert datetime.fromisoformat(text) == moment

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from itertools import combinations
 
 import numpy as np
@@ -11,15 +12,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from coverbook.feeds import CLAIMS, FACT_FEEDS, PAYMENTS, SEGMENT
+from coverbook.feeds import CLAIMS, FACT_FEEDS, SEGMENT
 from coverbook.models.elevated_risk import score_policies
 from coverbook.models.forecast import segment_forecast
 from coverbook.models.relativities import FACTORS
-from coverbook.models.suspects import suspect_records
 from coverbook.queries import models, portfolio, quality
 from coverbook.queries.catalog import with_shared_sql
 from coverbook.queries.common import open_book
 from tests.compare import assert_same_rows, connect, rows_of
+from tests.datasets import write_dataset
 
 
 @pytest.fixture(params=["medium_data", "dirty_data"])
@@ -136,7 +137,9 @@ def test_clusters_are_tight_and_customers_lie_nearest_to_their_own(spark, medium
     means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.98
-    assert ((points - means[clusters]) ** 2).sum() <= 0.25 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[clusters]) ** 2).sum() <= 0.25 * (
+        (points - points.mean(axis=0)) ** 2
+    ).sum()
 
 
 def test_risk_scores_rank_held_out_policies_without_seeing_their_facts(spark, medium_data):
@@ -161,7 +164,9 @@ def test_risk_scores_rank_held_out_policies_without_seeing_their_facts(spark, me
 
 def test_closing_amounts_beat_the_first_report_on_held_out_claims(spark, medium_data):
     rows = models.claim_closing_amount_model(spark, medium_data).collect()
-    first, closed, predicted = np.array([row[1:] for row in rows if row.closed_amount], dtype=float).T
+    first, closed, predicted = np.array(
+        [row[1:] for row in rows if row.closed_amount], dtype=float
+    ).T
     assert np.abs(np.log(predicted / closed)).mean() <= 0.95 * np.abs(np.log(first / closed)).mean()
 
 
@@ -170,7 +175,8 @@ def test_every_unsettled_claim_gets_a_positive_prediction(spark, data):
     sql = """
         SELECT claim_id, first_amount, if(claim_status = 'CLOSED', claim_amount, NULL)
         FROM claims JOIN (
-            SELECT claim_id, first(claim_amount ORDER BY loaded_at, claim_amount DESC) AS first_amount
+            SELECT claim_id,
+                   first(claim_amount ORDER BY loaded_at, claim_amount DESC) AS first_amount
             FROM claim_history WHERE claim_amount > 0 GROUP BY ALL
         ) USING (claim_id)
         WHERE claim_status IN ('OPEN', 'PENDING')
@@ -212,26 +218,43 @@ def test_forecasts_do_not_see_the_months_they_forecast(spark, small_data):
     assert_same_rows(inflated, real)
 
 
-def test_planted_errors_are_suspects_for_the_right_reasons(spark, small_data):
-    book = open_book(spark, small_data)
-    term = ["effective_date", "expiration_date", "premium"]
-    ordinary = "payment_date BETWEEN effective_date AND least(expiration_date, date(loaded_at))"
-    payment = book.rows(PAYMENTS, term).where(f"{ordinary} AND premium < 5000").sort("payment_id").tail(1)[0]
-
-    def plant(feed, rows):
-        """Two made-up payments: a second booking of a real one, and a huge one."""
-        if feed is not PAYMENTS:
-            return rows
-        real = rows.where(F.col("payment_id") == payment.payment_id)
-        huge = real.withColumns({"payment_id": F.lit(-2), "payment_amount": F.expr("999999.99")})
-        return rows.unionByName(real.withColumn("payment_id", F.lit(-1))).unionByName(huge)
-
-    suspects = sorted(suspect_records(book.derived(plant)).collect())
-    assert [row.place for row in suspects] == list(range(1, len(suspects) + 1))
-    assert [row.score for row in suspects] == sorted((row.score for row in suspects), reverse=True)
-    assert len(suspects) < 0.1 * book.ledger().count()
+def test_planted_errors_are_suspects_for_the_right_reasons(spark, tmp_path):
+    """A made-up book of regular policies, in which the facts with negative ids are wrong."""
+    night, premium, rate = datetime(2026, 1, 1), Decimal(1200), Decimal(100)
+    term, day = (date(2025, 1, 1), date(2025, 12, 31)), date(2025, 6, 15)
+    policies = [(n, 1, "Auto", *term, premium) for n in range(31)]
+    payments = [(n * 20 + m, n, date(2025, m, 1), rate) for n in range(30) for m in range(1, 13)]
+    payments += [
+        (999, 30, day, premium),
+        (-1, 1, date(2025, 1, 1), rate),
+        (-2, 2, day, Decimal(90_000)),
+        (-3, 3, date(2024, 3, 1), rate),
+        (-4, 4, date(2026, 1, 9), rate),
+    ]
+    claims = [(n, n, day, Decimal(300 + 10 * n), "OPEN") for n in range(30)]
+    tables = {
+        "customer_history": [(1, "Acme", "IL", None)],
+        "policy_history": policies,
+        "payment_history": payments,
+        "claim_history": [*claims, (-5, 5, day, Decimal(5_000_000), "OPEN")],
+        "endorsement_history": [
+            (1, 6, "Cancellation", None, -rate), (-6, 6, "Cancellation", day, rate)
+        ],
+    }
+    tables = {name: [(*row, night, "test") for row in rows] for name, rows in tables.items()}
+    suspects = sorted(
+        models.suspect_record_scores(spark, write_dataset(tmp_path, **tables)).collect()
+    )
 
-    reasons = {row.record_id: row.reasons for row in suspects if row.feed == "payments"}
-    assert reasons[-1] == reasons[payment.payment_id] == "booked more than once"
-    assert reasons[-2] == "unusually large for the premium; above the yearly premium"
+    assert {row.record_id: row.reasons for row in suspects} == {
+        21: "booked more than once",
+        -1: "booked more than once",
+        -2: "unlike the policy's other payments; above the yearly premium",
+        -3: "dated outside the term",
+        -4: "dated after it was received",
+        -5: "unusually large for the premium",
+        -6: "sign contradicts the type",
+    }
     assert suspects[0].record_id == -2
+    assert [row.place for row in suspects] == list(range(1, 8))
+    assert [row.score for row in suspects] == sorted((row.score for row in suspects), reverse=True)

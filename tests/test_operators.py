@@ -72,7 +72,9 @@ def test_parents_are_broadcast_only_under_the_threshold(spark):
 
 def test_look_up_matches_nulls(spark, shuffling_spark):
     for session in (spark, shuffling_spark):
-        rows = session.createDataFrame([("a", None), (None, None), ("b", 1)] * 200, "x string, y int")
+        rows = session.createDataFrame(
+            [("a", None), (None, None), ("b", 1)] * 200, "x string, y int"
+        )
         table = session.createDataFrame([("a", None, 1), (None, None, 2)], "x string, y int, z int")
         found = Counter(rows_of(look_up(rows, table, ["x", "y"])))
         assert found == {("a", None, 1): 200, (None, None, 2): 200, ("b", 1, None): 200}
@@ -86,7 +88,9 @@ def test_the_latest_version_wins_and_ties_go_to_the_greatest_code_point(spark):
 
 def test_the_three_rules_for_new_versions(spark):
     history = spark.createDataFrame([(1, "A", 0), (2, None, 0)], VERSIONS)
-    nights = [(1, "B", 1), (1, "A", 2), (1, "B", 3), (2, None, 1), (2, None, 3), (3, "C", 2), (3, "C", 3)]
+    nights = [
+        (1, "B", 1), (1, "A", 2), (1, "B", 3), (2, None, 1), (2, None, 3), (3, "C", 2), (3, "C", 3)
+    ]
     candidates, columns = spark.createDataFrame(nights, VERSIONS), ["id", "value"]
     assert rows_of(unseen_versions(candidates, history, columns), "id", "loaded_at") == [
         (1, 1), (2, 1), (2, 3), (3, 2)
@@ -110,23 +114,40 @@ def test_compare_by_key_tells_a_row_of_nulls_from_no_row(spark):
 
 def test_only_better_versions_supersede(spark):
     current = spark.createDataFrame([(1, "a", 5), (2, "a", 5), (None, "a", 5)], VERSIONS)
-    arrived = spark.createDataFrame([(1, "z", 4), (2, "a", 5), (None, "b", 5), (3, "c", 1)], VERSIONS)
+    arrived = spark.createDataFrame(
+        [(1, "z", 4), (2, "a", 5), (None, "b", 5), (3, "c", 1)], VERSIONS
+    )
     changes = superseding_versions(current, arrived, ["id"])
     assert rows_of(changes, "id", "old.value", "new.value") == [(None, "a", "b"), (3, None, "c")]
 
 
 @pytest.mark.parametrize("periods", [range(3, 8), range(4, 5), range(9, 9)])
 def test_densify_gives_every_key_every_period(spark, periods):
-    sums = {("a", 1): 9, ("a", 4): 1, ("a", 7): 2, ("a", 8): 9, (None, None): 9, (None, 3): 3, ("b", 0): 9}
-    rows = spark.createDataFrame([(*cell, x) for cell, x in sums.items()], "k string, period int, x int")
-    expected = [(k, period, sums.get((k, period), 0)) for k in ("a", "b", None) for period in periods]
+    sums = {
+        ("a", 1): 9,
+        ("a", 4): 1,
+        ("a", 7): 2,
+        ("a", 8): 9,
+        (None, None): 9,
+        (None, 3): 3,
+        ("b", 0): 9,
+    }
+    rows = spark.createDataFrame(
+        [(*cell, x) for cell, x in sums.items()], "k string, period int, x int"
+    )
+    expected = [
+        (k, period, sums.get((k, period), 0)) for k in ("a", "b", None) for period in periods
+    ]
     assert_same_rows(densify_periods(rows, ["k"], ["x"], periods).collect(), expected)
 
 
 def test_standing_totals_equal_a_sum_over_every_period(spark):
     rng = random.Random(5)
     starts = [rng.randrange(15) for _ in range(40)]
-    spans = [(rng.choice(["a", None]), s, rng.choice([None, s + 1, s + 6]), rng.randint(1, 9)) for s in starts]
+    spans = [
+        (rng.choice(["a", None]), s, rng.choice([None, s + 1, s + 6]), rng.randint(1, 9))
+        for s in starts
+    ]
     expected = Counter()
     for key, start, until, amount in spans:
         for period in range(start, min(until or 99, 13)):
@@ -142,31 +163,47 @@ def test_dense_and_sparse_trend_lines_equal_least_squares(spark):
     rows = [("a", 10 + n, value) for n, value in enumerate(values)] + [("single", 10, 1)]
     series = spark.createDataFrame(rows, "k string, period int, x int")
 
-    fitted = linear_trend(series, ["k"], "period", {"x": "x"}).select("k", "period", "x_slope", "x_trend")
+    fitted = linear_trend(series, ["k"], "period", {"x": "x"}).select(
+        "k", "period", "x_slope", "x_trend"
+    )
     expected = [("a", 10 + n, slope, intercept + slope * n) for n in range(6)]
     assert_same_rows(fitted.collect(), [*expected, ("single", 10, None, None)])
 
     busy = series.where("k = 'a' AND x > 0")
-    assert tuple(busy.agg(*sparse_line("x", range(10, 16))).first()) == pytest.approx((slope, intercept))
+    assert tuple(
+        busy.agg(*sparse_line("x", range(10, 16))).first()
+    ) == pytest.approx((slope, intercept))
     assert tuple(busy.agg(*sparse_line("x", range(11, 12))).first()) == (None, None)
 
 
 def test_short_rankings_put_nulls_last_and_break_ties_by_key(spark):
-    rows = spark.createDataFrame([("b", 2), (None, 2), ("a", 2), ("c", None), ("d", -1)], "k string, x int")
+    rows = spark.createDataFrame(
+        [("b", 2), (None, 2), ("a", 2), ("c", None), ("d", -1)], "k string, x int"
+    )
     ranked = rank_list(rows, highest_first("x", ["k"]), top=4)
-    assert [(row.place, row.k) for row in ranked.collect()] == [(1, "a"), (2, "b"), (3, None), (4, "d")]
+    assert [(row.place, row.k) for row in ranked.collect()] == [
+        (1, "a"), (2, "b"), (3, None), (4, "d")
+    ]
     assert rows_of(top_and_bottom(rows, ["k"], "x", 2)) == [("a",), ("a",), ("b",), ("d",)]
 
 
 def test_running_totals_cross_block_borders(shuffling_spark):
     shuffling_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = shuffling_spark.range(3000).selectExpr("id % 2 AS half", "id", "if(id % 3 = 0, 5, id % 11) AS x")
-    ranked = running_totals(rows, highest_first("x", ["id"]), {"place": F.lit(1), "sum": "x"}, ["half"])
+    rows = shuffling_spark.range(3000).selectExpr(
+        "id % 2 AS half", "id", "if(id % 3 = 0, 5, id % 11) AS x"
+    )
+    ranked = running_totals(
+        rows, highest_first("x", ["id"]), {"place": F.lit(1), "sum": "x"}, ["half"]
+    )
     expected = []
     for half in (0, 1):
-        ordered = sorted((row for row in rows.collect() if row.half == half), key=lambda r: (-r.x, r.id))
+        ordered = sorted(
+            (row for row in rows.collect() if row.half == half), key=lambda r: (-r.x, r.id)
+        )
         sums = accumulate(row.x for row in ordered)
-        expected += [(*row, place, total) for place, (row, total) in enumerate(zip(ordered, sums), 1)]
+        expected += [
+            (*row, place, total) for place, (row, total) in enumerate(zip(ordered, sums), 1)
+        ]
     assert_same_rows(ranked.select("half", "id", "x", "place", "sum").collect(), expected)
 
 
@@ -174,7 +211,9 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
     shuffled = random.Random(2).sample(range(1000, 1100), 100)
     groups = [list(range(100)), shuffled]
     links = [link for group in groups for link in zip(group, group[1:])]
-    links += [(2500, leaf) for leaf in range(2000, 3000)] + [(-1, -2), (-2, -3), (-3, -1), (5000, 5000)]
+    links += [(2500, leaf) for leaf in range(2000, 3000)] + [
+        (-1, -2), (-2, -3), (-3, -1), (5000, 5000)
+    ]
     groups += [range(2000, 3000), [-1, -2, -3]]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")
     assert_same_rows(found.collect(), [(node, min(group)) for group in groups for node in group])

@@ -37,7 +37,9 @@ def test_parent_checks_read_only_keys_and_filters_reach_the_scan(spark, small_da
     assert plan.count("LessThan(loaded_at,2026-01-01T00:00)") == 3
 
 
-def test_totals_over_stored_tables_filter_at_the_scan_and_shuffle_each_side_once(shuffling_spark, small_data, plan_of):
+def test_totals_over_stored_tables_filter_at_the_scan_and_shuffle_each_side_once(
+    shuffling_spark, small_data, plan_of
+):
     stored = Book(Dataset(shuffling_spark, small_data).history)
     plan = plan_of(policy_totals(stored, start=date(2025, 1, 1)))
     assert len(re.findall(r"GreaterThanOrEqual\(\w+_date,2025-01-01\)", plan)) == 3
@@ -46,7 +48,9 @@ def test_totals_over_stored_tables_filter_at_the_scan_and_shuffle_each_side_once
 
 
 def test_a_csv_load_parses_each_line_once_without_a_shuffle(spark, tmp_path, plan_of):
-    plan = plan_of(read_csv_snapshot(spark, str(deliver(tmp_path, POLICIES, "20250701", "")), POLICIES))
+    plan = plan_of(
+        read_csv_snapshot(spark, str(deliver(tmp_path, POLICIES, "20250701", "")), POLICIES)
+    )
     assert plan.count("from_csv(") == 1
     assert "Exchange" not in plan
 
@@ -61,18 +65,20 @@ def test_any_number_of_nights_takes_one_pass_over_the_history(spark, small_data,
 def test_the_all_time_mart_scans_each_history_once(shuffling_spark, small_data, plan_of):
     mart = marts.loss_ratio_by_type(open_book(shuffling_spark, small_data))
     mart.collect()
-    scans = [line for line in plan_of(mart).splitlines() if "FileScan" in line]
-    full_scans = [scan for scan in scans if "IsNull(policy_id)" not in scan]
-    assert len(full_scans) == len(FEEDS)
+    assert plan_of(mart).count("FileScan") == len(FEEDS)
 
 
-@pytest.mark.parametrize("mart", [marts.loss_ratio_monthly, marts.segment_monthly, marts.policy_quarterly])
+@pytest.mark.parametrize(
+    "mart", [marts.loss_ratio_monthly, marts.segment_monthly, marts.policy_quarterly]
+)
 def test_periods_are_filled_without_cross_joins_or_python(spark, small_data, plan_of, mart):
     plan = plan_of(mart(open_book(spark, small_data), RUN_DATE))
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, small_data, plan_of):
-    assert "TakeOrdered" in plan_of(reports.risk_by_customer(marts.customer_risk(open_book(spark, small_data))))
+    assert "TakeOrdered" in plan_of(
+        reports.risk_by_customer(marts.customer_risk(open_book(spark, small_data)))
+    )
     per_segment = plan_of(portfolio.top_risk_customers_per_segment(spark, small_data))
     assert re.search("WindowGroupLimit.*Partial", per_segment)

@@ -53,4 +53,6 @@ def test_query_matches_its_sql(comparisons, name, data):
 
 
 def test_every_sql_file_belongs_to_a_query():
-    assert {path.name.removesuffix(".sql") for path in SQL.iterdir() if path.is_file()} == set(STATED)
+    assert {
+        path.name.removesuffix(".sql") for path in SQL.iterdir() if path.is_file()
+    } == set(STATED)

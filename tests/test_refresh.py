@@ -56,7 +56,9 @@ def golden(spark, tmp_path_factory):
         (3, [7, 5, 8, 7, 4], [4, 5, 6, 5, 3], [12, 100, 103, 204, 303]),
     ],
 )
-def test_each_night_grows_the_history_and_refreshes_the_log(golden, night, history, current, logged):
+def test_each_night_grows_the_history_and_refreshes_the_log(
+    golden, night, history, current, logged
+):
     state = golden.after[night]
     assert counts(state, HISTORY) == history
     assert counts(state, CURRENT) == current
@@ -124,13 +126,17 @@ def test_a_run_that_keeps_failing_ends_like_an_unbroken_one(spark, golden, tmp_p
     while failures:
         with pytest.raises(ConnectionError):
             nightly_refresh(spark, golden.landing, str(tmp_path), RUN_DATE)
-    assert contents(nightly_refresh(spark, golden.landing, str(tmp_path), RUN_DATE)) == golden.after[3]
+    assert contents(
+        nightly_refresh(spark, golden.landing, str(tmp_path), RUN_DATE)
+    ) == golden.after[3]
 
 
 def test_a_rebuild_forgets_the_past_and_later_refreshes_go_on_from_it(spark, golden, tmp_path):
     landing, target = deliver_night(tmp_path / "landing", 2), str(tmp_path / "warehouse")
     stopped = nightly_refresh(spark, landing, target, RUN_DATE, max_deliveries=3)
-    assert [bool(stopped.slices(HISTORY[feed])) for feed in FEEDS] == [True, True, True, False, False]
+    assert [bool(stopped.slices(HISTORY[feed])) for feed in FEEDS] == [
+        True, True, True, False, False
+    ]
     assert not stopped.slices(CURRENT[CUSTOMERS])
 
     deliver_night(tmp_path / "landing", 3)
@@ -189,7 +195,9 @@ def test_the_command_line_reaches_reports_sql_and_the_quarantine(spark, golden,
 
     assert len(run("refresh", "--landing", golden.landing, "--run-date", str(RUN_DATE))) == 21
     assert len(run("report", "loss_ratio_for_year", "--set", "year=2025")) == 18
-    assert run("sql", "SELECT count(*) FROM policy_totals_all() JOIN trn_claims USING (policy_id)") == [(6,)]
+    assert run(
+        "sql", "SELECT count(*) FROM policy_totals_all() JOIN trn_claims USING (policy_id)"
+    ) == [(6,)]
     assert run("quarantine", "--landing", golden.landing) == [("payments.csv", "payment_date", 1)]
     assert rows_of(golden.warehouse.read(REJECTED_LINES)) == [
         ("payments.csv", 8, "payments", "payment_date", "106,10,not-a-date,1.00")
@@ -216,13 +224,19 @@ def refresh_in_sql(data_dir: str, rebuild: bool = False) -> SimpleNamespace:
         raw, history = RAW[feed].name, HISTORY[feed].name
         archive = "json_files" if feed is ENDORSEMENTS else "csv_lines"
         of_feed = "true" if feed is ENDORSEMENTS else f"feed = '{feed.name}'"
-        db.execute(f"CREATE TABLE {history} AS FROM {table_name(feed, 'history')} WHERE {not rebuild}")
+        db.execute(
+            f"CREATE TABLE {history} AS FROM {table_name(feed, 'history')} WHERE {not rebuild}"
+        )
         db.execute(f"CREATE OR REPLACE VIEW {table_name(feed, 'history')} AS FROM {history}")
-        nights = sorted(db.sql(f"SELECT DISTINCT delivered_at FROM all_{archive} WHERE {of_feed}").fetchall())
+        nights = sorted(
+            db.sql(f"SELECT DISTINCT delivered_at FROM all_{archive} WHERE {of_feed}").fetchall()
+        )
         for (night,) in nights[-1:] if rebuild else nights:
             row = "to_json(r)::VARCHAR AS variant_col" if feed is ENDORSEMENTS else "*"
             db.execute(f"""
-                CREATE OR REPLACE VIEW {archive} AS FROM all_{archive} WHERE delivered_at = '{night}';
+                CREATE OR REPLACE VIEW {
+                    archive
+                } AS FROM all_{archive} WHERE delivered_at = '{night}';
                 CREATE OR REPLACE TABLE {raw} AS {plain_sql(f"load_{feed.name}")};
                 CREATE OR REPLACE VIEW {table_name(feed, "snapshots")} AS
                     SELECT {row}, TIMESTAMP '{night}' AS loaded_at FROM {raw} AS r;
@@ -249,11 +263,15 @@ def test_a_resumed_refresh_matches_the_chain_in_sql(spark, small_data):
     assert_same_rows(record.collect(), refresh_in_sql(small_data).record)
 
 
-def test_every_stored_table_and_report_matches_the_chain_in_sql(shuffling_spark, dirty_data, monkeypatch, tmp_path):
+def test_every_stored_table_and_report_matches_the_chain_in_sql(
+    shuffling_spark, dirty_data, monkeypatch, tmp_path
+):
     warehouse = Warehouse(shuffling_spark, str(tmp_path))
     monkeypatch.setattr(Warehouse, "temporary", lambda _: warehouse)
     expected = refresh_in_sql(dirty_data)
-    assert_same_rows(refresh_queries.nightly_refresh(shuffling_spark, dirty_data).collect(), expected.report)
+    assert_same_rows(
+        refresh_queries.nightly_refresh(shuffling_spark, dirty_data).collect(), expected.report
+    )
 
     for table in (*HISTORY.values(), *DERIVED_BY):
         assert_same_rows(warehouse.read(table).collect(), expected.db.table(table.name).fetchall())

@@ -43,7 +43,9 @@ def restarts(monkeypatch) -> list[str]:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, dirty_data, monkeypatch, restarts, name):
+def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(
+    spark, dirty_data, monkeypatch, restarts, name
+):
     start = StreamRunner.start
 
     def failing_after_second_batch(self, stream, rows, store):
@@ -59,7 +61,9 @@ def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, dirty_d
     assert len(restarts) == 1
 
 
-def test_loss_ratios_survive_a_failure_between_their_two_writes(spark, dirty_data, monkeypatch, restarts):
+def test_loss_ratios_survive_a_failure_between_their_two_writes(
+    spark, dirty_data, monkeypatch, restarts
+):
     patch = Warehouse.patch
 
     def failing_patch(self, table, rows):
@@ -99,7 +103,9 @@ def test_a_finished_file_is_never_read_again(warehouse, tmp_path):
     deliver(landing, PAYMENTS, "20250702T0100", "header\n", "second.csv")
     load_new_files(runner).awaitTermination()
 
-    assert rows_of(warehouse.read(RECEIVED[PAYMENTS]), "payment_id", "file_name") == [(2, "first 1+1.csv")]
+    assert rows_of(
+        warehouse.read(RECEIVED[PAYMENTS]), "payment_id", "file_name"
+    ) == [(2, "first 1+1.csv")]
     assert rows_of(warehouse.read(RECEIVED_FILES)) == [
         ("first 1+1.csv", "payments", 1, 2, Decimal("2.50")),
         ("second.csv", "payments", 0, 0, 0),

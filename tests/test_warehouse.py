@@ -35,13 +35,15 @@ def test_a_table_can_be_replaced_by_rows_derived_from_it(warehouse, notes):
     warehouse.replace(NOTES, before.withColumn("id", F.col("id") + 1))
     assert rows_of(Warehouse(warehouse.spark, warehouse.root).read(NOTES)) == [(2, "a")]
     assert rows_of(before) == [(1, "a")]
-    (unused,) = warehouse.unused_folders(NOTES)
+    (unused,) = warehouse.unused_folders()
     assert all(unused in file for file in before.inputFiles())
 
 
 def test_a_failed_write_leaves_the_old_table_whole(spark, warehouse, notes):
     warehouse.replace(NOTES, notes((1, "a")))
-    failing = spark.range(0, 100, 1, 4).selectExpr("id", "if(id = 99, raise_error('x'), 'b') AS note")
+    failing = spark.range(0, 100, 1, 4).selectExpr(
+        "id", "if(id = 99, raise_error('x'), 'b') AS note"
+    )
     with pytest.raises(PySparkException):
         warehouse.replace(NOTES, failing)
     assert rows_of(warehouse.read(NOTES)) == [(1, "a")]
@@ -75,10 +77,12 @@ def test_upserts_update_and_insert_but_never_delete(warehouse, notes, monkeypatc
     monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
     expected = {}
     batches = [{1: "z", None: "z"}, {None: "y", 2: "y"}, {2: None}, {1: "b", 3: "b"}, {None: "a"}]
-    for number, batch in enumerate(batches):
-        write(warehouse, KEYED, notes(*batch.items()), f"batch-{number}")
+    for batch in batches:
+        write(warehouse, KEYED, notes(*batch.items()))
         expected |= batch
-        assert sorted(warehouse.read(KEYED).collect(), key=str) == sorted(notes(*expected.items()).collect(), key=str)
+        assert sorted(warehouse.read(KEYED).collect(), key=str) == sorted(
+            notes(*expected.items()).collect(), key=str
+        )
     assert len(warehouse.slices(KEYED)) <= 3
 
 
