@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """The value, computed once per row however many later filters refer to it.
+
+    Catalyst copies an expression into each filter that it pushes below a projection. It pushes
+    nothing below a generator, so an expensive expression is wrapped in one.
+    """
+    return F.explode(F.array(value))

@@ -31,13 +31,14 @@ def nullify_tokens(text: ColumnOrName, tokens: tuple[str, ...] = NULL_TOKENS) ->
 
 
 def strict_cast(text: ColumnOrName, sql_type: str, max_length: int | None = None) -> Column:
-    """The text as a value of the type, or null if it is written otherwise or does not fit.
+    """The text as a value of the type; null for a null token, another form or a misfit.
 
     Amounts are rounded to the type's scale with halves away from zero.
     """
     text = as_column(text)
     if form := written_form(sql_type):
         return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(sql_type))
+    text = nullify_tokens(text)
     return text if max_length is None else F.when(F.length(text) <= max_length, text)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook.analyses.what_if import IMPLIED_SIGN
 from coverbook.feeds import FACT_FEEDS
+from coverbook.functions import computed_once
 from coverbook.operators.joins import look_up
 from coverbook.operators.ranking import highest_first, running_totals
 from coverbook.plans.book import Book
@@ -68,7 +69,7 @@ def suspect_records(book: Book) -> DataFrame:
 
 
 def _with_signs(book: Book) -> DataFrame:
-    """The ledger with each fact's size in ``deviations``, and one flag per signal in ``signs``."""
+    """Each fact with its number of ``peers``, its ``deviations`` and a flag for each signal."""
     ledger = book.ledger(inherited=["policy_type", "effective_date", "expiration_date", "premium"])
     facts = materialize(ledger.withColumn("size", F.log(F.abs("amount"))))
 
@@ -92,7 +93,9 @@ def _with_signs(book: Book) -> DataFrame:
     among_peers = F.try_divide(for_premium - F.col("peer_size"), "peer_spread")
     deviations = F.when(F.col("feed") == "payments", _among_other_payments()).otherwise(among_peers)
     signs = F.array(*(F.expr(f"ifnull({test}, false)") for test in SIGNALS.values()))
-    return compared.withColumn("deviations", deviations).withColumn("signs", signs)
+    measured = compared.withColumn("deviations", computed_once(deviations))
+    shown = ["record_id", "policy_id", "fact_date", "amount", *PEERS, "peers", "deviations"]
+    return measured.select(*shown, computed_once(signs).alias("signs"))
 
 
 def _among_other_payments() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coverbook.feeds import CUSTOMERS, FACT_FEEDS, POLICIES
 from coverbook.functions.periods import stamp_of, wall_clock
-from coverbook.operators.joins import join_null_safe
+from coverbook.operators.joins import ParentLink, join_null_safe
 from coverbook.operators.relational import roll_up, union_all
 from coverbook.operators.versions import compare_by_key, latest_version
 from coverbook.plans.book import HistoryBook
@@ -84,15 +84,14 @@ def _fact_differences(
     book: HistoryBook, owners: DataFrame, reassigned: DataFrame, is_recent: Column
 ) -> DataFrame:
     """New minus old measures per account, from the facts with a new version or policy owner."""
-    link = book.link(*FACT_FEEDS)
     versions = book.stored_facts().where(has_valid_amount())
-    on_reassigned = link.keep_with_parent(versions.select(*LEDGER_KEY, "policy_id"), reassigned)
-    touched = union_all(
-        rows.select(*LEDGER_KEY) for rows in (versions.where(is_recent), on_reassigned)
-    )
+    ids = versions.select(*LEDGER_KEY, "policy_id")
+    moved = ParentLink.measure(ids, reassigned, "policy_id").keep_with_parent(ids, reassigned)
+    touched = union_all(rows.select(*LEDGER_KEY) for rows in (versions.where(is_recent), moved))
     candidates = join_null_safe(versions, stage(touched.distinct()), LEDGER_KEY, "left_semi")
 
-    on_each_side = link.join(candidates, owners).withColumn("side", F.explode("sides"))
+    owned = book.link(*FACT_FEEDS).join(candidates, owners)
+    on_each_side = owned.withColumn("side", F.explode("sides"))
     known = on_each_side.where((F.col("side") == NEW) | ~is_recent).drop("sides")
     standing = latest_version(known, [*LEDGER_KEY, "side"])
     return sum_ledger(standing.withColumn("amount", F.expr("amount * side")), ACCOUNT)

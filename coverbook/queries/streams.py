@@ -31,7 +31,7 @@ def stream_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     for (night,) in sorted(lines.select("delivered_at").distinct().collect()):
         restore_csv_files(lines.where(F.col("delivered_at") == wall_clock(night)), runner.inbox)
         files.load_new_files(runner).awaitTermination()
-    return runner.warehouse.read(files.RECEIVED_FILES)
+    return files.file_report(runner.warehouse)
 
 
 def stream_history_payments(spark: SparkSession, data_dir: str) -> DataFrame:

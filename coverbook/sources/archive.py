@@ -67,7 +67,9 @@ def restore_csv_files(lines: DataFrame, landing: str, lines_per_part: int = LINE
 def restore_json_files(files: DataFrame, landing: str) -> None:
     """Write each archived endorsement file back as it was sent."""
     feed = F.lit(ENDORSEMENTS.name).alias("feed")
-    _write_bodies(files.select(feed, "delivered_at", "body"), landing)
+    # The work is in creating files, of which one small input split may hold thousands.
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_name")
+    _write_bodies(spread.select(feed, "delivered_at", "body"), landing)
 
 
 def _write_bodies(files: DataFrame, landing: str) -> None:

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.feeds import Feed
-from coverbook.functions import ColumnOrName
+from coverbook.functions import ColumnOrName, computed_once
 from coverbook.functions.text import written_form
 from coverbook.sources.landing import file_name_of
-from coverbook.sources.records import computed_once, text_schema, type_fields
+from coverbook.sources.records import text_schema, type_fields
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"

@@ -6,40 +6,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.feeds import Feed
-from coverbook.functions.text import nullify_tokens, strict_cast
+from coverbook.functions import computed_once
+from coverbook.functions.text import NULL_TOKENS, strict_cast
 from coverbook.tables import schema_of
 
-BAD_SHAPE = "shape"
-
 
 def text_schema(feed: Feed) -> str:
     """The feed's columns, all as text."""
     return schema_of(dict.fromkeys(feed.columns, "string"))
 
 
-def computed_once(value: Column) -> Column:
-    """The value, computed once per row however many later filters refer to it.
-
-    Catalyst copies an expression into each filter that it pushes below a projection. It pushes
-    nothing below a generator, so an expensive parse is wrapped in one.
-    """
-    return F.explode(F.array(value))
-
-
 def type_fields(records: DataFrame, fields: Column, feed: Feed) -> DataFrame:
     """Add the feed's typed columns to ``records``, and the ``reason`` to reject each, if any.
 
     ``fields`` is a struct of the record's text fields, or null if the record cannot be split into
     them. The reason is then ``shape``; otherwise it names the first column with a bad value.
+
+    The typed values, too, come out of a generator. Copied into a filter on the reason, they would
+    make the generated method too large for the JVM to compile, and six times slower.
     """
-    split = records.withColumn("fields", computed_once(fields))
-    values = {}
-    reason = F.when(F.isnull("fields"), BAD_SHAPE)
+    values = []
+    reason = ["WHEN fields IS NULL THEN 'shape'"]
     for column, sql_type in feed.types.items():
-        text = nullify_tokens(f"fields.{column}")
-        values[column] = strict_cast(text, sql_type, feed.max_lengths.get(column))
-        reason = reason.when(text.isNotNull() & values[column].isNull(), column)
-    return split.withColumns({**values, "reason": reason}).drop("fields")
+        text = f"fields.{column}"
+        values.append(strict_cast(text, sql_type, feed.max_lengths.get(column)).alias(column))
+        reason.append(f"WHEN {column} IS NULL AND {text} NOT IN {NULL_TOKENS} THEN '{column}'")
+    return (
+        records.withColumn("fields", computed_once(fields))
+        .select("*", F.inline(F.array(F.struct(*values))))
+        .withColumn("reason", F.expr(f"CASE {' '.join(reason)} END"))
+        .drop("fields")
+    )
 
 
 def skip_bad_rows(typed: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from coverbook.sources.csv_files import locate_lines, mark_headers, parse_csv_li
 from coverbook.sources.landing import feed_of, file_name_of
 from coverbook.sources.records import skip_bad_rows
 from coverbook.sources.scratch import materialize
+from coverbook.sources.warehouse import Warehouse
 from coverbook.streaming.runner import StreamRunner
 from coverbook.tables import Table
 
@@ -60,6 +61,13 @@ def load_new_files(runner: StreamRunner) -> StreamingQuery:
     return runner.start("new_files", csv_lines, store)
 
 
+def file_report(warehouse: Warehouse) -> DataFrame:
+    """One row per file name and feed, even if it came in several parts or deliveries."""
+    sums = (F.sum(column).alias(column) for column in ("accepted", "skipped", "amount"))
+    files = warehouse.read(RECEIVED_FILES).groupBy("file_name", "feed").agg(*sums)
+    return RECEIVED_FILES.conform(files)
+
+
 def _file_counts(lines: DataFrame, accepted: dict[Feed, DataFrame]) -> DataFrame:
     """Per file, the records that were stored and, as the rest of its lines, those skipped."""
     sent = lines.selectExpr("file_name", "feed", "int(NOT is_header) AS sent")
