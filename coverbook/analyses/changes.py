@@ -51,7 +51,7 @@ def claims_at_policy_version(book: HistoryBook) -> DataFrame:
     """Each claim with its policy as it was on record, valid or not, on the day of the loss.
 
     A version holds from the day of its load until the day of the next. These spans don't overlap,
-    so the join gives each claim one row.
+    so the join gives each claim one row, and a policy has at most one of them per day.
     """
     shown = ["customer_id", "policy_type", "premium"]
     next_load = F.lead("loaded_at").over(Window.partitionBy("policy_id").orderBy("loaded_at"))
@@ -62,6 +62,7 @@ def claims_at_policy_version(book: HistoryBook) -> DataFrame:
         F.to_date("loaded_at").alias("from_day"),
         F.to_date(next_load).alias("until_day"),
     )
+    spans = spans.where("NOT from_day <=> until_day")
     claims = book.select(CLAIMS, ["claim_id", "policy_id", "claim_date"])
     on_record = F.expr("claim_date >= from_day AND (until_day IS NULL OR claim_date < until_day)")
     return book.link(CLAIMS).join(claims, spans, "left", on_record).drop("from_day", "until_day")

@@ -1,4 +1,4 @@
-"""The command line: the nightly entry points, reports, SQL and the ready-made jobs."""
+"""The command line: the nightly entry points, streams, reports, SQL and the ready-made jobs."""
 
 from __future__ import annotations
 
@@ -22,10 +22,23 @@ from coverbook.session import build_session
 from coverbook.sources.dataset import Dataset
 from coverbook.sources.landing import latest_deliveries, list_deliveries
 from coverbook.sources.warehouse import Warehouse
+from coverbook.streaming.alerts import hold_early_claims, raise_quality_alerts
+from coverbook.streaming.files import load_new_files
+from coverbook.streaming.loss_ratios import keep_loss_ratios
+from coverbook.streaming.runner import StreamRunner
+from coverbook.streaming.tables import grow_history, keep_current
 from coverbook.tables import HISTORY, NIGHTLY_TABLES, RUN_RECORD
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 REPORTS = {report.__name__: report for report in REPORT_MARTS}
+STREAMS = {
+    "new_files": lambda runner, feed, book: load_new_files(runner),
+    "history": lambda runner, feed, book: grow_history(runner, feed),
+    "current": lambda runner, feed, book: keep_current(runner, feed, book),
+    "quality_alerts": lambda runner, feed, book: raise_quality_alerts(runner),
+    "early_claims": lambda runner, feed, book: hold_early_claims(runner),
+    "loss_ratios": lambda runner, feed, book: keep_loss_ratios(runner, book),
+}
 PARAMETER_TYPES = {
     "date": date.fromisoformat,
     "datetime": datetime.fromisoformat,
@@ -44,6 +57,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("coverbook").setLevel(logging.INFO)
     result = options.run(build_session(options.master), options)
+    if result is None:
+        return
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -91,6 +106,13 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.createDataFrame([(folder,) for folder in folders], "folder string")
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a stream on what has arrived in an inbox or, with --every, until it is stopped."""
+    warehouse, feed = Warehouse(spark, options.warehouse), FEEDS_BY_NAME[options.feed]
+    runner = StreamRunner(warehouse, options.inbox, options.every, options.files_per_batch)
+    STREAMS[options.name](runner, feed, Book.stored_in(warehouse)).awaitTermination()
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a standard report on its stored mart."""
     report = REPORTS[options.name]
@@ -143,6 +165,10 @@ def _parser() -> argparse.ArgumentParser:
         "--dataset": {"required": True, "help": "folder of exported Parquet tables"},
         "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "or today"},
         "--max-deliveries": {"type": int, "help": "stop after this many waiting deliveries"},
+        "--inbox": {"required": True, "help": "folder to watch"},
+        "--feed": {"choices": FEEDS_BY_NAME, "default": "claims", "help": "for history, current"},
+        "--every": {"help": "time between batches, such as '5 minutes'"},
+        "--files-per-batch": {"type": int, "help": "spread a backlog over several batches"},
         "--set": {"action": "append", "default": [], "help": "a parameter, as NAME=VALUE"},
         "--master": {"help": "Spark master; by default that of spark-submit"},
         "--output": {"help": "write the result to this new Parquet folder"},
@@ -164,6 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_quarantine, "--landing", "--warehouse")
     add(_compact, "--warehouse").add_argument("feed", choices=FEEDS_BY_NAME)
     add(_unused, "--warehouse")
+    stream = add(_stream, "--inbox", "--warehouse", "--feed", "--every", "--files-per-batch")
+    stream.add_argument("name", choices=STREAMS)
     add(_report, "--warehouse", "--set").add_argument("name", choices=REPORTS)
     add(_sql, "--warehouse").add_argument("statement")
     add(_query, "--dataset", "--set").add_argument("name", choices=all_queries(), metavar="name")

@@ -47,9 +47,8 @@ def suspect_records(book: Book) -> DataFrame:
     """
     suspects = materialize(_with_signs(book).where(F.array_contains("signs", True)))
     shares = [F.count_if(F.col("signs")[n]) / F.max("peers") for n in range(len(SIGNALS))]
-    suspects = look_up(
-        suspects, suspects.groupBy(*PEERS).agg(F.array(*shares).alias("shares")), PEERS
-    )
+    peers = suspects.groupBy(*PEERS).agg(F.array(*shares).alias("shares"))
+    suspects = look_up(suspects, peers, PEERS)
 
     surprises = F.zip_with("signs", "shares", lambda shown, share: F.when(shown, -F.log(share)))
     excess = F.greatest(F.col("deviations") - UNUSUAL, F.lit(0.0))
@@ -79,8 +78,8 @@ def _with_signs(book: Book) -> DataFrame:
         F.avg(for_premium).alias("peer_size"),
         F.stddev(for_premium).alias("peer_spread"),
     )
-    payments = facts.where("feed = 'payments'").groupBy("policy_id")
-    payments = payments.agg(
+    paid = facts.where("feed = 'payments'")
+    payments = paid.groupBy("policy_id").agg(
         F.expr("count(*) AS payments"),
         F.expr("sum(size) AS sizes"),
         F.expr("sum(size * size) AS squares"),

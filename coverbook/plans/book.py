@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from copy import copy
 from datetime import datetime
 from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ class Book:
         self._links: dict[tuple[Feed, ...], ParentLink] = {}
 
     @classmethod
-    def stored_in(cls, warehouse: Warehouse):
+    def stored_in(cls, warehouse: Warehouse) -> Self:
         """The book over a warehouse's tables, each as it is when first used."""
         return cls(lambda feed: warehouse.read(cls.TABLES[feed]))
 

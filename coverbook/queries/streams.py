@@ -14,7 +14,7 @@ from coverbook.functions.periods import wall_clock
 from coverbook.queries.common import open_book, warehouse_over
 from coverbook.sources.archive import restore_csv_files
 from coverbook.sources.dataset import Dataset
-from coverbook.sources.scratch import scratch_folder, stage
+from coverbook.sources.scratch import scratch_folder
 from coverbook.sources.warehouse import ADOPTED, Warehouse
 from coverbook.streaming import alerts, files, loss_ratios, tables
 from coverbook.streaming.replay import replay, shuffled_nights
@@ -46,8 +46,7 @@ def stream_history_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_claims(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep trn_claims up to date from claim versions that arrive out of order."""
-    policies = stage(open_book(spark, data_dir).ids(POLICIES))
-    start = partial(tables.keep_current, feed=CLAIMS, parents=policies)
+    start = partial(tables.keep_current, feed=CLAIMS, book=open_book(spark, data_dir))
     return _replay(spark, data_dir, [CLAIMS], batches, start).read(CURRENT[CLAIMS])
 
 
@@ -67,8 +66,7 @@ def stream_loss_ratio_monthly(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Keep monthly loss ratios per policy type current, taking back what a correction replaces."""
-    policies = stage(open_book(spark, data_dir).select(POLICIES, ["policy_id", "policy_type"]))
-    start = partial(loss_ratios.keep_loss_ratios, policies=policies)
+    start = partial(loss_ratios.keep_loss_ratios, book=open_book(spark, data_dir))
     warehouse = _replay(spark, data_dir, FACT_FEEDS, batches, start)
     return warehouse.read(loss_ratios.LIVE_LOSS_RATIOS).drop("facts")
 

@@ -15,6 +15,7 @@ ever deleted, and one application at a time may write a table.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from threading import Lock
 from uuid import uuid4
@@ -51,8 +52,8 @@ class Warehouse:
 
     def slices(self, table: Table) -> Manifest:
         """The slices that make up the table now."""
-        manifests = self._manifests(table)
-        return json.loads(self._files.read_text(manifests[-1])) if manifests else {}
+        version = self._version(table)
+        return json.loads(self._files.read_text(self._manifest(table, version))) if version else {}
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later writes don't affect the result.
@@ -138,7 +139,7 @@ class Warehouse:
         if len(self._folders(table)) > MAX_PATCHES:
             self.upsert(table, rows)
         else:
-            self.put_slice(table, rows, f"patch-{self._next_version(table)}")
+            self.put_slice(table, rows, f"patch-{self._version(table) + 1}")
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, for a retention job to expire between runs."""
@@ -157,18 +158,23 @@ class Warehouse:
         is_adopted = ":" in folder
         return folder if is_adopted else f"{self.root}/{table.name}/{folder}"
 
-    def _manifests(self, table: Table) -> list[str]:
-        folder = self._locate(table, "_manifests")
-        return [f"{folder}/{n}" for n in self._files.names_in(folder) if n.endswith(".json")]
+    def _manifest(self, table: Table, version: int) -> str:
+        return self._locate(table, f"_manifests/{version:08d}.json")
 
-    def _next_version(self, table: Table) -> str:
-        manifests = self._manifests(table)
-        latest = int(manifests[-1].rpartition("/")[2].removesuffix(".json")) if manifests else 0
-        return f"{latest + 1:08d}"
+    def _version(self, table: Table) -> int:
+        """The number of commits so far. Manifests count up from 1, so a search finds the last."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._manifest(table, version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
     def _new_folder(self, table: Table) -> str:
         """A folder name that no attempt has used and that sorts after all committed ones."""
-        return f"data-{self._next_version(table)}-{uuid4().hex[:12]}"
+        return f"data-{self._version(table) + 1:08d}-{uuid4().hex[:12]}"
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -185,5 +191,5 @@ class Warehouse:
     def _commit(self, table: Table, slices: Manifest, keep_others: bool) -> None:
         with self._commit_lock:
             manifest = {**self.slices(table), **slices} if keep_others else slices
-            path = self._locate(table, f"_manifests/{self._next_version(table)}.json")
+            path = self._manifest(table, self._version(table) + 1)
             self._files.create_text(path, json.dumps(manifest, indent=1))

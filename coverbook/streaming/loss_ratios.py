@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverbook.feeds import FACT_FEEDS
+from coverbook.feeds import FACT_FEEDS, POLICIES
 from coverbook.functions.money import RATIO, money_sum, safe_ratio
 from coverbook.functions.periods import Grain, period_of, yearmonth
 from coverbook.operators.joins import ParentLink
 from coverbook.operators.relational import union_all
 from coverbook.operators.versions import superseding_versions
+from coverbook.plans.book import Book
 from coverbook.plans.ledger import LEDGER_KEY, LEDGER_TYPES, as_ledger, has_valid_amount, sum_ledger
 from coverbook.plans.totals import income_and_losses
-from coverbook.sources.scratch import materialize
+from coverbook.sources.scratch import materialize, stage
 from coverbook.streaming.runner import StreamRunner
 from coverbook.tables import Table, money_columns
 
@@ -33,7 +34,7 @@ LIVE_LOSS_RATIOS = Table(
 CELL = ("yearmonth", "policy_type")
 
 
-def keep_loss_ratios(runner: StreamRunner, policies: DataFrame) -> StreamingQuery:
+def keep_loss_ratios(runner: StreamRunner, book: Book) -> StreamingQuery:
     """Update each month's and type's loss ratio after every batch.
 
     A fact's better version takes back what the old one added, also in another month or type, so a
@@ -42,13 +43,13 @@ def keep_loss_ratios(runner: StreamRunner, policies: DataFrame) -> StreamingQuer
 
     Args:
         runner: Where the versions arrive and the tables lie.
-        policies: A stored table with the ``policy_id`` and ``policy_type`` of the book's policies.
+        book: Gives the policies, which stand still while the stream runs.
     """
     warehouse = runner.warehouse
-    policy_types = policies.select("policy_id", "policy_type")
+    policies = stage(book.select(POLICIES, ["policy_id", "policy_type"]))
 
     def store(batch: DataFrame, name: str) -> None:
-        valid = ParentLink.measure(batch, policies, "policy_id").join(batch, policy_types)
+        valid = ParentLink.measure(batch, policies, "policy_id").join(batch, policies)
         counted = warehouse.read(COUNTED_FACTS)
         changes = materialize(superseding_versions(counted, valid, LEDGER_KEY))
         if name not in warehouse.slices(LIVE_LOSS_RATIOS):

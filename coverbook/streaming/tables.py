@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from coverbook.feeds import Feed
 from coverbook.operators.joins import ParentLink
 from coverbook.operators.versions import superseding_versions
-from coverbook.plans.book import keep_positive
+from coverbook.plans.book import Book, keep_positive
 from coverbook.plans.history import append_nights, nights_in
 from coverbook.plans.loads import typed_records
 from coverbook.sources.dataset import snapshot_types
+from coverbook.sources.scratch import stage
 from coverbook.streaming.runner import StreamRunner
 from coverbook.tables import CURRENT
 
@@ -32,7 +33,7 @@ def grow_history(runner: StreamRunner, feed: Feed) -> StreamingQuery:
     return runner.start(f"history_{feed.name}", snapshots, store)
 
 
-def keep_current(runner: StreamRunner, feed: Feed, parents: DataFrame) -> StreamingQuery:
+def keep_current(runner: StreamRunner, feed: Feed, book: Book) -> StreamingQuery:
     """Upsert streamed versions into the feed's current table, in whatever order they arrive.
 
     The table is the only state, so the stream can carry on from one that a batch job has built.
@@ -40,14 +41,17 @@ def keep_current(runner: StreamRunner, feed: Feed, parents: DataFrame) -> Stream
 
     Args:
         runner: Where the versions arrive and the table lies.
-        feed: A feed that has a parent.
-        parents: A stored table with the ids of the parents in the book.
+        feed: The feed whose versions arrive.
+        book: Gives the parents, which stand still while the stream runs.
     """
     warehouse, table = runner.warehouse, CURRENT[feed]
+    parents = stage(book.ids(feed.parent)) if feed.parent else None
 
     def store(batch: DataFrame, _: str) -> None:
-        valid = ParentLink.measure(batch, parents, feed.parent.key).keep_with_parent(batch, parents)
-        changes = superseding_versions(warehouse.read(table), valid, table.key)
+        if feed.parent:
+            link = ParentLink.measure(batch, parents, feed.parent.key)
+            batch = link.keep_with_parent(batch, parents)
+        changes = superseding_versions(warehouse.read(table), batch, table.key)
         warehouse.patch(table, changes.select(*table.key, "new.*"))
 
     return runner.start(f"current_{feed.name}", keep_positive(runner.read(feed), feed), store)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from coverbook import cli
-from coverbook.feeds import FEEDS, PAYMENTS
+from coverbook.feeds import CUSTOMERS, FEEDS, PAYMENTS
 from coverbook.queries.catalog import all_queries
 from coverbook.sources.dataset import Dataset
-from coverbook.tables import HISTORY
-from tests.compare import assert_same_rows
+from coverbook.tables import CURRENT, HISTORY
+from tests.compare import assert_same_rows, rows_of
+from tests.datasets import write_parquet
 
 
 def test_every_job_is_listed_with_one_line(capsys):
@@ -44,3 +47,11 @@ def test_compacting_twice_leaves_one_unused_folder(spark, small_data, warehouse,
         shown.append(capsys.readouterr().out)
     assert shown[0] == shown[1]
     assert shown[2].count("col_payments/data-") == 1
+
+
+def test_a_stream_takes_what_has_arrived_and_stops(warehouse, tmp_path):
+    old, new = ((1, name, "IL", None, datetime(2025, 1, day)) for day, name in ((1, "B"), (2, "A")))
+    write_parquet(tmp_path / "inbox/customers/1.parquet", CURRENT[CUSTOMERS].types, [new, old])
+    places = ["--inbox", str(tmp_path / "inbox"), "--warehouse", warehouse.root]
+    cli.main(["stream", "current", "--feed", "customers", *places])
+    assert rows_of(warehouse.read(CURRENT[CUSTOMERS])) == [new]
