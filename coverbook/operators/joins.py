@@ -24,10 +24,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, scaled to its columns. Huge if Spark can't tell."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of the data behind ``rows`` is within the session's broadcast threshold."""
+    """Whether a stored table is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return stored_bytes(rows) <= threshold
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> DataFrame:

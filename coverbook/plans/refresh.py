@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.feeds import FEEDS
@@ -130,20 +130,28 @@ def _run_record(
     deliveries: Sequence[Delivery], accepted: DataFrame, appended: DataFrame, history: DataFrame
 ) -> DataFrame:
     """Count each delivery's rows. Its history is today's less what later deliveries appended."""
-    nights = F.array(*(wall_clock(delivery.delivered_at) for delivery in deliveries))
-    every_night = history.sparkSession.range(1).select(F.explode(nights).alias("loaded_at"))
-    counted = {"night": every_night, "accepted": accepted, "appended": appended}
-    tally = union_all(
-        rows.selectExpr("loaded_at AS delivered_at", f"'{kind}' AS kind")
-        for kind, rows in counted.items()
+    counts = union_all(
+        [
+            accepted.groupBy(F.lit("accepted").alias("kind"), "loaded_at").count(),
+            appended.groupBy(F.lit("appended").alias("kind"), "loaded_at").count(),
+            history.selectExpr("'history' AS kind", "NULL AS loaded_at", "count(*) AS count"),
+        ]
     )
-    counts = tally.groupBy(F.lit(deliveries[0].feed.name).alias("feed"), "delivered_at").agg(
-        F.expr("count_if(kind = 'accepted') AS accepted"),
-        F.expr("count_if(kind = 'appended') AS appended"),
+
+    def rows(condition: str) -> Column:
+        return F.expr(f"sum(if({condition}, count, 0))")
+
+    appended_later = rows("kind = 'appended' AND loaded_at > delivered_at")
+    nights = F.array(*(wall_clock(delivery.delivered_at) for delivery in deliveries))
+    return (
+        counts.withColumn("delivered_at", F.explode(nights))
+        .groupBy(F.lit(deliveries[0].feed.name).alias("feed"), "delivered_at")
+        .agg(
+            rows("kind = 'accepted' AND loaded_at = delivered_at").alias("accepted"),
+            rows("kind = 'appended' AND loaded_at = delivered_at").alias("appended"),
+            (rows("kind = 'history'") - appended_later).alias("history_rows"),
+        )
     )
-    appended_since = F.sum("appended").over(Window.orderBy(F.desc("delivered_at")))
-    history_now = history.groupBy().count().scalar()
-    return counts.withColumn("history_rows", history_now - appended_since + F.col("appended"))
 
 
 def _restore_latest_raw(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> None:

@@ -60,7 +60,8 @@ def policy_totals(
 def attach_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row its measures from ``totals``, or zeros if it has no facts."""
     measures = (f"ifnull({c}, 0) AS {c}" for c in totals.columns if c not in keys)
-    return rows.join(totals, list(keys), "left").selectExpr(*rows.columns, *measures)
+    # Totals grow with the book, and Spark's estimate of an aggregate is no ground to broadcast it.
+    return rows.join(totals.hint("merge"), list(keys), "left").selectExpr(*rows.columns, *measures)
 
 
 def segment_ledger(

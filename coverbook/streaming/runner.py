@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from coverbook.feeds import Feed
@@ -26,16 +27,32 @@ class StreamRunner:
         every: The time between batches, such as ``"5 minutes"``. Without it the stream takes what
             has arrived and stops; started again, it resumes from its checkpoint.
         files_per_batch: Spreads a backlog over several batches.
+        partitions: The stream's shuffle partitions, if not the session's. Every batch commits each
+            partition of the state, however empty, and their number is fixed at the first start.
     """
 
     warehouse: Warehouse
     inbox: str
     every: str | None = None
     files_per_batch: int | None = None
+    partitions: int | None = None
+
+    @cached_property
+    def session(self) -> SparkSession:
+        """The warehouse's session, or a copy of it with the stream's own number of partitions."""
+        spark = self.warehouse.spark
+        if not self.partitions:
+            return spark
+        session = spark.newSession()
+        for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
+            if session.conf.isModifiable(setting) or not setting.startswith("spark."):
+                session.conf.set(setting, value)
+        session.conf.set("spark.sql.shuffle.partitions", self.partitions)
+        return session
 
     def reader(self) -> DataStreamReader:
         """A reader that finds new files at any depth and never returns a file twice."""
-        reader = self.warehouse.spark.readStream.option("recursiveFileLookup", True)
+        reader = self.session.readStream.option("recursiveFileLookup", True)
         # By default Spark would overlook a new file whose timestamp is a week behind the others.
         reader = reader.option("maxFileAge", "36500d")
         if self.files_per_batch:

@@ -78,6 +78,13 @@ def test_loss_ratios_survive_a_failure_between_their_two_writes(
     assert len(restarts) == 1
 
 
+def test_a_stream_has_its_own_partitions_and_the_callers_other_settings(shuffling_spark, tmp_path):
+    runner = StreamRunner(Warehouse(shuffling_spark, str(tmp_path)), str(tmp_path), partitions=3)
+    assert runner.session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert runner.session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert shuffling_spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_claim_waits_until_its_policy_arrives(warehouse, tmp_path):
     runner = StreamRunner(warehouse, str(tmp_path / "inbox"), files_per_batch=1)
 
