@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from coverbook.sources.scratch import materialize, stage
 
@@ -15,6 +17,8 @@ HOT_KEY_SAMPLE = 0.01
 # A key is hot from this share of an average task's rows, and is cut into pieces of the next share.
 HOT_SHARE_OF_TASK = 1 / 4
 PIECE_SHARE_OF_TASK = 1 / 16
+# In memory, every row and every value takes one word besides its text.
+WORD_BYTES = 8
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -24,15 +28,35 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def stored_bytes(rows: DataFrame) -> int:
-    """The size of the files behind ``rows``, scaled to its columns. Huge if Spark can't tell."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def decoded_bytes(rows: DataFrame) -> int:
+    """About how much memory the rows take once decoded, however well their files compress."""
+    sizes = (_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
+    return rows.agg(F.sum(sum(sizes, F.lit(WORD_BYTES).cast("long")))).first()[0] or 0
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a stored table is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return stored_bytes(rows) <= threshold
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[f.name], f.dataType) for f in kind), F.lit(WORD_BYTES))
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _value_bytes(element, kind.elementType))
+        return F.zeroifnull(F.aggregate(sizes, F.lit(0).cast("long"), add)) + WORD_BYTES
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(value)) + WORD_BYTES
+    return F.lit(WORD_BYTES)
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts. Negative if it forbids broadcasts."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
+    """Whether stored rows, decoded, are within ``limit`` or else the session's threshold."""
+    threshold = broadcast_threshold(rows.sparkSession)
+    return threshold >= 0 and decoded_bytes(rows) <= (limit or threshold)
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -62,17 +86,21 @@ class ParentLink:
     Attributes:
         key: The column that holds the parent's id on both sides.
         hot_keys: The keys to salt, or ``None`` if the parents are broadcast.
+        spread_by: The children's columns that decide their salt; by default all.
     """
 
     key: str
     hot_keys: DataFrame | None
+    spread_by: Sequence[str] = ()
 
     @classmethod
     def measure(cls, children: DataFrame, parents: DataFrame, key: str) -> ParentLink:
-        if fits_broadcast(parents):
-            return cls(key, hot_keys=None)
+        return cls(key, hot_keys=None) if fits_broadcast(parents) else cls.salted(children, key)
+
+    @classmethod
+    def salted(cls, children: DataFrame, key: str, spread_by: Sequence[str] = ()) -> ParentLink:
         # Both sides of a join, and every retry, must see the very same list.
-        return cls(key, materialize(find_hot_keys(children, key)))
+        return cls(key, materialize(find_hot_keys(children, key)), spread_by)
 
     @property
     def broadcasts(self) -> bool:
@@ -114,7 +142,7 @@ class ParentLink:
     def _spread(self, children: DataFrame) -> DataFrame:
         # The input partition separates exact copies. Unlike a random salt, this one is the same
         # when a lost task is run again.
-        row_hash = F.xxhash64(F.spark_partition_id(), *children.columns)
+        row_hash = F.xxhash64(F.spark_partition_id(), *(self.spread_by or children.columns))
         salt = F.when(F.isnull("_pieces"), 0).otherwise(F.pmod(row_hash, "_pieces"))
         marked = self._with_pieces(children, self.key)
         return marked.withColumn("_salt", salt).drop("_hot_key", "_pieces")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverbook.feeds import Feed
-from coverbook.operators.joins import stored_bytes
 from coverbook.session import run_together
 from coverbook.sources.filesystem import FileSystem
 from coverbook.sources.scratch import scratch_folder
 from coverbook.sources.warehouse import Warehouse
 from coverbook.streaming.runner import StreamRunner
 
-MIN_PARTITION_BYTES = 512 * 1024
-
 
 def shuffled_nights(instalments: int) -> Column:
     """Deal whole nights into instalments of about equal size, in no order of time."""
@@ -30,17 +27,19 @@ def replay(
     tables: Mapping[Feed, DataFrame],
     instalment: Column,
     start: Callable[[StreamRunner], StreamingQuery],
+    partitions: int | None = None,
 ) -> None:
     """Run a stream over all rows of ``tables``, one numbered ``instalment`` after the other.
 
     The stream stops when it has caught up, and is started from its checkpoint for the next one.
+    The checkpoint keeps the ``partitions``, by default the session's, for the stream's whole life.
     """
     spark = warehouse.spark
     folder = scratch_folder(spark)
     held, inbox = f"{folder}/held", f"{folder}/inbox"
     _hold(spark, tables, instalment, held)
 
-    runner = StreamRunner(warehouse, inbox, partitions=_partitions_for(spark, tables.values()))
+    runner = StreamRunner(warehouse, inbox, partitions=partitions)
     files = FileSystem(spark, folder)
     parts = {feed: files.partitions_in(f"{held}/{feed.name}", "instalment") for feed in tables}
     for number in sorted(set().union(*parts.values()), key=int):
@@ -51,12 +50,6 @@ def replay(
         start(runner).awaitTermination()
 
 
-def _partitions_for(spark: SparkSession, tables: Iterable[DataFrame]) -> int:
-    """The session's shuffle partitions, or fewer if the tables are too small to fill them."""
-    filled = sum(map(stored_bytes, tables)) // MIN_PARTITION_BYTES + 1
-    return min(filled, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _hold(
     spark: SparkSession, tables: Mapping[Feed, DataFrame], instalment: Column, folder: str
 ) -> None:
