@@ -19,14 +19,20 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
 
     Nodes that are linked only to themselves are left out.
     """
+    edges = star_edges(links, one, other)
+    members = edges.selectExpr("high AS node", "low AS component")
+    return members.unionByName(edges.selectExpr("low AS node", "low AS component").distinct())
+
+
+def star_edges(links: DataFrame, one: str, other: str) -> DataFrame:
+    """A stored table that links each component's lowest node (``low``) to its others (``high``)."""
     oriented = links.selectExpr(
         f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
     )
     edges = stage(oriented.where("high != low").distinct())
     while not _only_stars(edges):
         edges = stage(_contract(edges))
-    members = edges.selectExpr("high AS node", "low AS component")
-    return members.unionByName(edges.selectExpr("low AS node", "low AS component").distinct())
+    return edges
 
 
 def _only_stars(edges: DataFrame) -> bool:
