@@ -85,7 +85,7 @@ def find_contamination(
     name = spare_name(docs, "leaks")
     listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
     leaks = _leaks(docs, benchmark, tolerance, passages_per_index).groupBy("key")
-    marked = attach(docs, _row_key(), leaks.agg(listed.alias(name)), F.col("doc_id"))
+    marked = attach(docs, _row_key(), stage(leaks.agg(listed.alias(name))), F.col("doc_id"))
     found = F.ifnull(name, F.array().cast(LEAKS)).alias("leaks")
     return with_fields(marked, F.struct(F.isnotnull(name).alias("contaminated"), found)).drop(name)
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.operators.joins import ParentLink, fits_broadcast
-from coverbook.sources.scratch import stage
 
 # Facts up to this decoded size are broadcast, since the other way shuffles the texts.
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -34,12 +33,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def attach(rows: DataFrame, key: Column, facts: DataFrame, spread: Column) -> DataFrame:
-    """Left-join narrow ``facts``, which have one row per value of their column ``key``.
+    """Left-join stored, narrow ``facts``, which have one row per value of their column ``key``.
 
-    The facts are stored and measured. They are broadcast if they fit ``BROADCAST_BYTES``; otherwise
-    the rows of hot keys are salted by ``spread``. Their columns replace those of the same names.
+    The facts are measured and broadcast if they fit ``BROADCAST_BYTES``; otherwise the rows of hot
+    keys are salted by ``spread``. Their columns replace those of the same names.
     """
-    facts = stage(facts)
     names = [column for column in facts.columns if column != "key"]
     packed = rows.select(F.struct("*").alias("_row"), key.alias("key"), spread.alias("_spread"))
     if fits_broadcast(facts, BROADCAST_BYTES):

@@ -73,7 +73,8 @@ def plan_mixture(
     of the added names are replaced.
     """
     ticket = draw(seed, "doc_id", "text")
-    tickets = stage(docs.select(_source().alias("key"), ticket.alias("ticket"), _size().alias("n")))
+    tickets = docs.groupBy(_source().alias("key"), ticket.alias("ticket"))
+    tickets = stage(tickets.agg(F.sum(_size()).alias("n")))
     stated = weights.groupBy(_source().alias("key")).agg(F.sum("weight").alias("weight"))
     sizes = tickets.groupBy("key").agg(F.sum("n").alias("source_size"))
     sources = sizes.join(stated, "key", "left").withColumn("weight", F.expr("greatest(weight, 0D)"))
@@ -81,8 +82,7 @@ def plan_mixture(
     epochs = F.floor(F.zeroifnull(F.try_divide("target", "source_size")))
     targets = targets.withColumn("epochs", epochs)
 
-    queue = tickets.groupBy("key", "ticket").agg(F.sum("n").alias("n"))
-    queue = with_sum_before(stage(queue), "before", F.col("n"), ["ticket"], within=["key"])
+    queue = with_sum_before(tickets, "before", F.col("n"), ["ticket"], within=["key"])
     rests = targets.selectExpr("key", "target - epochs * source_size AS rest")
     extra = attach(queue, F.col("key"), rests, F.col("ticket")).where("before + n / 2 < rest")
     cutoffs = extra.groupBy("key").agg(F.max("ticket").alias("cutoff"))
@@ -98,7 +98,7 @@ def plan_mixture(
         plan["target"].alias("target"),
         repeats.alias("repeats"),
     )
-    return with_fields(attach(docs, _source(), plans, ticket), fields).drop(name)
+    return with_fields(attach(docs, _source(), stage(plans), ticket), fields).drop(name)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:

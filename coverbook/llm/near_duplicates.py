@@ -18,35 +18,35 @@ from coverbook.llm.batches import map_texts
 from coverbook.llm.frames import attach, spare_name
 from coverbook.llm.odd_sketches import SKETCH_BITS, Similarity
 from coverbook.llm.tiles import link_within_groups
-from coverbook.operators.components import connected_components
+from coverbook.llm.tokens import WORD_PATTERN
 from coverbook.sources.scratch import stage
 
 SIGNATURE = "n_shingles long, digest binary, bands array<long>, sketch binary"
 
 
-def _copy_links(signed: DataFrame) -> DataFrame:
-    """An edge from each document to the first one that has the same non-empty set."""
-    filled = signed.where("n_shingles > 0").select("node", "digest")
-    classes = filled.groupBy(F.col("digest").alias("key"))
-    classes = classes.agg(F.min("node").alias("low"), F.max("node").alias("last"))
-    firsts = classes.where("low < last").drop("last")
-    copies = attach(filled, F.col("digest"), firsts, F.col("node")).where("low < node")
-    return stage(copies.select("low", "node", "digest"))
+def _distinct_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One representative per non-empty set, and an edge to it from each of its copies."""
+    filled = signed.where("n_shingles > 0 AND node IS NOT NULL")
+    same_for_all = (F.any_value(column).alias(column) for column in ("bands", "sketch"))
+    ends = F.min("node").alias("node"), F.max("node").alias("last")
+    distinct = stage(filled.groupBy("digest").agg(*ends, *same_for_all))
+    firsts = distinct.where("node < last").selectExpr("digest AS key", "node AS low")
+    copies = attach(filled.select("node", "digest"), F.col("digest"), firsts, F.col("node"))
+    return distinct, copies.where("low < node").selectExpr("low", "node AS high")
 
 
-def _similar_links(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """Confirmed edges that connect all similar documents among the ``distinct`` ones."""
+def _candidates(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that share a band and a close sketch with another, in a ``group`` with all such."""
     size = F.lit(SKETCH_BITS // 8).alias("bytes")
     buckets = distinct.select(F.explode("bands").alias("group"), "node", size)
     sketches = distinct.selectExpr("node", "sketch AS payload")
     close = link_within_groups(buckets, sketches, similarity.sketch_test)
 
-    clusters = connected_components(close, "low", "high").toDF("key", "group")
-    candidates = attach(texts, F.col("node"), clusters, F.col("node")).where("group IS NOT NULL")
-    candidates = stage(
-        candidates.selectExpr("group", "node", "binary(text) payload", "octet_length(text) bytes")
-    )
-    return link_within_groups(candidates, candidates.select("node", "payload"), similarity.exact_test)
+    clusters = stage(close.selectExpr("explode(array(low, high)) AS key", "low AS group").distinct())
+    found = attach(texts, F.col("node"), clusters, F.col("node")).where("group IS NOT NULL")
+    found = found.where(F.col("text").rlike(WORD_PATTERN))
+    found = found.selectExpr("group", "node", "binary(text) AS payload")
+    return stage(found.distinct().withColumn("bytes", F.octet_length("payload")))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -61,12 +61,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     signature = map_texts("text", similarity.signatures, SIGNATURE)
     signed = stage(texts.select("node", signature.alias("signature")).select("node", "signature.*"))
 
-    copies = _copy_links(signed)
-    distinct = signed.where("n_shingles > 0 AND node IS NOT NULL")
-    distinct = stage(distinct.join(copies, ["node", "digest"], "left_anti").drop("digest"))
-    links = _similar_links(texts, distinct, similarity).union(copies.select("low", "node"))
+    distinct, copies = _distinct_sets(signed)
+    candidates = _candidates(texts, distinct, similarity)
+    payloads = candidates.select("node", "payload")
+    stars = link_within_groups(candidates, payloads, similarity.exact_test, known=copies)
 
-    groups = connected_components(links, "low", "high").toDF("key", "component")
+    groups = stars.selectExpr("high AS key", "low AS component")
     grouped = attach(signed.select("node", "n_shingles"), F.col("node"), groups, F.col("n_shingles"))
     return grouped.selectExpr(
         "node AS doc_id",

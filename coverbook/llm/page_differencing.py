@@ -160,7 +160,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     paired = _with_neighbours(_outlines(parsed.where("host != ''")))
     lost = paired.select("key", _template_lines().alias("lost")).where("size(lost) > 0")
-    marked = attach(parsed, F.col("key"), lost, F.xxhash64("page_id", "url"))
+    marked = attach(parsed, F.col("key"), stage(lost), F.xxhash64("page_id", "url"))
     places = "array_except(transform(lines, (line, place) -> place), ifnull(lost, array()))"
     text = F.expr(f"array_join(transform({places}, place -> lines[place].text), ' ')")
     return marked.select("page_id", "url", text.alias("text"))

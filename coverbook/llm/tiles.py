@@ -20,58 +20,69 @@ from pyspark.sql import functions as F
 
 from coverbook.llm.frames import attach
 from coverbook.llm.odd_sketches import LinkTest
-from coverbook.operators.components import connected_components
+from coverbook.operators.components import star_edges
 from coverbook.sources.scratch import stage
 
 PIECE_ROWS = 512
 PIECE_BYTES = 1 << 20
+# A task gets about this many edges, and holds at most this many Arrow batches of them at once.
+EDGES_PER_TASK = 1_000_000
+BATCHES_PER_MERGE = 200
 
 # Prepares the comparisons within one tile from its members' payloads.
 Comparer = Callable[[Sequence[bytes]], LinkTest]
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, compare: Comparer) -> DataFrame:
-    """Edges (``low``, ``high``) that connect whatever the linked pairs of a group connect.
+def link_within_groups(
+    members: DataFrame, payloads: DataFrame, compare: Comparer, known: DataFrame | None = None
+) -> DataFrame:
+    """The components of all linked pairs within groups, as stored ``star_edges``.
 
     Args:
         members: Each ``node`` of each ``group``, with the ``bytes`` of its payload.
         payloads: The binary ``payload`` of each ``node``.
         compare: Decides which nodes are linked.
+        known: Further edges (``low``, ``high``), which need no comparison.
     """
     # The share of a piece that a member takes. Any two members fit in one piece.
     load = F.expr(f"least(greatest(bytes / {PIECE_BYTES}, 1 / {PIECE_ROWS}), 0.5D)")
     members = members.select("group", "node", load.alias("load"))
     sizes = members.groupBy(F.col("group").alias("key"))
     sizes = sizes.agg(F.count("*").alias("n"), F.ceil(F.sum("load")).alias("pieces"))
-    sized = attach(members, F.col("group"), sizes.where("n > 1").drop("n"), F.col("node"))
+    sized = attach(members, F.col("group"), stage(sizes.where("n > 1").drop("n")), F.col("node"))
     sized = stage(sized.where("pieces IS NOT NULL"))
 
     # Large groups are dealt twice, so that the pieces of one deal connect those of the other.
     dealt = sized.withColumn("deal", F.explode(F.expr("if(pieces > 1, array(1, 2), array(1))")))
     piece = F.pmod(F.xxhash64("group", "deal", "node"), "pieces")
     tiles = dealt.select("node", F.xxhash64("group", "deal", piece).alias("tile"))
-    edges = _link_tiles(tiles, payloads, compare)
+    stars = _stars(_link_tiles(tiles, payloads, compare), known)
 
     large = sized.where("pieces > 1")
     if large.isEmpty():
-        return edges
-    components = connected_components(edges, "low", "high")
-    remaining = _link_tiles(_tiles_across_components(large, components), payloads, compare)
-    return components.selectExpr("component AS low", "node AS high").unionByName(remaining)
+        return stars
+    large = attach(large, F.col("node"), stars.selectExpr("high AS key", "low"), F.col("group"))
+    large = large.withColumn("component", F.ifnull("low", "node"))
+    plans = _divided_groups(large)
+    if plans.isEmpty():
+        return stars
+    return _stars(_link_tiles(_tiles_across_components(large, plans), payloads, compare), stars)
 
 
-def _tiles_across_components(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles that hold every pair of a group, except pairs inside its largest component."""
-    members = members.join(components, "node", "left")
-    members = members.withColumn("component", F.ifnull("component", "node"))
+def _divided_groups(members: DataFrame) -> DataFrame:
+    """The groups with several components: the largest one, its pieces, and those of the rest."""
     loads = members.groupBy("group", "component").agg(F.sum("load").alias("load"))
     plans = loads.groupBy(F.col("group").alias("key")).agg(
         F.expr("max(struct(load, component)).component AS core"),
         F.expr("ceil(max(load)) AS core_pieces"),
         F.expr("ceil(sum(load) - max(load)) AS rest_pieces"),
     )
-    planned = attach(members, F.col("group"), plans, F.col("node")).where("rest_pieces > 0")
+    return stage(plans.where("rest_pieces > 0"))
+
 
+def _tiles_across_components(members: DataFrame, plans: DataFrame) -> DataFrame:
+    """Tiles that hold every pair of a divided group, except pairs inside its largest component."""
+    planned = attach(members, F.col("group"), plans, F.col("node")).where("rest_pieces > 0")
     in_core, dice = F.expr("component = core"), F.xxhash64("group", "node")
     core_piece = F.col("rest_pieces") + F.pmod(dice, "core_pieces")
     piece = F.when(in_core, core_piece).otherwise(F.pmod(dice, "rest_pieces"))
@@ -110,3 +121,23 @@ def _link_tiles(tiles: DataFrame, payloads: DataFrame, compare: Comparer) -> Dat
     loaded = tiles.join(payloads, "node").select("tile", "node", "payload")
     in_order = loaded.repartition("tile").sortWithinPartitions("tile", "node")
     return stage(in_order.mapInArrow(link, "low long, high long"))
+
+
+def _stars(edges: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The components of stored edges. Each task first merges its own, which saves whole passes."""
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in batched(batches, BATCHES_PER_MERGE):
+            ends = np.array([column.to_numpy() for column in pa.Table.from_batches(portion)])
+            nodes, (one, other) = np.unique(ends, return_inverse=True)
+            roots = np.arange(len(nodes))
+            while (roots[one] != roots[other]).any():
+                lower, higher = np.sort([roots[one], roots[other]], axis=0)
+                np.minimum.at(roots, higher, lower)
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+            yield pa.record_batch([nodes[roots], nodes], names=["low", "high"])
+
+    edges = edges if known is None else edges.unionByName(known)
+    gathered = edges.coalesce(edges.count() // EDGES_PER_TASK + 1)
+    return star_edges(gathered.mapInArrow(merged, "low long, high long"), "low", "high")
