@@ -101,12 +101,12 @@ def respell(kind: str, value: str, random: Random) -> tuple[str | None, str]:
 
 def is_plausible(kind: str, value: str) -> bool:
     """The arithmetic that a tagger can't do, since it reads all digits alike."""
-    digits = _digits(value)
+    digits = "" if any(map(str.isalpha, value)) else _digits(value)
     match kind:
         case "email":
             return bool(re.search(r"\S ?(@|[\[(]at[\])]) ?\S+\.\S", value))
         case "ip":
-            parts = re.findall("[0-9]+", value)
+            parts = re.findall("[0-9]+", value) if digits and value.count(".") == 3 else []
             return len(parts) == 4 and all(len(part) <= 3 and int(part) <= 255 for part in parts)
         case "phone":
             return 10 <= len(digits) <= 15 and digits != value
