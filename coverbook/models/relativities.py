@@ -3,113 +3,92 @@
 from __future__ import annotations
 
 import logging
-from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.feeds import SEGMENT
+from coverbook.operators.joins import join_null_safe
 from coverbook.plans.book import Book
 from coverbook.plans.totals import income_and_losses, segment_totals
-from coverbook.sources.scratch import materialize
+from coverbook.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
 FACTORS = dict(zip(SEGMENT, ("type_factor", "state_factor", "industry_factor")))
 
-# Each pass collects one sum per pair of labels, so their number is checked first.
-MAX_LABELS = 2000
-MAX_PASSES = 100
+MAX_SWEEPS = 500
 # A label is balanced when its fitted losses miss by at most this share plus this amount.
-RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE = 1e-4, 0.1
-# No factor changes by more than e to this power in one pass.
-MAX_STEP = 3.0
+RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE = 5e-4, 0.5
+# The number of earlier sweeps from which the next step is extrapolated.
+MEMORY = 3
+
+# Each segment carries the logarithms of its labels' factors; null for a label without losses.
+LOGS = [f"log_{dimension}" for dimension in SEGMENT]
+FITTED = f"income * exp({' + '.join(LOGS)})"
 
 
 def segment_relativities(book: Book) -> DataFrame:
     """One factor per label, whose product is the fitted loss ratio of each segment with income."""
     totals = segment_totals(book, SEGMENT).select(*SEGMENT, *income_and_losses())
-    return balance_factors(materialize(totals.where("income > 0").drop("loss_ratio")))
+    return balance_factors(totals.where("income > 0").drop("loss_ratio"))
 
 
 def balance_factors(segments: DataFrame) -> DataFrame:
     """Add factors under which, for every label, fitted losses add up to the actual ``losses``.
 
-    These are Bailey's minimum-bias equations, and also those of a Poisson regression with log
-    income as the offset. A label without losses has the factor 0 and takes no part in the fit.
+    These are Bailey's minimum-bias equations, solved by iterative proportional fitting. The factors
+    stay in the segments' rows, so there may be any number of labels. One without losses gets 0.
     """
-    labels, actual = _labels_with_losses(segments)
-    # Each row's labels by their position in the list, from 1; 0 for a label without losses.
-    listed = F.lit(labels).cast("array<string>")
-    positions = F.transform(_labels(), lambda label: F.array_position(listed, label).cast("int"))
-    cells = segments.withColumn("positions", positions)
-    factors = _solve(cells.where(F.array_min("positions") > 0), actual) if labels else actual
-    return _with_factors(cells, factors).drop("positions")
-
-
-def _labels() -> Column:
-    """A row's three labels as text that tells the dimensions apart, null included."""
-    return F.array(*(F.to_json(F.array(F.lit(dimension), dimension)) for dimension in SEGMENT))
-
-
-def _labels_with_losses(segments: DataFrame) -> tuple[list[str], np.ndarray]:
-    labelled = segments.where("losses > 0").select(F.explode(_labels()).alias("label"), "losses")
-    rows = labelled.groupBy("label").sum("losses").orderBy("label").take(MAX_LABELS + 1)
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"cannot fit factors for more than {MAX_LABELS} labels")
-    return [label for label, _ in rows], np.array([float(losses) for _, losses in rows])
-
-
-def _with_factors(cells: DataFrame, factors: np.ndarray) -> DataFrame:
-    by_position = f"array({', '.join(f'{factor:.17e}' for factor in (0, *factors))})"
-    chosen = [f"{by_position}[positions[{n}]] AS {name}" for n, name in enumerate(FACTORS.values())]
-    return cells.selectExpr("*", *chosen, f"{' * '.join(FACTORS.values())} AS fitted_ratio")
-
-
-def _fitted_by_label_pair(cells: DataFrame, factors: np.ndarray) -> np.ndarray:
-    """The fitted losses of the segments that carry two labels; on the diagonal, one label."""
-    pairs = ", ".join(
-        f"struct(positions[{one}] - 1, positions[{other}] - 1)"
-        for one, other in combinations_with_replacement(range(len(SEGMENT)), 2)
-    )
-    fitted = _with_factors(cells, factors).selectExpr(
-        f"inline(array({pairs})) AS (one, other)", "income * fitted_ratio AS fitted"
-    )
-    sums = np.zeros((len(factors), len(factors)))
-    for one, other, total in fitted.groupBy("one", "other").sum("fitted").collect():
-        sums[one, other] = sums[other, one] = total
-    return sums
-
-
-def _solve(cells: DataFrame, actual: np.ndarray) -> np.ndarray:
-    """Newton's method on the logarithms of the factors, with one Spark aggregation per pass.
-
-    Steps are limited, and halved while they worsen the fit. Spark's own Poisson regression does
-    neither, and diverges on sparse books in which some factors tend to zero.
+    start = {**dict.fromkeys(LOGS, F.lit(0.0)), "trail": F.array().cast("array<array<double>>")}
+    cells = stage(segments).withColumns(start)
+    for sweeps in range(1, MAX_SWEEPS + 1):
+        cells = stage(_swept(cells.withColumn("trail", F.array_prepend("trail", F.array(*LOGS)))))
+        if _is_balanced(cells):
+            log.info("factors balanced in %d sweeps", sweeps)
+            factors = (f"zeroifnull(exp({x})) AS {name}" for x, name in zip(LOGS, FACTORS.values()))
+            ratio = f"{' * '.join(FACTORS.values())} AS fitted_ratio"
+            return cells.selectExpr(*segments.columns, *factors, ratio)
+        cells = _extrapolated(cells, min(sweeps, MEMORY + 1))
+    raise ArithmeticError(f"the factors did not balance in {MAX_SWEEPS} sweeps")
+
+
+def _swept(cells: DataFrame) -> DataFrame:
+    """Balance the labels of each dimension in turn."""
+    for dimension, name in zip(SEGMENT, LOGS):
+        step = F.expr(f"ln(try_divide(double(sum(losses)), sum({FITTED}))) AS step")
+        stepped = join_null_safe(cells, cells.groupBy(dimension).agg(step), [dimension], "left")
+        cells = stepped.withColumn(name, F.col(name) + F.col("step")).drop("step")
+    return cells
+
+
+def _is_balanced(cells: DataFrame) -> bool:
+    allowed = f"{RELATIVE_TOLERANCE} * sum(losses) + {ABSOLUTE_TOLERANCE}"
+    labels = cells.select("*", F.posexplode(F.array(*SEGMENT))).groupBy("pos", "col")
+    missed = labels.agg(F.expr(f"abs(sum({FITTED}) - sum(losses)) > {allowed} AS missed"))
+    return missed.where("missed").isEmpty()
+
+
+def _extrapolated(cells: DataFrame, directions: int) -> DataFrame:
+    """Move on along the last sweeps' directions, by a limited Newton step on the Poisson deviance.
+
+    On sparse books, where some factors tend to zero, plain sweeps would take thousands of passes.
+    Only the few sums between these directions are fetched.
     """
-
-    def measure(logs: np.ndarray) -> tuple[np.ndarray, float]:
-        pairs = _fitted_by_label_pair(cells, np.exp(logs))
-        return pairs, np.trace(pairs) / len(SEGMENT) - actual @ logs
-
-    income, _ = measure(np.zeros(len(actual)))
-    overall = np.log(actual.sum() / np.trace(income))
-    logs = np.log(actual / np.diag(income)) - overall * (1 - 1 / len(SEGMENT))
-    pairs, deviance = measure(logs)
-    damping = 1.0
-    for passes in range(MAX_PASSES):
-        fitted = np.diag(pairs)
-        if np.allclose(fitted, actual, RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE):
-            log.info("%d factors balanced in %d passes", len(actual), passes)
-            return np.exp(logs)
-        # The scale of each dimension is free, so the system is singular: take the shortest step.
-        scale = np.sqrt(fitted)
-        step = np.linalg.lstsq(pairs / np.outer(scale, scale), (actual - fitted) / scale)[0] / scale
-        tried = logs + step * damping * min(1, MAX_STEP / np.abs(step).max())
-        tried_pairs, tried_deviance = measure(tried)
-        if tried_deviance <= deviance + abs(deviance) * 1e-12:
-            logs, pairs, deviance, damping = tried, tried_pairs, tried_deviance, 1.0
-        else:
-            damping /= 2
-    raise ArithmeticError(f"the factors did not balance in {MAX_PASSES} passes")
+    moves = [[f"({x} - trail[{d}][{n}])" for n, x in enumerate(LOGS)] for d in range(directions)]
+    shifts = [f"({' + '.join(move)})" for move in moves]
+    weights = [f"(losses - {FITTED})", *(f"({FITTED} + 0.001) * {shift}" for shift in shifts)]
+    sums = cells.selectExpr(*(f"sum({w} * {shift})" for w in weights for shift in shifts)).first()
+    gradient, *curvature = np.reshape(sums, (-1, directions))
+    scale = np.sqrt(np.diag(curvature)) + 1e-100
+    shares = np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale, 1e-10)[0] / scale
+
+    def combined(terms):
+        return sum(F.expr(term) * float(share) for term, share in zip(terms, shares))
+
+    # No fitted ratio changes by more than a factor of e squared.
+    damping = 2 / max(cells.agg(F.max(F.abs(combined(shifts)))).first()[0], 2)
+    moved = {x: F.col(x) + damping * combined(own) for x, own in zip(LOGS, zip(*moves))}
+    trail = F.array_prepend(F.slice("trail", 2, MEMORY - 1), F.array(*LOGS))
+    return cells.withColumns({**moved, "trail": trail})

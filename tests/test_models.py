@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coverbook.feeds import CLAIMS, FACT_FEEDS, SEGMENT
 from coverbook.models.elevated_risk import score_policies
 from coverbook.models.forecast import segment_forecast
-from coverbook.models.relativities import FACTORS
+from coverbook.models.relativities import FACTORS, balance_factors
 from coverbook.queries import models, portfolio, quality
 from coverbook.queries.catalog import with_shared_sql
 from coverbook.queries.common import open_book
@@ -110,6 +110,22 @@ def test_relativities_balance_every_label(spark, data):
             assert fitted == pytest.approx(float(sum(row.losses for row in own)), rel=1e-3, abs=1)
 
 
+def test_relativities_balance_ten_thousand_labels(spark):
+    segments = spark.range(60_000).selectExpr(
+        "string(pmod(hash(id, 1), 7)) AS policy_type",
+        "string(pmod(hash(id, 2), 50)) AS state",
+        "string(id % 10000) AS industry",
+        "1000 + pmod(hash(id, 3), 9000) AS income",
+        "pmod(hash(id, 4), 3) * pmod(hash(id, 5), 5000) AS losses",
+    )
+    fitted = balance_factors(segments).toPandas().eval("fitted = income * fitted_ratio")
+    assert fitted.industry.nunique() == 10_000
+    for dimension, factor in FACTORS.items():
+        labels = fitted.groupby(dimension)
+        assert (labels[factor].nunique() == 1).all()
+        assert np.allclose(labels.fitted.sum(), labels.losses.sum(), rtol=1e-3, atol=1)
+
+
 def test_robust_trends_are_as_good_as_the_best_line_through_two_months(spark, data):
     sql = """SELECT policy_type, state, list(claimed ORDER BY month_index)
              FROM (SELECT policy_type, state, month_index, sum(claimed) AS claimed
