@@ -12,14 +12,14 @@ from coverbook.sources.records import skip_bad_rows
 from coverbook.sources.warehouse import Warehouse
 from coverbook.tables import RAW
 
-READERS = {"csv": read_csv_snapshot, "json": read_json_objects}
-
 
 def load_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
     """Replace a feed's raw table by a delivery, going on past bad records and broken files."""
-    feed = delivery.feed
-    rows = READERS[feed.file_format](warehouse.spark, delivery.path, feed)
-    warehouse.replace(RAW[feed], rows, delivery.night)
+    if delivery.feed.file_format == "csv":
+        rows = read_csv_snapshot(warehouse.spark, delivery.path, delivery.feed)
+    else:
+        rows = read_json_objects(warehouse.spark, delivery.path)
+    warehouse.replace(RAW[delivery.feed], rows, delivery.night)
 
 
 def load_latest(warehouse: Warehouse, landing: str, feed: Feed) -> DataFrame:

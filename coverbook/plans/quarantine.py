@@ -45,7 +45,7 @@ def rejected_objects(files: DataFrame) -> DataFrame:
 
     A file that is not one complete array gives a single row, without a position.
     """
-    arrays = split_json_arrays(files.select("file_name", "body"), ENDORSEMENTS)
+    arrays = split_json_arrays(files.select("file_name", "body"))
     elements = arrays.where("elements IS NULL OR size(elements) > 0").select(
         "file_name", F.posexplode_outer("elements").alias("index", "variant_col")
     )

@@ -15,6 +15,8 @@ from coverbook.sources.scratch import scratch_folder
 
 LINES_PER_PART = 100_000
 FILLER_HEADER = "header"
+# With this line end, a line that itself ends in a carriage return is read back unchanged.
+LINE_END = "\r\n"
 
 
 def newest_delivery(archived: DataFrame) -> DataFrame:
@@ -44,12 +46,12 @@ def restore_csv_files(lines: DataFrame, landing: str, lines_per_part: int = LINE
     A long file is restored as parts of at most ``lines_per_part`` lines, so no task holds more
     than that. A part without a header line of its own starts with a filler.
     """
-    is_header, is_blank = F.col("line_no") == 1, F.col("line").rlike(r"\A[\x00- ]*\z")
+    is_header = F.col("line_no") == 1
     parts = (
         lines.where(F.col("feed").isin([feed.name for feed in CSV_FEEDS]))
         .groupBy("feed", "delivered_at", "file_name", F.ceil(F.col("line_no") / lines_per_part))
         .agg(
-            F.max(F.when(is_header & ~is_blank, F.col("line"))).alias("header"),
+            F.max(F.when(is_header, F.col("line"))).alias("header"),
             F.collect_list(F.when(~is_header, F.struct("line_no", "line"))).alias("records"),
         )
     )
@@ -59,7 +61,7 @@ def restore_csv_files(lines: DataFrame, landing: str, lines_per_part: int = LINE
         "delivered_at",
         # Hex keeps any name valid, and distinct, as a folder name on every file system.
         F.concat(F.lit("x"), F.hex("file_name")).alias("file_name"),
-        F.concat_ws("\n", header, F.sort_array("records").getField("line")).alias("body"),
+        F.concat_ws(LINE_END, header, F.sort_array("records").getField("line")).alias("body"),
     )
     _write_bodies(files, landing)
 
@@ -76,4 +78,4 @@ def _write_bodies(files: DataFrame, landing: str) -> None:
     """Write each ``body`` as a file of its own, in the folders that the other columns name."""
     folders = [column for column in files.columns if column != "body"]
     writer = files.withColumn("delivered_at", stamp("delivered_at")).write.mode("append")
-    writer.partitionBy(*folders).option("maxRecordsPerFile", 1).text(landing)
+    writer.partitionBy(*folders).option("maxRecordsPerFile", 1).text(landing, lineSep=LINE_END)

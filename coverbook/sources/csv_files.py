@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from coverbook.feeds import Feed
 from coverbook.sources.landing import feed_of, file_name_of
@@ -11,7 +16,7 @@ from coverbook.sources.records import skip_bad_rows, text_schema, type_fields
 from coverbook.sources.scratch import materialize
 
 # A quote inside a quoted field is doubled; a backslash is an ordinary character.
-CSV_DIALECT = {"quote": '"', "escape": '"'}
+CSV_DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n"}
 
 # One complete field, quoted or bare. Possessive repeats keep very long fields off the stack.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
@@ -29,40 +34,44 @@ def parse_csv_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """The good records of all CSV files under ``path``, typed. Large files are read in splits.
-
-    The reader drops each file's header and its blank lines, and leaves the other lines whole.
-    """
-    lines = spark.read.csv(
-        path, schema="line string", header=True, sep="\n", quote="", recursiveFileLookup=True
-    )
-    return skip_bad_rows(parse_csv_lines(lines, feed)).drop("line")
+    """The good records of all CSV files under ``path``, typed. Large files are read in splits."""
+    records = mark_headers(read_lines(spark.read, path)).where("NOT is_header").select("line")
+    return skip_bad_rows(parse_csv_lines(records, feed)).drop("line")
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Tag each line of Spark's text source, batch or stream, with where it was read."""
-    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line")
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+    """Every line, blank ones too, with its file and split. Only LF and CRLF end a line."""
+    text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start", line)
 
 
-def mark_headers(located: DataFrame) -> DataFrame:
-    """Add to :func:`locate_lines` each line's ``position`` in its split, and ``is_header``.
+def mark_headers(lines: DataFrame) -> DataFrame:
+    """Add to :func:`read_lines` each line's ``position`` in its split, and ``is_header``.
 
-    Lines are numbered per split and not per file, so a huge file is shared among many tasks.
+    A task reads its splits one after the other, so it can count their lines without the shuffle
+    that a window would need. Only a hash of the split goes to Python; the lines stay in the JVM.
     """
-    split = Window.partitionBy("file_path", "file_block_start").orderBy("read_order")
-    return (
-        located.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumn("position", F.row_number().over(split))
-        .withColumn("is_header", F.expr("file_block_start = 0 AND position = 1"))
-        .drop("read_order")
-    )
+
+    @F.arrow_udf("long")
+    def positions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_split, last_position = 0, 0
+        for batch in batches:
+            splits, places = batch.to_numpy(), np.arange(len(batch))
+            begins = np.diff(splits, prepend=last_split) != 0
+            counted = places + 1 - np.maximum.accumulate(np.where(begins, places, -last_position))
+            last_split, last_position = splits[-1], counted[-1]
+            yield pa.array(counted)
+
+    position = positions.asNondeterministic()(F.xxhash64("file_path", "file_block_start"))
+    numbered = lines.withColumn("position", position)
+    return numbered.withColumn("is_header", F.expr("file_block_start = 0 AND position = 1"))
 
 
 def read_numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Every line in some deliveries, blank ones too: file_name, line_no, feed and line."""
-    text = spark.read.text(paths, recursiveFileLookup=True)
     # Splits can differ from one scan to the next, so the positions are fixed before reuse.
-    lines = materialize(mark_headers(locate_lines(text)))
+    lines = materialize(mark_headers(read_lines(spark.read, paths)))
     split = ["file_path", "file_block_start"]
     so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     offsets = lines.groupBy(*split).count().withColumn("lines_before", so_far - F.col("count"))

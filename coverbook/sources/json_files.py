@@ -1,7 +1,8 @@
 """JSON deliveries: each file is one array of objects, which are stored whole and typed later.
 
-Text is parsed as a variant, which keeps decimal numbers exact where Spark's other JSON types pass
-them through a double. A variant cannot hold a field name twice, so those types are the fallback.
+Spark's parser passes numbers through a double, and can't tell a string from the object that it
+spells. So all numbers and strings are first turned into tagged strings, which it leaves alone:
+``7.50`` into ``"7.50:"`` and ``"a"`` into ``":a"``. The tags are taken off after parsing.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.feeds import Feed
-from coverbook.functions import ColumnOrName, computed_once
-from coverbook.functions.text import written_form
+from coverbook.functions import computed_once
 from coverbook.sources.landing import file_name_of
-from coverbook.sources.records import text_schema, type_fields
+from coverbook.sources.records import type_fields
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
 def read_json_bodies(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -29,20 +30,26 @@ def read_json_bodies(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return files.select(file_name_of("_metadata.file_path"), "value").toDF("file_name", "body")
 
 
-def split_json_arrays(files: DataFrame, feed: Feed) -> DataFrame:
-    """Replace each ``body`` by the text of its ``elements``; null unless it is one whole array."""
-    text = _quote_odd_numbers("body", feed)
-    exact = F.transform(_parse_whole(text, "array<variant>"), lambda element: F.to_json(element))
-    elements = F.coalesce(exact, _parse_whole(text, "array<string>"))
+def split_json_arrays(files: DataFrame) -> DataFrame:
+    """Replace each ``body`` by the text of its ``elements``; null unless it is one whole array.
+
+    Only white space and the spelling of escapes may differ from what was sent.
+    """
+
+    def as_json(element: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(_untagged(element))), F.lit("[]"))
+        return F.when(element.startswith(":"), quoted).otherwise(_untagged(element))
+
+    elements = F.transform(_parse_whole("body", "array<string>", '["end"]'), as_json)
     return files.withColumn("elements", computed_once(elements)).drop("body")
 
 
-def read_json_objects(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+def read_json_objects(spark: SparkSession, path: str) -> DataFrame:
     """One row per object in the arrays under ``path``: ``variant_col``, with all its fields.
 
     Broken files, and array elements that are not objects, give no rows.
     """
-    arrays = split_json_arrays(read_json_bodies(spark, path), feed)
+    arrays = split_json_arrays(read_json_bodies(spark, path))
     elements = arrays.select(F.explode("elements").alias("variant_col"))
     return elements.where(F.col("variant_col").startswith("{"))
 
@@ -52,30 +59,35 @@ def parse_json_objects(objects: DataFrame, feed: Feed) -> DataFrame:
 
     Only top-level fields with exactly the columns' names count. Numbers may come as strings.
     """
-    text, as_text = _quote_odd_numbers("variant_col", feed), f"struct<{text_schema(feed)}>"
-    exact = _parse_whole(text, "variant").try_cast(as_text)
-    return type_fields(objects, F.coalesce(exact, _parse_whole(text, as_text)), feed)
-
+    fields = ", ".join(f"`:{column}`: string" for column in feed.columns)
+    tagged = _parse_whole("variant_col", f"struct<{fields}, end: int>", '{"end":1}')
 
-def _parse_whole(text: Column, sql_type: str) -> Column:
-    """JSON text as a value of the type; null unless the text is exactly one such value.
+    def untagged(record: Column) -> Column:
+        values = (_untagged(record[f":{column}"]).alias(column) for column in feed.columns)
+        return F.when(record.isNotNull(), F.struct(*values))
 
-    Spark stops reading after the first value. Inside an envelope, text that is cut short or that
-    goes on after its value breaks the envelope too, which loses the closing flag.
-    """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"value {sql_type}, complete boolean", STANDARD_JSON)
-    return F.get(F.filter(F.array(parsed), lambda whole: whole.complete), 0).value
+    return type_fields(objects, F.transform(F.array(tagged), untagged)[0], feed)
 
 
-def _quote_odd_numbers(text: ColumnOrName, feed: Feed) -> Column:
-    """Turn numbers that their field does not allow, such as an id ``7.0``, into strings.
+def _parse_whole(column: str, sql_type: str, sentinel: str) -> Column:
+    """JSON text, tagged, as a value of the type; null unless the text is exactly one such value.
 
-    Parsing would otherwise rewrite them in an allowed form and hide the error.
+    Spark stops reading after the first value. So the text is parsed in an array, before a sentinel
+    without tags, which it can't forge and which is second only if the text is whole.
     """
-    odd_fields = "|".join(
-        rf'"{column}"\s*+:\s*+(?!{form}\s*[,}}])'
-        for column, sql_type in feed.types.items()
-        if (form := written_form(sql_type))
+    tokens = rf'"({STRING_CONTENT})"|((?>{JSON_NUMBER}))(?!\s*+:)'
+    tagged = F.regexp_replace(column, tokens, '"$2:$1"')
+    envelope = F.concat(F.lit("["), tagged, F.lit(f",{sentinel}]"))
+    parsed = F.from_json(envelope, f"array<{sql_type}>", STANDARD_JSON)
+    expected = F.from_json(F.lit(sentinel), sql_type)
+    return F.get(F.filter(F.array(parsed), lambda values: F.get(values, 1) == expected), 0)[0]
+
+
+def _untagged(value: Column) -> Column:
+    """A parsed string's content, a number as it was written, or any other value as JSON."""
+    tags = rf'"({JSON_NUMBER}):"|("):({STRING_CONTENT}")'
+    return (
+        F.when(value.startswith(":"), F.substr(value, F.lit(2)))
+        .when(value.endswith(":"), F.substring_index(value, ":", 1))
+        .otherwise(F.regexp_replace(value, tags, "$1$2$3"))
     )
-    return F.regexp_replace(text, f"({odd_fields})({JSON_NUMBER})", '$1"$2"')

@@ -12,7 +12,7 @@ from coverbook.feeds import CSV_FEEDS, Feed
 from coverbook.functions.money import MONEY, money_sum_sql
 from coverbook.operators.relational import union_all
 from coverbook.session import run_together
-from coverbook.sources.csv_files import locate_lines, mark_headers, parse_csv_lines
+from coverbook.sources.csv_files import mark_headers, parse_csv_lines, read_lines
 from coverbook.sources.landing import feed_of, file_name_of
 from coverbook.sources.records import skip_bad_rows
 from coverbook.sources.scratch import materialize
@@ -55,7 +55,7 @@ def load_new_files(runner: StreamRunner) -> StreamingQuery:
         stored = {feed: warehouse.read_slices(RECEIVED[feed], [name]) for feed in CSV_FEEDS}
         warehouse.put_slice(RECEIVED_FILES, _file_counts(lines, stored), name)
 
-    arriving = locate_lines(runner.reader().text(runner.inbox))
+    arriving = read_lines(runner.reader(), runner.inbox)
     arriving = arriving.withColumn("feed", feed_of("file_path"))
     csv_lines = arriving.where(F.col("feed").isin([feed.name for feed in CSV_FEEDS]))
     return runner.start("new_files", csv_lines, store)

@@ -14,11 +14,14 @@ import pytest
 
 from coverbook.feeds import CLAIMS, CUSTOMERS, ENDORSEMENTS, PAYMENTS
 from coverbook.plans.loads import load_latest
+from coverbook.plans.quarantine import rejected_lines
 from coverbook.sources.archive import restore_csv_files
 from coverbook.sources.csv_files import parse_csv_lines, read_csv_snapshot, read_numbered_lines
 from coverbook.sources.dataset import CSV_LINES, Dataset
 from coverbook.sources.json_files import parse_json_objects
 from coverbook.sources.landing import list_deliveries
+from coverbook.streaming.files import RECEIVED, file_report, load_new_files
+from coverbook.streaming.runner import StreamRunner
 from coverbook.tables import RAW, schema_of
 from tests.compare import assert_same_rows, rows_of
 from tests.datasets import deliver
@@ -150,6 +153,41 @@ def test_a_repeated_json_field_does_not_cost_the_file(warehouse, tmp_path):
     assert rows_of(loaded, "endorsement_id") == [(1,), (2,), (3,)]
 
 
+def test_no_object_changes_how_another_is_stored_or_read(warehouse, tmp_path):
+    objects = [
+        '{"endorsement_id":1,"x":{"policy_id":7.5,"endorsement_date":20250101,":y":[1e400,"2:"]}}',
+        '{"endorsement_id":2,"x":1,"x":2.50}',
+        '{"endorsement_id":4,"endorsement_amount":0.0001}',
+    ]
+    spelled_object = json.dumps('{"endorsement_id":3}')
+    deliver(tmp_path, ENDORSEMENTS, NIGHT, f"[{', '.join(objects)}, {spelled_object}]")
+    for number, tail in enumerate([', "x": 1', ', ["end"]]', ', ["end"]', "]"]):
+        deliver(tmp_path, ENDORSEMENTS, NIGHT, '[{"endorsement_id": 5}]' + tail, f"{number}.json")
+    loaded = load_latest(warehouse, str(tmp_path), ENDORSEMENTS)
+    assert rows_of(loaded, "endorsement_id", "endorsement_amount") == [(1, None), (2, None), (4, 0)]
+    assert rows_of(warehouse.read(RAW[ENDORSEMENTS])) == [(text,) for text in objects]
+
+
+def test_batch_stream_and_quarantine_account_for_every_line_alike(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    files = {
+        "blank": "\n1,a,IL,x\n2,a,IL,x\n",
+        "spaces": "  \n3,a,IL,x\n\n",
+        "returns": 'header\r\n4,"a\rb",IL,x\r\n5,a\rb,IL,x\r\nbad\r\n',
+    }
+    for name, text in files.items():
+        folder = deliver(landing, CUSTOMERS, NIGHT, text, name)
+    accepted = [(n, "a" if n < 4 else "a\rb", "IL", "x") for n in range(1, 6)]
+    assert rows_of(load_latest(warehouse, str(landing), CUSTOMERS)) == accepted
+
+    load_new_files(StreamRunner(warehouse, str(landing))).awaitTermination()
+    assert rows_of(warehouse.read(RECEIVED[CUSTOMERS]).drop("file_name")) == accepted
+    counts = rows_of(file_report(warehouse), "file_name", "accepted", "skipped")
+    assert counts == [("blank", 2, 0), ("returns", 2, 1), ("spaces", 1, 1)]
+    rejected = rejected_lines(read_numbered_lines(warehouse.spark, [str(folder)]))
+    assert rows_of(rejected, "line_no", "line") == [(3, ""), (4, "bad")]
+
+
 def test_restored_files_read_back_as_the_archived_lines(spark, small_data, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
