@@ -16,7 +16,7 @@ from coverbook.plans.book import Book
 from coverbook.plans.history import compact_history
 from coverbook.plans.quarantine import quarantine_deliveries
 from coverbook.plans.reports import REPORT_MARTS, stored_report
-from coverbook.plans.sql_functions import register_sql_functions
+from coverbook.plans.sql_functions import open_warehouse
 from coverbook.queries.catalog import all_queries
 from coverbook.session import build_session
 from coverbook.sources.dataset import Dataset
@@ -27,7 +27,7 @@ from coverbook.streaming.files import load_new_files
 from coverbook.streaming.loss_ratios import keep_loss_ratios
 from coverbook.streaming.runner import StreamRunner
 from coverbook.streaming.tables import grow_history, keep_current
-from coverbook.tables import HISTORY, NIGHTLY_TABLES, RUN_RECORD
+from coverbook.tables import HISTORY
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 REPORTS = {report.__name__: report for report in REPORT_MARTS}
@@ -122,9 +122,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run SQL on the warehouse's tables, with loss_ratio() and policy_totals() at hand."""
-    warehouse = Warehouse(spark, options.warehouse)
-    warehouse.create_views([*NIGHTLY_TABLES, RUN_RECORD])
-    register_sql_functions(spark, Book.stored_in(warehouse))
+    open_warehouse(spark, options.warehouse)
     return spark.sql(options.statement)
 
 

@@ -19,6 +19,8 @@ HOT_SHARE_OF_TASK = 1 / 4
 PIECE_SHARE_OF_TASK = 1 / 16
 # In memory, every row and every value takes one word besides its text.
 WORD_BYTES = 8
+# At most this many ids, or blocks of ids, are broadcast to thin out a table.
+MAX_ID_BLOCKS = 4_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -178,3 +180,17 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     entries = stage(table.withColumn("_key", key).drop(*keys))
     keyed = rows.withColumn("_key", key)
     return ParentLink.measure(keyed, entries, "_key").join(keyed, entries, "left").drop("_key")
+
+
+def near_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Thin out ``rows``, without a shuffle, keeping at least those whose integer id is wanted.
+
+    If the wanted ids are too many to broadcast, neighbours are merged into ever larger blocks.
+    Recent ids lie close together, so that still leaves out most old rows. Null counts as 0.
+    """
+    block = F.zeroifnull(key)
+    blocks = stage(wanted.select(block.alias("_block")).distinct())
+    while blocks.count() > MAX_ID_BLOCKS:
+        block = F.shiftright(block, 4)
+        blocks = stage(blocks.select(F.shiftright("_block", 4).alias("_block")).distinct())
+    return rows.join(F.broadcast(blocks), block == F.col("_block"), "left_semi")

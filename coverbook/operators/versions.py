@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverbook.operators.joins import join_null_safe
+from coverbook.operators.joins import join_null_safe, near_ids
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -110,12 +110,12 @@ def changed_versions(
 def superseding_versions(current: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys for which an arrived version beats the current one, by :func:`latest_version`.
 
-    Each comes with the structs ``old``, null for a new key, and ``new``. Only current rows with an
-    arrived key are compared, so few arrivals cost one scan of ``current`` and no shuffle of it.
+    Each comes with the structs ``old``, null for a new key, and ``new``. The first key is an integer
+    id. Only current rows near an arrived id are compared, so ``current`` is scanned, not shuffled.
     """
     compared = ["loaded_at", *(c for c in current.columns if c not in (*keys, "loaded_at"))]
     version = f"struct({', '.join(compared)})"
-    rivals = join_null_safe(current, arrived.select(*keys).distinct(), keys, "left_semi")
+    rivals = near_ids(current, arrived, keys[0])
     versions = rivals.selectExpr(*keys, f"{version} AS version", "true AS is_current").unionByName(
         arrived.selectExpr(*keys, f"{version} AS version", "false AS is_current")
     )

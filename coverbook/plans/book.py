@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coverbook.feeds import FACT_FEEDS, Feed
 from coverbook.functions.periods import wall_clock
-from coverbook.operators.joins import ParentLink
+from coverbook.operators.joins import WORD_BYTES, ParentLink, broadcast_threshold
 from coverbook.operators.relational import union_all
 from coverbook.operators.versions import latest_version
 from coverbook.plans.ledger import as_ledger
@@ -32,20 +32,45 @@ class Book:
 
     def __init__(self, read: Callable[[Feed], DataFrame]):
         self.table = self._whole_table = cache(read)
-        self._links: dict[tuple[Feed, ...], ParentLink] = {}
+        self._sizes = cache(self._measure)
+        self._salted: dict[tuple[Feed, ...], ParentLink] = {}
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> Self:
         """The book over a warehouse's tables, each as it is when first used."""
         return cls(lambda feed: warehouse.read(cls.TABLES[feed]))
 
-    def link(self, *feeds: Feed) -> ParentLink:
-        """The skew-safe join from feeds that share a parent to that parent."""
-        if feeds not in self._links:
-            parent = feeds[0].parent
+    def link(self, *feeds: Feed, carrying: Sequence[str] | None = None) -> ParentLink:
+        """The skew-safe join from feeds that share a parent to that parent.
+
+        It is a broadcast only if the parents fit once decoded, with the columns that they are
+        ``carrying``: by default all their own.
+        """
+        parent = feeds[0].parent
+        threshold = broadcast_threshold(self._whole_table(parent).sparkSession)
+        columns = parent.attributes if carrying is None else carrying
+        if threshold >= 0 and self._most_bytes(parent, [parent.key, *columns]) <= threshold:
+            return ParentLink(parent.key, hot_keys=None)
+        if feeds not in self._salted:
             keys = union_all(self._whole_table(feed).select(parent.key) for feed in feeds)
-            self._links[feeds] = ParentLink.measure(keys, self._whole_table(parent), parent.key)
-        return self._links[feeds]
+            self._salted[feeds] = ParentLink.salted(keys, parent.key)
+        return self._salted[feeds]
+
+    def _most_bytes(self, feed: Feed, columns: Sequence[str]) -> int:
+        """A bound on the columns' decoded size. Any row may inherit the longest text there is."""
+        sizes = self._sizes(feed)
+        total = sizes["rows"] * WORD_BYTES * (len(columns) + 1)
+        for column in columns:
+            if column in feed.types:
+                total += sizes.get(f"sum_{column}") or 0
+            elif feed.parent:
+                total += sizes["rows"] * (self._sizes(feed.parent).get(f"max_{column}") or 0)
+        return total
+
+    def _measure(self, feed: Feed) -> dict[str, int | None]:
+        texts = [column for column, sql_type in feed.types.items() if sql_type == "string"]
+        sizes = (f"{f}(octet_length({c})) AS {f}_{c}" for c in texts for f in ("sum", "max"))
+        return self._whole_table(feed).selectExpr("count(*) AS rows", *sizes).first().asDict()
 
     def ids(self, feed: Feed) -> DataFrame:
         """The feed's ids in the book, for tests of existence. They may repeat."""
@@ -73,7 +98,8 @@ class Book:
         if not columns:
             return rows
         parent = feeds[0].parent
-        return self.link(*feeds).join(rows, self.select(parent, [parent.key, *columns]))
+        parents = self.select(parent, [parent.key, *columns])
+        return self.link(*feeds, carrying=columns).join(rows, parents)
 
 
 class HistoryBook(Book):
@@ -101,12 +127,13 @@ class HistoryBook(Book):
         if not feed.parent:
             return super().ids(feed)
         versions = keep_positive(self.table(feed), feed).select(feed.key, feed.parent.key)
-        return self.link(feed).keep_with_parent(versions, self.ids(feed.parent)).select(feed.key)
+        link = self.link(feed, carrying=())
+        return link.keep_with_parent(versions, self.ids(feed.parent)).select(feed.key)
 
     def orphans(self, feed: Feed, columns: Sequence[str] = ()) -> DataFrame:
         """The id, parent id and ``columns`` of each version whose parent is not in the book."""
         versions = self.table(feed).select(feed.key, feed.parent.key, *columns)
-        return self.link(feed).find_orphans(versions, self.ids(feed.parent))
+        return self.link(feed, carrying=()).find_orphans(versions, self.ids(feed.parent))
 
     def valid_versions(self, feed: Feed, inherited: Sequence[str] = ()) -> DataFrame:
         """All of a feed's versions that qualify for the book."""
@@ -135,7 +162,8 @@ class HistoryBook(Book):
         If validating the versions takes a shuffle, that join brings the columns too and saves
         another. If the parents are broadcast, joining later keeps the shuffled rows narrow.
         """
-        return (columns, ()) if columns and not self.link(*feeds).broadcasts else ((), columns)
+        shuffles = columns and not self.link(*feeds, carrying=columns).broadcasts
+        return (columns, ()) if shuffles else ((), columns)
 
     def _valid_versions(
         self, feeds: Sequence[Feed], inherited: Sequence[str]
@@ -144,7 +172,7 @@ class HistoryBook(Book):
         versions = {f: keep_positive(self.table(f), f).select(*CURRENT[f].columns) for f in feeds}
         if not (parent := feeds[0].parent):
             return versions
-        link = self.link(*feeds)
+        link = self.link(*feeds, carrying=inherited)
         if inherited:
             join, parents = link.join, self.select(parent, [parent.key, *inherited])
         else:

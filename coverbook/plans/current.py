@@ -1,7 +1,8 @@
 """Keep the five current tables equal to the book that the histories give.
 
 Histories and parents only grow, so a version that is valid stays valid. A refresh therefore looks
-only at the nights appended since the last one, and at the orphans that it held back then.
+only at the nights appended since the last one, and at the orphans that it held back then, and
+it writes only the ids that change.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ from pyspark.sql import DataFrame
 
 from coverbook.feeds import CUSTOMERS, FACT_FEEDS, POLICIES, Feed
 from coverbook.operators.joins import join_null_safe, split_orphans
-from coverbook.operators.versions import compare_by_key, latest_version
+from coverbook.operators.versions import compare_by_key, latest_version, superseding_versions
 from coverbook.plans.book import Book, HistoryBook, keep_positive
-from coverbook.plans.quality import feed_issues, replace_log_slices
+from coverbook.plans.quality import RULES, feed_issues, replace_log_slices
 from coverbook.session import run_together
-from coverbook.sources.scratch import materialize
+from coverbook.sources.scratch import materialize, stage
 from coverbook.sources.warehouse import Warehouse
-from coverbook.tables import CURRENT, HELD_BACK, HISTORY
+from coverbook.tables import CURRENT, FLAGGED, HELD_BACK, HISTORY
 
 
 def refresh_current(warehouse: Warehouse, feed: Feed, parents: Book) -> DataFrame:
@@ -32,38 +33,55 @@ def refresh_current(warehouse: Warehouse, feed: Feed, parents: Book) -> DataFram
         feed: The feed to refresh.
         parents: The book in which the feed's parents are looked up.
     """
-    table, history = CURRENT[feed], HISTORY[feed]
-    merged = warehouse.slices(table)
-    new = {
-        night: part
-        for night, part in warehouse.slices(history).items()
-        if part and part not in merged
-    }
-    versions = warehouse.read_slices(history, new).select(*table.columns)
+    table, new = CURRENT[feed], _unmerged(warehouse, feed)
+    valid = arrived = warehouse.read_slices(HISTORY[feed], new).select(*table.columns)
     if parent := feed.parent:
-        versions = versions.unionByName(warehouse.read(HELD_BACK[feed]))
-        versions, orphans = split_orphans(versions, parents.ids(parent), parent.key)
-
-    rivals = warehouse.read(table).unionByName(keep_positive(versions, feed))
-    warehouse.rewrite(table, latest_version(rivals, table.key))
+        candidates = arrived.unionByName(warehouse.read(HELD_BACK[feed]))
+        valid, orphans = split_orphans(candidates, parents.ids(parent), parent.key)
+
+    valid = keep_positive(valid, feed)
+    if any(warehouse.slices(table).values()):
+        winners = stage(superseding_versions(warehouse.read(table), valid, table.key))
+        if not winners.isEmpty():
+            warehouse.patch(table, winners.select(*table.key, "new.*"))
+    else:
+        warehouse.rewrite(table, latest_version(valid, table.key))
     if parent:
         warehouse.replace(HELD_BACK[feed], orphans.distinct())
-        issues = feed_issues(feed, warehouse.read(history), warehouse.read(HELD_BACK[feed]))
-        replace_log_slices(warehouse, [feed], issues)
+        flagged, held = _flag(warehouse, feed, arrived), warehouse.read(HELD_BACK[feed])
+        replace_log_slices(warehouse, [feed], feed_issues(feed, flagged, held))
     warehouse.mark(table, new.values())
     return warehouse.read(table)
 
 
-def refresh_current_tables(warehouse: Warehouse, edition: str) -> None:
-    """Refresh all five current tables and the log, each table against its freshly stored parent.
+def _unmerged(warehouse: Warehouse, feed: Feed) -> dict[str, str]:
+    """The history's slices that the current table lacks, and the marks that put them on record."""
+    merged, parts = warehouse.slices(CURRENT[feed]), warehouse.slices(HISTORY[feed])
+    marks = {night: f"merged {part}" for night, part in parts.items() if part}
+    return {night: mark for night, mark in marks.items() if mark not in merged}
+
+
+def _flag(warehouse: Warehouse, feed: Feed, arrived: DataFrame) -> DataFrame:
+    """Add the arrived versions that break a rule to those that did before, and return them all."""
+    table = FLAGGED[feed]
+    if broken := " OR ".join(f"({rule.violated_when})" for rule in RULES if rule.feed is feed):
+        offenders = table.conform(arrived.where(broken))
+        warehouse.replace(table, warehouse.read(table).union(offenders).distinct())
+    return warehouse.read(table)
+
+
+def refresh_current_tables(warehouse: Warehouse) -> None:
+    """Refresh the current tables and the log, each table against its freshly stored parent.
 
-    Tables that already carry the name ``edition`` are finished and are left alone.
+    A feed is left alone if neither its history nor its parent's table has changed.
     """
 
     def refresh(feed: Feed) -> None:
-        if edition not in warehouse.slices(CURRENT[feed]):
+        parts = warehouse.slices(CURRENT[feed.parent]).values() if feed.parent else ()
+        checked = f"checked against {max(filter(None, parts), default='no parents')}"
+        if _unmerged(warehouse, feed) or checked not in warehouse.slices(CURRENT[feed]):
             refresh_current(warehouse, feed, Book.stored_in(warehouse))
-            warehouse.mark(CURRENT[feed], [edition])
+            warehouse.mark(CURRENT[feed], [checked])
 
     refresh(CUSTOMERS)
     refresh(POLICIES)
@@ -78,7 +96,7 @@ def merge_changes(warehouse: Warehouse, histories: HistoryBook, feed: Feed) -> D
     table = CURRENT[feed]
     compared = compare_by_key(warehouse.read(table), histories.rows(feed), table.key)
     changes = materialize(compared.where("action IN ('inserted', 'updated')"))
-    warehouse.upsert(table, changes)
+    warehouse.patch(table, changes)
     actions = changes.select(*table.key, "action")
     merged = join_null_safe(warehouse.read(table), actions, table.key, "left")
     return merged.fillna({"action": "unchanged"})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from coverbook.feeds import Feed
 from coverbook.functions.periods import stamp, stamp_of
 from coverbook.functions.text import normalize_status
+from coverbook.operators.joins import near_ids
 from coverbook.operators.versions import (
     changed_versions,
     greatest_per_key,
@@ -50,7 +51,11 @@ def dedupe_snapshots(snapshots: DataFrame, feed: Feed) -> DataFrame:
 def new_versions(
     snapshots: DataFrame, history: DataFrame, feed: Feed, rule: ChangeRule = ChangeRule.UNSEEN
 ) -> DataFrame:
-    """The rows that typed snapshots of one or more nights add to a history."""
+    """The rows that typed snapshots of one or more nights add to a history.
+
+    Only stored versions of the snapshots' ids are shuffled, so the cost follows the snapshots.
+    """
+    history = near_ids(history, snapshots, feed.key)
     candidates = dedupe_snapshots(snapshots, feed)
     if rule is ChangeRule.CHANGED:
         versions = changed_versions(candidates, history, feed.snapshot_key, feed.columns)
@@ -88,6 +93,26 @@ def append_nights(
     return warehouse.read_slices(table, names)
 
 
+def extend_nights(warehouse: Warehouse, feed: Feed, snapshots: DataFrame) -> None:
+    """Append snapshots whose first night may continue the newest stored one.
+
+    A night that is already stored is settled again, from its versions and the late rows. Doing so
+    with the same rows changes nothing.
+
+    Raises:
+        ValueError: If rows come for a stored night after a later one has been settled without them.
+    """
+    table = HISTORY[feed]
+    stored, names = list(warehouse.slices(table)), list(map(stamp_of, nights_in(snapshots)))
+    settled = [name for name in stored if name not in names]
+    if settled != stored[: len(settled)]:
+        raise ValueError(f"late rows for {table.name}: nights after {names[0]} are already settled")
+    reopened = warehouse.read_slices(table, stored[len(settled) :])
+    offered = snapshots.unionByName(reopened, allowMissingColumns=True)
+    versions = new_versions(offered, warehouse.read_slices(table, settled), feed)
+    warehouse.put_slices(table, versions, stamp("loaded_at"), names)
+
+
 def without_repeats(history: DataFrame, feed: Feed) -> DataFrame:
     """A history without the versions that equal their predecessor. Rows without an id all stay."""
     identified = history.where(f"{feed.key} IS NOT NULL")

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.feeds import CUSTOMERS, FACT_FEEDS, POLICIES
-from coverbook.functions.periods import stamp_of, wall_clock
+from coverbook.feeds import CUSTOMERS, FACT_FEEDS, FEEDS, POLICIES
+from coverbook.functions.periods import wall_clock
 from coverbook.operators.joins import ParentLink, join_null_safe
 from coverbook.operators.relational import roll_up, union_all
 from coverbook.operators.versions import compare_by_key, latest_version
 from coverbook.plans.book import HistoryBook
 from coverbook.plans.ledger import LEDGER_KEY, MEASURES, has_valid_amount, sum_ledger
-from coverbook.plans.marts import customer_risk_rows
+from coverbook.plans.marts import customer_risk, customer_risk_rows
 from coverbook.sources.scratch import materialize, stage
-from coverbook.sources.warehouse import Warehouse
+from coverbook.sources.warehouse import DELETED, Warehouse
 from coverbook.tables import CUSTOMER_RISK
 
 ACCOUNT = CUSTOMER_RISK.key
 OLD, NEW = -1, 1
+BEFORE_ANY_LOAD = datetime(1900, 1, 1)
 
 
 def customer_risk_changes(stored: DataFrame, book: HistoryBook, since: datetime) -> DataFrame:
@@ -47,30 +48,45 @@ def customer_risk_changes(stored: DataFrame, book: HistoryBook, since: datetime)
     amounts = before.select(*ACCOUNT, *MEASURES).unionByName(differences)
     totals = roll_up(join_null_safe(accounts, amounts, ACCOUNT, "left"), ACCOUNT, MEASURES)
 
-    compared = compare_by_key(before, customer_risk_rows(book, totals), ACCOUNT)
-    return compared.where("action != 'unchanged'").select("action", *CUSTOMER_RISK.columns)
+    return _changes(before, customer_risk_rows(book, totals))
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The mart after the changes. They hold whole rows, so applying them twice is harmless."""
-    untouched = join_null_safe(stored, changes.select(*ACCOUNT), ACCOUNT, "left_anti")
-    return untouched.unionByName(changes.where("action != 'deleted'").drop("action"))
+def apply_changes(warehouse: Warehouse, changes: DataFrame, consumed: str) -> None:
+    """Write only the changed rows. They are whole rows, so applying them twice is harmless."""
+    rows = changes.withColumn(DELETED, F.col("action") == "deleted")
+    warehouse.patch(CUSTOMER_RISK, rows, consumed)
 
 
-def update_customer_risk(warehouse: Warehouse, book: HistoryBook, since: datetime) -> DataFrame:
-    """Bring the stored mart, which reflects the versions before ``since``, up to date.
+def update_customer_risk(warehouse: Warehouse, book: HistoryBook) -> DataFrame:
+    """Bring the stored mart up to date with the book, and return the changes.
 
-    The mart records the update, because adding the same differences again would double them. A
-    rerun therefore changes nothing and returns no changes.
+    The mart notes the last load time and the number of the versions that it has consumed. If the
+    book has just these up to that time, only the later ones are worked in. Otherwise, as for a new
+    mart or after an old night came late, the mart is compared with a full rebuild.
     """
-    stored, update = warehouse.read(CUSTOMER_RISK), f"updated-since-{stamp_of(since)}"
-    if update in warehouse.slices(CUSTOMER_RISK):
+    stored, note = warehouse.read(CUSTOMER_RISK), warehouse.last_note(CUSTOMER_RISK)
+    moment, _, count = note.partition(" ")
+    through = datetime.fromisoformat(moment) if moment else BEFORE_ANY_LOAD
+    loads = union_all(book.table(feed).select("loaded_at") for feed in FEEDS)
+    is_old = F.col("loaded_at") <= wall_clock(through)
+    old, total, newest = loads.agg(F.count_if(is_old), F.count("*"), F.max("loaded_at")).first()
+
+    if count != str(old):
+        changes = _changes(stored, customer_risk(book))
+    elif old < total:
+        changes = customer_risk_changes(stored, book, through + timedelta(microseconds=1))
+    else:
         return stored.selectExpr("'' AS action", "*").limit(0)
-    changes = materialize(customer_risk_changes(stored, book, since))
-    warehouse.replace(CUSTOMER_RISK, apply_changes(stored, changes), update)
+    changes = materialize(changes)
+    apply_changes(warehouse, changes, f"{(newest or BEFORE_ANY_LOAD).isoformat()} {total}")
     return changes
 
 
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    compared = compare_by_key(old, new, ACCOUNT)
+    return compared.where("action != 'unchanged'").select("action", *CUSTOMER_RISK.columns)
+
+
 def _policy_owners(book: HistoryBook, since: datetime) -> DataFrame:
     """Each policy's customer and type, and the ``sides`` (old or new book) on which they hold."""
     columns = ["policy_id", *ACCOUNT]

@@ -18,7 +18,6 @@ from coverbook.plans.totals import (
     PeriodTotals,
     attach_totals,
     monthly_totals,
-    policy_totals,
     quarters_in_force,
     segment_totals,
     with_results,
@@ -63,8 +62,7 @@ def customer_risk(book: Book) -> DataFrame:
 
     The mart holds sums and no ratio, so that reports can regroup it freely.
     """
-    account = CUSTOMER_RISK.key
-    return customer_risk_rows(book, roll_up(policy_totals(book, account), account, MEASURES))
+    return customer_risk_rows(book, segment_totals(book, CUSTOMER_RISK.key))
 
 
 def customer_risk_rows(book: Book, totals: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from coverbook.feeds import CHILD_FEEDS, PAYMENTS, POLICIES, Feed
 from coverbook.operators.relational import union_all
 from coverbook.plans.book import HistoryBook
+from coverbook.session import run_together
 from coverbook.sources.warehouse import Warehouse
 from coverbook.tables import CURRENT, QUALITY_LOG
 
@@ -94,10 +96,16 @@ def append_new_issues(warehouse: Warehouse, book: HistoryBook, run: str) -> Data
     This keeps a log as an audit trail instead of replacing it. ``run`` names the append: a run
     that has already appended appends nothing more.
     """
-    if run not in warehouse.slices(QUALITY_LOG):
-        issues = exclude_logged(quality_issues(book), warehouse.read(QUALITY_LOG))
-        warehouse.put_slice(QUALITY_LOG, issues, run)
-    return warehouse.read_slices(QUALITY_LOG, [run])
+    # Each feed's rows supplement its slice, so that replacing the feed's rows takes them too.
+    names = {feed: f"{CURRENT[feed].name}+{run}" for feed in CHILD_FEEDS}
+    log, done = warehouse.read(QUALITY_LOG), warehouse.slices(QUALITY_LOG)
+    issues = {names[f]: quality_issues(book, [f]) for f in CHILD_FEEDS if names[f] not in done}
+
+    def append(name: str) -> None:
+        warehouse.put_slice(QUALITY_LOG, exclude_logged(issues[name], log), name)
+
+    run_together(warehouse.spark, [partial(append, name) for name in issues])
+    return warehouse.read_slices(QUALITY_LOG, names.values())
 
 
 def _as_issues(records: DataFrame, feed: Feed, reason: Column, action_taken: str) -> DataFrame:

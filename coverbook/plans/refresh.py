@@ -22,10 +22,13 @@ from coverbook.plans.marts import refresh_marts
 from coverbook.session import run_together
 from coverbook.sources.landing import Delivery, latest_deliveries, list_deliveries
 from coverbook.sources.warehouse import Warehouse
-from coverbook.tables import HELD_BACK, HISTORY, NIGHTLY_TABLES, RAW, RUN_RECORD
+from coverbook.tables import FLAGGED, HELD_BACK, HISTORY, NIGHTLY_TABLES, RAW, RUN_RECORD
 
 log = logging.getLogger(__name__)
 
+# Stands between a step's name and the bytes that its delivery had when it was loaded.
+SIZE_MARK = " of bytes "
+
 
 def nightly_refresh(
     spark: SparkSession,
@@ -46,9 +49,13 @@ def nightly_refresh(
         run_date: The day through whose month and quarter the marts run.
         max_deliveries: Stop after this many deliveries if more are waiting, to work off a backlog
             over several starts. The start that takes the last one refreshes the derived tables.
+
+    Raises:
+        ValueError: If files were added to a delivery that is already in the history.
     """
     warehouse = Warehouse(spark, target)
     deliveries = list_deliveries(spark, landing)
+    _refuse_late_files(warehouse, deliveries)
     finished = warehouse.slices(RUN_RECORD)
     waiting = [delivery for delivery in deliveries if _step_name(delivery) not in finished]
     taken = waiting[:max_deliveries]
@@ -69,7 +76,7 @@ def rebuild_all(spark: SparkSession, landing: str, target: str, run_date: date)
     warehouse = Warehouse(spark, target)
     deliveries = list_deliveries(spark, landing)
     newest = list(latest_deliveries(deliveries).values())
-    for table in (RUN_RECORD, *HELD_BACK.values(), *NIGHTLY_TABLES):
+    for table in (RUN_RECORD, *HELD_BACK.values(), *FLAGGED.values(), *NIGHTLY_TABLES):
         warehouse.clear(table)
     warehouse.mark(RUN_RECORD, [_step_name(d) for d in deliveries if d not in newest])
     _ingest(warehouse, newest)
@@ -101,6 +108,19 @@ def _step_name(delivery: Delivery) -> str:
     return f"{delivery.feed.name}-{delivery.night}"
 
 
+def _refuse_late_files(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> None:
+    """A night is settled once, so files that join a loaded delivery would go unnoticed."""
+    marks = (name.partition(SIZE_MARK) for name in warehouse.slices(RUN_RECORD))
+    loaded_sizes = {step: int(size) for step, _, size in marks if size}
+    for delivery in deliveries:
+        has_grown = delivery.size > loaded_sizes.get(_step_name(delivery), delivery.size)
+        if has_grown and delivery.night in warehouse.slices(HISTORY[delivery.feed]):
+            raise ValueError(
+                f"{delivery.path} has grown since it was loaded: "
+                "move the late files into a delivery of their own"
+            )
+
+
 def _ingest(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> None:
     """Nothing is validated on the way into history, so the feeds don't wait for each other."""
     by_feed = ([delivery for delivery in deliveries if delivery.feed is feed] for feed in FEEDS)
@@ -113,6 +133,7 @@ def _ingest_feed(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> None:
     The record comes last. If a stop prevents it, loading and appending are safe to repeat.
     """
     feed, loaded = deliveries[0].feed, []
+    warehouse.mark(RUN_RECORD, [f"{_step_name(d)}{SIZE_MARK}{d.size}" for d in deliveries])
     for delivery in deliveries:
         load_delivery(warehouse, delivery)
         loaded_at = wall_clock(delivery.delivered_at)
@@ -164,10 +185,10 @@ def _restore_latest_raw(warehouse: Warehouse, deliveries: Sequence[Delivery]) ->
 def _publish(warehouse: Warehouse, run_date: date) -> None:
     """Derive the current tables, the quality log and the marts from the histories.
 
-    Each write is named for the state of the histories, so a finished table isn't written again.
+    Each mart is named for the state of the histories, so a finished one isn't written again.
     """
     state = repr([warehouse.slices(table) for table in HISTORY.values()])
     edition = f"history-{hashlib.sha256(state.encode()).hexdigest()[:16]}"
-    refresh_current_tables(warehouse, edition)
+    refresh_current_tables(warehouse)
     refresh_marts(warehouse, run_date, f"{edition}-on-{run_date}")
     log.info("current tables, quality log and marts are up to date for %s", run_date)

@@ -1,13 +1,18 @@
-"""The loss ratio and the policy totals as functions for people who write SQL."""
+"""The warehouse's tables, the loss ratio and the policy totals, for people who write SQL."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from datetime import date
 
-from coverbook.feeds import POLICIES
+from pyspark.sql import DataFrame, SparkSession
+
+from coverbook.feeds import CUSTOMERS, POLICIES
 from coverbook.functions.money import MONEY, RATIO
 from coverbook.plans.book import Book
 from coverbook.plans.ledger import MEASURE_SUMS
+from coverbook.sources.filesystem import FileSystem
+from coverbook.sources.warehouse import Warehouse
+from coverbook.tables import NIGHTLY_TABLES, RUN_RECORD
 
 LOSS_RATIO_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION loss_ratio(
@@ -45,6 +50,28 @@ RETURNS TABLE
 RETURN SELECT * FROM policy_totals(NULL, NULL)
 """
 
+POLICY_TRACE = """
+WITH mentions AS (
+    SELECT policy_id, 'raw' AS layer FROM raw_policies
+    UNION ALL SELECT policy_id, 'history' FROM col_policies
+    UNION ALL SELECT policy_id, 'mart' FROM prs_quarterly_policy_data
+    UNION ALL SELECT table_id, 'log' FROM cleaned_data WHERE table_name = 'trn_policies'
+), counts AS (
+    SELECT policy_id, count_if(layer = 'raw') AS raw_rows, count_if(layer = 'history') AS versions,
+           count_if(layer = 'mart') AS quarters, count_if(layer = 'log') AS issues
+    FROM mentions GROUP BY policy_id
+)
+SELECT p.policy_id, customer_name, zeroifnull(raw_rows) AS raw_rows,
+       zeroifnull(versions) AS versions, zeroifnull(quarters) AS quarters,
+       zeroifnull(issues) AS issues, in_range.net_income,
+       loss_ratio(ever.total_payments, ever.total_endorsements,
+                  ever.closed_claims, ever.open_claims, ever.pending_claims) AS loss_ratio
+FROM policy_holders AS p
+LEFT JOIN counts ON p.policy_id = counts.policy_id
+JOIN policy_totals(:start, :end) AS in_range ON p.policy_id <=> in_range.policy_id
+JOIN policy_totals_all() AS ever ON p.policy_id <=> ever.policy_id
+"""
+
 
 def register_sql_functions(spark: SparkSession, book: Book) -> None:
     """Offer ``loss_ratio(...)``, ``policy_totals(start, end)`` and ``policy_totals_all()``.
@@ -58,3 +85,26 @@ def register_sql_functions(spark: SparkSession, book: Book) -> None:
     entries.createOrReplaceTempView("policy_entries")
     for definition in (LOSS_RATIO_FUNCTION, POLICY_TOTALS_FUNCTION, POLICY_TOTALS_ALL_FUNCTION):
         spark.sql(definition)
+
+
+def open_warehouse(spark: SparkSession, target: str) -> Warehouse:
+    """Offer a stored warehouse's tables and functions, by name, to this session's SQL.
+
+    The view ``policy_holders`` adds each policy's customer, joined safely even if one customer has
+    most policies. Nothing stored is changed. The session sees the tables as they are now, whatever
+    a refresh does meanwhile; open the warehouse again to see newer rows.
+    """
+    if not FileSystem(spark, target).exists(target):
+        raise FileNotFoundError(f"the warehouse {target} does not exist")
+    warehouse = Warehouse(spark, target)
+    warehouse.create_views([*NIGHTLY_TABLES, RUN_RECORD])
+    book = Book.stored_in(warehouse)
+    book.rows(POLICIES, CUSTOMERS.attributes).createOrReplaceTempView("policy_holders")
+    register_sql_functions(spark, book)
+    return warehouse
+
+
+def trace_policies(spark: SparkSession, year: int) -> DataFrame:
+    """In an opened warehouse, count each policy's rows in every layer, and add its results."""
+    trace = spark.sql(POLICY_TRACE, {"start": date(year, 1, 1), "end": date(year, 12, 31)})
+    return trace.withColumnRenamed("net_income", f"net_income_{year}")

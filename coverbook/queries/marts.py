@@ -75,8 +75,8 @@ def mart_customer_risk_incremental(
 ) -> DataFrame:
     """Bring the customer risk mart from its state at ``since`` to today's; return the changes."""
     warehouse, book = Warehouse.temporary(spark), open_book(spark, data_dir)
-    warehouse.replace(tables.CUSTOMER_RISK, marts.customer_risk(book.known_before(since)))
-    return update_customer_risk(warehouse, book, since)
+    update_customer_risk(warehouse, book.known_before(since))
+    return update_customer_risk(warehouse, book)
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.plans import marts, reports
+from coverbook.plans.totals import segment_totals
 from coverbook.queries.common import LAST_YEAR, RUN_DATE, open_book
 
 
@@ -58,22 +59,24 @@ def risk_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """All states by loss ratio, highest first."""
-    return reports.risk_by_state(marts.customer_risk(open_book(spark, data_dir)))
+    return reports.risk_by_state(segment_totals(open_book(spark, data_dir), ["state"]))
 
 
 def risk_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """All industries by loss ratio, highest first."""
-    return reports.risk_by_industry(marts.customer_risk(open_book(spark, data_dir)))
+    return reports.risk_by_industry(segment_totals(open_book(spark, data_dir), ["industry"]))
 
 
 def risk_by_state_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs of state and industry with the highest loss ratio."""
-    return reports.risk_by_state_industry(marts.customer_risk(open_book(spark, data_dir)))
+    totals = segment_totals(open_book(spark, data_dir), ["state", "industry"])
+    return reports.risk_by_state_industry(totals)
 
 
 def risk_by_state_policy_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs of state and policy type with the highest loss ratio."""
-    return reports.risk_by_state_policy_type(marts.customer_risk(open_book(spark, data_dir)))
+    totals = segment_totals(open_book(spark, data_dir), ["state", "policy_type"])
+    return reports.risk_by_state_policy_type(totals)
 
 
 def exposure_by_quarter(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -34,6 +34,15 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def fresh_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, but without the views and functions of ``spark``."""
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(setting) or not setting.startswith("spark."):
+            session.conf.set(setting, value)
+    return session
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
     """Submit independent jobs at once, so that one job's last tasks don't idle the cluster.
 

@@ -41,6 +41,10 @@ class FileSystem:
         milliseconds = self._hadoop.getFileStatus(self._path(path)).getModificationTime()
         return datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 

@@ -27,11 +27,12 @@ from coverbook.sources.filesystem import FileSystem
 
 @dataclass(frozen=True)
 class Delivery:
-    """The files of one feed that arrived together."""
+    """The files of one feed that arrived together, and their ``size`` in bytes."""
 
     feed: Feed
     delivered_at: datetime
     path: str
+    size: int
 
     @property
     def night(self) -> str:
@@ -48,9 +49,10 @@ def list_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     for feed in FEEDS:
         folders = files.partitions_in(f"{landing}/feed={feed.name}", "delivered_at")
         for moment, folder in folders.items():
-            deliveries.append(Delivery(feed, datetime.fromisoformat(moment), folder))
-        if files.exists(single_file := f"{landing}/{feed.name}.{feed.file_format}"):
-            deliveries.append(Delivery(feed, files.modified_at(single_file), single_file))
+            delivered_at = datetime.fromisoformat(moment)
+            deliveries.append(Delivery(feed, delivered_at, folder, files.size(folder)))
+        if files.exists(file := f"{landing}/{feed.name}.{feed.file_format}"):
+            deliveries.append(Delivery(feed, files.modified_at(file), file, files.size(file)))
     return sorted(deliveries, key=lambda delivery: delivery.delivered_at)
 
 

@@ -22,7 +22,6 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from coverbook.operators.joins import join_null_safe
 from coverbook.operators.versions import greatest_per_key, upsert_by_key
 from coverbook.sources.filesystem import FileSystem
 from coverbook.sources.scratch import scratch_folder
@@ -30,12 +29,17 @@ from coverbook.tables import Table
 
 WHOLE_TABLE = "all"
 ADOPTED = "adopted"
+DELETED = "deleted"
 MAX_PATCHES = 16
 
 # Slice names, oldest first, with their folders. A slice without rows needs no folder.
 Manifest = Mapping[str, str | None]
 
 
+def _with_deletions(table: Table) -> Table:
+    return Table(table.name, {**table.types, DELETED: "boolean"}, table.key)
+
+
 class Warehouse:
     """Reads and writes the tables under ``root``. A table that was never written is empty."""
 
@@ -60,12 +64,7 @@ class Warehouse:
 
         In a table with a key, a row in a later slice hides the earlier row with the same key.
         """
-        folders = self._folders(table)
-        if not table.key or len(folders) < 2:
-            return self._scan(table, folders)
-        patches = self._scan(table, folders[1:]).selectExpr("*", "_metadata.file_path")
-        newest = greatest_per_key(patches, table.key, ["file_path"]).drop("file_path")
-        return upsert_by_key(self._scan(table, folders[:1]), newest, table.key)
+        return self._merged(table, self._folders(table))
 
     def read_slices(self, table: Table, names: Iterable[str]) -> DataFrame:
         """The rows stored in some of the table's slices."""
@@ -105,7 +104,8 @@ class Warehouse:
     ) -> None:
         """Put several slices, in order, from one pass over ``rows``.
 
-        ``slice_of`` gives each row's slice. A named slice that gets no rows becomes empty.
+        ``slice_of`` gives each row's slice. A named slice that gets no rows becomes empty, and so
+        do its supplements: the slices named ``<its name>+<anything>``.
         """
         folder = self._new_folder(table)
         # Slices are small next to the tables that they come from. Rebalanced, they fill few files.
@@ -116,30 +116,35 @@ class Warehouse:
             raise ValueError(f"rows for {table.name} fall into unnamed slices: {sorted(strays)}")
         for name in names:
             part = f"{folder}/slice={name}" if name in written else None
-            self._commit(table, {name: part}, keep_others=True)
+            supplements = (other for other in self.slices(table) if other.startswith(f"{name}+"))
+            self._commit(table, {name: part, **dict.fromkeys(supplements)}, keep_others=True)
 
     def mark(self, table: Table, names: Iterable[str]) -> None:
         """Add slices without rows, whose names put finished work on record."""
         self._commit(table, dict.fromkeys(names), keep_others=True)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Update matched keys and insert new ones, never deleting, by rewriting the table.
+    def patch(self, table: Table, rows: DataFrame, note: str = "") -> None:
+        """Update or insert rows by key, writing only them. Many patches lead to one rewrite.
 
-        The rows are written first and their keys read back, so they are computed only once.
+        A row whose optional column ``deleted`` is true removes its key. The ``note`` is committed
+        with the rows.
         """
-        folder = self._write(table, rows)
-        if self._folders(table):
-            written = self._scan(table, [folder]).select(*table.key)
-            kept = join_null_safe(self.read(table), written, table.key, "left_anti")
-            kept.write.mode("append").parquet(self._locate(table, folder))
-        self._commit(table, {WHOLE_TABLE: folder}, keep_others=False)
-
-    def patch(self, table: Table, rows: DataFrame) -> None:
-        """Upsert a few rows by adding them as a slice. Only many patches lead to a rewrite."""
-        if len(self._folders(table)) > MAX_PATCHES:
-            self.upsert(table, rows)
+        earlier = self._folders(table)
+        if DELETED in rows.columns and not earlier:
+            rows = rows.where(f"NOT {DELETED}")
+        folder = self._write(_with_deletions(table) if DELETED in rows.columns else table, rows)
+        name = f"patch-{self._version(table) + 1} {note}"
+        if len(earlier) <= MAX_PATCHES:
+            self._commit(table, {name: folder}, keep_others=True)
         else:
-            self.put_slice(table, rows, f"patch-{self._version(table) + 1}")
+            marks = {mark: None for mark, part in self.slices(table).items() if not part}
+            merged = self._write(table, self._merged(table, [*earlier, folder]))
+            self._commit(table, {**marks, name: merged}, keep_others=False)
+
+    def last_note(self, table: Table) -> str:
+        """The note of the table's last write; empty unless that was a patch."""
+        name = next(reversed(self.slices(table)), "")
+        return name.partition(" ")[2] if name.startswith("patch-") else ""
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, for a retention job to expire between runs."""
@@ -176,6 +181,14 @@ class Warehouse:
         """A folder name that no attempt has used and that sorts after all committed ones."""
         return f"data-{self._version(table) + 1:08d}-{uuid4().hex[:12]}"
 
+    def _merged(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if not table.key or len(folders) < 2:
+            return self._scan(table, folders)
+        patches = self._scan(_with_deletions(table), folders[1:]).select("*", "_metadata.file_path")
+        newest = greatest_per_key(patches, table.key, ["file_path"]).drop("file_path")
+        merged = upsert_by_key(self._scan(_with_deletions(table), folders[:1]), newest, table.key)
+        return merged.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = (f"NULL AS {column}" for column in table.columns)

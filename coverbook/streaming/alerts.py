@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverbook.feeds import CLAIMS, POLICIES
-from coverbook.operators.joins import ParentLink
+from coverbook.operators.joins import ParentLink, near_ids
 from coverbook.operators.relational import union_all
-from coverbook.operators.versions import upsert_by_key
 from coverbook.plans.quality import RULES
-from coverbook.sources.scratch import materialize
+from coverbook.sources.scratch import stage
+from coverbook.sources.warehouse import DELETED
 from coverbook.streaming.runner import StreamRunner
 from coverbook.tables import CURRENT, Table
 
@@ -43,6 +43,7 @@ EARLY_CLAIMS = Table(
         "policy_seen_at": "timestamp_ntz",
         "waited_days": "int",
     },
+    key=("claim_id", "policy_id"),
 )
 
 
@@ -81,6 +82,7 @@ def hold_early_claims(runner: StreamRunner) -> StreamingQuery:
     policy releases it. The state is one first-seen time per policy and per claim on a policy, so
     no key gathers the claims of a large policy. These times only fall. A claim that did not wait
     can therefore only start to through an earlier version of its own, and needs no row until then.
+    A batch scans the two narrow tables, but shuffles and writes only the rows of its own policies.
     """
     warehouse, pair = runner.warehouse, ["claim_id", "policy_id"]
     claims = runner.read(CLAIMS).select(*pair, "loaded_at").dropna()
@@ -88,19 +90,25 @@ def hold_early_claims(runner: StreamRunner) -> StreamingQuery:
     sightings = claims.unionByName(policies, allowMissingColumns=True)
     first_seen = sightings.groupBy(*pair).agg(F.min("loaded_at").alias("seen_at"))
 
-    def store(updated: DataFrame, name: str) -> None:
-        updated = materialize(updated)
+    def store(updated: DataFrame, _: str) -> None:
+        updated = stage(updated)
         new_policies = updated.where("claim_id IS NULL")
         warehouse.patch(POLICY_ARRIVALS, new_policies.selectExpr("*", "seen_at AS policy_seen_at"))
 
         new_claims = updated.where("claim_id IS NOT NULL").toDF(*pair, "claim_seen_at")
-        held = warehouse.read(EARLY_CLAIMS).select(*new_claims.columns)
-        candidates = upsert_by_key(held, new_claims, pair)
-        arrivals = warehouse.read(POLICY_ARRIVALS)
+        held = near_ids(warehouse.read(EARLY_CLAIMS), new_policies, "policy_id")
+        held = held.select(*new_claims.columns, F.lit(True).alias("was_held"))
+        candidates = held.unionByName(new_claims, allowMissingColumns=True).groupBy(*pair)
+        candidates = stage(candidates.agg(*(F.min(c).alias(c) for c in held.columns[2:])))
+
+        arrivals = near_ids(warehouse.read(POLICY_ARRIVALS), candidates, "policy_id")
         link = ParentLink.measure(candidates, arrivals, "policy_id")
-        matched = link.join(candidates, arrivals, "left")
-        early = matched.where("policy_seen_at IS NULL OR policy_seen_at > claim_seen_at")
-        waited_days = F.datediff("policy_seen_at", "claim_seen_at")
-        warehouse.replace(EARLY_CLAIMS, early.withColumn("waited_days", waited_days), name)
+        matched = link.join(candidates, arrivals, "left").withColumns(
+            {
+                "waited_days": F.datediff("policy_seen_at", "claim_seen_at"),
+                DELETED: F.expr("ifnull(policy_seen_at <= claim_seen_at, false)"),
+            }
+        )
+        warehouse.patch(EARLY_CLAIMS, matched.where(f"was_held OR NOT {DELETED}"))
 
     return runner.start("early_claims", first_seen, store)

@@ -9,16 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from coverbook.feeds import FACT_FEEDS, POLICIES
 from coverbook.functions.money import RATIO, money_sum, safe_ratio
 from coverbook.functions.periods import Grain, period_of, yearmonth
-from coverbook.operators.joins import ParentLink
 from coverbook.operators.relational import union_all
 from coverbook.operators.versions import superseding_versions
 from coverbook.plans.book import Book
 from coverbook.plans.ledger import LEDGER_KEY, LEDGER_TYPES, as_ledger, has_valid_amount, sum_ledger
 from coverbook.plans.totals import income_and_losses
-from coverbook.sources.scratch import materialize, stage
+from coverbook.sources.scratch import stage
 from coverbook.streaming.runner import StreamRunner
 from coverbook.tables import Table, money_columns
 
+# The counted version of each feed's fact without an id. All others are in the stream's state.
 COUNTED_FACTS = Table("live_facts", {**LEDGER_TYPES, "policy_type": "string"}, key=LEDGER_KEY)
 
 LIVE_LOSS_RATIOS = Table(
@@ -38,8 +38,8 @@ def keep_loss_ratios(runner: StreamRunner, book: Book) -> StreamingQuery:
     """Update each month's and type's loss ratio after every batch.
 
     A fact's better version takes back what the old one added, also in another month or type, so a
-    batch sums only the facts that it changes. The ratios are committed first, under the batch's
-    name, and the counted versions second. A repeated batch finds its name and skips the first step.
+    batch reads only the facts that it brings. The ratios are committed first, under the batch's
+    name, and ``COUNTED_FACTS`` second. A repeated batch finds its name and skips the first step.
 
     Args:
         runner: Where the versions arrive and the tables lie.
@@ -48,17 +48,36 @@ def keep_loss_ratios(runner: StreamRunner, book: Book) -> StreamingQuery:
     warehouse = runner.warehouse
     policies = stage(book.select(POLICIES, ["policy_id", "policy_type"]))
 
-    def store(batch: DataFrame, name: str) -> None:
-        valid = ParentLink.measure(batch, policies, "policy_id").join(batch, policies)
-        counted = warehouse.read(COUNTED_FACTS)
-        changes = materialize(superseding_versions(counted, valid, LEDGER_KEY))
+    def store(updated: DataFrame, name: str) -> None:
+        updated = stage(updated)
+        without_id = updated.where("record_id IS NULL").select(*LEDGER_KEY, "new.*")
         if name not in warehouse.slices(LIVE_LOSS_RATIOS):
+            changes = superseding_versions(warehouse.read(COUNTED_FACTS), without_id, LEDGER_KEY)
+            changes = changes.unionByName(updated.where("record_id IS NOT NULL"))
             ratios = _restated(warehouse.read(LIVE_LOSS_RATIOS), changes)
             warehouse.replace(LIVE_LOSS_RATIOS, ratios, name)
-        warehouse.patch(COUNTED_FACTS, changes.select(*LEDGER_KEY, "new.*"))
+        warehouse.patch(COUNTED_FACTS, without_id)
 
     versions = union_all(as_ledger(feed, runner.read(feed)) for feed in FACT_FEEDS)
-    return runner.start("loss_ratios", versions.where(has_valid_amount()), store)
+    valid = runner.link(FACT_FEEDS, policies).join(versions.where(has_valid_amount()), policies)
+    return runner.start("loss_ratios", _best_before_and_after(valid), store)
+
+
+def _best_before_and_after(versions: DataFrame) -> DataFrame:
+    """For each fact in a batch, its best version before the batch (``old``) and after (``new``).
+
+    The state keeps a fact's few versions with the time of their batch, which a repeated batch gets
+    again. Facts without an id have countless versions, so only their best one is kept.
+    """
+    others = (c for c in COUNTED_FACTS.columns if c not in (*LEDGER_KEY, "loaded_at"))
+    version = F.struct("loaded_at", *others).alias("version")
+    tagged = versions.select(*LEDGER_KEY, version, F.current_timestamp().alias("batch"))
+    states = tagged.groupBy(*LEDGER_KEY).agg(
+        F.expr("collect_set(if(record_id IS NULL, NULL, struct(version, batch))) AS seen"),
+        F.max("version").alias("new"),
+    )
+    old = "array_max(filter(seen, one -> one.batch != current_timestamp())).version AS old"
+    return states.selectExpr(*LEDGER_KEY, old, "new")
 
 
 def _restated(ratios: DataFrame, changes: DataFrame) -> DataFrame:

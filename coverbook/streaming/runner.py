@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from coverbook.feeds import Feed
+from coverbook.operators.joins import ParentLink
+from coverbook.session import fresh_session
 from coverbook.sources.filesystem import FileSystem
 from coverbook.sources.warehouse import Warehouse
-from coverbook.tables import CURRENT, schema_of
+from coverbook.tables import CURRENT, Table, schema_of
 
 
 @dataclass(frozen=True)
@@ -43,10 +46,7 @@ class StreamRunner:
         spark = self.warehouse.spark
         if not self.partitions:
             return spark
-        session = spark.newSession()
-        for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
-            if session.conf.isModifiable(setting) or not setting.startswith("spark."):
-                session.conf.set(setting, value)
+        session = fresh_session(spark)
         session.conf.set("spark.sql.shuffle.partitions", self.partitions)
         return session
 
@@ -61,9 +61,29 @@ class StreamRunner:
 
     def read(self, feed: Feed, types: Mapping[str, str] | None = None) -> DataFrame:
         """A feed's arriving rows; by default its business columns and ``loaded_at``."""
+        schema = schema_of(types or CURRENT[feed].types)
+        return self.reader().schema(schema).parquet(self._folder(feed))
+
+    def read_once(self, name: str, table: Table) -> DataFrame:
+        """A source whose first batch is what the table held when the stream first started."""
+        folder = f"{self.warehouse.root}/_streams/{name}-start"
+        files = FileSystem(self.session, folder)
+        if not files.exists(folder):
+            draft = f"{folder}-{uuid4().hex}"
+            self.warehouse.read(table).write.parquet(draft)
+            files.move(draft, folder)
+        return self.session.readStream.schema(table.schema).parquet(folder)
+
+    def link(self, feeds: Sequence[Feed], parents: DataFrame) -> ParentLink:
+        """The join from streamed feeds to stored parents, measured on the rows that have come."""
+        key = feeds[0].parent.key
+        reader = self.session.read.schema(f"{key} bigint").option("recursiveFileLookup", True)
+        return ParentLink.measure(reader.parquet(*map(self._folder, feeds)), parents, key)
+
+    def _folder(self, feed: Feed) -> str:
         folder = f"{self.inbox}/{feed.name}"
-        FileSystem(self.warehouse.spark, folder).make_folder(folder)
-        return self.reader().schema(schema_of(types or CURRENT[feed].types)).parquet(folder)
+        FileSystem(self.session, folder).make_folder(folder)
+        return folder
 
     def start(
         self, name: str, rows: DataFrame, store: Callable[[DataFrame, str], None]

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coverbook.feeds import Feed
-from coverbook.operators.joins import ParentLink
-from coverbook.operators.versions import superseding_versions
+from coverbook.operators.versions import latest_version
 from coverbook.plans.book import Book, keep_positive
-from coverbook.plans.history import append_nights, nights_in
+from coverbook.plans.history import extend_nights
 from coverbook.plans.loads import typed_records
 from coverbook.sources.dataset import snapshot_types
 from coverbook.sources.scratch import stage
@@ -22,12 +21,13 @@ from coverbook.tables import CURRENT
 def grow_history(runner: StreamRunner, feed: Feed) -> StreamingQuery:
     """Append streamed snapshots to the feed's stored history.
 
-    Nights must arrive whole and oldest first. Several may share a batch, but none may be split,
-    so a batch always takes all files that have arrived.
+    Nights must arrive oldest first, so a batch always takes all files that have arrived. Several
+    nights may share a batch, and one may be split over batches. Rows for an older night stop the
+    stream with an error.
     """
 
     def store(batch: DataFrame, _: str) -> None:
-        append_nights(runner.warehouse, feed, typed_records(batch, feed), nights_in(batch))
+        extend_nights(runner.warehouse, feed, typed_records(batch, feed))
 
     snapshots = replace(runner, files_per_batch=None).read(feed, snapshot_types(feed))
     return runner.start(f"history_{feed.name}", snapshots, store)
@@ -36,22 +36,19 @@ def grow_history(runner: StreamRunner, feed: Feed) -> StreamingQuery:
 def keep_current(runner: StreamRunner, feed: Feed, book: Book) -> StreamingQuery:
     """Upsert streamed versions into the feed's current table, in whatever order they arrive.
 
-    The table is the only state, so the stream can carry on from one that a batch job has built.
-    Each batch writes just the ids for which it brought a better version.
+    Each id's best version is kept in the state store, so a batch reads nothing of the table and
+    writes just the ids that it brings. The state starts from the rows that the table holds at the
+    first start, so the stream can carry on from a batch job.
 
     Args:
         runner: Where the versions arrive and the table lies.
         feed: The feed whose versions arrive.
         book: Gives the parents, which stand still while the stream runs.
     """
-    warehouse, table = runner.warehouse, CURRENT[feed]
-    parents = stage(book.ids(feed.parent)) if feed.parent else None
-
-    def store(batch: DataFrame, _: str) -> None:
-        if feed.parent:
-            link = ParentLink.measure(batch, parents, feed.parent.key)
-            batch = link.keep_with_parent(batch, parents)
-        changes = superseding_versions(warehouse.read(table), batch, table.key)
-        warehouse.patch(table, changes.select(*table.key, "new.*"))
-
-    return runner.start(f"current_{feed.name}", keep_positive(runner.read(feed), feed), store)
+    table, name = CURRENT[feed], f"current_{feed.name}"
+    versions = keep_positive(runner.read(feed), feed)
+    if feed.parent:
+        parents = stage(book.ids(feed.parent))
+        versions = runner.link([feed], parents).keep_with_parent(versions, parents)
+    best = latest_version(versions.unionByName(runner.read_once(name, table)), table.key)
+    return runner.start(name, best, lambda updated, _: runner.warehouse.patch(table, updated))

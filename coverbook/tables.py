@@ -82,6 +82,8 @@ CURRENT = {
 
 # Versions whose parent has not come yet. Each refresh tests them again.
 HELD_BACK = {feed: Table(f"held_{feed.name}", CURRENT[feed].types) for feed in CHILD_FEEDS}
+# Versions that break a rule of the quality log, which is then built without reading a history.
+FLAGGED = {feed: Table(f"flagged_{feed.name}", feed.types) for feed in CHILD_FEEDS}
 
 QUALITY_LOG = Table(
     "cleaned_data",
@@ -156,7 +158,7 @@ POLICY_QUARTERLY = Table(
 
 MARTS = (LOSS_RATIO_BY_TYPE, LOSS_RATIO_MONTHLY, SEGMENT_MONTHLY, CUSTOMER_RISK, POLICY_QUARTERLY)
 
-# The tables that a refresh reports on; HELD_BACK and RUN_RECORD are its own bookkeeping.
+# The tables that a refresh reports on; HELD_BACK, FLAGGED and RUN_RECORD are its own bookkeeping.
 NIGHTLY_TABLES = (*RAW.values(), *HISTORY.values(), *CURRENT.values(), QUALITY_LOG, *MARTS)
 
 RUN_RECORD = Table(

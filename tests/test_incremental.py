@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from coverbook.feeds import CLAIMS, CUSTOMERS, FEEDS
+from coverbook.feeds import CLAIMS, CUSTOMERS, FEEDS, PAYMENTS
 from coverbook.plans import marts, quality
 from coverbook.plans.book import Book
 from coverbook.plans.current import merge_changes, refresh_current, refresh_current_tables
@@ -30,12 +30,23 @@ def test_current_tables_refreshed_in_steps_equal_the_book_of_all_versions(
         for feed in FEEDS:
             versions = book.table(feed).where(step_of_row == step)
             warehouse.put_slice(HISTORY[feed], versions, f"step-{step}")
-        refresh_current_tables(warehouse, f"edition-{step}")
+        refresh_current_tables(warehouse)
     for feed in FEEDS:
         sql = plain_sql(f"current_{feed.name}")
         assert_matches_sql(warehouse.read(CURRENT[feed]), dirty_data, sql)
     assert_matches_sql(warehouse.read(QUALITY_LOG), dirty_data, plain_sql("quality_log"))
 
+    # A night that changes one payment writes that row, and leaves the other tables alone.
+    before = {feed: warehouse.slices(CURRENT[feed]) for feed in FEEDS}
+    payment = warehouse.read(CURRENT[PAYMENTS]).orderBy(F.desc("payment_id")).limit(1)
+    lineage = {"loaded_at": F.lit("2027-01-01"), "record_source": F.lit("test")}
+    warehouse.put_slice(HISTORY[PAYMENTS], payment.withColumns(lineage), "one-payment")
+    refresh_current_tables(warehouse)
+    assert [feed for feed in FEEDS if warehouse.slices(CURRENT[feed]) != before[feed]] == [PAYMENTS]
+    after = warehouse.slices(CURRENT[PAYMENTS])
+    assert before[PAYMENTS].items() <= after.items()
+    assert warehouse.read_slices(CURRENT[PAYMENTS], after.keys() - before[PAYMENTS]).count() == 1
+
 
 def test_a_refresh_keeps_ids_that_the_history_lacks_and_a_rerun_changes_nothing(spark, warehouse):
     def customers(*rows):
@@ -63,15 +74,29 @@ def test_the_updated_risk_mart_equals_a_rebuild_however_often_it_is_updated(
     spark, warehouse, dirty_data
 ):
     book = open_book(spark, dirty_data)
-    warehouse.replace(CUSTOMER_RISK, marts.customer_risk(book.known_before(CUTOFF)))
-    changes = update_customer_risk(warehouse, book, CUTOFF)
-    assert {row.action for row in changes.collect()} == {"inserted", "updated", "deleted"}
-
-    rebuilt = plain_sql("mart_customer_risk")
+    rebuilt, actions = plain_sql("mart_customer_risk"), set()
+    for known in (book.known_before(CUTOFF), book.known_before(datetime(2026, 1, 1)), book):
+        changes = update_customer_risk(warehouse, known)
+        actions |= {row.action for row in changes.collect()}
+        assert rows_of(warehouse.read(CUSTOMER_RISK)) == rows_of(marts.customer_risk(known))
+        written = warehouse.read_slices(CUSTOMER_RISK, list(warehouse.slices(CUSTOMER_RISK))[-1:])
+        assert written.count() == changes.count()
+    assert actions == {"inserted", "updated", "deleted"}
+
+    apply_changes(warehouse, changes, warehouse.last_note(CUSTOMER_RISK))
+    assert update_customer_risk(warehouse, book).isEmpty()
     assert_matches_sql(warehouse.read(CUSTOMER_RISK), dirty_data, rebuilt)
-    assert_matches_sql(apply_changes(warehouse.read(CUSTOMER_RISK), changes), dirty_data, rebuilt)
-    assert update_customer_risk(warehouse, book, CUTOFF).isEmpty()
+
+
+def test_neither_an_old_night_nor_a_replaced_mart_makes_money_count_twice(
+    spark, warehouse, dirty_data
+):
+    book, rebuilt = open_book(spark, dirty_data), plain_sql("mart_customer_risk")
+    update_customer_risk(warehouse, book.derived(lambda _, rows: rows.where("month(loaded_at) > 3")))
+    update_customer_risk(warehouse, book)
     assert_matches_sql(warehouse.read(CUSTOMER_RISK), dirty_data, rebuilt)
+    warehouse.replace(CUSTOMER_RISK, warehouse.read(CUSTOMER_RISK))
+    assert update_customer_risk(warehouse, book).isEmpty()
 
 
 def test_appending_issues_keeps_resolved_ones_and_happens_once_per_run(
@@ -82,3 +107,7 @@ def test_appending_issues_keeps_resolved_ones_and_happens_once_per_run(
     for _ in range(2):
         appended = quality.append_new_issues(warehouse, book, run="today")
         assert rows_of(warehouse.read(QUALITY_LOG)) == rows_of(old.unionByName(appended))
+
+    assert_matches_sql(quality.refresh_log(warehouse, book), dirty_data, plain_sql("quality_log"))
+    quality.replace_log_slices(warehouse, [PAYMENTS], old.limit(0))
+    assert warehouse.read(QUALITY_LOG).where("table_name = 'trn_payments'").isEmpty()

@@ -8,6 +8,7 @@ from datetime import date, datetime
 import pytest
 
 from coverbook.feeds import CLAIMS, FEEDS, POLICIES
+from coverbook.operators import joins
 from coverbook.plans import marts, reports
 from coverbook.plans.book import Book
 from coverbook.plans.history import new_versions
@@ -16,7 +17,7 @@ from coverbook.queries import portfolio
 from coverbook.queries.common import RUN_DATE, open_book
 from coverbook.sources.csv_files import read_csv_snapshot
 from coverbook.sources.dataset import Dataset
-from tests.datasets import deliver
+from tests.datasets import deliver, write_dataset
 
 
 @pytest.fixture
@@ -55,24 +56,69 @@ def test_a_csv_load_parses_each_line_once_without_a_shuffle(spark, tmp_path, pla
     assert "Exchange" not in plan
 
 
-def test_any_number_of_nights_takes_one_pass_over_the_history(spark, small_data, plan_of):
-    dataset = Dataset(spark, small_data)
+@pytest.fixture
+def stored_plans(monkeypatch, plan_of, spark) -> list[str]:
+    """The plans behind all checkpoints, which later plans no longer show."""
+    plans, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def recorded(frame):
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frames, "checkpoint", recorded)
+    return plans
+
+
+def test_the_history_is_read_once_and_thinned_before_its_shuffle(
+    shuffling_spark, small_data, plan_of
+):
+    dataset = Dataset(shuffling_spark, small_data)
     plan = plan_of(new_versions(dataset.snapshots(CLAIMS), dataset.history(CLAIMS), CLAIMS))
-    assert plan.count("FileScan") == 2
-    assert "Join" not in plan
+    assert plan.count("claim_history") == plan.count("Join") == 1
+    assert "Exchange" not in plan[plan.index("BroadcastHashJoin") : plan.index("claim_history")]
 
 
-def test_the_all_time_mart_scans_each_history_once(shuffling_spark, small_data, plan_of):
-    mart = marts.loss_ratio_by_type(open_book(shuffling_spark, small_data))
-    mart.collect()
-    assert plan_of(mart).count("FileScan") == len(FEEDS)
+@pytest.mark.parametrize(("blocks", "kept"), [(1000, 100), (10, 112), (1, 256)])
+def test_thinning_keeps_all_wanted_ids_within_any_bound(spark, monkeypatch, blocks, kept):
+    monkeypatch.setattr(joins, "MAX_ID_BLOCKS", blocks)
+    thinned = joins.near_ids(spark.range(100_000), spark.range(1024, 1124), "id")
+    assert sorted(row.id for row in thinned.collect()) == list(range(1024, 1024 + kept))
+
+
+@pytest.mark.parametrize(
+    ("mart", "scans"), [(marts.loss_ratio_by_type, len(FEEDS)), (marts.customer_risk, len(FEEDS) + 1)]
+)
+def test_the_all_time_marts_scan_each_history_once_and_at_most_the_customer_ids_again(
+    shuffling_spark, small_data, plan_of, mart, scans
+):
+    rows = mart(open_book(shuffling_spark, small_data))
+    rows.collect()
+    assert plan_of(rows).count("FileScan") == scans
+
+
+def test_long_shared_names_are_not_broadcast_however_well_they_compress(spark, tmp_path):
+    name, night = "n" * 4000, (datetime(2025, 1, 1), "test")
+    customers = [(n, name, "IL", None, *night) for n in range(3000)]
+    policies = [(n, n % 2, "Auto", None, None, None, *night) for n in range(3000)]
+    for held in (2, 3000):
+        tables = {"customer_history": customers[:held], "policy_history": policies}
+        book = open_book(spark, write_dataset(tmp_path / str(held), **tables))
+        assert book.link(POLICIES, carrying=["customer_name"]).broadcasts == (held == 2)
+        assert not book.link(CLAIMS, carrying=["customer_name"]).broadcasts
+        assert book.link(CLAIMS, carrying=["state"]).broadcasts
+        names = book.rows(POLICIES, ["customer_name"]).groupBy("customer_name").count()
+        assert names.collect() == [(name, 3000)]
 
 
 @pytest.mark.parametrize(
     "mart", [marts.loss_ratio_monthly, marts.segment_monthly, marts.policy_quarterly]
 )
-def test_periods_are_filled_without_cross_joins_or_python(spark, small_data, plan_of, mart):
-    plan = plan_of(mart(open_book(spark, small_data), RUN_DATE))
+def test_periods_are_filled_without_cross_joins_or_python(
+    spark, small_data, plan_of, stored_plans, mart
+):
+    plan = plan_of(mart(open_book(spark, small_data), RUN_DATE)) + "".join(stored_plans)
+    assert "payment_history" in plan
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 

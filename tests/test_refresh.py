@@ -15,7 +15,7 @@ from coverbook.plans.book import Book
 from coverbook.plans.ledger import MEASURES
 from coverbook.plans.quarantine import REJECTED_LINES
 from coverbook.plans.refresh import nightly_refresh, rebuild_all, table_report
-from coverbook.plans.sql_functions import register_sql_functions
+from coverbook.plans.sql_functions import open_warehouse, register_sql_functions, trace_policies
 from coverbook.plans.totals import policy_totals
 from coverbook.queries import refresh as refresh_queries
 from coverbook.queries.catalog import plain_sql
@@ -151,6 +151,25 @@ def test_a_rebuild_forgets_the_past_and_later_refreshes_go_on_from_it(spark, gol
     assert rows_of(warehouse.read(RAW[CUSTOMERS])) == rebuilt[RAW[CUSTOMERS]]
 
 
+def test_a_file_added_to_a_loaded_delivery_is_refused(spark, tmp_path):
+    landing, target = deliver_night(tmp_path / "landing", 1), str(tmp_path / "warehouse")
+    nightly_refresh(spark, landing, target, RUN_DATE, max_deliveries=1)
+    (folder,) = (tmp_path / "landing" / "feed=customers").iterdir()
+    (folder / "late.csv").write_text("header\n7,Late,IL,Retail")
+    with pytest.raises(ValueError, match="has grown"):
+        nightly_refresh(spark, landing, target, RUN_DATE)
+
+
+def test_a_new_session_traces_a_policy_through_the_layers(spark, golden):
+    session, before = spark.newSession(), [golden.warehouse.slices(table) for table in ALL_TABLES]
+    for _ in range(2):
+        open_warehouse(session, golden.warehouse.root)
+    traced = rows_of(trace_policies(session, 2025))
+    assert len(traced) == 5
+    assert traced[0] == (10, "Acme Two", 1, 1, 3, 0, 725, Decimal("0.43137255"))
+    assert [golden.warehouse.slices(table) for table in ALL_TABLES] == before
+
+
 def test_feeds_without_files_give_empty_tables(spark, tmp_path):
     deliver(tmp_path / "landing", CUSTOMERS, "20250701T0100", FIRST_NIGHT[CUSTOMERS])
     warehouse = rebuild_all(spark, str(tmp_path / "landing"), str(tmp_path / "warehouse"), RUN_DATE)

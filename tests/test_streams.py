@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from coverbook.feeds import CLAIMS, PAYMENTS, POLICIES
+from coverbook.feeds import CLAIMS, CUSTOMERS, PAYMENTS, POLICIES
+from coverbook.plans.book import Book
 from coverbook.queries import streams
 from coverbook.queries.catalog import plain_sql
 from coverbook.sources import warehouse as warehouse_module
@@ -17,7 +18,8 @@ from coverbook.streaming.alerts import EARLY_CLAIMS, hold_early_claims
 from coverbook.streaming.files import RECEIVED, RECEIVED_FILES, load_new_files
 from coverbook.streaming.loss_ratios import COUNTED_FACTS
 from coverbook.streaming.runner import StreamRunner
-from coverbook.tables import CURRENT
+from coverbook.streaming.tables import grow_history, keep_current
+from coverbook.tables import CURRENT, HISTORY
 from tests.compare import assert_matches_sql, rows_of
 from tests.datasets import deliver, write_parquet
 
@@ -117,3 +119,35 @@ def test_a_finished_file_is_never_read_again(warehouse, tmp_path):
         ("first 1+1.csv", "payments", 1, 2, Decimal("2.50")),
         ("second.csv", "payments", 0, 0, 0),
     ]
+
+
+def send_customers(file, *rows: tuple) -> None:
+    """Write versions given as id, name and day of the load."""
+    versions = [(key, name, None, None, datetime(2025, 1, day)) for key, name, day in rows]
+    write_parquet(file, CURRENT[CUSTOMERS].types, versions)
+
+
+def test_a_split_night_is_stored_whole_and_rows_for_an_older_one_raise(warehouse, tmp_path):
+    def arrive(name: str, *rows: tuple) -> list[tuple]:
+        send_customers(tmp_path / "inbox" / "customers" / name, *rows)
+        grow_history(StreamRunner(warehouse, str(tmp_path / "inbox")), CUSTOMERS).awaitTermination()
+        return rows_of(warehouse.read(HISTORY[CUSTOMERS]), "customer_id", "customer_name")
+
+    arrive("first", (1, "A", 1), (2, "A", 1))
+    stored = arrive("second", (2, "B", 1), (3, "A", 1), (4, "A", 2))
+    assert stored == [(1, "A"), (2, "B"), (3, "A"), (4, "A")]
+    with pytest.raises(StreamingQueryException, match="late rows"):
+        arrive("third", (5, "A", 1))
+
+
+def test_a_current_table_is_carried_on_without_being_read_again(warehouse, tmp_path, monkeypatch):
+    table, runner = CURRENT[CUSTOMERS], StreamRunner(warehouse, str(tmp_path), partitions=2)
+    send_customers(tmp_path / "built" / "rows", (1, "Built", 5), (2, "Built", 5))
+    warehouse.adopt(table, str(tmp_path / "built"))
+    keep_current(runner, CUSTOMERS, Book.stored_in(warehouse)).awaitTermination()
+
+    send_customers(tmp_path / "customers" / "rows", (1, "Older", 4), (2, "Newer", 6))
+    with monkeypatch.context() as patched:
+        patched.delattr(Warehouse, "read")
+        keep_current(runner, CUSTOMERS, Book.stored_in(warehouse)).awaitTermination()
+    assert rows_of(warehouse.read(table), "customer_name") == [("Built",), ("Newer",)]

@@ -72,13 +72,12 @@ def test_adopted_data_is_neither_copied_nor_changed(warehouse, notes, tmp_path):
         warehouse.adopt(NOTES, str(source))
 
 
-@pytest.mark.parametrize("write", [Warehouse.upsert, Warehouse.patch])
-def test_upserts_update_and_insert_but_never_delete(warehouse, notes, monkeypatch, write):
+def test_upserts_update_and_insert_but_never_delete(warehouse, notes, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
     expected = {}
     batches = [{1: "z", None: "z"}, {None: "y", 2: "y"}, {2: None}, {1: "b", 3: "b"}, {None: "a"}]
     for batch in batches:
-        write(warehouse, KEYED, notes(*batch.items()))
+        warehouse.patch(KEYED, notes(*batch.items()))
         expected |= batch
         assert sorted(warehouse.read(KEYED).collect(), key=str) == sorted(
             notes(*expected.items()).collect(), key=str
@@ -86,6 +85,16 @@ def test_upserts_update_and_insert_but_never_delete(warehouse, notes, monkeypatc
     assert len(warehouse.slices(KEYED)) <= 3
 
 
+def test_deletions_notes_and_marks_outlast_a_rewrite(warehouse, notes, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 1)
+    warehouse.replace(KEYED, notes((1, "a"), (2, "b"), (None, "c")))
+    warehouse.mark(KEYED, ["done"])
+    for key, left in ((None, [(1,), (2,)]), (1, [(2,)])):
+        warehouse.patch(KEYED, notes((key, "")).withColumn("deleted", F.lit(True)), f"lost {key}")
+        assert rows_of(warehouse.read(KEYED), "id") == left
+        assert warehouse.last_note(KEYED) == f"lost {key}" and "done" in warehouse.slices(KEYED)
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second
