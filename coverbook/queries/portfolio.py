@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.analyses import claim_development, coverage, customers, estimates, segments, what_if
+from coverbook.analyses.renewals import RENEWALS, link_renewals, retention
 from coverbook.feeds import CLAIMS
 from coverbook.plans import marts
 from coverbook.queries.common import LAST_YEAR, RUN_DATE, START_OF_YEAR, open_book, stored
@@ -128,3 +129,9 @@ def approx_claim_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_paying_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of paying customers per month and trailing year, by policy type."""
     return estimates.paying_customers(open_book(spark, data_dir))
+
+
+def renewal_retention(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Store the links between renewals, and report retention and rate change per type and month."""
+    book = open_book(spark, data_dir)
+    return retention(book, stored(RENEWALS, link_renewals(book)), run_date)

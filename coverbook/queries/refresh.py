@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.feeds import FEEDS, PAYMENTS, Feed
 from coverbook.plans import refresh
-from coverbook.queries.common import RUN_DATE, warehouse_over
+from coverbook.plans.sql_functions import open_warehouse, trace_policies
+from coverbook.queries.common import LAST_YEAR, RUN_DATE, warehouse_over
+from coverbook.session import fresh_session
 from coverbook.sources.archive import restore_landing
 from coverbook.sources.dataset import Dataset
 from coverbook.sources.landing import Delivery, list_deliveries
@@ -42,6 +44,17 @@ def nightly_refresh_resume(
     return refresh.nightly_refresh(spark, landing, target, run_date).read(RUN_RECORD)
 
 
+def warehouse_sql_session(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, year: int = LAST_YEAR
+) -> DataFrame:
+    """Refresh a warehouse, open it in a new session, and trace each policy through its layers."""
+    dataset, reader = Dataset(spark, data_dir), fresh_session(spark)
+    landing, target = restore_landing(dataset), warehouse_over(dataset).root
+    refresh.nightly_refresh(spark, landing, target, run_date)
+    open_warehouse(reader, target)
+    return trace_policies(reader, year)
+
+
 def _deliveries_before_last(deliveries: Sequence[Delivery], feed: Feed) -> int:
     """How many deliveries are loaded before the feed's turn comes in the last night."""
     earlier_feeds = FEEDS[: FEEDS.index(feed)]
