@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coverbook.operators.joins import ParentLink
 from coverbook.operators.ranking import top_per_group
+from coverbook.operators.relational import union_all
 from coverbook.sources.scratch import stage
 
 
@@ -28,30 +29,35 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def _doubled(climbs: DataFrame) -> DataFrame:
-    """Extend each unfinished climb by the climb that starts where it ends."""
+    """Extend each unfinished climb by the climb that starts where it ends.
+
+    A finished climb is carried along only while another one ends at it, so the passes that a few
+    deep trees need don't touch the others.
+    """
     unfinished = climbs.where("above IS NOT NULL")
-    further = climbs.toDF("above", "further_above", "further_turns", "further_score")
-    extended = ParentLink.measure(unfinished, further, "above").join(unfinished, further)
+    needed = climbs.join(unfinished.selectExpr("above AS node").distinct(), "node", "left_semi")
+    further = needed.toDF("above", "further_above", "further_turns", "further_score")
+    extended = ParentLink.measure(unfinished, climbs, "above").join(unfinished, further)
     extended = extended.selectExpr(
         "node", "further_above", "turns + further_turns", "score + further_score"
     )
-    return stage(climbs.where("above IS NULL").union(extended))
+    return stage(needed.where("above IS NULL").union(extended))
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The length and score of each message's way from its root, and the tables of jumps.
+    """The length and score of each leaf's way from its root, and the tables of jumps.
 
     Jump table j names each message's ancestor 2^j steps up. A climb that runs into a missing
     message is lost in the join. When a pass finishes no climb, only circular ones are left.
     """
-    climbs = nodes.select("node", "above", F.lit(1).cast("long").alias("turns"), "score")
+    passes = [nodes.select("node", "above", F.lit(1).cast("long").alias("turns"), "score")]
     jumps, unfinished_before = [], None
-    while True:
-        unfinished = climbs.where("above IS NOT NULL").select("node", "above")
-        if (count := unfinished.count()) in (0, unfinished_before):
-            return climbs.where("above IS NULL"), jumps
-        jumps.append(unfinished)
-        climbs, unfinished_before = _doubled(climbs), count
+    while (count := passes[-1].where("above IS NOT NULL").count()) not in (0, unfinished_before):
+        jumps.append(passes[-1].where("above IS NOT NULL").select("node", "above"))
+        passes.append(_doubled(passes[-1]))
+        unfinished_before = count
+    parents = nodes.selectExpr("above AS node").distinct()
+    return union_all(passes).where("above IS NULL").join(parents, "node", "left_anti"), jumps
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -67,19 +73,21 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     way to a root because of a missing parent or a cycle, is on no path.
     """
     nodes = _distinct_messages(messages)
-    rooted, jumps = _climb(nodes)
-    parents = nodes.select(F.col("above").alias("node")).distinct()
-    leaves = rooted.join(parents, "node", "left_anti")
+    leaves, jumps = _climb(nodes)
     leaves = leaves.selectExpr("node", "node.tree_id", "turns", "score / turns AS branch_score")
     best = [F.desc("branch_score"), F.desc("turns"), F.asc("node")]
-    steps = top_per_group(leaves, ["tree_id"], best, branches)
-    steps = steps.selectExpr("node", "place AS branch", "branch_score", "turns - 1 AS position")
+    chosen = top_per_group(leaves, ["tree_id"], best, branches)
+    chosen = stage(chosen.selectExpr("node", "place branch", "branch_score", "turns - 1 position"))
 
-    # Long jumps first, so the paths fill up last. A message is on at most `branches` paths.
+    # Long jumps come first, and a path joins in once they are short enough for it. Each jump then
+    # doubles its known turns. A message is on at most `branches` paths, so no key is hot.
+    steps = chosen.limit(0)
     for power, jump in reversed(list(enumerate(jumps))):
+        steps = steps.unionByName(chosen.where(F.shiftright("position", power) == 1))
         both = f"stack(2, node, position, above, position - {1 << power}L) AS (node, position)"
         steps = steps.join(jump, "node", "left").selectExpr("branch", "branch_score", both)
         steps = steps.where("node IS NOT NULL")
+    steps = steps.unionByName(chosen.where("position = 0"))
     turns = steps.join(nodes, "node")
     return turns.select("node.tree_id", "branch", "branch_score", "position", "role", "text")
 
