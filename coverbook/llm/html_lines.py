@@ -1,4 +1,4 @@
-"""Turn a web page into lines of text, one per block, leaving out what its markup calls furniture."""
+"""Turn a web page into one line of text per block, without what its markup calls furniture."""
 
 from __future__ import annotations
 
@@ -11,13 +11,15 @@ INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 PROSE_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 # Elements whose end tag may be left out before a sibling of the same name.
 SELF_ENDING_TAGS = frozenset("dd dt li option td th tr".split())
 # Elements, ARIA roles, and words in classes or ids, that mark something other than the main text.
 FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form iframe menu nav noscript script select style svg template "
+    "aside button dialog footer iframe menu nav noscript script select style svg template "
     "textarea title".split()
 )
 FURNITURE_ROLES = frozenset(
@@ -28,16 +30,19 @@ FURNITURE_WORDS = frozenset(
     "cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
     "replies share sidebar social sponsor sponsored subscribe".split()
 )
+# Words in classes or ids that mark an article's body, though less surely than its own element.
+STORY_WORDS = frozenset("article entry post story".split())
 # Class names that begin like this describe the page, as "has-sidebar" does, and not the element.
 DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 
-FURNITURE, ARTICLE, MAIN, PROSE, HEADLINE, LINK, SUSPECT = (1 << bit for bit in range(7))
+# What holds at a place in a page. SUSPECT is furniture unless it wraps the page's only article.
+FURNITURE, SUSPECT, ARTICLE, STORY, MAIN, PROSE, HEADLINE, LINK = (1 << bit for bit in range(8))
 
 
-def _named_as_furniture(attributes: dict[str, str | None]) -> bool:
+def _naming_words(attributes: dict[str, str | None]) -> set[str]:
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
     worded = (re.split("[^a-z]+", name) for name in names)
-    return any(w[0] not in DESCRIBING_WORDS and FURNITURE_WORDS.intersection(w) for w in worded)
+    return {word for words in worded if words[0] not in DESCRIBING_WORDS for word in words}
 
 
 def _marks_inside(tag: str, attributes: dict[str, str | None], marks: int) -> int:
@@ -49,10 +54,13 @@ def _marks_inside(tag: str, attributes: dict[str, str | None], marks: int) -> in
         return marks | FURNITURE
     if tag == "main" or role == "main":
         return marks & ~SUSPECT | MAIN
-    if attributes and tag not in ("html", "body") and _named_as_furniture(attributes):
-        # Words within a sentence stay, whatever their class.
-        if tag not in INLINE_TAGS or not marks & PROSE:
-            marks |= SUSPECT
+    # An article inside an article is a reader's comment.
+    if tag == "form" or tag == "article" and marks & ARTICLE:
+        marks |= SUSPECT
+    # Words within a sentence stay, whatever their class.
+    if attributes and tag not in ("html", "body") and not (tag in INLINE_TAGS and marks & PROSE):
+        words = _naming_words(attributes)
+        marks |= SUSPECT * bool(words & FURNITURE_WORDS) | STORY * bool(words & STORY_WORDS)
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         marks = marks & ~PROSE | ARTICLE
     if tag in PROSE_TAGS:
@@ -125,7 +133,7 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             wanted = area if any(marks & HEADLINE for marks in inside) else area | HEADLINE
             lines = [(text, marks) for text, marks in lines if marks & wanted]
     return [
-        (text, bool(marks & ARTICLE and marks & PROSE))
+        (text, bool(marks & (ARTICLE | STORY) and marks & PROSE))
         for text, marks in lines
         if marks & (ARTICLE | HEADLINE) or not marks & LINK
     ]

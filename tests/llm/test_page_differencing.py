@@ -37,13 +37,16 @@ def test_alignments_are_common_subsequences_of_the_greatest_length(cells, monkey
         ("<title>t</title><p>a &amp;lt;\n b<b>c<br>d&#233; 1 < 2", ["a &lt; bc", "dé 1 < 2"]),
         ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><p title=">">yes', ["yes"]),
         ("<header>site</header><article><header><h1>h</h1></header>a<aside>x</aside>", ["h", "a"]),
-        ('<h1>h</h1><p>x<article>a</article><div id="comments"><article><p>c</article>', ["h", "a"]),
+        ('<h1>h</h1><p>x<article>a</article><div id="comments"><article><p>c', ["h", "a"]),
+        ("<form>x<article><p>a</p></article></form>", ["a"]),
+        ("<article><p>a<article><p>a comment", ["a"]),
         ('<div class="cookie-bar">x</div><div class="lead has-sidebar">a</div><form>f', ["a"]),
         ('<div class="sidebar-layout"><article><p>a</p></article><p>x</div>', ["a"]),
-        ('<ul><li><a href="/">home</a><li>see <a href="/">this</a></ul><p hidden>x<p>a', ["see this", "a"]),
+        ('<ul><li><a href="/">home</a><li>see <a href="/">this</a></ul>', ["see this"]),
+        ("<p hidden>x<p>a", ["a"]),
         ("<![odd[ x ]]></i></div>" + "<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_markup_is_cut_into_lines(page, lines):
     assert [text for text, _ in page_lines(page)] == lines
@@ -55,7 +58,7 @@ def test_unmarked_templates_are_found_by_the_nearest_url(shuffling_spark):
     # Each section has a template of its own and two pages, which range borders often part.
     for page in range(42):
         section = page // 2
-        body = f"<div>Menu {section}</div><p>{prose(page)}</p><p>Buy {section}!</p><p>end {page}</p>"
+        body = f"<div>Menu {section}</div><p>{prose(page)}</p><p>Buy {section}!<p>end {page}"
         rows.append((page, f"http{'s' * (page % 2)}://Example.org/{section}/{page}#top", body))
     texts = extract_main_text(frame(shuffling_spark, rows, PAGES))
     assert rows_of(texts, "page_id", "text") == [(n, f"{prose(n)} end {n}") for n in range(42)]
