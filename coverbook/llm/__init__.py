@@ -1,4 +1,8 @@
-"""Prepare a text corpus for training language models: filter, deduplicate, mix and shard it."""
+"""Prepare a text corpus for training language models: filter, deduplicate, mix and shard it.
+
+Every operator reads whole texts of any length and gives no rows for no rows. Its docstring defines
+what it does with nulls, ties, repeated rows and columns whose names clash with its own.
+"""
 
 import sys
 

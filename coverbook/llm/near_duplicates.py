@@ -5,8 +5,8 @@
 3. Representatives that share a band and have close sketches form clusters of candidates.
 4. Only the candidates' texts travel to their cluster, where links are confirmed exactly.
 
-No bucket or cluster is capped. Work is quadratic, in tiles, only among documents that share a bucket
-or cluster and yet stay apart.
+No bucket or cluster is capped. Work is quadratic, in tiles, only among documents that share a
+bucket or cluster and yet stay apart.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ def _candidates(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -
     sketches = distinct.selectExpr("node", "sketch AS payload")
     close = link_within_groups(buckets, sketches, similarity.sketch_test)
 
-    clusters = stage(close.selectExpr("explode(array(low, high)) AS key", "low AS group").distinct())
-    found = attach(texts, F.col("node"), clusters, F.col("node")).where("group IS NOT NULL")
+    clusters = close.selectExpr("explode(array(low, high)) AS key", "low AS group").distinct()
+    found = attach(texts, F.col("node"), stage(clusters), F.col("node")).where("group IS NOT NULL")
     found = found.where(F.col("text").rlike(WORD_PATTERN))
     found = found.selectExpr("group", "node", "binary(text) AS payload")
     return stage(found.distinct().withColumn("bytes", F.octet_length("payload")))
@@ -67,8 +67,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     stars = link_within_groups(candidates, payloads, similarity.exact_test, known=copies)
 
     groups = stars.selectExpr("high AS key", "low AS component")
-    grouped = attach(signed.select("node", "n_shingles"), F.col("node"), groups, F.col("n_shingles"))
-    return grouped.selectExpr(
+    sizes = signed.select("node", "n_shingles")
+    return attach(sizes, F.col("node"), groups, F.col("n_shingles")).selectExpr(
         "node AS doc_id",
         "n_shingles",
         "ifnull(component, node) AS component_id",

@@ -1,8 +1,8 @@
 """Shingle sets, their MinHash bands, and odd sketches that estimate high similarities.
 
 Mitzenmacher, Pagh and Pham, "Efficient Estimation for High Similarities using Odd Sketches" (2014).
-Each MinHash sample flips one bit of a bitmap. Samples that two sets share cancel in the XOR of their
-bitmaps, so its population count measures only the few in which they differ.
+Each MinHash sample flips one bit of a bitmap. Samples that two sets share cancel in the XOR of
+their bitmaps, so its population count measures only the few in which they differ.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ class Similarity:
         return [np.concatenate([s[:1], s[1:][s[1:] != s[:-1]]]) for s in sets]
 
     def signatures(self, texts: Sequence[bytes]) -> list[tuple]:
-        """Each text's set size, set digest, band keys and odd sketch. Empty sets have only a size."""
+        """Each text's set size and, unless that is 0, its digest, band keys and odd sketch."""
         sets = self.shingle_sets(texts)
         rows = [(0, None, None, None)] * len(texts)
         if filled := [text for text, shingles in enumerate(sets) if len(shingles)]:

@@ -93,7 +93,7 @@ def template_lines(page: dict, neighbours: Sequence[dict]) -> list[int]:
 
 
 def _outlines(parsed: DataFrame) -> DataFrame:
-    """The hashes and sizes of each distinct page's lines. Copies count once, at their first path."""
+    """The hashes and sizes of each page's lines. Copies count once, at their first path."""
     outline = F.struct(
         "path",
         F.transform("lines.text", lambda line: F.xxhash64(line)).alias("hashes"),
@@ -149,12 +149,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     counts. Repeated rows and null ids get their result like any others; other columns are ignored.
     """
     returns = "array<struct<text: string, vouched: boolean>>"
+    lines = map_texts("html", lambda block: list(map(page_lines, decoded(block))), returns)
     parsed = pages.select(
         "page_id",
         "url",
         F.lower(F.regexp_extract("url", URL_PARTS, 1)).alias("host"),
         F.regexp_extract("url", URL_PARTS, 2).alias("path"),
-        map_texts("html", lambda block: list(map(page_lines, decoded(block))), returns).alias("lines"),
+        lines.alias("lines"),
     )
     parsed = stage(parsed.withColumn("key", F.struct("host", F.xxhash64("lines"))), "zstd")
 

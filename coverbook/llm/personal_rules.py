@@ -61,13 +61,17 @@ def rule_spans(text: str) -> list[Span]:
 # Spellings that the patterns miss, and harmless numbers and signs that look similar. # is a digit.
 AT_SIGNS = (" [at] ", "(at)", "[at]", " (at) ")
 DOMAIN_ENDINGS = ("com", "org", "net", "de", "co.uk")
-PHONE_SHAPES = ("(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####", "+###########")
+PHONE_SHAPES = (
+    *("(###) ###-####", "###-###-####", "###.###.####"),
+    *("+## ## #### ####", "+###########"),
+)
 CARD_SHAPES = ("#### #### #### ####", "####-####-####-####", "####.####.####.####")
 HARMLESS_SHAPES = (
     *("####-##-##", "##/##/####", "##.##.####", "##:##:##", "####-##-## ##:##", "####-####"),
     *("#", "##", "###", "####", "#####", "#######", "(####)", "[##]", "###-###", "#, ##, ###"),
     *("###-#-##-######-#", "#-###-#####-#", "##.####, -##.####"),
-    *("#.#", "#.##.#", "#.#####", "$#,###.##", "#,###,###", "##%", "+##", "@", "@team", "at", "a.b"),
+    *("#.#", "#.##.#", "#.#####", "$#,###.##", "#,###,###", "##%", "+##"),
+    *("@", "@team", "at", "a.b"),
 )
 
 

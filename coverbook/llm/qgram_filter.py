@@ -128,7 +128,8 @@ class PassageSearch:
         self.origins = [places for _, places in folded]
         # A gap costs more edits than any passage may have, so no match spans two texts.
         gap = np.zeros(self.half_band, np.uint32)
-        self.points = np.concatenate([part for points, _ in folded for part in (gap, points)] + [gap])
+        parts = [part for points, _ in folded for part in (gap, points)]
+        self.points = np.concatenate([*parts, gap])
         sizes = np.array([len(places) for places in self.origins])
         self.text_starts = np.cumsum(sizes + len(gap)) - sizes
 
@@ -138,7 +139,8 @@ class PassageSearch:
         for passages, diagonals in self._candidates(0, len(self.points)):
             for at in range(0, len(passages), ALIGNMENTS_AT_ONCE):
                 portion = slice(at, at + ALIGNMENTS_AT_ONCE)
-                for passage, edits, start, end in self._align(passages[portion], diagonals[portion]):
+                aligned = self._align(passages[portion], diagonals[portion])
+                for passage, edits, start, end in aligned:
                     text = np.searchsorted(self.text_starts, (start + end) // 2, "right") - 1
                     ends = np.array([start, end - 1]) - self.text_starts[text]
                     first, last = self.origins[text].take(ends, mode="clip").tolist()

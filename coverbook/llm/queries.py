@@ -1,7 +1,7 @@
 """Ready-made corpus jobs of the form ``job(spark, data_dir)``, each over its whole table.
 
-The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations`` as Parquet.
-The results are flat reports, with digests in place of texts, that can be compared between runs.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations`` as
+Parquet. The results are flat reports, with digests in place of texts, to compare between runs.
 """
 
 from __future__ import annotations
@@ -108,12 +108,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes the benchmark, and where, as ``item:start:end:edits``."""
     docs, items = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
-    leaks = "transform(leaks, leak -> concat_ws(':', leak.item_id, leak.start, leak.end, leak.edits))"
+    described = "concat_ws(':', leak.item_id, leak.start, leak.end, leak.edits)"
     return find_contamination(docs, items).selectExpr(
         "doc_id",
         "contaminated",
         "bigint(size(leaks)) AS n_items",
-        f"array_join({leaks}, ',') AS leaks",
+        f"array_join(transform(leaks, leak -> {described}), ',') AS leaks",
     )
 
 

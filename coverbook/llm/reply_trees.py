@@ -63,14 +63,14 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The turns of each tree's ``branches`` best paths from a root to a leaf.
 
-    ``messages`` have ``tree_id``, ``message_id``, ``parent_id`` (null at a root), ``role``, ``text``
-    and ``score``; other columns are ignored. Paths rank by mean score, then by length, then by the
-    lower leaf id. The result has ``tree_id``, ``branch`` (from 1), ``branch_score``, ``position``
-    (from 0), ``role`` and ``text``.
-
-    Null is a tree id. A null or NaN score counts as 0. Of messages that share an id in one tree, the
-    one with the greatest score, parent, role and text counts. A message without an id, or without a
-    way to a root because of a missing parent or a cycle, is on no path.
+    ``messages`` have ``tree_id``, ``message_id``, ``parent_id`` (null at a root), ``role``,
+    ``text`` and ``score``; other columns are ignored. Paths rank by mean score, then by length,
+    then by the lower leaf id. The result has ``tree_id``, ``branch`` (from 1), ``branch_score``,
+    ``position`` (from 0), ``role`` and ``text``.
+
+    Null is a tree id. A null or NaN score counts as 0. Of messages that share an id in one tree,
+    the one with the greatest score, parent, role and text counts. A message without an id, or
+    without a way to a root because of a missing parent or a cycle, is on no path.
     """
     nodes = _distinct_messages(messages)
     leaves, jumps = _climb(nodes)

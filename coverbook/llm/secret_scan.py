@@ -67,8 +67,8 @@ class SecretScanner:
         text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         borders = np.searchsorted(starts, text_starts).tolist()
         return [
-            self._spans_of(text, starts[first:last] - offset, bits[first:last]) if first < last else []
-            for text, offset, first, last in zip(texts, text_starts, borders, borders[1:])
+            self._spans_of(text, starts[low:high] - offset, bits[low:high]) if low < high else []
+            for text, offset, low, high in zip(texts, text_starts, borders, borders[1:])
         ]
 
     def _spans_of(self, text: bytes, starts: np.ndarray, bits: np.ndarray) -> list[Span]:

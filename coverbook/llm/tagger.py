@@ -39,7 +39,9 @@ class Tagger:
     transitions: np.ndarray
 
     @classmethod
-    def untrained(cls, tags: int, hidden: int, embedded: int, random: np.random.Generator) -> Tagger:
+    def untrained(
+        cls, tags: int, hidden: int, embedded: int, random: np.random.Generator
+    ) -> Tagger:
         def noise(scale: float, *shape: int) -> np.ndarray:
             return scale * random.standard_normal(shape, np.float32)
 
@@ -158,7 +160,7 @@ def fit_tagger(
     rate: float = 0.015,
     seed: int = 0,
 ) -> Tagger:
-    """Train with Adam on labelled windows, given by step and window. Without any, it tags nothing."""
+    """Train with Adam on windows, given by step and window. Without any span, it tags nothing."""
     random = np.random.default_rng(seed)
     tagger = Tagger.untrained(tag_count, hidden, embedded, random)
     weights = list(vars(tagger).values())

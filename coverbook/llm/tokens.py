@@ -36,7 +36,7 @@ def code_points(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tokens:
-    """The 64-bit ``hashes`` of tokens in reading order, and the text that ``owners`` says has each."""
+    """The 64-bit ``hashes`` of tokens in reading order, and the texts that are their ``owners``."""
 
     hashes: np.ndarray
     owners: np.ndarray

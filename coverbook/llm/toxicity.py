@@ -81,7 +81,7 @@ class Ftrl:
 def _evidence(rows: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that are surely commoner in toxic texts, with their log ratio less two errors.
 
-    Used as feature values, these ratios keep rare coincidences from being learnt as fast as insults.
+    As feature values, these ratios keep rare coincidences from being learnt as fast as insults.
     """
     counts = np.zeros((2, Bag.FEATURES), np.int32)
     for features, label in zip(rows, labels):

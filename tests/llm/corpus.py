@@ -33,7 +33,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def prose(seed: int, words: int = 60) -> str:
     random = Random(seed)
     syllables = "ta re mi no sul ka den or ü ñe bi lo vas chi".split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 ODD_ROWS = [

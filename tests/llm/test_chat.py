@@ -50,7 +50,8 @@ def test_odd_messages_have_their_defined_results(spark):
         (1, 3, 2, "user", "below a cycle", 0.0),
     ]
     (example,) = format_conversations(with_clashing_columns(frame(spark, rows, MESSAGES))).collect()
-    assert example.formatted == "<|im_start|>\n<|im_end|>\n<|im_start|>assistant\nchosen<|im_end|>\n"
+    turns = ["<|im_start|>\n<|im_end|>\n", "<|im_start|>assistant\nchosen<|im_end|>\n"]
+    assert example.formatted == "".join(turns)
     assert [example.formatted[start:end] for start, end in example.loss_spans] == ["chosen"]
     assert (example.tree_id, example.branch, example.branch_score) == (None, 1, 1.0)
 

@@ -79,7 +79,8 @@ def test_calibration_recovers_true_odds():
 @pytest.fixture(scope="module")
 def insult_model(spark):
     """Toxic texts say "you <any word> turnip". Clean ones have the same words further apart."""
-    rows = [(n, f"{prose(n, 20)} you w{n} {'and a ' * (n % 2)}turnip {prose(-n)}") for n in range(300)]
+    gaps = ["", "and a "]
+    rows = [(n, f"{prose(n, 20)} you w{n} {gaps[n % 2]}turnip {prose(-n)}") for n in range(300)]
     labels = frame(spark, [(n, 1, 1 - n % 2) for n in range(300)], LABELS)
     return train_toxicity_model(documents(spark, rows), labels)
 
@@ -107,6 +108,7 @@ def test_toxicity_is_accurate_on_the_held_out_third(spark, medium_data):
     scores = queries.toxicity_scores(spark, medium_data)
     rows = scores.join(queries.read_table(spark, medium_data, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
-    clean, toxic = (np.array([r.score for r in rows if r.held_out and r.toxic == t]) for t in (0, 1))
+    rows = [row for row in rows if row.held_out]
+    clean, toxic = (np.array([row.score for row in rows if row.toxic == t]) for t in (0, 1))
     assert (toxic[:, None] > clean).mean() > 0.8
     assert (toxic >= 0.7).mean() >= 0.5 and (clean >= 0.7).mean() <= 0.03

@@ -36,14 +36,16 @@ def test_the_filter_finds_what_full_alignments_find(hits_at_once, monkeypatch):
         quoted = random.choice(passages)
         for _ in range(random.randrange(6)):
             place = random.randrange(len(quoted))
-            quoted = quoted[:place] + letters(random.randrange(2)) + quoted[place + random.randrange(2) :]
+            added, removed = letters(random.randrange(2)), random.randrange(2)
+            quoted = quoted[:place] + added + quoted[place + removed :]
         texts.append(letters(random.choice([0, 17])) + quoted + letters(random.choice([0, 9])))
 
     index = PassageIndex.of(passages, folding_table(), tolerance)
     found = PassageSearch(index, tolerance, [text.encode() for text in texts]).matches()
     for text, matches in zip(texts, found):
         distances = [(n, fewest_edits(passage, text)) for n, passage in enumerate(passages)]
-        assert [m[:2] for m in matches] == [(n, d) for n, d in distances if d <= len(passages[n]) // 10]
+        within = [(n, edits) for n, edits in distances if edits <= len(passages[n]) // 10]
+        assert [match[:2] for match in matches] == within
         assert all(fewest_edits(passages[n], text[s:e]) == edits for n, edits, s, e in matches)
 
 
@@ -66,13 +68,15 @@ def test_edited_reformatted_and_partial_quotations_are_found_in_blocks(shuffling
     ]
     found = find_contamination(documents(shuffling_spark, rows), items, passages_per_index=6)
     leaks = {row.text: row.leaks for row in found.collect()}
-    assert [[leak.item_id for leak in leaks[t]] for _, t in rows] == [[1], [], [1], [1], [None], [], []]
+    quoted = [[leak.item_id for leak in leaks[text]] for _, text in rows]
+    assert quoted == [[1], [], [1], [1], [None], [], []]
     assert tuple(leaks[rows[0][1]][0]) == (1, 2, 2 + len(one), 0)
 
 
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     items = frame(spark, [(1, prose(2))], ITEMS)
-    assert drop_contaminated(odd_docs, items).collect() == odd_docs.where("NOT doc_id <=> 5").collect()
+    clean = odd_docs.where("NOT doc_id <=> 5").collect()
+    assert drop_contaminated(odd_docs, items).collect() == clean
     assert drop_contaminated(odd_docs, items.limit(0)).count() == odd_docs.count()
     assert drop_contaminated(no_docs, items).collect() == []
 

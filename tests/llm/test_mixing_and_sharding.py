@@ -1,5 +1,6 @@
 """Capped water-filling and stratified shards."""
 
+import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -15,8 +16,9 @@ from tests.llm.corpus import ODD_ROWS, assert_columns_match_sql, documents, fram
 def test_excess_is_reshared_until_no_source_is_above_its_limit(spark):
     rows = [(10, 6.0), (100, 2.0), (390, 1.0), (500, 1.0), (0, 5.0), (0, 0.0)]
     sources = frame(spark, rows, "source_size long, weight double")
-    assert [row.target for row in fill_targets(sources, 1.0, 3).collect()] == [30, 300, 335, 335, 0, 0]
-    assert [row.target for row in fill_targets(sources, 9.0, 2).collect()] == [2 * n for n, _ in rows]
+    feasible, too_large = (fill_targets(sources, *plan).collect() for plan in [(1.0, 3), (9.0, 2)])
+    assert [row.target for row in feasible] == [30, 300, 335, 335, 0, 0]
+    assert [row.target for row in too_large] == [2 * n for n, _ in rows]
 
 
 def test_each_source_gets_its_target_to_half_a_document(shuffling_spark):
@@ -34,7 +36,8 @@ def test_each_source_gets_its_target_to_half_a_document(shuffling_spark):
     assert repeats == {"hot": {0, 1}, "small": {2, 3}, None: {1, 2}, "unweighted": {0}}
 
     again = mix_sources(docs.repartition(5), weights, budget_share=0.5, max_epochs=2.5)
-    assert Counter(r.doc_id for r in again.collect()) == Counter({r.doc_id: r.repeats for r in rows})
+    planned = Counter({row.doc_id: row.repeats for row in rows})
+    assert Counter(row.doc_id for row in again.collect()) == planned
 
 
 def test_odd_rows_are_mixed_with_their_columns(odd_docs, no_docs):
@@ -46,7 +49,8 @@ def test_odd_rows_are_mixed_with_their_columns(odd_docs, no_docs):
 
 
 def test_targets_match_the_sql(spark, small_data):
-    assert_columns_match_sql(queries.source_mixture(spark, small_data), small_data, "mixture_targets")
+    mixture = queries.source_mixture(spark, small_data)
+    assert_columns_match_sql(mixture, small_data, "mixture_targets")
 
 
 def test_every_shard_matches_the_mixture_however_the_input_lies(shuffling_spark, tmp_path):
@@ -67,6 +71,15 @@ def test_every_shard_matches_the_mixture_however_the_input_lies(shuffling_spark,
     assert written != sorted(written)
 
 
+def test_the_shard_report_describes_each_document_once(spark, small_data):
+    docs = queries.read_table(spark, small_data, "documents")
+    rows = queries.shard_places(spark, small_data).join(docs, "doc_id").collect()
+    assert len({(row.shard, row.slot) for row in rows}) == len(rows) == docs.count()
+    for row in rows:
+        data = row.text.encode()
+        assert (row.size, row.text_crc32) == (len(data) + 1, zlib.crc32(data))
+
+
 def test_repeated_rows_are_scattered(spark):
     docs = documents(spark, [(n % 200, "text") for n in range(400)])
     shards = defaultdict(set)

@@ -22,7 +22,8 @@ def test_pairs_at_the_threshold_are_estimated_closely_and_never_lost():
         (_, _, bands, one), (_, _, other_bands, other) = similarity.signatures(texts)
         assert (bands == other_bands).any()
         assert similarity.sketch_test([one, other])(0, np.array([1])).all()
-        estimates.append(estimated_similarity((int.from_bytes(one) ^ int.from_bytes(other)).bit_count()))
+        differing = int.from_bytes(one) ^ int.from_bytes(other)
+        estimates.append(estimated_similarity(differing.bit_count()))
     assert abs(np.mean(estimates) - 0.85) < 0.005 and np.std(estimates) < 0.027
 
 

@@ -17,19 +17,28 @@ def plain_rule_spans(text: str) -> list[tuple]:
     def digits(value):
         return re.sub("[^0-9]", "", value)
 
+    def is_card(value):
+        return 14 <= len(digits(value)) <= 19 and passes_luhn(digits(value))
+
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda v: max(map(int, v.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and passes_luhn(digits(v))),
+        "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
     }
-    spans = [(k, *m.span()) for k, (p, ok) in rules.items() for m in re.finditer(p, text) if ok(m[0])]
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, check) in rules.items()
+        for match in re.finditer(pattern, text)
+        if check(match[0])
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
 def test_the_linear_patterns_equal_the_plain_ones():
     random = Random(0)
-    pieces = [*"a@..+- (_é", "1.2", "255.", "0256", "007", "x.y", "4111 1111 1111 1111", "+1 555 0100"]
+    pieces = [*"a@..+- (_é", "1.2", "255.", "0256", "007", "x.y"]
+    pieces += ["4111 1111 1111 1111", "+1 555 0100"]
     texts = ["".join(random.choices(pieces, k=random.randrange(25))) for _ in range(20_000)]
     assert list(map(rule_spans, texts)) == list(map(plain_rule_spans, texts))
     assert passes_luhn("79927398713") and not passes_luhn("79927398710")
@@ -78,7 +87,7 @@ def test_decoding_finds_the_best_of_all_paths(random_tagger):
 
 
 def test_views_of_one_span_unite_and_the_best_set_of_rivals_wins():
-    proposals = [(1, 0, 6, 2.0), (1, 4, 9, 3.0), (2, 8, 22, 5.0), (3, 20, 30, 3.0), (1, 40, 45, -1.0)]
+    proposals = [(1, 0, 6, 2), (1, 4, 9, 3), (2, 8, 22, 5), (3, 20, 30, 3), (1, 40, 45, -1)]
     assert personal_data.reconcile(proposals) == [(1, 0, 9), (3, 20, 30)]
 
 

@@ -9,7 +9,12 @@ from coverbook.sources.scratch import stage
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, medium_data, monkeypatch):
     outputs = []
-    monkeypatch.setattr(corpus_pipeline, "stage", lambda rows: outputs.append(stage(rows)) or outputs[-1])
+
+    def recorded(rows):
+        outputs.append(stage(rows))
+        return outputs[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "stage", recorded)
     result = corpus_pipeline.run(spark, medium_data)
     docs = read_table(spark, medium_data, "documents")
     assert [output.dtypes for output in outputs[:-1]] == [docs.dtypes] * 4
