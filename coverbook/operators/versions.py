@@ -110,8 +110,8 @@ def changed_versions(
 def superseding_versions(current: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys for which an arrived version beats the current one, by :func:`latest_version`.
 
-    Each comes with the structs ``old``, null for a new key, and ``new``. The first key is an integer
-    id. Only current rows near an arrived id are compared, so ``current`` is scanned, not shuffled.
+    Each comes with the structs ``old``, null for a new key, and ``new``. The first key must be an
+    integer id. Only rows near an arrived id are compared, so ``current`` is scanned, not shuffled.
     """
     compared = ["loaded_at", *(c for c in current.columns if c not in (*keys, "loaded_at"))]
     version = f"struct({', '.join(compared)})"

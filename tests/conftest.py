@@ -38,14 +38,20 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+def sample_dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"set TEST_DATA_DIR to the folder that holds {name}")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")

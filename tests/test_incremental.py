@@ -92,7 +92,8 @@ def test_neither_an_old_night_nor_a_replaced_mart_makes_money_count_twice(
     spark, warehouse, dirty_data
 ):
     book, rebuilt = open_book(spark, dirty_data), plain_sql("mart_customer_risk")
-    update_customer_risk(warehouse, book.derived(lambda _, rows: rows.where("month(loaded_at) > 3")))
+    with_gaps = book.derived(lambda _, history: history.where("month(loaded_at) > 3"))
+    update_customer_risk(warehouse, with_gaps)
     update_customer_risk(warehouse, book)
     assert_matches_sql(warehouse.read(CUSTOMER_RISK), dirty_data, rebuilt)
     warehouse.replace(CUSTOMER_RISK, warehouse.read(CUSTOMER_RISK))

@@ -87,7 +87,8 @@ def test_thinning_keeps_all_wanted_ids_within_any_bound(spark, monkeypatch, bloc
 
 
 @pytest.mark.parametrize(
-    ("mart", "scans"), [(marts.loss_ratio_by_type, len(FEEDS)), (marts.customer_risk, len(FEEDS) + 1)]
+    ("mart", "scans"),
+    [(marts.loss_ratio_by_type, len(FEEDS)), (marts.customer_risk, len(FEEDS) + 1)],
 )
 def test_the_all_time_marts_scan_each_history_once_and_at_most_the_customer_ids_again(
     shuffling_spark, small_data, plan_of, mart, scans

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -42,13 +43,15 @@ def comparisons(request, spark):
     yield {
         (name, data): pool.submit(compare, name, data, request.getfixturevalue(data))
         for name, data in selected
+        if data == "dirty_data" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", SETTINGS)
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(comparisons, name, data):
+def test_query_matches_its_sql(request, comparisons, name, data):
+    request.getfixturevalue(data)
     comparisons[name, data].result()
 
 
