@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverbook.feeds import CLAIMS
+from coverbook.feeds import CLAIMS, FACT_FEEDS
 from coverbook.models import (
     closing_amounts,
     clusters,
@@ -17,7 +17,9 @@ from coverbook.models import (
     reserves,
     robust_trend,
     suspects,
+    verdicts,
 )
+from coverbook.operators.relational import union_all
 from coverbook.queries.common import LAST_YEAR, RUN_DATE, START_OF_YEAR, open_book
 from coverbook.sources.dataset import Dataset
 
@@ -73,3 +75,11 @@ def segment_forecast(
 def suspect_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid facts that look wrong for their policy, most suspect first, with the reasons."""
     return suspects.suspect_records(open_book(spark, data_dir))
+
+
+def review_verdict_model(
+    spark: SparkSession, data_dir: str, learn_before: datetime = START_OF_YEAR
+) -> DataFrame:
+    """How likely the review desk is to find each fact illegitimate, going by its past verdicts."""
+    reviews = union_all(map(Dataset(spark, data_dir).reviews, FACT_FEEDS))
+    return verdicts.score_facts(open_book(spark, data_dir), reviews, learn_before)

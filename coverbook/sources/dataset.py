@@ -24,6 +24,11 @@ def snapshot_types(feed: Feed) -> dict[str, str]:
     return {**RAW[feed].types, **LOADED_AT}
 
 
+def review_types(feed: Feed) -> dict[str, str]:
+    """The columns of the review desk's verdicts on a feed's facts. Null is undecided."""
+    return {feed.key: "bigint", "reviewed_at": "timestamp_ntz", "illegitimate": "boolean"}
+
+
 class Dataset:
     """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with fixed schemas."""
 
@@ -42,6 +47,12 @@ class Dataset:
         """The nights that wait to enter the feed's history, such as ``claim_snapshots``."""
         return self._read(self._path(f"{_record_name(feed)}_snapshots"), snapshot_types(feed))
 
+    def reviews(self, feed: Feed) -> DataFrame:
+        """The verdicts on the feed's facts, such as ``claim_reviews``, by feed and record id."""
+        verdicts = self._read(self._path(f"{_record_name(feed)}_reviews"), review_types(feed))
+        named = verdicts.withColumnRenamed(feed.key, "record_id")
+        return named.selectExpr(f"'{feed.name}' AS feed", "*")
+
     def csv_lines(self) -> DataFrame:
         """The archived CSV deliveries, one row per line."""
         return self._read(self._path("csv_lines"), CSV_LINES)

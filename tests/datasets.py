@@ -11,13 +11,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from coverbook.feeds import CSV_FEEDS, ENDORSEMENTS, FEEDS, Feed
-from coverbook.sources.dataset import CSV_LINES, JSON_FILES, snapshot_types
+from coverbook.feeds import CSV_FEEDS, ENDORSEMENTS, FACT_FEEDS, FEEDS, Feed
+from coverbook.sources.dataset import CSV_LINES, JSON_FILES, review_types, snapshot_types
 from coverbook.tables import HISTORY
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "date": pa.date32(),
     "decimal(8,2)": pa.decimal128(8, 2),
     "decimal(12,2)": pa.decimal128(12, 2),
@@ -60,11 +61,12 @@ def table_name(feed: Feed, kind: str) -> str:
 
 
 def write_dataset(folder: Path, **tables: list[tuple]) -> str:
-    """Write all twelve tables of a dataset; those that aren't given are empty."""
+    """Write all tables of a dataset; those that aren't given are empty."""
     schemas = {"csv_lines": CSV_LINES, "json_files": JSON_FILES}
     for feed in FEEDS:
         schemas[table_name(feed, "history")] = HISTORY[feed].types
         schemas[table_name(feed, "snapshots")] = snapshot_types(feed)
+    schemas |= {table_name(feed, "reviews"): review_types(feed) for feed in FACT_FEEDS}
     for name, types in schemas.items():
         write_parquet(folder / f"{name}.parquet", types, tables.get(name, []))
     return str(folder)

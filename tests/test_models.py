@@ -274,3 +274,15 @@ def test_planted_errors_are_suspects_for_the_right_reasons(spark, tmp_path):
     assert suspects[0].record_id == -2
     assert [row.place for row in suspects] == list(range(1, 8))
     assert [row.score for row in suspects] == sorted((row.score for row in suspects), reverse=True)
+
+
+def test_later_verdicts_are_foreseen_from_earlier_ones(spark, medium_data, dirty_data):
+    facts = models.review_verdict_model(spark, medium_data).toPandas()
+    assert not facts.duplicated(["feed", "record_id"]).any()
+    later = facts[~facts.learnt].dropna(subset="illegitimate").astype({"illegitimate": bool})
+    guilty, cleared = later.score[later.illegitimate], later.score[~later.illegitimate]
+    assert (guilty.to_numpy()[:, None] > cleared.to_numpy()).mean() > 0.7
+    assert later.score.mean() == pytest.approx(later.illegitimate.mean(), abs=0.02)
+
+    unreviewed = models.review_verdict_model(spark, dirty_data)
+    assert rows_of(unreviewed.select("learnt", "score").distinct()) == [(False, 0.5)]
