@@ -1,4 +1,4 @@
-"""Find personal data with patterns and a character-level tagger that is trained on labelled spans."""
+"""Find personal data with patterns and a character-level tagger trained on labelled spans."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from coverbook.llm.personal_rules import KINDS, is_plausible, respell, rule_span
 from coverbook.llm.spans import SPANS, Span, of_kinds, redact
 from coverbook.llm.tagger import Tagger, fit_tagger, symbols_of
 from coverbook.llm.tokens import code_points
-from coverbook.operators.ranking import top_per_group
+from coverbook.operators.versions import greatest_per_key
 
 # Texts are decoded in windows that overlap by more than a usual span is long.
 WINDOW, STRIDE = 512, 448
@@ -132,8 +132,10 @@ def _snippets(labelled: DataFrame, kinds: Sequence[str], per_stratum: int, seed:
         F.substring("text", left + 1, SNIPPET).alias("text"),
         F.sort_array(inside).alias("spans"),
     )
-    order = [F.xxhash64(F.lit(seed), "text"), *snippets.columns]
-    return top_per_group(snippets, ["stratum"], order, per_stratum)
+    # Snippets compete for a fixed number of slots, which spreads each stratum over all tasks.
+    slot = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(per_stratum))
+    entered = snippets.withColumns({"slot": slot, "draw": draw(seed + 1, "text")})
+    return greatest_per_key(entered, ["stratum", "slot"], ["draw"])
 
 
 def _respelled(snippet: Snippet, contexts: Sequence[str], random: Random) -> Snippet:
@@ -162,7 +164,7 @@ def _training_window(snippet: Snippet, kinds: Sequence[str], random: Random) ->
 def fit_span_model(
     strata: Sequence[Sequence[Snippet]], kinds: Sequence[str], seed: int, **training
 ) -> SpanModel:
-    """Fit on equally many windows of each stratum of snippets, so that rare kinds are learnt too."""
+    """Fit on equally many windows of each stratum of snippets, so that rare kinds count too."""
     kinds, random, windows = tuple(kinds), Random(seed), []
     contexts = [text for snippets in strata for text, spans in snippets if not spans] or [""]
     for snippets in strata:
@@ -183,16 +185,17 @@ def train_span_model(
 ) -> SpanModel:
     """Train on texts with labelled ``spans``; ``training`` is passed on to ``fit_tagger``.
 
-    At most ``max_snippets_per_kind`` snippets of 160 characters are drawn for each kind, and as many
-    for each of two sorts of counter-example. In most training windows a span is spelled
-    anew, which teaches what the labels don't show. Null texts and spans of other kinds are ignored.
+    At most ``max_snippets_per_kind`` snippets of 160 characters are drawn for each kind, and as
+    many for each of two sorts of counter-example. In most training windows a span is spelled anew,
+    which teaches what the labels don't show. Null texts and spans of other kinds are ignored.
     A model that has seen no span tags nothing.
     """
     strata = defaultdict(list)
     for row in _snippets(labelled, kinds, max_snippets_per_kind, seed).collect():
         spans = [(s.kind, s.start - row.left, s.end - row.left) for s in row.spans or []]
         strata[row.stratum].append((row.text or "", spans))
-    return fit_span_model([sorted(strata[name]) for name in sorted(strata)], kinds, seed, **training)
+    in_order = [sorted(strata[name]) for name in sorted(strata)]
+    return fit_span_model(in_order, kinds, seed, **training)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -202,9 +205,12 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     are plausible. Null and empty texts have no spans, and every row stays, repeated ones too. There
     is no shuffle.
     """
+
+    def spans(block: Sequence[bytes]) -> list[tuple]:
+        return list(model.find(decoded(block)))
+
     returns = f"rule_spans {SPANS}, personal_spans {SPANS}"
-    found = map_texts("text", lambda texts: list(model.find(decoded(texts))), returns, TAGGING_BYTES)
-    return with_fields(docs, found)
+    return with_fields(docs, map_texts("text", spans, returns, TAGGING_BYTES))
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
