@@ -88,9 +88,14 @@ def _evidence(rows: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarra
         counts[label, features] += 1
     totals = counts.sum(axis=1, keepdims=True) + 1.0
     seen = np.flatnonzero(counts[1])
-    smoothed = counts[:, seen] + PRIOR_COUNT * totals / totals.sum()
-    clean, toxic = np.log(smoothed / totals)
-    evidence = toxic - clean - 2 * np.sqrt((1 / smoothed).sum(axis=0))
+
+    def lower_bound(features: np.ndarray) -> np.ndarray:
+        smoothed = counts[:, features] + PRIOR_COUNT * totals / totals.sum()
+        clean, toxic = np.log(smoothed / totals)
+        return toxic - clean - 2 * np.sqrt((1 / smoothed).sum(axis=0))
+
+    # In portions, since the intermediate arrays are many times larger than the counts.
+    evidence = np.concatenate([lower_bound(portion) for portion in np.array_split(seen, 32)])
     return seen[evidence > 0].astype(np.uint32), evidence[evidence > 0]
 
 
