@@ -4,7 +4,6 @@ import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
-import pytest
 
 from coverbook.llm import queries
 from coverbook.llm.mixing import cycling_weights, fill_targets, mix_sources, plan_mixture

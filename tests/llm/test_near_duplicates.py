@@ -61,7 +61,7 @@ def test_chains_ties_and_a_loose_family_match_the_sql(spark, tmp_path):
 
 
 def test_one_row_of_each_group_stays_among_odd_rows(odd_docs, no_docs):
-    longer = odd_docs.where("doc_id = 6").selectExpr("*").replace(6, 60, "doc_id")
+    longer = odd_docs.where("doc_id = 6").replace(6, 60, "doc_id")
     longer = longer.withColumn("text", longer.text.substr(100, 10**7))
     kept = drop_near_duplicates(odd_docs.union(longer))
     assert kept.dtypes == odd_docs.dtypes
