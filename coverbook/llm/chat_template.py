@@ -8,6 +8,7 @@ can be undone, and all other text stays as it is. Roles are percent-encoded.
 from __future__ import annotations
 
 import re
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -77,10 +78,20 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_trained_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing in between."""
+    """All text under the loss mask, unescaped, with nothing in between.
 
-    def said(span: Column) -> Column:
-        start, end = span["start"].cast("int"), span["end"].cast("int")
-        return unescape(F.substring(formatted, start + 1, end - start))
+    Spans are cut from UTF-32, where code point n lies at byte 4n. In UTF-8, each span would be
+    sought from the conversation's start, at a cost that grows with the square of its turns.
+    """
+
+    def trained(wide: Column) -> Column:
+        def said(span: Column) -> Column:
+            start, end = ((4 * span[side]).cast("int") for side in ("start", "end"))
+            # The decoder drops a leading byte order mark, which must not be the text's own.
+            piece = F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, start + 1, end - start))
+            return unescape(F.decode(piece, "UTF-32"))
+
+        return F.array_join(F.transform(loss_spans, said), "")
 
-    return F.array_join(F.transform(loss_spans, said), "")
+    # As the only element of an array, the conversation is encoded once and not once per span.
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), trained)[0]

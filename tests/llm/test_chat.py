@@ -59,6 +59,7 @@ def test_odd_messages_have_their_defined_results(spark):
 def test_any_roles_and_texts_come_back_exactly(spark):
     random = Random(1)
     pieces = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "\r", "%", "+", "$1", "😀", " "]
+    pieces.append("\N{BYTE ORDER MARK}")
     said = ["".join(random.choices(pieces, k=random.randrange(7))) for _ in range(400)]
     roles = ["assistant" if random.random() < 0.6 else random.choice(said) for _ in said]
     said[5] = "long <|" * 100_000
@@ -75,6 +76,16 @@ def test_any_roles_and_texts_come_back_exactly(spark):
         assert formatted.count("<|") == 2 * len(given)
 
 
+def test_the_mask_of_a_conversation_with_very_many_turns_is_read(spark):
+    turns = 100_000
+    example = spark.range(turns, turns + 1).selectExpr(
+        "repeat('é asks 😀 and is told|', int(id)) AS formatted",
+        "transform(sequence(1, id), n -> struct(21 * n - 5 AS start, 21 * n AS end)) AS spans",
+    )
+    (trained,) = example.select(read_trained_text(F.col("formatted"), F.col("spans"))).first()
+    assert trained == "told|" * turns
+
+
 def test_tied_null_and_repeated_turns_match_the_sql(spark, tmp_path):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, None)]
     rows += [(None, 3, "assistant", "twice")] * 2
