@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.llm.frames import attach, draw, spare_name, with_fields, with_sum_before
+from coverbook.operators.relational import union_all
 from coverbook.sources.scratch import stage
 
+# Up to this many repeats of one row are numbered in one window, and more of them in ranges.
+WINDOW_COPIES = 1024
 
-def _row_key() -> Column:
-    return F.xxhash64("doc_id", "text", "source")
 
+def _hashes() -> tuple[Column, Column]:
+    return F.xxhash64("doc_id", "text", "source").alias("key"), F.xxhash64("source").alias("source")
 
-def _positions(keys: DataFrame, seed: int) -> DataFrame:
+
+def _positions(copies: DataFrame, seed: int) -> DataFrame:
     """The ``position`` of each ``copy`` of each ``key`` in the interleaved order."""
-    copies = keys.select("key", "source", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     shuffled = copies.withColumn("ticket", draw(seed, "key", "copy"))
     ranked = with_sum_before(shuffled, "rank", F.lit(1), ["ticket", "key", "copy"], ["source"], "n")
     # Each source has its own phase, or all small sources would meet at the same few fractions.
@@ -25,16 +28,37 @@ def _positions(keys: DataFrame, seed: int) -> DataFrame:
     return placed.select("key", "copy", "position")
 
 
-def _numbered_copies(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Each ``row`` with its ``key`` and the number of its ``copy``. Only repeats are shuffled."""
-    rows = docs.select(F.struct("*").alias("row"), _row_key().alias("key"))
-    first = F.lit(1).cast("long")
-    if repeated.isEmpty():
-        return rows.withColumn("copy", first)
-    rows = attach(rows, F.col("key"), repeated.select("key", "copies"), F.col("key"))
-    number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+def _numbered_in_windows(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+
+
+def _numbered_in_ranges(rows: DataFrame) -> DataFrame:
+    # Nothing tells repeats apart but a serial number, which is stored so that retries agree on it.
+    serial = stage(rows.withColumn("serial", F.monotonically_increasing_id()))
+    ticketed = serial.withColumn("ticket", draw(0, "serial"))
+    ranked = with_sum_before(ticketed, "before", F.lit(1), ["ticket", "serial"], ["key"])
+    return ranked.withColumn("copy", F.col("before") + 1)
+
+
+def _numbered_copies(docs: DataFrame, keys: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with its ``key`` and the number of its ``copy``, and these numbers without rows.
+
+    Only repeats are shuffled. ``most`` is the greatest number of copies that any key has.
+    """
+    rows = docs.select(F.struct("*").alias("row"), *_hashes())
+    first, few = F.lit(1).cast("long"), F.col("copies") <= WINDOW_COPIES
+    every_copy = F.explode(F.sequence(first, "copies")).alias("copy")
+    copies = keys.where(few).select("key", "source", every_copy)
+    if most == 1:
+        return rows.select("row", "key", first.alias("copy")), copies
+
+    rows = attach(rows, F.col("key"), keys.where("copies > 1").drop("source"), F.col("key"))
     single = rows.where("copies IS NULL").withColumn("copy", first)
-    return single.unionByName(rows.where("copies > 1").withColumn("copy", number)).drop("copies")
+    parts = [single, _numbered_in_windows(rows.where(few))]
+    if most > WINDOW_COPIES:
+        parts.append(_numbered_in_ranges(rows.where(~few)))
+        copies = copies.union(parts[-1].select(*copies.columns))
+    return union_all(part.select("row", "key", "copy") for part in parts), copies
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -46,25 +70,26 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     source of any size is spread over all tasks, and the texts move only to meet their place.
 
     Null is a source, and null ids and texts are placed like any others. Repeated rows each get a
-    slot of their own, scattered like unrelated rows. With fewer rows than shards, some shards stay
-    empty. Columns named ``shard`` or ``slot`` are replaced. The same seed gives the same places,
-    however the input is partitioned.
+    slot of their own, scattered like unrelated rows, and a mass of them is spread over all tasks
+    too. With fewer rows than shards, some shards stay empty. Columns named ``shard`` or ``slot``
+    are replaced. The same seed gives the same places, however the input is partitioned.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    hashed = docs.select(_row_key().alias("key"), F.xxhash64("source").alias("source"))
-    keys = hashed.groupBy("key").agg(F.min("source").alias("source"), F.count("*").alias("copies"))
-    keys = stage(keys)
-    total = keys.agg(F.sum("copies")).first()[0] or 1
+    hashed = docs.select(*_hashes()).groupBy("key")
+    keys = stage(hashed.agg(F.min("source").alias("source"), F.count("*").alias("copies")))
+    total, most = (count or 1 for count in keys.agg(F.sum("copies"), F.max("copies")).first())
+    rows, copies = _numbered_copies(docs, keys, most)
 
-    places = _positions(keys, seed).withColumn("shard", F.expr(f"position * {shards} DIV {total}"))
+    shard = F.expr(f"position * {shards} DIV {total}")
+    places = _positions(copies, seed).withColumn("shard", shard)
     slot = F.expr(f"position - (shard * {total} + {shards - 1}) DIV {shards}")
     place = F.struct(F.col("shard").cast("int").alias("shard"), slot.alias("slot"))
     name = spare_name(docs, "place")
     places = places.select("key", "copy", place.alias(name))
 
-    rows = _numbered_copies(docs, keys.where("copies > 1")).join(places, ["key", "copy"])
-    return with_fields(rows.select("row.*", name), F.col(name)).drop(name)
+    placed = rows.join(places, ["key", "copy"]).select("row.*", name)
+    return with_fields(placed, F.col(name)).drop(name)
 
 
 def write_shards(placed: DataFrame, path: str) -> None:

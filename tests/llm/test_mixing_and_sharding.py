@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from coverbook.llm import queries
+from coverbook.llm import queries, sharding
 from coverbook.llm.mixing import cycling_weights, fill_targets, mix_sources, plan_mixture
 from coverbook.llm.sharding import assign_shards, write_shards
 from tests.compare import rows_of
@@ -87,6 +87,24 @@ def test_repeated_rows_are_scattered(spark):
     assert sum(len(own) == 2 for own in shards.values()) > 150
 
 
+def test_a_mass_of_repeats_gets_the_same_places_without_a_window_of_its_own(
+    shuffling_spark, monkeypatch
+):
+    rows = [(None, "mass")] * 150 + [(1, "other mass", None)] * 11
+    docs = documents(shuffling_spark, rows + [(n % 200, "text") for n in range(300)])
+    columns = ["doc_id", "text", "shard", "slot"]
+    in_windows = rows_of(assign_shards(docs, 8), *columns)
+    assert len({row[2:] for row in in_windows}) == len(in_windows) == docs.count()
+
+    def only_few(repeats, number=sharding._numbered_in_windows):
+        assert repeats.groupBy("key").count().where("count > 10").isEmpty()
+        return number(repeats)
+
+    monkeypatch.setattr(sharding, "WINDOW_COPIES", 10)
+    monkeypatch.setattr(sharding, "_numbered_in_windows", only_few)
+    assert rows_of(assign_shards(docs.repartition(5), 8), *columns) == in_windows
+
+
 def test_odd_rows_each_get_one_place(odd_docs, no_docs):
     placed = assign_shards(odd_docs, 11)
     assert set(placed.columns) == {*odd_docs.columns, "slot"}
