@@ -28,12 +28,6 @@ QUALITY_ALERTS = Table(
     key=("table_id", "table_name", "reason"),
 )
 
-POLICY_ARRIVALS = Table(
-    "policy_arrivals",
-    {"policy_id": "bigint", "policy_seen_at": "timestamp_ntz"},
-    key=("policy_id",),
-)
-
 EARLY_CLAIMS = Table(
     "claims_before_policy",
     {
@@ -75,6 +69,29 @@ def raise_quality_alerts(runner: StreamRunner) -> StreamingQuery:
     return runner.start("quality_alerts", alerts, store)
 
 
+def _first_sightings(runner: StreamRunner) -> DataFrame:
+    """When each claim on a policy, and each policy (with a null claim), was first ``seen_at``.
+
+    A claim also touches its policy's state, without a time, so the policy's row comes out in the
+    claim's batch. A policy ``releases`` if it has claims and its time is from the present batch.
+    """
+    claims = runner.read(CLAIMS).select(*EARLY_CLAIMS.key, "loaded_at").dropna()
+    touching = "stack(2, claim_id, loaded_at, NULL, NULL) AS (claim_id, loaded_at)"
+    claims = claims.selectExpr("policy_id", touching)
+    policies = runner.read(POLICIES).select("policy_id", "loaded_at").dropna()
+    # In a stream this is the batch's logged start, and so the same when a batch is repeated.
+    this_batch = F.current_timestamp()
+    sightings = claims.unionByName(policies, allowMissingColumns=True)
+    sightings = sightings.withColumn("batch", this_batch)
+    states = sightings.groupBy(*EARLY_CLAIMS.key).agg(
+        F.min(F.when(F.isnotnull("loaded_at"), F.struct("loaded_at", "batch"))).alias("first"),
+        F.bool_or(F.isnull("loaded_at")).alias("has_claims"),
+    )
+    releases = F.col("has_claims") & F.col("first.batch").eqNullSafe(this_batch)
+    seen_at = F.col("first.loaded_at").alias("seen_at")
+    return states.select(*EARLY_CLAIMS.key, seen_at, releases.alias("releases"))
+
+
 def hold_early_claims(runner: StreamRunner) -> StreamingQuery:
     """Keep a table of the claims that were loaded before their policy, and how long they waited.
 
@@ -82,28 +99,26 @@ def hold_early_claims(runner: StreamRunner) -> StreamingQuery:
     policy releases it. The state is one first-seen time per policy and per claim on a policy, so
     no key gathers the claims of a large policy. These times only fall. A claim that did not wait
     can therefore only start to through an earlier version of its own, and needs no row until then.
-    A batch scans the two narrow tables, but shuffles and writes only the rows of its own policies.
+
+    Claims find their policy in the state store. Only a batch that brings the earliest version of a
+    policy with claims reads a table: that of the early claims, of which it shuffles that policy's.
     """
-    warehouse, pair = runner.warehouse, ["claim_id", "policy_id"]
-    claims = runner.read(CLAIMS).select(*pair, "loaded_at").dropna()
-    policies = runner.read(POLICIES).select("policy_id", "loaded_at").dropna()
-    sightings = claims.unionByName(policies, allowMissingColumns=True)
-    first_seen = sightings.groupBy(*pair).agg(F.min("loaded_at").alias("seen_at"))
+    warehouse, pair = runner.warehouse, EARLY_CLAIMS.key
 
     def store(updated: DataFrame, _: str) -> None:
         updated = stage(updated)
-        new_policies = updated.where("claim_id IS NULL")
-        warehouse.patch(POLICY_ARRIVALS, new_policies.selectExpr("*", "seen_at AS policy_seen_at"))
-
-        new_claims = updated.where("claim_id IS NOT NULL").toDF(*pair, "claim_seen_at")
-        held = near_ids(warehouse.read(EARLY_CLAIMS), new_policies, "policy_id")
-        held = held.select(*new_claims.columns, F.lit(True).alias("was_held"))
-        candidates = held.unionByName(new_claims, allowMissingColumns=True).groupBy(*pair)
-        candidates = stage(candidates.agg(*(F.min(c).alias(c) for c in held.columns[2:])))
-
-        arrivals = near_ids(warehouse.read(POLICY_ARRIVALS), candidates, "policy_id")
-        link = ParentLink.measure(candidates, arrivals, "policy_id")
-        matched = link.join(candidates, arrivals, "left").withColumns(
+        claims = updated.where("claim_id IS NOT NULL")
+        claims = claims.selectExpr(*pair, "seen_at AS claim_seen_at", "false AS was_held")
+        if not (releasing := updated.where("releases")).isEmpty():
+            held = near_ids(warehouse.read(EARLY_CLAIMS), releasing, "policy_id")
+            both = claims.union(held.selectExpr(*pair, "claim_seen_at", "true")).groupBy(*pair)
+            both = both.agg(F.min("claim_seen_at"), F.bool_or("was_held"))
+            claims = stage(both.toDF(*claims.columns))
+
+        arrivals = updated.where("claim_id IS NULL")
+        arrivals = arrivals.selectExpr("policy_id", "seen_at AS policy_seen_at")
+        link = ParentLink.measure(claims, arrivals, "policy_id")
+        matched = link.join(claims, arrivals, "left").withColumns(
             {
                 "waited_days": F.datediff("policy_seen_at", "claim_seen_at"),
                 DELETED: F.expr("ifnull(policy_seen_at <= claim_seen_at, false)"),
@@ -111,4 +126,4 @@ def hold_early_claims(runner: StreamRunner) -> StreamingQuery:
         )
         warehouse.patch(EARLY_CLAIMS, matched.where(f"was_held OR NOT {DELETED}"))
 
-    return runner.start("early_claims", first_seen, store)
+    return runner.start("early_claims", _first_sightings(runner), store)

@@ -87,21 +87,44 @@ def test_a_stream_has_its_own_partitions_and_the_callers_other_settings(shufflin
     assert shuffling_spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_a_claim_waits_until_its_policy_arrives(warehouse, tmp_path):
+@pytest.fixture
+def arrive(warehouse, tmp_path):
+    """Stream one version to the early claims, and give each of them with the days it waited."""
     runner = StreamRunner(warehouse, str(tmp_path / "inbox"), files_per_batch=1)
+    reader = Warehouse(warehouse.spark, warehouse.root)
 
-    def arrive(feed, ids: tuple, day: int) -> list[tuple]:
+    def send(feed, ids: tuple, day: int) -> list[tuple]:
         row = (*ids, *[None] * (len(feed.columns) - len(ids)), datetime(2025, 1, day, 23))
         write_parquet(tmp_path / "inbox" / feed.name / f"{day}.parquet", CURRENT[feed].types, [row])
         hold_early_claims(runner).awaitTermination()
-        return rows_of(warehouse.read(EARLY_CLAIMS), "claim_id", "waited_days")
+        return rows_of(reader.read(EARLY_CLAIMS), "claim_id", "waited_days")
+
+    return send
 
+
+def test_a_claim_waits_until_its_policy_arrives(arrive):
     assert arrive(CLAIMS, (7, 10), day=5) == [(7, None)]
     assert arrive(POLICIES, (10,), day=9) == [(7, 4)]
     assert arrive(POLICIES, (10,), day=3) == []
     assert arrive(CLAIMS, (7, 10), day=1) == [(7, 2)]
 
 
+def test_only_a_release_reads_a_table_and_a_failed_one_is_repeated(arrive, warehouse, monkeypatch):
+    def unreachable(table):
+        raise ConnectionError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, "read", unreachable)
+        assert arrive(CLAIMS, (7, 10), day=5) == [(7, None)]
+        with pytest.raises(StreamingQueryException, match="ConnectionError"):
+            arrive(POLICIES, (10,), day=9)
+    assert arrive(POLICIES, (11,), day=10) == [(7, 4)]
+
+    monkeypatch.setattr(warehouse, "read", unreachable)
+    assert arrive(POLICIES, (10,), day=12) == [(7, 4)]
+    assert arrive(CLAIMS, (8, 10), day=6) == [(7, 4), (8, 3)]
+
+
 def test_a_finished_file_is_never_read_again(warehouse, tmp_path):
     landing = tmp_path / "landing"
     runner = StreamRunner(warehouse, str(landing), files_per_batch=1)
