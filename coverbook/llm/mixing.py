@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from coverbook.llm.frames import attach, draw, spare_name, with_fields, with_sum_before
 from coverbook.llm.tokens import WORD_PATTERN
-from coverbook.operators.ranking import running_totals
+from coverbook.operators.ranking import running_totals, top_per_group
 from coverbook.sources.scratch import stage
 
+# This many of a source's longest documents are decided one by one, and all others by a cut-off.
+LONGEST = 128
+
 
 def _size() -> Column:
     return F.regexp_count(F.ifnull("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long")
@@ -52,6 +55,33 @@ def fill_targets(sources: DataFrame, budget_share: float, max_epochs: float) ->
         level, clamped_before = max(level, sums.left / sums.open_weight), sums.clamped
 
 
+def _decide_longest(tickets: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add to each source whether its partial epoch takes each of its ``longest`` tickets.
+
+    From the longest down, a document's chance is the words still needed over the words still
+    undecided, so shorter ones make up for what longer ones miss. If a choice would put the target
+    out of reach, the nearer outcome wins. ``rest`` becomes what the other documents must supply.
+    """
+
+    def decide(state: Column, document: Column) -> Column:
+        needed, left, words = state["needed"], state["left"], document["n"]
+        free = (words <= needed) & (needed <= left - words)
+        taken = F.when(free, document["ticket"]).otherwise(0.5) * left < needed
+        return F.struct(
+            F.when(taken, needed - words).otherwise(needed).alias("needed"),
+            (left - words).alias("left"),
+            F.array_append(state["taken"], taken).alias("taken"),
+        )
+
+    longest = top_per_group(tickets, ["key"], [F.desc("n"), F.desc("ticket")], LONGEST)
+    in_order = F.sort_array(F.collect_list(F.struct("n", "ticket")), asc=False)
+    start = F.expr("struct(rest AS needed, source_size AS left, array()::array<boolean> AS taken)")
+    decided = targets.join(longest.groupBy("key").agg(in_order.alias("longest")), "key")
+    decided = decided.withColumn("outcome", F.aggregate("longest", start, decide))
+    verdicts = F.map_from_arrays("longest.ticket", "outcome.taken")
+    return decided.withColumns({"longest": verdicts, "rest": F.col("outcome.needed")})
+
+
 def plan_mixture(
     docs: DataFrame,
     weights: DataFrame,
@@ -63,9 +93,10 @@ def plan_mixture(
 
     The targets add up to ``budget_share`` of the corpus, or to less if all sources reach their
     limit. Each document is taken once per whole epoch of its source. For the last, partial epoch
-    the documents line up in a seeded order and are taken until it is full, so a source misses its
-    target by at most half a document. Only sizes are shuffled for this; the plan is one cut-off
-    per source.
+    the longest documents are drawn first. The others line up in a seeded order and are taken until
+    it is full. So a source misses its target by at most half a document, and by half a long one
+    only if the shorter ones can't make up for it. Only sizes are shuffled for this; the plan is one
+    row of bounded size per source.
 
     Null is a source. A source without a positive weight gets nothing, and one that is listed twice
     in ``weights`` gets their sum. Null and empty texts have size 0, and a source that has nothing
@@ -80,25 +111,29 @@ def plan_mixture(
     sources = sizes.join(stated, "key", "left").withColumn("weight", F.expr("greatest(weight, 0D)"))
     targets = fill_targets(stage(sources), budget_share, max_epochs)
     epochs = F.floor(F.zeroifnull(F.try_divide("target", "source_size")))
-    targets = targets.withColumn("epochs", epochs)
-
-    queue = with_sum_before(tickets, "before", F.col("n"), ["ticket"], within=["key"])
-    rests = targets.selectExpr("key", "target - epochs * source_size AS rest")
-    extra = attach(queue, F.col("key"), rests, F.col("ticket")).where("before + n / 2 < rest")
+    rest = F.col("target") - epochs * F.col("source_size")
+    targets = _decide_longest(tickets, targets.withColumns({"epochs": epochs, "rest": rest}))
+    planned = ["source_size", "target", "epochs", "longest"]
+    targets = stage(targets.select("key", "rest", *planned))
+
+    rests = targets.select("key", "rest", "longest")
+    others = attach(tickets, F.col("key"), rests, F.col("ticket")).where("longest[ticket] IS NULL")
+    queue = with_sum_before(others.drop("longest"), "before", F.col("n"), ["ticket"], ["key"])
+    extra = queue.where("before + n / 2 < rest")
     cutoffs = extra.groupBy("key").agg(F.max("ticket").alias("cutoff"))
 
-    name = spare_name(docs, "plan")
-    plans = targets.join(cutoffs, "key", "left")
-    plans = plans.select("key", F.struct("source_size", "target", "epochs", "cutoff").alias(name))
-    plan = F.col(name)
-    repeats = plan["epochs"] + F.when(ticket <= plan["cutoff"], 1).otherwise(0)
+    own = {name: spare_name(docs, name) for name in [*planned, "cutoff"]}
+    plans = stage(targets.drop("rest").join(cutoffs, "key", "left").withColumnsRenamed(own))
+    plan = {name: F.col(column) for name, column in own.items()}
+    once_more = F.ifnull(plan["longest"][ticket], ticket <= plan["cutoff"])
+    repeats = plan["epochs"] + F.when(once_more, 1).otherwise(0)
     fields = F.struct(
         _size().alias("size"),
         plan["source_size"].alias("source_size"),
         plan["target"].alias("target"),
         repeats.alias("repeats"),
     )
-    return with_fields(attach(docs, _source(), stage(plans), ticket), fields).drop(name)
+    return with_fields(attach(docs, _source(), plans, ticket), fields).drop(*own.values())
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:

@@ -39,6 +39,19 @@ def test_each_source_gets_its_target_to_half_a_document(shuffling_spark):
     assert Counter(row.doc_id for row in again.collect()) == planned
 
 
+def test_short_documents_make_up_for_long_ones_which_keep_their_chance(spark):
+    sizes = [2000, 900, *range(1, 41), *range(1, 101)]
+    rows = [("w " * size, f"s{source}") for source in range(60) for size in sizes]
+    docs = documents(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)])
+    plan = plan_mixture(docs, cycling_weights(docs, [1]), budget_share=0.4)
+    taken, longest_taken = Counter(), 0
+    for source, size, repeats in plan.select("source", "size", "repeats").collect():
+        taken[source] += size * repeats
+        longest_taken += repeats * (size == 2000)
+    assert len(taken) == 60 and all(abs(words - 0.4 * sum(sizes)) <= 4 for words in taken.values())
+    assert 0.2 < longest_taken / 60 < 0.6
+
+
 def test_odd_rows_are_mixed_with_their_columns(odd_docs, no_docs):
     mixed = mix_sources(odd_docs, cycling_weights(odd_docs))
     assert mixed.dtypes == odd_docs.dtypes
