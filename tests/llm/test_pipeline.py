@@ -5,6 +5,7 @@ from collections import Counter
 import corpus_pipeline
 from coverbook.llm.queries import read_table
 from coverbook.sources.scratch import stage
+from tests.compare import rows_of
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, medium_data, monkeypatch):
@@ -32,6 +33,11 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, medium_data, monkey
     assert not any(item in everything[doc_id].text for doc_id in clean for item in items)
 
 
+def test_salted_joins_give_the_same_shards_as_broadcasts(spark, shuffling_spark, small_data):
+    salted = rows_of(corpus_pipeline.run(shuffling_spark, small_data))
+    assert salted and salted == rows_of(corpus_pipeline.run(spark, small_data))
+
+
 def test_odd_rows_pass_all_stages(spark, small_data, odd_docs):
     docs = odd_docs
     for _, step in corpus_pipeline.STAGES:
