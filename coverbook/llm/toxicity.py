@@ -3,6 +3,9 @@
 McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Each coordinate has its own
 learning rate, and the L1 term sets all but a few hundred weights to exactly zero, so the model that
 is broadcast takes a few kilobytes.
+
+A text is as toxic as its worst passage. Summed over a whole book, the stray words that resemble an
+insult would condemn any text that is long enough.
 """
 
 from __future__ import annotations
@@ -10,8 +13,10 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coverbook.llm.batches import blocks_of, decoded, map_texts
@@ -19,6 +24,11 @@ from coverbook.llm.tokens import Bag, Words
 from coverbook.llm.training import LabelledSample, labelled_sample, sigmoid
 
 TOXIC_FROM = 0.7
+PASSAGE_WORDS = 512
+# A feature counts up to this often: insults come in numbers, but a repeated line proves no more.
+MAX_COUNT = 3
+# A feature is learnt only if this many toxic texts hold it.
+MIN_TOXIC_TEXTS = 3
 # Bigrams and skip-grams, as places relative to their first word.
 GRAM_PLACES = ((0, 1), (0, 2))
 # Words also count by their first bytes, so that the inflections of one insult share a weight.
@@ -27,13 +37,24 @@ STEM_BYTES = (4, 5, 6, 7)
 PRIOR_COUNT = 4.0
 PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
+# One text's distinct features, and how often each of them counts.
+Counted = tuple[np.ndarray, np.ndarray]
+
 
 def toxicity_features(texts: Sequence[bytes]) -> Bag:
     """Words, stems, bigrams and skip-grams, ignoring case and ASCII punctuation."""
     plain = [text.lower().encode().translate(PUNCTUATION_TO_SPACE) for text in decoded(texts)]
     words = Words(plain)
     whole = words.whole()
-    return Bag.of([whole, *map(whole.grams, GRAM_PLACES), *map(words.stems, STEM_BYTES)])
+    bag = Bag.of([whole, *map(whole.grams, GRAM_PLACES), *map(words.stems, STEM_BYTES)])
+    return Bag(bag.owners, bag.features, bag.counts.clip(max=MAX_COUNT).astype(np.uint8))
+
+
+def passages_of(text: bytes) -> list[bytes]:
+    """One or more runs of up to ``PASSAGE_WORDS`` words that overlap by half and cover the text."""
+    words, step = text.split(), PASSAGE_WORDS // 2
+    starts = range(0, max(len(words) - step, 1), step)
+    return [b" ".join(words[start : start + PASSAGE_WORDS]) for start in starts]
 
 
 @dataclass(frozen=True)
@@ -45,10 +66,18 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
-        bag = toxicity_features(texts)
+        """The probability of each text's most toxic passage."""
+        passages = list(map(passages_of, texts))
+        blocks = blocks_of(pa.array(chain.from_iterable(passages), pa.large_binary()))
+        margins = np.concatenate([self._margins(block) for block in blocks])
+        return sigmoid(np.maximum.reduceat(margins, np.cumsum([0, *map(len, passages[:-1])])))
+
+    def _margins(self, passages: Sequence[bytes]) -> np.ndarray:
+        bag = toxicity_features(passages)
         known = np.isin(bag.features, self.features, kind="table")
         weights = self.weights[np.searchsorted(self.features, bag.features[known])]
-        return sigmoid(self.bias + np.bincount(bag.owners[known], weights, len(texts)))
+        terms = weights * bag.counts[known]
+        return self.bias + np.bincount(bag.owners[known], terms, len(passages))
 
 
 class Ftrl:
@@ -78,16 +107,18 @@ class Ftrl:
         self.pulls[coordinates] += anchor * weights - gradient
 
 
-def _evidence(rows: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _evidence(rows: Sequence[Counted], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that are surely commoner in toxic texts, with their log ratio less two errors.
 
     As feature values, these ratios keep rare coincidences from being learnt as fast as insults.
     """
     counts = np.zeros((2, Bag.FEATURES), np.int32)
-    for features, label in zip(rows, labels):
-        counts[label, features] += 1
+    toxic_texts = np.zeros(Bag.FEATURES, np.int32)
+    for (features, occurrences), label in zip(rows, labels):
+        counts[label, features] += occurrences
+        toxic_texts[features] += label
     totals = counts.sum(axis=1, keepdims=True) + 1.0
-    seen = np.flatnonzero(counts[1])
+    seen = np.flatnonzero(toxic_texts >= MIN_TOXIC_TEXTS)
 
     def lower_bound(features: np.ndarray) -> np.ndarray:
         smoothed = counts[:, features] + PRIOR_COUNT * totals / totals.sum()
@@ -104,19 +135,24 @@ def fit_toxicity(sample: LabelledSample, rate: float, l1: float, epochs: int) ->
     rows = []
     for block in blocks_of(sample.texts):
         bag = toxicity_features(block)
-        rows += bag.split(bag.features, len(block))
+        rows += zip(bag.split(bag.features, len(block)), bag.split(bag.counts, len(block)))
     features, evidence = _evidence(rows, sample.labels)
     values = np.append(evidence, 1.0)
     coordinate_of = np.full(Bag.FEATURES, -1, np.int32)
     coordinate_of[features] = np.arange(len(features))
-    rows = [np.append(known[known >= 0], len(features)) for known in map(coordinate_of.take, rows)]
 
+    def example(hashed: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        known = coordinate_of[hashed] >= 0
+        coordinates = np.append(coordinate_of[hashed[known]], len(features))
+        return coordinates, values[coordinates] * np.append(counts[known], 1)
+
+    examples = [example(*row) for row in rows]
     class_sizes = np.bincount(sample.labels, minlength=2).clip(1)
     importance = class_sizes.max() / class_sizes
     learner = Ftrl(len(values), rate)
     for epoch in range(1, epochs + 1):
-        for coordinates, label in zip(rows, sample.labels):
-            learner.learn(coordinates, values[coordinates], label, importance[label], l1 * epoch)
+        for (coordinates, inputs), label in zip(examples, sample.labels):
+            learner.learn(coordinates, inputs, label, importance[label], l1 * epoch)
     weights = learner.weights(np.arange(len(values)), l1 * epochs) * values
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(features[used], weights[used], float(weights[-1]))
@@ -135,8 +171,8 @@ def train_toxicity_model(
     """Learn ``labels.toxic`` from the texts alone.
 
     The sample holds at most ``max_rows`` documents and ``max_bytes`` of text; ``labelled_sample``
-    says how odd labels count. Weights are never negative, so padding a toxic text with harmless
-    words can't lower its score. Without any labels, every text scores 0.5.
+    says how odd labels count. Weights are never negative, so harmless words around a toxic stretch
+    of up to half a passage can't hide it. Without any labels, every text scores 0.5.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows, max_bytes, seed)
     return fit_toxicity(sample, rate, l1, epochs)

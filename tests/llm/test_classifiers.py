@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from random import Random
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from coverbook.llm import queries
 from coverbook.llm.quality import RULE_COUNTS, calibrate, judge_quality, train_quality_model
 from coverbook.llm.tokens import WORD_PATTERN, Words
-from coverbook.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from coverbook.llm.toxicity import drop_toxic, passages_of, score_toxicity, train_toxicity_model
 from coverbook.llm.training import labelled_sample, sigmoid
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, assert_columns_match_sql, documents, frame, prose
@@ -92,6 +93,32 @@ def test_a_skip_gram_is_learnt_with_few_weights_and_padding_cannot_hide_it(insul
     assert len(insult_model.weights) < 50
 
 
+@pytest.mark.parametrize("count", [0, 1, 256, 257, 512, 513, 768, 769, 2000])
+def test_every_stretch_of_half_a_passage_lies_within_one(count):
+    passages = passages_of(b"\n".join(b"%d" % place for place in range(count)))
+    held = [set(map(int, passage.split())) for passage in passages]
+    assert held and max(map(len, held)) <= 512
+    for first in range(count):
+        stretch = set(range(first, min(first + 256, count)))
+        assert any(stretch <= places for places in held)
+
+
+def test_stray_words_do_not_add_up_over_a_long_text(spark):
+    """Clean texts may name a vegetable once. Toxic ones do so three times."""
+    words = ["turnip", "gherkin", "pumpkin"]
+    random, rows = Random(0), []
+    for n in range(600):
+        said = prose(n).split() + random.choices(words, k=[0, 1, 3, 3][n % 4])
+        rows.append((n, " ".join(random.sample(said, len(said)))))
+    labels = frame(spark, [(n, 1, n % 4 // 2) for n in range(600)], LABELS)
+    model = train_toxicity_model(documents(spark, rows), labels)
+
+    book = " ".join(f"{prose(n, 600)} {words[n % 3]}" for n in range(600))
+    texts = [book, f"{book} {prose(1)} gherkin ta turnip re pumpkin", "turnip", "turnip! " * 3]
+    scores = model.scores([text.encode() for text in texts])
+    assert (scores >= 0.7).tolist() == [False, True, False, True]
+
+
 def test_odd_rows_get_a_toxicity_and_pass_unchanged(insult_model, odd_docs, no_docs):
     scores = [row.toxicity for row in score_toxicity(odd_docs, insult_model).collect()]
     assert len(scores) == len(ODD_ROWS) and all(0 <= score < 0.7 for score in scores)
