@@ -155,8 +155,8 @@ def fit_tagger(
     tag_count: int,
     hidden: int = 10,
     embedded: int = 7,
-    updates: int = 600,
-    batch: int = 48,
+    updates: int = 1200,
+    batch: int = 96,
     rate: float = 0.015,
     seed: int = 0,
 ) -> Tagger:
