@@ -109,8 +109,11 @@ def hold_early_claims(runner: StreamRunner) -> StreamingQuery:
         updated = stage(updated)
         claims = updated.where("claim_id IS NOT NULL")
         claims = claims.selectExpr(*pair, "seen_at AS claim_seen_at", "false AS was_held")
-        if not (releasing := updated.where("releases")).isEmpty():
-            held = near_ids(warehouse.read(EARLY_CLAIMS), releasing, "policy_id")
+        if not (releasing := updated.where("releases").select("policy_id")).isEmpty():
+            # Thinning may keep claims of other policies, whose times this batch doesn't have.
+            near = near_ids(warehouse.read(EARLY_CLAIMS), releasing, "policy_id")
+            link = ParentLink.measure(near, releasing, "policy_id")
+            held = link.keep_with_parent(near, releasing)
             both = claims.union(held.selectExpr(*pair, "claim_seen_at", "true")).groupBy(*pair)
             both = both.agg(F.min("claim_seen_at"), F.bool_or("was_held"))
             claims = stage(both.toDF(*claims.columns))

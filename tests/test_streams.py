@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coverbook.feeds import CLAIMS, CUSTOMERS, PAYMENTS, POLICIES
+from coverbook.operators import joins
 from coverbook.plans.book import Book
 from coverbook.queries import streams
 from coverbook.queries.catalog import plain_sql
@@ -109,6 +110,28 @@ def test_a_claim_waits_until_its_policy_arrives(arrive):
     assert arrive(CLAIMS, (7, 10), day=1) == [(7, 2)]
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_a_release_leaves_the_claims_of_neighbouring_policies_alone(
+    session, request, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_ID_BLOCKS", 1)
+    warehouse = Warehouse(request.getfixturevalue(session), str(tmp_path / "warehouse"))
+    runner = StreamRunner(warehouse, str(tmp_path / "inbox"), partitions=2)
+
+    def send(feed, day: int, *ids: tuple) -> None:
+        rest = [*[None] * (len(feed.columns) - len(ids[0])), datetime(2025, 1, day)]
+        rows = [(*row, *rest) for row in ids]
+        write_parquet(tmp_path / "inbox" / feed.name / f"{day}.parquet", CURRENT[feed].types, rows)
+
+    send(CLAIMS, 5, (7, 10), (8, 11), (9, 12))
+    send(POLICIES, 6, (10,))
+    hold_early_claims(runner).awaitTermination()
+    send(POLICIES, 9, (11,), (12,))
+    hold_early_claims(runner).awaitTermination()
+    waits = rows_of(warehouse.read(EARLY_CLAIMS), "claim_id", "waited_days")
+    assert waits == [(7, 1), (8, 4), (9, 4)]
+
+
 def test_only_a_release_reads_a_table_and_a_failed_one_is_repeated(arrive, warehouse, monkeypatch):
     def unreachable(table):
         raise ConnectionError
