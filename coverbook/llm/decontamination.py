@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.llm.batches import decoded, map_texts
@@ -13,7 +14,7 @@ from coverbook.llm.qgram_filter import PassageIndex, PassageSearch, Tolerance, f
 from coverbook.operators.relational import union_all
 from coverbook.sources.scratch import stage
 
-# An index takes 22 MB plus 1.2 KB per passage of 100 characters.
+# An index holds the text of this many passages, and takes 22 MB plus 1.6 KB per 100 characters.
 PASSAGES_PER_INDEX = 50_000
 SEARCH_BYTES = 1 << 20
 LEAKS = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
@@ -24,16 +25,16 @@ def _row_key() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
-def _search(docs: DataFrame, passages: Sequence[str], index: PassageIndex, tolerance: Tolerance):
-    """One pass over the corpus for one bounded block of passages."""
-    shared = docs.sparkSession.sparkContext.broadcast((passages, vars(index)))
+def _search(docs: DataFrame, stretches: Sequence[str], index: PassageIndex, tolerance: Tolerance):
+    """One pass over the corpus for one bounded block of stretches."""
+    shared = docs.sparkSession.sparkContext.broadcast((stretches, vars(index)))
 
     def matches(texts: Sequence[bytes]) -> list[list[tuple]]:
         names, arrays = shared.value
         found = PassageSearch(PassageIndex(**arrays), tolerance, texts).matches()
-        return [[(names[passage], *place) for passage, *place in text] for text in found]
+        return [[(names[stretch], *place) for stretch, *place in text] for text in found]
 
-    returns = "array<struct<passage: string, edits: int, start: int, end: int>>"
+    returns = "array<struct<stretch: string, edits: int, start: int, end: int>>"
     found = map_texts("text", matches, returns, SEARCH_BYTES)
     hits = docs.select(_row_key().alias("row"), found.alias("found"))
     hits = stage(hits.select("row", F.inline("found")))
@@ -41,23 +42,43 @@ def _search(docs: DataFrame, passages: Sequence[str], index: PassageIndex, toler
     return hits
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block: int) -> DataFrame:
-    """One row per contaminated ``key`` and quoted ``item_id``."""
-    table = folding_table()
+def _stretches(benchmark: DataFrame, table: np.ndarray, tolerance: Tolerance) -> DataFrame:
+    """Texts (``key``) that hold each distinct passage once, under its lowest ``item_id``."""
+    width = tolerance.passage_chars
 
     def cut(texts: Sequence[bytes]) -> list[list[str]]:
-        return [tolerance.passages(text, table) for text in decoded(texts)]
+        return [tolerance.stretches(text, table) for text in decoded(texts)]
+
+    items = benchmark.select("item_id", map_texts("text", cut, "array<string>").alias("pieces"))
+    items = items.select(F.col("item_id").cast("long"), F.explode("pieces").alias("piece"))
+    starts = f"explode(sequence(1, greatest(length(piece) - {width}, 0) + 1)) AS start"
+    passages = items.selectExpr("*", "xxhash64(piece) AS origin", starts).selectExpr(
+        f"substr(piece, start, {width}) AS passage",
+        "struct(isnull(item_id) AS nameless, item_id, origin, start) AS place",
+    )
+    owned = passages.groupBy("passage").agg(F.min("place").alias("place"))
+
+    # The passages that a piece keeps are joined up again wherever they follow each other.
+    run = F.col("start") - F.row_number().over(Window.partitionBy("origin").orderBy("start"))
+    runs = owned.select("passage", "place.*").withColumn("run", run)
+    in_order = F.sort_array(F.collect_list(F.struct("start", "passage")))["passage"]
+    runs = runs.groupBy("origin", "item_id", "run").agg(in_order.alias("passages"))
+    parts = "transform(passages, (passage, n) -> if(n = 0, passage, right(passage, 1)))"
+    return stage(runs.selectExpr(f"array_join({parts}, '') AS key", "item_id"))
 
-    items = benchmark.select("item_id", map_texts("text", cut, "array<string>").alias("passages"))
-    items = items.select(F.col("item_id").cast("long"), F.explode("passages").alias("key"))
-    passages = stage(items.groupBy("key").agg(F.min("item_id").alias("item_id")))
 
-    blocks, hits = passages.count() // block + 1, []
+def _leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block: int) -> DataFrame:
+    """One row per contaminated ``key`` and quoted ``item_id``."""
+    table = folding_table()
+    stretches = _stretches(benchmark, table, tolerance)
+    size = stretches.agg(F.sum(F.ceil(F.length("key") / tolerance.passage_chars))).first()[0] or 0
+
+    blocks, hits = size // block + 1, []
     for number in range(blocks):
-        part = passages.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == number)
+        part = stretches.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == number)
         texts = part.select("key").toArrow()["key"].to_pylist()
         hits.append(_search(docs, texts, PassageIndex.of(texts, table, tolerance), tolerance))
-    named = attach(union_all(hits), F.col("passage"), passages, F.col("row"))
+    named = attach(union_all(hits), F.col("stretch"), stretches, F.col("row"))
     return named.groupBy(F.col("row").alias("key"), "item_id").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
     )
@@ -72,12 +93,13 @@ def find_contamination(
     """Add ``contaminated`` and ``leaks`` to every row, replacing columns of these names.
 
     A document is contaminated if it holds any passage of a benchmark item (``item_id``, ``text``)
-    within the edit budget. ``leaks`` lists these items, each with the code points from its first to
-    its last matched passage and the fewest edits that one of them needs. A passage that several
-    items share is credited to the lowest id.
+    within the edit budget, wherever in the item the passage starts. ``leaks`` lists these items,
+    each with the code points from its first to its last matched passage and the fewest edits that
+    one of them needs. A passage that several items share is credited to the lowest id.
 
-    The passages are indexed and broadcast in blocks of about ``passages_per_index``, and the corpus
-    is read once per block, without a shuffle. So the benchmark may be of any size.
+    The items are indexed and broadcast in blocks about as long as ``passages_per_index`` passages
+    end to end, and the corpus is read once per block, without a shuffle. So the benchmark may be of
+    any size.
 
     Null and empty texts, on either side, match nothing, and an empty benchmark leaves all documents
     clean. Rows with a null or repeated id are judged by their own text.

@@ -3,13 +3,17 @@
 A passage of m characters that occurs with at most k edits shares at least m + 1 - q(k + 1) of its
 q-grams with the text, and they lie on k + 1 neighbouring diagonals (Jokinen and Ukkonen 1991;
 Rasmussen, Stoye and Myers 2006). Bands of diagonals overlap by half, so one band holds them all.
-Bands with fewer hits are discarded without any loss, and the others are aligned.
+
+A passage may start anywhere in an item. Consecutive passages are indexed as one *stretch* of text,
+which holds each of their q-grams once, and hits are counted in a window that slides along each
+band. Windows with too few hits are discarded without any loss, and the others are aligned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 
@@ -20,6 +24,7 @@ SPACE = ord(" ")
 # Hits and alignments are worked off in portions of these sizes, to bound a task's memory.
 HITS_AT_ONCE = 1 << 21
 ALIGNMENTS_AT_ONCE = 2048
+PASSAGES_PER_STRETCH = 512
 SLOT_BITS = 22
 
 
@@ -43,7 +48,7 @@ class Tolerance:
     """What counts as a quotation of a benchmark item, after folding case and punctuation.
 
     Attributes:
-        passage_chars: Items are tiled with passages of this length that overlap by half.
+        passage_chars: Every part of an item of this length is a passage, as is a shorter item.
         error_rate: The edits allowed per character of a passage.
         gram_chars: The length of a q-gram.
         min_chars: A shorter item is too common a string to prove anything, and is not sought.
@@ -65,13 +70,14 @@ class Tolerance:
     def needed_grams(self, lengths: np.ndarray) -> np.ndarray:
         return lengths + 1 - self.gram_chars * (self.budget(lengths) + 1)
 
-    def passages(self, text: str, table: np.ndarray) -> list[str]:
+    def stretches(self, text: str, table: np.ndarray) -> list[str]:
+        """The folded text in pieces that overlap so that each passage lies in exactly one."""
         folded = fold(code_points(text), table)[0].tobytes().decode("utf-32-le").strip()
         if len(folded) < self.min_chars:
             return []
-        last = max(len(folded) - self.passage_chars, 0)
-        starts = [*range(0, last, max(self.passage_chars // 2, 1)), last]
-        return [folded[start : start + self.passage_chars] for start in starts]
+        starts = range(0, max(len(folded) - self.passage_chars, 0) + 1, PASSAGES_PER_STRETCH)
+        length = PASSAGES_PER_STRETCH + self.passage_chars - 1
+        return [folded[start : start + length] for start in starts]
 
 
 def _gram_hashes(points: np.ndarray, q: int) -> np.ndarray:
@@ -86,36 +92,41 @@ def _gram_hashes(points: np.ndarray, q: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Folded passages and their q-grams, sorted by hash.
+    """Folded stretches and their q-grams, sorted by hash.
 
     Attributes:
-        letters: One row of code points per passage, padded beyond its length.
+        letters: The code points of all stretches, one after another.
+        starts: Where each stretch begins in ``letters``.
+        width: The length of the longest stretch.
         grams: The hash of each q-gram.
-        cells: Where each q-gram starts, as a flat place in ``letters``.
+        cells: Where each q-gram starts, as its stretch times ``width`` plus its place in there.
         slots: Where the q-grams with each value of the top ``SLOT_BITS`` begin.
         filled: Whether a slot has any.
     """
 
     table: np.ndarray
     letters: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
+    width: int
     grams: np.ndarray
     cells: np.ndarray
     slots: np.ndarray
     filled: np.ndarray
 
     @classmethod
-    def of(cls, passages: Sequence[str], table: np.ndarray, tolerance: Tolerance) -> PassageIndex:
-        width, q = tolerance.passage_chars, tolerance.gram_chars
-        letters = code_points("".join(p.ljust(width) for p in passages)).reshape(-1, width)
-        lengths = np.array([len(passage) for passage in passages], np.int64)
-        rows, columns = np.nonzero(np.arange(width) <= lengths[:, None] - q)
-        grams = _gram_hashes(letters, q)[rows, columns]
+    def of(cls, stretches: Sequence[str], table: np.ndarray, tolerance: Tolerance) -> PassageIndex:
+        letters, q = code_points("".join(stretches)), tolerance.gram_chars
+        lengths = np.array([len(stretch) for stretch in stretches], np.int64)
+        starts, width = np.cumsum(lengths) - lengths, int(lengths.max(initial=1))
+        sizes = np.maximum(lengths - q + 1, 0)
+        rows, columns = np.repeat(np.arange(len(sizes)), sizes), count_up(sizes)
+        grams = _gram_hashes(letters, q)[starts[rows] + columns]
         order = np.argsort(grams)
         counts = np.bincount(grams >> (32 - SLOT_BITS), minlength=1 << SLOT_BITS)
         slots = np.cumulative_sum(counts, dtype=np.int32, include_initial=True)
-        cells = (rows * width + columns).astype(np.int32)
-        return cls(table, letters, lengths, grams[order], cells[order], slots, counts > 0)
+        cells = (rows * width + columns)[order]
+        return cls(table, letters, starts, lengths, width, grams[order], cells, slots, counts > 0)
 
 
 class PassageSearch:
@@ -134,30 +145,36 @@ class PassageSearch:
         self.text_starts = np.cumsum(sizes + len(gap)) - sizes
 
     def matches(self) -> list[list[tuple[int, int, int, int]]]:
-        """For each text, each passage's best and then first match: passage, edits, start, end."""
-        best = [{} for _ in self.origins]
-        for passages, diagonals in self._candidates(0, len(self.points)):
-            for at in range(0, len(passages), ALIGNMENTS_AT_ONCE):
-                portion = slice(at, at + ALIGNMENTS_AT_ONCE)
-                aligned = self._align(passages[portion], diagonals[portion])
-                for passage, edits, start, end in aligned:
-                    text = np.searchsorted(self.text_starts, (start + end) // 2, "right") - 1
-                    ends = np.array([start, end - 1]) - self.text_starts[text]
-                    first, last = self.origins[text].take(ends, mode="clip").tolist()
-                    match = passage, edits, first, last + 1
-                    best[text][passage] = min(match, best[text].get(passage, match))
-        return [sorted(found.values()) for found in best]
-
-    def _candidates(self, begin: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and lowest diagonals of the bands with enough hits in a stretch of text."""
-        index, width = self.index, self.tolerance.passage_chars
+        """For each text, the stretches that it quotes: stretch, fewest edits, start, end.
+
+        Start and end enclose the best, and then first, match of each of the stretch's passages.
+        """
+        best = {}
+        for candidates in self._candidates(0, len(self.points)):
+            for at in range(0, len(candidates), ALIGNMENTS_AT_ONCE):
+                aligned = self._align(*candidates[at : at + ALIGNMENTS_AT_ONCE].T)
+                for text, stretch, offset, *match in aligned:
+                    passage = text, stretch, offset
+                    best[passage] = min(match, best.get(passage, match))
+
+        found = [[] for _ in self.origins]
+        for (text, stretch), passages in groupby(sorted(best), lambda passage: passage[:2]):
+            edits, starts, ends = zip(*map(best.get, passages))
+            span = np.array([min(starts), max(ends) - 1]) - self.text_starts[text]
+            first, last = self.origins[text].take(span, mode="clip").tolist()
+            found[text].append((stretch, min(edits), first, last + 1))
+        return found
+
+    def _candidates(self, begin: int, end: int) -> Iterator[np.ndarray]:
+        """Stretch, offset and lowest diagonal of each passage with enough hits in some text."""
+        index, width = self.index, self.index.width
         grams = _gram_hashes(self.points[begin:end], self.tolerance.gram_chars)
         slots = grams >> (32 - SLOT_BITS)
         places = np.flatnonzero(index.filled.take(slots))
         firsts = index.slots[slots[places]]
         counts = index.slots[slots[places] + 1] - firsts
 
-        longest_match = width + self.half_band
+        longest_match = self.tolerance.passage_chars + self.half_band
         if counts.sum() > HITS_AT_ONCE and end - begin > 4 * longest_match:
             middle = (begin + end) // 2
             yield from self._candidates(begin, middle + longest_match)
@@ -166,31 +183,65 @@ class PassageSearch:
 
         places, entries = np.repeat(places, counts), np.repeat(firsts, counts) + count_up(counts)
         equal = index.grams[entries] == grams[places]
-        passages, columns = np.divmod(index.cells[entries[equal]].astype(np.int64), width)
-        halves = passages << 32 | (places[equal] - columns + width) // self.half_band
-        halves, hits = np.unique(halves, return_counts=True)
+        stretches, columns = np.divmod(index.cells[entries[equal]], width)
+        # Each stretch ends with an empty half, so that no band reaches into the next stretch.
+        per_stretch = (end - begin + width) // self.half_band + 2
+        halves = stretches * per_stretch + (places[equal] - columns + width) // self.half_band
+        hits = np.sort(halves * width + columns)
+        bands, totals = np.unique(hits // width, return_counts=True)
         # A band is two halves. A match lies within one, and within a half of any of its hits.
-        hits[:-1] += np.where(np.diff(halves) == 1, hits[1:], 0)
-        halves = halves[hits >= self.tolerance.needed_grams(index.lengths[halves >> 32])]
-        yield halves >> 32, begin + ((halves & 0xFFFFFFFF) - 1) * self.half_band - width
-
-    def _align(self, passages: np.ndarray, diagonals: np.ndarray) -> list[list[int]]:
-        """Align each passage around its band. Those within budget give passage, edits, start, end.
-
-        A cell holds its edits times the band's width, plus the diagonal on which its path began.
+        totals[:-1] += np.where(np.diff(bands) == 1, totals[1:], 0)
+        bands = bands[totals >= self.tolerance.needed_grams(self._lengths(bands // per_stretch))]
+
+        for at in range(0, len(bands), ALIGNMENTS_AT_ONCE):
+            portion = bands[at : at + ALIGNMENTS_AT_ONCE]
+            dense, offsets = self._dense_windows(hits, portion, portion // per_stretch)
+            stretches, halves = np.divmod(dense, per_stretch)
+            diagonals = begin + (halves - 1) * self.half_band - width + offsets
+            yield np.column_stack([stretches, offsets, diagonals])
+
+    def _lengths(self, stretches: np.ndarray) -> np.ndarray:
+        """How long the passages of each stretch are."""
+        return np.minimum(self.index.lengths[stretches], self.tolerance.passage_chars)
+
+    def _dense_windows(
+        self, hits: np.ndarray, bands: np.ndarray, stretches: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Slide a passage along each band, and give band and offset wherever it has enough hits."""
+        width, lengths = self.index.width, self._lengths(stretches)
+        windows = self.index.lengths[stretches] - lengths + 1
+        bands, lengths, offsets = bands.repeat(windows), lengths.repeat(windows), count_up(windows)
+        firsts = np.stack([bands, bands + 1]) * width + offsets
+        lasts = firsts + lengths - self.tolerance.gram_chars
+        inside = (hits.searchsorted(lasts, "right") - hits.searchsorted(firsts)).sum(axis=0)
+        dense = inside >= self.tolerance.needed_grams(lengths)
+        return bands[dense], offsets[dense]
+
+    def _align(
+        self, stretches: np.ndarray, offsets: np.ndarray, diagonals: np.ndarray
+    ) -> list[list[int]]:
+        """Align each passage around its band.
+
+        Those within budget give text, stretch, offset, edits, start and end. A cell holds its edits
+        times the band's width, plus the diagonal on which its path began.
         """
-        width = 3 * self.half_band
-        letters, lengths = self.index.letters[passages].T, self.index.lengths[passages]
+        width, lengths = 3 * self.half_band, self._lengths(stretches)
+        places = self.index.starts[stretches] + offsets + np.arange(lengths.max())[:, None]
+        letters = self.index.letters.take(places, mode="clip")
         reach = np.arange(len(letters) + width)[:, None]
         text = self.points.take(diagonals + reach, mode="clip")
         lanes = np.arange(width, dtype=np.int32)[:, None]
-        costs = np.repeat(lanes, len(passages), axis=1)
+        costs = np.repeat(lanes, len(stretches), axis=1)
+        # Any number of inserted characters is a sum of these.
+        skips = [1 << power for power in range((width - 1).bit_length())]
         for row in range(lengths.max()):
             new = costs + np.int32(width) * (text[row : row + width] != letters[row])
             np.minimum(new[:-1], costs[1:] + width, out=new[:-1])
-            new = np.minimum.accumulate(new - lanes * width) + lanes * width
+            for skip in skips:
+                np.minimum(new[skip:], new[:-skip] + skip * width, out=new[skip:])
             costs = np.where(row < lengths, new, costs)
         edits, first_lanes = np.divmod(costs.min(axis=0), width)
         starts, ends = diagonals + first_lanes, diagonals + costs.argmin(axis=0) + lengths
         within = edits <= self.tolerance.budget(lengths)
-        return np.column_stack([passages, edits, starts, ends])[within].tolist()
+        texts = np.searchsorted(self.text_starts, (starts + ends) // 2, "right") - 1
+        return np.column_stack([texts, stretches, offsets, edits, starts, ends])[within].tolist()

@@ -49,6 +49,40 @@ def test_the_filter_finds_what_full_alignments_find(hits_at_once, monkeypatch):
         assert all(fewest_edits(passages[n], text[s:e]) == edits for n, edits, s, e in matches)
 
 
+@pytest.mark.parametrize("at_once", [50, 10**6])
+def test_the_filter_finds_what_aligning_every_passage_of_an_item_finds(at_once, monkeypatch):
+    monkeypatch.setattr(qgram_filter, "HITS_AT_ONCE", at_once)
+    monkeypatch.setattr(qgram_filter, "ALIGNMENTS_AT_ONCE", at_once // 10)
+    monkeypatch.setattr(qgram_filter, "PASSAGES_PER_STRETCH", 16)
+    random, tolerance, table = Random(at_once), Tolerance(30, 0.1, 4, 20), folding_table()
+    item, texts = "".join(random.choices("abcé", k=78)), []
+    for _ in range(100):
+        quoted = item[random.randrange(50) :][: random.randrange(26, 40)]
+        for _ in range(random.randrange(6)):
+            place, added = random.randrange(len(quoted)), random.choice(["", "a", "é"])
+            quoted = quoted[:place] + added + quoted[place + random.randrange(2) :]
+        texts.append("b" * random.randrange(5) + quoted)
+
+    index = PassageIndex.of(tolerance.stretches(item, table), table, tolerance)
+    found = PassageSearch(index, tolerance, [text.encode() for text in texts]).matches()
+    for text, matches in zip(texts, found):
+        distances = [fewest_edits(item[start : start + 30], text) for start in range(49)]
+        fewest = [(n, min(distances[16 * n : 16 * n + 16])) for n in range(4)]
+        assert [match[:2] for match in matches] == [pair for pair in fewest if pair[1] <= 3]
+
+
+def test_a_quotation_is_found_wherever_it_starts_in_the_item(spark):
+    item = prose(102, 130).replace(" ", "x")[:700]
+    docs = documents(spark, [(start, item[start : start + 100]) for start in range(601)])
+    # The second item takes some passages from the middle of the first.
+    items = frame(spark, [(5, item), (2, item[200:330])], ITEMS)
+    found = find_contamination(docs, items, passages_per_index=5).collect()
+    assert sum(row.contaminated for row in found) == 601
+    for row in found:
+        verbatim = [tuple(leak) for leak in row.leaks if leak.edits == 0]
+        assert verbatim == [(2 if 200 <= row.doc_id <= 230 else 5, 0, 100, 0)]
+
+
 def test_a_tolerance_for_which_the_lemma_says_nothing_is_refused():
     with pytest.raises(ValueError):
         Tolerance(error_rate=0.2)
