@@ -4,23 +4,29 @@ Pages with similar addresses are built from one template. So each page is paired
 in URL order on its host, their lines are aligned by a longest common subsequence, and the aligned
 lines go. Differencing alone would keep adverts that change from page to page and would delete a
 paragraph that two articles share, so explicit markup decides first (see ``html_lines``).
+
+Near copies of one article share more than their template, so a run of them is paired with the
+nearest pages outside the run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from coverbook.llm.batches import decoded, map_texts
 from coverbook.llm.frames import attach
 from coverbook.llm.html_lines import page_lines
 from coverbook.sources.scratch import stage
 
-# A neighbour that would leave less than this share of a page probably shows the same article.
+# A neighbour that lacks less than this share of a page probably shows the same article.
 MIN_OWN_SHARE = 0.1
 # An alignment with more cells than this is halved first, which bounds its memory.
 MAX_ALIGNMENT_CELLS = 1 << 26
@@ -77,19 +83,58 @@ def aligned_lines(own: Sequence[int], other: Sequence[int]) -> list[int]:
     return shared[::-1]
 
 
-def template_lines(page: dict, neighbours: Sequence[dict]) -> list[int]:
-    """The lines that a page loses to the nearest neighbour that is not a copy of its article."""
-    nearest_first = sorted(neighbours, key=lambda n: -len(commonprefix([page["path"], n["path"]])))
-    whole, mildest = sum(page["chars"]), (0, [])
-    for neighbour in nearest_first:
-        shared = aligned_lines(page["hashes"], neighbour["hashes"])
-        lost = [line for line in shared if not page["vouched"][line]]
-        left = whole - sum(page["chars"][line] for line in lost)
-        if left >= MIN_OWN_SHARE * whole:
-            return lost
-        if left > mildest[0]:
-            mildest = left, lost
-    return mildest[1]
+class _Overlap(NamedTuple):
+    """How a page compares with a partner.
+
+    Attributes:
+        nearness: The length of the common start of their paths.
+        lost: The shared lines that the markup doesn't vouch for.
+        repeats: Whether nearly all of the page is in the partner.
+        repeated: Whether nearly all of the partner is in the page.
+    """
+
+    nearness: int
+    lost: list[int]
+    repeats: bool
+    repeated: bool
+
+
+def _overlap(page: dict, partner: dict) -> _Overlap:
+    shared = aligned_lines(page["hashes"], partner["hashes"])
+    common = sum(page["chars"][line] for line in shared)
+    own, other = sum(page["chars"]), sum(partner["chars"])
+    return _Overlap(
+        nearness=len(commonprefix([page["path"], partner["path"]])),
+        lost=[line for line in shared if not page["vouched"][line]],
+        repeats=own - common < MIN_OWN_SHARE * own,
+        repeated=other - common < MIN_OWN_SHARE * other,
+    )
+
+
+def _lost_to_nearest(overlaps: Sequence[_Overlap]) -> list[int]:
+    return max(overlaps, key=lambda overlap: overlap.nearness).lost if overlaps else []
+
+
+def template_lines(page: dict, partners: Sequence[dict]) -> list[int]:
+    """The lines that a page loses to the nearest partner that is not a copy of its article.
+
+    The partners come from outside the page's run. If they hold nearly all of the page beside
+    articles of their own, it is a short page in a large template, and loses the least it can.
+    """
+    overlaps = [_overlap(page, partner) for partner in partners]
+    if different := [overlap for overlap in overlaps if not overlap.repeats]:
+        return _lost_to_nearest(different)
+    losses = [overlap.lost for overlap in overlaps if not overlap.repeated]
+    return min(losses, key=lambda lost: sum(page["chars"][line] for line in lost), default=[])
+
+
+def _compare(page: dict, neighbours: Sequence[dict | None]) -> tuple:
+    """The lost lines, or None if a near copy is in the way, and who repeats whom on either side."""
+    sides = [neighbour and _overlap(page, neighbour) for neighbour in neighbours]
+    overlaps = [side for side in sides if side]
+    blocked = any(overlap.repeats for overlap in overlaps) and not all(page["vouched"])
+    lost = None if blocked else _lost_to_nearest(overlaps)
+    return lost, [side and (side.repeats, side.repeated) for side in sides]
 
 
 def _outlines(parsed: DataFrame) -> DataFrame:
@@ -105,7 +150,7 @@ def _outlines(parsed: DataFrame) -> DataFrame:
 
 
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
-    """Each page with the pages before and after it on its host.
+    """Each page with the pages before and after it on its host, or nulls, and their ``places``.
 
     All pages are cut into ranges of host and path, so a large host spans many tasks. Each range
     borrows the last page of the range before it and the first page of the range after it.
@@ -124,18 +169,75 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     borrowed = lent.where("range IS NOT NULL").selectExpr("entry.*", "range", "true AS borrowed")
 
     in_order = Window.partitionBy("range", "host").orderBy(*order[1:])
-    around = F.array_compact(F.array(F.lag("page").over(in_order), F.lead("page").over(in_order)))
+
+    def around(value: Column) -> Column:
+        return F.array(F.lag(value).over(in_order), F.lead(value).over(in_order))
+
+    near = {"neighbours": around(F.col("page")), "places": around(F.struct(*order[1:]))}
     pages = ranged.unionByName(borrowed.drop("path"), allowMissingColumns=True)
-    return pages.withColumn("neighbours", around).where("borrowed IS NULL")
+    return pages.withColumns(near).where("borrowed IS NULL")
+
+
+def _compared(paired: DataFrame) -> DataFrame:
+    """Each page's place in the order, with its ``lost`` lines and how its two ``sides`` compare."""
+    returns = DataType.fromDDL(
+        "lost array<int>, sides array<struct<repeats: boolean, repeated: boolean>>"
+    )
+    arrow_type = to_arrow_type(returns)
+
+    @F.arrow_udf(returns)
+    def compared(pages: pa.Array, neighbours: pa.Array) -> pa.Array:
+        results = [_compare(page.as_py(), near.as_py()) for page, near in zip(pages, neighbours)]
+        return pa.array(results, arrow_type)
+
+    result = compared.asNondeterministic()("page", "neighbours").alias("result")
+    results = paired.select("host", "range", "page.path", "key", "places", result)
+    return stage(results.select("*", "result.*").drop("result"))
+
+
+def _with_partner(compared: DataFrame, name: str, side: int) -> DataFrame:
+    """Add the key of the neighbour on one side or, if that is a copy, of the page beyond the run.
+
+    The page beyond is handed along the run within each range, and from range to range with one row
+    for each. So a run of any length is neither gathered in one task nor walked page by page.
+    """
+    away, nearest = ((F.asc, F.max), (F.desc, F.min))[side]
+    overlap, place = F.col("sides")[side], F.col("places")[side]
+    border = F.when(~overlap["repeats"] & ~overlap["repeated"], place)
+
+    ranges = Window.partitionBy("host").orderBy(away("range"))
+    handed = nearest("border").over(ranges.rowsBetween(Window.unboundedPreceding, -1))
+    borders = compared.groupBy("host", "range").agg(nearest(border).alias("border"))
+    borders = borders.select("host", "range", handed.alias(name))
+
+    pages = Window.partitionBy("host", "range").orderBy(away("path"), away("key"))
+    beyond = F.coalesce(nearest(border).over(pages), name)
+    partner = F.when(overlap["repeats"], beyond).otherwise(place)
+    return compared.join(borders, ["host", "range"]).withColumn(name, partner["key"])
+
+
+def _lost_beyond_runs(compared: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The ``lost`` lines of each page beside a near copy, if there is a page outside its run."""
+    partnered = _with_partner(_with_partner(compared, "earlier", 0), "later", 1)
+    sides = "posexplode(array(earlier, later)) AS (side, partner)"
+    pairs = partnered.where("lost IS NULL").selectExpr("key AS own", sides)
+    pairs = stage(pairs.where("partner IS NOT NULL"))
+
+    outlines = outlines.select("key", "page")
+    wanted = outlines.join(pairs.selectExpr("partner AS key").distinct(), "key", "left_semi")
+    pairs = attach(pairs, F.col("partner"), stage(wanted), F.col("own"))
+    in_order = F.sort_array(F.collect_list(F.struct("side", "page")))["page"]
+    partners = pairs.groupBy(F.col("own").alias("key")).agg(in_order.alias("partners"))
+    return outlines.join(partners, "key").select("key", _template_lines().alias("lost"))
 
 
 def _template_lines() -> Column:
     @F.arrow_udf("array<int>")
-    def differenced(pages: pa.Array, neighbours: pa.Array) -> pa.Array:
-        lost = [template_lines(page.as_py(), near.as_py()) for page, near in zip(pages, neighbours)]
+    def differenced(pages: pa.Array, partners: pa.Array) -> pa.Array:
+        lost = [template_lines(page.as_py(), near.as_py()) for page, near in zip(pages, partners)]
         return pa.array(lost, pa.list_(pa.int32()))
 
-    return differenced.asNondeterministic()("page", "neighbours")
+    return differenced.asNondeterministic()("page", "partners")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -145,8 +247,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     joined by one space. Each page is parsed once; only hashes of lines are sorted and aligned.
 
     Null or empty HTML gives an empty text. A page without a host, or alone on its host, or among
-    copies of itself only, is judged by its markup alone. Of two equally near neighbours the earlier
-    counts. Repeated rows and null ids get their result like any others; other columns are ignored.
+    copies and near copies of itself only, is judged by its markup alone. Of two equally near
+    partners the earlier counts. Repeated rows and null ids get their result like any others; other
+    columns are ignored.
     """
     returns = "array<struct<text: string, vouched: boolean>>"
     lines = map_texts("html", lambda block: list(map(page_lines, decoded(block))), returns)
@@ -159,8 +262,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
     parsed = stage(parsed.withColumn("key", F.struct("host", F.xxhash64("lines"))), "zstd")
 
-    paired = _with_neighbours(_outlines(parsed.where("host != ''")))
-    lost = paired.select("key", _template_lines().alias("lost")).where("size(lost) > 0")
+    outlines = _outlines(parsed.where("host != ''"))
+    compared = _compared(_with_neighbours(outlines))
+    lost = compared.select("key", "lost")
+    if not compared.where("lost IS NULL").isEmpty():
+        lost = lost.union(_lost_beyond_runs(compared, outlines))
+    lost = lost.where("size(lost) > 0")
     marked = attach(parsed, F.col("key"), stage(lost), F.xxhash64("page_id", "url"))
     places = "array_except(transform(lines, (line, place) -> place), ifnull(lost, array()))"
     text = F.expr(f"array_join(transform({places}, place -> lines[place].text), ' ')")

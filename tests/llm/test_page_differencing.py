@@ -64,6 +64,33 @@ def test_unmarked_templates_are_found_by_the_nearest_url(shuffling_spark):
     assert rows_of(texts, "page_id", "text") == [(n, f"{prose(n)} end {n}") for n in range(42)]
 
 
+def test_runs_of_near_copies_are_paired_with_the_nearest_page_outside(shuffling_spark):
+    shuffling_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    story, lead, menu = prose(0), prose(1, 20), prose(2)
+    cases = [
+        ("a.example/blog/1", f"<p>Blog menu<p>{prose(3)}", prose(3)),
+        ("a.example/blog/2", f"<p>Blog menu<p>{prose(4)}", prose(4)),
+        ("a.example/news/2", f"<p>News menu<p>{prose(5)}", prose(5)),
+        ("b.example/1", f"<p>Menu<p>{prose(6)}", prose(6)),
+        # A short page in a large template is no copy of the articles next to it.
+        ("e.example/1", f"<p>{menu}<p>Closed today", "Closed today"),
+        ("e.example/2", f"<p>{menu}<p>{prose(7)}", prose(7)),
+        ("e.example/3", f"<p>{menu}<p>{prose(8)}", prose(8)),
+    ]
+    # The long runs span several ranges, and the short ones have their hosts to themselves.
+    runs = [
+        (40, "a.example/news/1", f"<p>News menu<p>{story}", story),
+        (40, "b.example/2", f"<p>Menu<p>{story}", story),
+        (3, "c.example/1", f"<nav>Menu</nav><p>{story}", story),
+        (3, "d.example/1", f"<article><p>{lead}</p><div>{story}</div>", f"{lead} {story}"),
+    ]
+    for size, url, body, text in runs:
+        cases += [(f"{url}?{n}", f"{body}<p>{n} views", f"{text} {n} views") for n in range(size)]
+    rows = [(n, url, body) for n, (url, body, _) in enumerate(cases)]
+    texts = dict(rows_of(extract_main_text(frame(shuffling_spark, rows, PAGES)), "url", "text"))
+    assert [url for url, _, text in cases if texts[url] != text] == []
+
+
 def test_copies_shared_paragraphs_and_odd_rows(spark):
     def marked(story):
         return f"<article><p>Both say this.</p><p>{story}</p><div>Print this page</div></article>"
