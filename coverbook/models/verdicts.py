@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from itertools import accumulate
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -12,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.analyses.what_if import IMPLIED_SIGN
+from coverbook.feeds import FACT_FEEDS, POLICIES
+from coverbook.functions.money import money_sum
 from coverbook.functions.periods import wall_clock
-from coverbook.operators.joins import look_up
+from coverbook.operators.joins import ParentLink, look_up, mark_parents
 from coverbook.plans.book import HistoryBook
-from coverbook.plans.ledger import LEDGER_KEY, has_valid_amount
+from coverbook.plans.ledger import LEDGER_KEY, LEDGER_TYPES, has_valid_amount
 from coverbook.sources.scratch import stage
 
 HASHED_FEATURES = 2**14
@@ -29,41 +33,106 @@ DOUBLINGS = tuple(2.0**power for power in range(-4, 5))
 STEPPED_MEASURES = {
     "try_divide(abs(amount), premium)": DOUBLINGS,
     "try_divide(abs(amount) * (facts - 1), volume - abs(amount))": DOUBLINGS,
-    "try_divide(amount, first.amount)": (0.8, 1, 1.001, 1.25, 1.6, 2.5),
+    "try_divide(amount, first_amount)": (0.8, 1, 1.001, 1.25, 1.6, 2.5),
     "try_divide(paid, premium)": (0.001, 0.25, 0.5, 1.1),
     "datediff(fact_date, effective_date)": DAYS,
     "datediff(expiration_date, fact_date)": DAYS,
-    "datediff(first.loaded_at, fact_date)": DAYS,
+    "days_to_report": DAYS,
     "versions": (2, 3, 4, 6),
     "facts": (2, 3, 5, 9, 20),
 }
-LABELS = (
-    *("policy_type", "industry", "claim_status", "endorsement_type"),
-    *("sign(amount)", f"sign(amount * {IMPLIED_SIGN})", "amount % 100 = 0"),
-    *("first.policy_id = policy_id", "first.fact_date = fact_date"),
-)
+POLICY_LABELS = ("policy_type", "industry")
+FACT_LABELS = {
+    "claim_status": "claim_status",
+    "endorsement_type": "endorsement_type",
+    "sign": "sign(amount)",
+    "sign_for_type": f"sign(amount * {IMPLIED_SIGN})",
+    "is_round": "amount % 100 = 0",
+    "same_policy": "first.policy_id = policy_id",
+    "same_date": "first.fact_date = fact_date",
+}
+# Each measure's column, and the tests of its steps from the lowest up.
+STEP_TESTS = {
+    f"measure{n}": [f"measure{n} >= {step}" for step in steps]
+    for n, steps in enumerate(STEPPED_MEASURES.values())
+}
+LABELS = (*POLICY_LABELS, *FACT_LABELS)
+TRAITS = (*LABELS, *(test for tests in STEP_TESTS.values() for test in tests))
+FEED_NAMES = [feed.name for feed in FACT_FEEDS]
 
 
-def _traits() -> Column:
+def _words(traits: Sequence[str]) -> Column:
     """A fact's traits as words. Each names the feed, as the desk weighs the feeds differently."""
-    passed = (f"nullif({m} >= {step}, false)" for m, at in STEPPED_MEASURES.items() for step in at)
-    values = ", ".join(f"string({value})" for value in (*LABELS, *passed))
-    return F.expr(f"array_compact(transform(array({values}), (v, n) -> concat(feed, n, '=', v)))")
+    values = {t: f"string({t})" if t in LABELS else f"if({t}, 'true', NULL)" for t in traits}
+    words = (f"concat(feed, '{TRAITS.index(trait)}=', {value})" for trait, value in values.items())
+    return F.expr(f"array_compact(array({', '.join(words)})) AS traits")
+
 
+def _by_feed(values: Sequence[object]) -> str:
+    """SQL that picks the value of the row's feed."""
+    cases = (f"WHEN '{name}' THEN {value}" for name, value in zip(FEED_NAMES, values))
+    return f"CASE feed {' '.join(cases)} END"
 
-def _described_facts(book: HistoryBook) -> DataFrame:
-    """Each identified fact with its policy, its first version and its policy's other facts."""
-    inherited = ["policy_type", "industry", "effective_date", "expiration_date", "premium"]
-    versions = book.stored_facts().where(has_valid_amount()).groupBy(*LEDGER_KEY)
-    first = F.min(F.struct("loaded_at", "policy_id", "fact_date", "amount")).alias("first")
-    pasts = versions.agg(first, F.count("*").alias("versions"))
-    facts = stage(book.ledger(inherited=inherited).join(pasts, list(LEDGER_KEY)))
 
-    account = ["policy_id", "feed"]
-    peers = facts.groupBy(*account).agg(F.expr("count(*) facts"), F.expr("sum(abs(amount)) volume"))
-    paid = facts.groupBy("policy_id").agg(F.expr("sum(if(feed = 'payments', amount, 0)) AS paid"))
-    facts = look_up(look_up(facts, peers, account), paid, ["policy_id"])
-    return facts.select("feed", "record_id", "policy_id", "amount", _traits().alias("traits"))
+def _identified_facts(book: HistoryBook, policies: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each identified fact with its labels, its past and its ``reviews``, from one aggregation."""
+    versions = book.stored_facts().where(has_valid_amount() & F.isnotnull("record_id"))
+    versions = mark_parents(versions, policies.select("policy_id"), "policy_id")
+    others = ", ".join(c for c in LEDGER_TYPES if c not in (*LEDGER_KEY, "loaded_at"))
+    facts = versions.groupBy(*LEDGER_KEY).agg(
+        F.expr(f"max(struct(loaded_at, {others})) FILTER (WHERE has_parent) AS latest"),
+        F.expr("min(struct(loaded_at, policy_id, fact_date, amount)) AS first"),
+        F.expr("count(*) AS versions"),
+    )
+    listed = F.collect_list(F.struct(*reviews.drop(*LEDGER_KEY).columns)).alias("reviews")
+    reviewed = reviews.where("record_id IS NOT NULL").groupBy(*LEDGER_KEY).agg(listed)
+    return (
+        facts.where("latest IS NOT NULL")
+        .join(reviewed.hint("merge"), list(LEDGER_KEY), "left")
+        .select("*", "latest.*")
+        .selectExpr(
+            *("feed", "record_id", "policy_id", "fact_date", "amount", "versions", "reviews"),
+            "first.amount AS first_amount",
+            "datediff(first.loaded_at, fact_date) AS days_to_report",
+            *(f"{value} AS {name}" for name, value in FACT_LABELS.items()),
+        )
+    )
+
+
+def _accounts(facts: DataFrame, policies: DataFrame) -> DataFrame:
+    """Each policy that has facts, with their number and volume in every feed."""
+    totals = facts.groupBy("policy_id").agg(
+        *(F.expr(f"count_if(feed = '{name}') AS {name}_facts") for name in FEED_NAMES),
+        *(money_sum(f"{name}_volume", "abs(amount)", f"feed = '{name}'") for name in FEED_NAMES),
+    )
+    return policies.join(totals.hint("merge"), "policy_id")
+
+
+def _with_measures(facts: DataFrame) -> DataFrame:
+    """Add the stepped measures to facts that are joined to their accounts."""
+    peers = {c: F.expr(_by_feed([f"{n}_{c}" for n in FEED_NAMES])) for c in ("facts", "volume")}
+    measures = dict(zip(STEP_TESTS, map(F.expr, STEPPED_MEASURES)))
+    return facts.withColumns({**peers, "paid": F.col("payments_volume")}).withColumns(measures)
+
+
+def _label_effects(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    """What each combination of a feed and labels in ``rows`` adds to the log odds."""
+    described = rows.distinct().select("*", _words(rows.drop("feed").columns))
+    effect = vector_to_array("rawPrediction")[1] - model.stages[-1].intercept
+    return model.transform(described).select(*rows.columns, effect.alias(name))
+
+
+def _step_effects(model: PipelineModel) -> Column:
+    """The intercept, plus what the steps that a fact's measures pass add to the log odds."""
+    features, regression = model.stages
+    weights, total = regression.coefficients.toArray().tolist(), F.lit(regression.intercept)
+    feed = F.expr(_by_feed(range(len(FEED_NAMES))))
+    for tests in STEP_TESTS.values():
+        words = ([f"{name}{TRAITS.index(test)}=true" for test in tests] for name in FEED_NAMES)
+        sums = [[0.0, *accumulate(weights[features.indexOf(w)] for w in own)] for own in words]
+        cases = [f"WHEN {test} THEN {passed}" for passed, test in enumerate(tests, start=1)]
+        total += F.get(F.get(F.lit(sums), feed), F.expr(f"CASE {' '.join(cases[::-1])} ELSE 0 END"))
+    return total
 
 
 def score_facts(book: HistoryBook, reviews: DataFrame, learn_before: datetime) -> DataFrame:
@@ -71,19 +140,37 @@ def score_facts(book: HistoryBook, reviews: DataFrame, learn_before: datetime) -
 
     A logistic regression learns from the decided ``reviews`` before the given moment, so later ones
     show how well it works. The desk draws its facts at random, so scores read as probabilities.
+
+    A fact's words take many times its own size, so only the examples are spelt out. The log odds
+    are a sum over the traits, and are added up from the effects of the labels and of the steps.
     """
+    inherited = [*POLICY_LABELS, "effective_date", "expiration_date", "premium"]
+    policies = stage(book.select(POLICIES, ["policy_id", *inherited]), "zstd")
+    facts = stage(_identified_facts(book, policies, reviews), "zstd")
+    accounts = stage(_accounts(facts, policies), "zstd")
+    link = ParentLink.measure(facts, accounts, "policy_id")
+
     learnt = F.isnotnull("illegitimate") & (F.col("reviewed_at") < wall_clock(learn_before))
-    facts = _described_facts(book).join(reviews, ["feed", "record_id"], "left")
-    facts = stage(facts.withColumn("learnt", learnt).drop("reviewed_at"))
-    examples = facts.where("learnt").selectExpr("traits", "double(illegitimate) AS label")
+    facts = facts.select("*", F.inline_outer("reviews")).drop("reviews")
+    facts = facts.withColumn("learnt", learnt).drop("reviewed_at")
+    verdict = reviews.drop(*LEDGER_KEY, "reviewed_at").columns
+    shown = ["feed", "record_id", "policy_id", "amount", *verdict, "learnt"]
 
-    count, guilty = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    count, guilty = facts.where("learnt").selectExpr("count(*)", "count_if(illegitimate)").first()
     if guilty in (0, count):
-        return facts.drop("traits").withColumn("score", F.lit((guilty + 1) / (count + 2)))
+        return facts.select(*shown, F.lit((guilty + 1) / (count + 2)).alias("score"))
+    examples = _with_measures(link.join(facts.where("learnt"), accounts))
+    examples = stage(examples.select(_words(TRAITS), F.expr("double(illegitimate) AS label")))
     features = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
         regParam=PRIOR_PRECISION / count, standardization=False, tol=1e-4
     )
-    scored = Pipeline(stages=[features, regression]).fit(examples).transform(facts)
-    score = vector_to_array("probability")[1].alias("score")
-    return scored.select(*facts.drop("traits").columns, score)
+    model = Pipeline(stages=[features, regression]).fit(examples)
+
+    of_fact, of_policy = ["feed", *FACT_LABELS], ["feed", *POLICY_LABELS]
+    segments = accounts.select(F.explode(F.lit(FEED_NAMES)).alias("feed"), *POLICY_LABELS)
+    facts = look_up(facts, _label_effects(model, facts.select(*of_fact), "fact_effect"), of_fact)
+    facts = link.join(facts.drop(*FACT_LABELS), accounts)
+    facts = look_up(facts, _label_effects(model, segments, "policy_effect"), of_policy)
+    log_odds = _step_effects(model) + F.col("fact_effect") + F.col("policy_effect")
+    return _with_measures(facts).select(*shown, (1 / (1 + F.exp(-log_odds))).alias("score"))

@@ -171,6 +171,22 @@ def split_orphans(children: DataFrame, parents: DataFrame, key: str) -> tuple[Da
     return link.join(named, missing, "left_anti"), link.join(named, missing, "left_semi")
 
 
+def mark_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """All children, with ``has_parent``. They meet just the missing keys, not all parents."""
+    link, missing = _missing_keys(children, parents, key)
+    marked = link.join(children, missing.withColumn("_missing", F.lit(True)), "left")
+    return marked.withColumn("has_parent", F.isnotnull(key) & F.isnull("_missing")).drop("_missing")
+
+
+def _missing_keys(
+    children: DataFrame, parents: DataFrame, key: str
+) -> tuple[ParentLink, DataFrame]:
+    """The link to the keys that no parent has, and those keys. Bare ids take little memory."""
+    missing = stage(children.select(key).distinct().join(parents, key, "left_anti"))
+    fits = fits_broadcast(missing, MAX_ID_BLOCKS * 2 * WORD_BYTES)
+    return ParentLink(key, hot_keys=None) if fits else ParentLink.salted(children, key), missing
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a computed table that has one row per key, even if a few keys hold all ``rows``.
 
