@@ -113,9 +113,13 @@ def superseding_versions(current: DataFrame, arrived: DataFrame, keys: Sequence[
     Each comes with the structs ``old``, null for a new key, and ``new``. The first key must be an
     integer id. Only rows near an arrived id are compared, so ``current`` is scanned, not shuffled.
     """
-    compared = ["loaded_at", *(c for c in current.columns if c not in (*keys, "loaded_at"))]
+    return winning_versions(near_ids(current, arrived, keys[0]), arrived, keys)
+
+
+def winning_versions(rivals: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`superseding_versions`, but shuffling all ``rivals``. A key may have several."""
+    compared = ["loaded_at", *(c for c in rivals.columns if c not in (*keys, "loaded_at"))]
     version = f"struct({', '.join(compared)})"
-    rivals = near_ids(current, arrived, keys[0])
     versions = rivals.selectExpr(*keys, f"{version} AS version", "true AS is_current").unionByName(
         arrived.selectExpr(*keys, f"{version} AS version", "false AS is_current")
     )

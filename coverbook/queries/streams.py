@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coverbook.feeds import CLAIMS, FACT_FEEDS, PAYMENTS, POLICIES, Feed
 from coverbook.functions.periods import wall_clock
+from coverbook.plans.book import Book
 from coverbook.queries.common import open_book, warehouse_over
 from coverbook.sources.archive import restore_csv_files
 from coverbook.sources.dataset import Dataset
-from coverbook.sources.scratch import scratch_folder
+from coverbook.sources.scratch import scratch_folder, stage
 from coverbook.sources.warehouse import ADOPTED, Warehouse
 from coverbook.streaming import alerts, files, loss_ratios, tables
 from coverbook.streaming.replay import replay, shuffled_nights
@@ -66,7 +67,10 @@ def stream_loss_ratio_monthly(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Keep monthly loss ratios per policy type current, taking back what a correction replaces."""
-    start = partial(loss_ratios.keep_loss_ratios, book=open_book(spark, data_dir))
+    histories = open_book(spark, data_dir)
+    # The policies stand still, so they are derived once for all starts of the stream.
+    book = Book(lambda feed: stage(histories.rows(feed)))
+    start = partial(loss_ratios.keep_loss_ratios, book=book)
     warehouse = _replay(spark, data_dir, FACT_FEEDS, batches, start)
     return warehouse.read(loss_ratios.LIVE_LOSS_RATIOS).drop("facts")
 

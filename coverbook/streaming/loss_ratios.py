@@ -9,17 +9,29 @@ from pyspark.sql.streaming import StreamingQuery
 from coverbook.feeds import FACT_FEEDS, POLICIES
 from coverbook.functions.money import RATIO, money_sum, safe_ratio
 from coverbook.functions.periods import Grain, period_of, yearmonth
+from coverbook.operators.joins import near_ids
 from coverbook.operators.relational import union_all
-from coverbook.operators.versions import superseding_versions
+from coverbook.operators.versions import winning_versions
 from coverbook.plans.book import Book
 from coverbook.plans.ledger import LEDGER_KEY, LEDGER_TYPES, as_ledger, has_valid_amount, sum_ledger
 from coverbook.plans.totals import income_and_losses
 from coverbook.sources.scratch import stage
 from coverbook.streaming.runner import StreamRunner
-from coverbook.tables import Table, money_columns
+from coverbook.tables import Table, money_columns, schema_of
 
-# The counted version of each feed's fact without an id. All others are in the stream's state.
-COUNTED_FACTS = Table("live_facts", {**LEDGER_TYPES, "policy_type": "string"}, key=LEDGER_KEY)
+FACT_TYPES = {**LEDGER_TYPES, "policy_type": "string"}
+# All that decides what a version of a feed's fact adds to the ratios.
+ENTRY_TYPES = {c: FACT_TYPES[c] for c in ("policy_type", "fact_date", "amount", "claim_status")}
+
+# Each fact's counted version, the batch that brought it, and the entry that it replaced.
+COUNTED_FACTS = Table(
+    "live_facts",
+    {**FACT_TYPES, "batch": "string", "replaced": f"struct<{schema_of(ENTRY_TYPES)}>"},
+    key=LEDGER_KEY,
+)
+# A batch under this share of the counted facts first picks out its own. For a larger one that
+# costs more than it saves. The result is the same either way.
+SMALL_BATCH_SHARE = 1 / 4
 
 LIVE_LOSS_RATIOS = Table(
     "live_loss_ratio_by_policy_type_yearmonth",
@@ -37,9 +49,12 @@ CELL = ("yearmonth", "policy_type")
 def keep_loss_ratios(runner: StreamRunner, book: Book) -> StreamingQuery:
     """Update each month's and type's loss ratio after every batch.
 
-    A fact's better version takes back what the old one added, also in another month or type, so a
-    batch reads only the facts that it brings. The ratios are committed first, under the batch's
-    name, and ``COUNTED_FACTS`` second. A repeated batch finds its name and skips the first step.
+    A fact's better version takes back what the old one added, also in another month or type. No
+    version is too late, so all facts must be remembered. They lie in ``COUNTED_FACTS``, which a
+    batch scans, and not in the stream's state, which by default lives on the executors' heap.
+
+    The facts are committed first and the ratios second, both under the batch's name. A repeated
+    batch finds no better versions, and restates the ratios only if they lack its name.
 
     Args:
         runner: Where the versions arrive and the tables lie.
@@ -47,51 +62,45 @@ def keep_loss_ratios(runner: StreamRunner, book: Book) -> StreamingQuery:
     """
     warehouse = runner.warehouse
     policies = stage(book.select(POLICIES, ["policy_id", "policy_type"]))
-
-    def store(updated: DataFrame, name: str) -> None:
-        updated = stage(updated)
-        without_id = updated.where("record_id IS NULL").select(*LEDGER_KEY, "new.*")
-        if name not in warehouse.slices(LIVE_LOSS_RATIOS):
-            changes = superseding_versions(warehouse.read(COUNTED_FACTS), without_id, LEDGER_KEY)
-            changes = changes.unionByName(updated.where("record_id IS NOT NULL"))
-            ratios = _restated(warehouse.read(LIVE_LOSS_RATIOS), changes)
-            warehouse.replace(LIVE_LOSS_RATIOS, ratios, name)
-        warehouse.patch(COUNTED_FACTS, without_id)
+    link = runner.link(FACT_FEEDS, policies)
+
+    def ever_counted() -> DataFrame:
+        # A fact's counted version is also its greatest, so replaced ones need not be hidden.
+        return warehouse.read_slices(COUNTED_FACTS, warehouse.slices(COUNTED_FACTS))
+
+    def store(batch: DataFrame, name: str) -> None:
+        if name in warehouse.slices(LIVE_LOSS_RATIOS):
+            return
+        rivals = ever_counted().select(*FACT_TYPES)
+        if batch.count() < SMALL_BATCH_SHARE * rivals.count():
+            rivals = near_ids(rivals, batch, "record_id")
+        winners = winning_versions(rivals, link.join(batch, policies), LEDGER_KEY)
+        replaced = F.when(F.isnotnull("old"), F.struct(*(f"old.{c}" for c in ENTRY_TYPES)))
+        notes = F.lit(name).alias("batch"), replaced.alias("replaced")
+        warehouse.patch(COUNTED_FACTS, winners.select(*LEDGER_KEY, "new.*", *notes))
+
+        changes = ever_counted().where(F.col("batch") == name)
+        ratios = _restated(warehouse.read(LIVE_LOSS_RATIOS), changes)
+        warehouse.replace(LIVE_LOSS_RATIOS, ratios, name)
 
     versions = union_all(as_ledger(feed, runner.read(feed)) for feed in FACT_FEEDS)
-    valid = runner.link(FACT_FEEDS, policies).join(versions.where(has_valid_amount()), policies)
-    return runner.start("loss_ratios", _best_before_and_after(valid), store)
+    return runner.start("loss_ratios", versions.where(has_valid_amount()), store)
 
 
-def _best_before_and_after(versions: DataFrame) -> DataFrame:
-    """For each fact in a batch, its best version before the batch (``old``) and after (``new``).
-
-    The state keeps a fact's few versions with the time of their batch, which a repeated batch gets
-    again. Facts without an id have countless versions, so only their best one is kept.
-    """
-    others = (c for c in COUNTED_FACTS.columns if c not in (*LEDGER_KEY, "loaded_at"))
-    version = F.struct("loaded_at", *others).alias("version")
-    tagged = versions.select(*LEDGER_KEY, version, F.current_timestamp().alias("batch"))
-    states = tagged.groupBy(*LEDGER_KEY).agg(
-        F.expr("collect_set(if(record_id IS NULL, NULL, struct(version, batch))) AS seen"),
-        F.max("version").alias("new"),
-    )
-    old = "array_max(filter(seen, one -> one.batch != current_timestamp())).version AS old"
-    return states.selectExpr(*LEDGER_KEY, old, "new")
+def _cell_totals(entries: DataFrame, sign: int) -> DataFrame:
+    """What the dated entries add to each cell or, with a negative sign, take from it."""
+    dated = entries.where("fact_date IS NOT NULL")
+    month = yearmonth(period_of("fact_date", Grain.MONTH)).alias("yearmonth")
+    sums = sum_ledger(dated, [month, "policy_type"], F.count("*").alias("facts"))
+    signed = (f"{sign} * {column} AS {column}" for column in ("facts", "income", "losses"))
+    return sums.select(*CELL, "facts", *income_and_losses()).selectExpr(*CELL, *signed)
 
 
 def _restated(ratios: DataFrame, changes: DataFrame) -> DataFrame:
     """The ratios with old versions taken back and new ones added. Emptied cells disappear."""
-    entries = (
-        changes.selectExpr("feed", "stack(2, old, -1, new, 1) AS (version, sign)")
-        .select("feed", "sign", "version.*")
-        .where("fact_date IS NOT NULL")
-        .withColumn("yearmonth", yearmonth(period_of("fact_date", Grain.MONTH)))
-        .withColumn("amount", F.expr("amount * sign"))
-    )
-    differences = sum_ledger(entries, CELL, F.sum("sign").alias("facts"))
+    taken_back = _cell_totals(changes.select("feed", "replaced.*"), -1)
     return (
-        ratios.unionByName(differences.select(*CELL, "facts", *income_and_losses()))
+        union_all([ratios.drop("loss_ratio"), taken_back, _cell_totals(changes, 1)])
         .groupBy(*CELL)
         .agg(F.sum("facts").alias("facts"), money_sum("income"), money_sum("losses"))
         .where("facts > 0")

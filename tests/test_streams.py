@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -17,7 +17,7 @@ from coverbook.sources import warehouse as warehouse_module
 from coverbook.sources.warehouse import Warehouse
 from coverbook.streaming.alerts import EARLY_CLAIMS, hold_early_claims
 from coverbook.streaming.files import RECEIVED, RECEIVED_FILES, load_new_files
-from coverbook.streaming.loss_ratios import COUNTED_FACTS
+from coverbook.streaming.loss_ratios import COUNTED_FACTS, LIVE_LOSS_RATIOS, keep_loss_ratios
 from coverbook.streaming.runner import StreamRunner
 from coverbook.streaming.tables import grow_history, keep_current
 from coverbook.tables import CURRENT, HISTORY
@@ -81,6 +81,36 @@ def test_loss_ratios_survive_a_failure_between_their_two_writes(
     assert len(restarts) == 1
 
 
+def test_a_correction_is_taken_back_once_without_any_stream_state(warehouse, tmp_path, monkeypatch):
+    runner = StreamRunner(warehouse, str(tmp_path / "inbox"), partitions=2)
+    policy = (1, 1, "Cyber", None, None, None, datetime(2025, 1, 1))
+    write_parquet(tmp_path / "policies" / "rows", CURRENT[POLICIES].types, [policy])
+    warehouse.adopt(CURRENT[POLICIES], str(tmp_path / "policies"))
+
+    def send(month: int, *ids: int | None) -> None:
+        rows = [(n, 1, date(2025, month, 1), Decimal(10), datetime(2025, month, 2)) for n in ids]
+        write_parquet(tmp_path / "inbox" / "payments" / str(month), CURRENT[PAYMENTS].types, rows)
+
+    def catch_up() -> list[tuple]:
+        query = keep_loss_ratios(runner, Book.stored_in(warehouse))
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+        return rows_of(warehouse.read(LIVE_LOSS_RATIOS), "yearmonth", "income")
+
+    def unreachable(*_):
+        raise ConnectionError
+
+    send(2, None, *range(19))
+    assert catch_up() == [(202502, 200)]
+    send(3, None, 7)
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, "replace", unreachable)
+        with pytest.raises(StreamingQueryException, match="ConnectionError"):
+            catch_up()
+    send(1, 7, 8)
+    assert catch_up() == [(202502, 180), (202503, 20)]
+
+
 def test_a_stream_has_its_own_partitions_and_the_callers_other_settings(shuffling_spark, tmp_path):
     runner = StreamRunner(Warehouse(shuffling_spark, str(tmp_path)), str(tmp_path), partitions=3)
     assert runner.session.conf.get("spark.sql.shuffle.partitions") == "3"
