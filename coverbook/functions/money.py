@@ -23,9 +23,11 @@ def money_sum_sql(amount: str, where: str | None = None) -> str:
     """SQL for the exact sum of an amount over the rows that match; zero if there are none.
 
     It adds whole cents, which is twice as fast as the 128-bit decimals that ``sum`` would use.
+    Converting them back is slow, so empty sums skip it.
     """
     rows = f" FILTER (WHERE {where})" if where else ""
-    return f"CAST(ifnull(sum(bigint(({amount}) * 100)){rows}, 0) * 0.01 AS {MONEY})"
+    cents = f"sum(bigint(({amount}) * 100)){rows}"
+    return f"ifnull(CAST({cents} * 0.01 AS {MONEY}), CAST(0 AS {MONEY}))"
 
 
 def money_sum(name: str, amount: str | None = None, where: str | None = None) -> Column:

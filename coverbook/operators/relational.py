@@ -30,5 +30,5 @@ def filter_date_range(
 
 
 def roll_up(rows: DataFrame, by: Sequence[ColumnOrName], measures: Iterable[str]) -> DataFrame:
-    """Sum money columns to a coarser grain, under their own names."""
-    return rows.groupBy(*by).agg(*map(money_sum, measures))
+    """Sum money columns to a coarser grain, under their own names. Zeros are passed over."""
+    return rows.groupBy(*by).agg(*(money_sum(name, where=f"{name} != 0") for name in measures))

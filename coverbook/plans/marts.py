@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +72,14 @@ def customer_risk_rows(book: Book, totals: DataFrame) -> DataFrame:
 
 def policy_quarterly(book: Book, run_date: date) -> DataFrame:
     """Income, claims and loss ratio of each policy in every quarter in which it is in force."""
-    totals = PeriodTotals.of(book.ledger(), ["policy_id"], Grain.QUARTER, run_date)
+    return _policy_quarterly(book, _quarterly_totals(book, run_date))
+
+
+def _quarterly_totals(book: Book, run_date: date) -> PeriodTotals:
+    return PeriodTotals.of(book.ledger(), ["policy_id"], Grain.QUARTER, run_date)
+
+
+def _policy_quarterly(book: Book, totals: PeriodTotals) -> DataFrame:
     in_force = book.rows(POLICIES, ["customer_name"]).select(
         "policy_id",
         "customer_id",
@@ -85,7 +92,7 @@ def policy_quarterly(book: Book, run_date: date) -> DataFrame:
 
 
 def refresh_marts(warehouse: Warehouse, run_date: date, edition: str) -> None:
-    """Replace the five marts from the stored current tables, in three passes over the facts.
+    """Replace the five marts from the stored current tables, in two passes over the facts.
 
     Marts that already carry the name ``edition`` are finished and are left alone.
     """
@@ -99,8 +106,14 @@ def refresh_marts(warehouse: Warehouse, run_date: date, edition: str) -> None:
         totals = roll_up(warehouse.read(CUSTOMER_RISK), ["policy_type"], MEASURES)
         return _type_mart(LOSS_RATIO_BY_TYPE, totals)
 
-    def all_time_marts() -> None:
-        store(CUSTOMER_RISK, lambda: customer_risk(book))
+    def customers_from_quarters(quarters: PeriodTotals) -> DataFrame:
+        # The sums also hold undated facts and those outside the reported quarters.
+        policies = book.select(POLICIES, ["policy_id", *CUSTOMER_RISK.key])
+        sums = attach_totals(policies, quarters.sums.drop("period"), ["policy_id"])
+        return customer_risk_rows(book, roll_up(sums, CUSTOMER_RISK.key, MEASURES))
+
+    def all_time_marts(quarters: PeriodTotals) -> None:
+        store(CUSTOMER_RISK, lambda: customers_from_quarters(quarters))
         store(LOSS_RATIO_BY_TYPE, types_from_customers)
 
     def monthly_marts() -> None:
@@ -108,10 +121,14 @@ def refresh_marts(warehouse: Warehouse, run_date: date, edition: str) -> None:
         store(SEGMENT_MONTHLY, lambda: _segment_monthly(totals()))
         store(LOSS_RATIO_MONTHLY, lambda: _loss_ratio_monthly(totals().rolled_up(["policy_type"])))
 
-    def quarterly_mart() -> None:
-        store(POLICY_QUARTERLY, lambda: policy_quarterly(book, run_date))
+    def policy_marts() -> None:
+        tables = (CUSTOMER_RISK, LOSS_RATIO_BY_TYPE, POLICY_QUARTERLY)
+        if any(edition not in warehouse.slices(table) for table in tables):
+            quarters = _quarterly_totals(book, run_date)
+            quarterly = partial(store, POLICY_QUARTERLY, lambda: _policy_quarterly(book, quarters))
+            run_together(warehouse.spark, [partial(all_time_marts, quarters), quarterly])
 
-    run_together(warehouse.spark, [all_time_marts, monthly_marts, quarterly_mart])
+    run_together(warehouse.spark, [policy_marts, monthly_marts])
 
 
 def _type_mart(table: Table, totals: DataFrame) -> DataFrame:
