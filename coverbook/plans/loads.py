@@ -12,6 +12,8 @@ from coverbook.sources.records import skip_bad_rows
 from coverbook.sources.warehouse import Warehouse
 from coverbook.tables import RAW
 
+BYTES_PER_TASK = 32 * 2**20
+
 
 def load_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
     """Replace a feed's raw table by a delivery, going on past bad records and broken files."""
@@ -19,7 +21,10 @@ def load_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
         rows = read_csv_snapshot(warehouse.spark, delivery.path, delivery.feed)
     else:
         rows = read_json_objects(warehouse.spark, delivery.path)
-    warehouse.replace(RAW[delivery.feed], rows, delivery.night)
+    # Spark counts each file as 4 MB at least, so small files would give countless tiny tasks, and
+    # as many tiny files for every reader of the raw table.
+    tasks = max(warehouse.spark.sparkContext.defaultParallelism, delivery.size // BYTES_PER_TASK)
+    warehouse.replace(RAW[delivery.feed], rows.coalesce(tasks), delivery.night)
 
 
 def load_latest(warehouse: Warehouse, landing: str, feed: Feed) -> DataFrame:

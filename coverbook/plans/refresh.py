@@ -21,6 +21,7 @@ from coverbook.plans.loads import load_delivery, read_records
 from coverbook.plans.marts import refresh_marts
 from coverbook.session import run_together
 from coverbook.sources.landing import Delivery, latest_deliveries, list_deliveries
+from coverbook.sources.scratch import stage
 from coverbook.sources.warehouse import Warehouse
 from coverbook.tables import FLAGGED, HELD_BACK, HISTORY, NIGHTLY_TABLES, RAW, RUN_RECORD
 
@@ -139,6 +140,9 @@ def _ingest_feed(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> None:
         loaded_at = wall_clock(delivery.delivered_at)
         loaded.append(read_records(warehouse, feed).withColumn("loaded_at", loaded_at))
     snapshots = union_all(loaded)
+    if feed.file_format == "json":
+        # The snapshots are read three times, and raw objects would be parsed each time.
+        snapshots = stage(snapshots)
     appended = append_nights(warehouse, feed, snapshots, [d.delivered_at for d in deliveries])
 
     record = _run_record(deliveries, snapshots, appended, warehouse.read(HISTORY[feed]))
