@@ -166,8 +166,7 @@ def split_orphans(children: DataFrame, parents: DataFrame, key: str) -> tuple[Da
     broadcast long after the parents have outgrown that.
     """
     named = children.where(f"{key} IS NOT NULL")
-    missing = stage(named.select(key).distinct().join(parents, key, "left_anti"))
-    link = ParentLink.measure(named, missing, key)
+    link, missing = _missing_keys(named, parents, key)
     return link.join(named, missing, "left_anti"), link.join(named, missing, "left_semi")
 
 

@@ -17,6 +17,12 @@ LINES_PER_PART = 100_000
 FILLER_HEADER = "header"
 # With this line end, a line that itself ends in a carriage return is read back unchanged.
 LINE_END = "\r\n"
+# On a mounted folder, Hadoop would put a checksum file beside each file, which doubles the cost of
+# many small ones. Delivered files have none either. Other file systems ignore these options.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def newest_delivery(archived: DataFrame) -> DataFrame:
@@ -33,7 +39,10 @@ def restore_landing(
     wanted = newest_delivery if newest_only else lambda archived: archived
     if csv_feeds := [feed for feed in feeds if feed in CSV_FEEDS]:
         archive = dataset.csv_lines()
-        lines = union_all(wanted(archive.where(f"feed = '{feed.name}'")) for feed in csv_feeds)
+        if newest_only:
+            lines = union_all(wanted(archive.where(f"feed = '{feed.name}'")) for feed in csv_feeds)
+        else:
+            lines = archive.where(F.col("feed").isin([feed.name for feed in csv_feeds]))
         restore_csv_files(lines, landing)
     if ENDORSEMENTS in feeds:
         restore_json_files(wanted(dataset.json_files()), landing)
@@ -78,4 +87,5 @@ def _write_bodies(files: DataFrame, landing: str) -> None:
     """Write each ``body`` as a file of its own, in the folders that the other columns name."""
     folders = [column for column in files.columns if column != "body"]
     writer = files.withColumn("delivered_at", stamp("delivered_at")).write.mode("append")
-    writer.partitionBy(*folders).option("maxRecordsPerFile", 1).text(landing, lineSep=LINE_END)
+    writer = writer.partitionBy(*folders).options(maxRecordsPerFile=1, **NO_CHECKSUM_FILES)
+    writer.text(landing, lineSep=LINE_END)
