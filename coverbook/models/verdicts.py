@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from itertools import accumulate
+from functools import cache
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from coverbook.analyses.what_if import IMPLIED_SIGN
 from coverbook.feeds import FACT_FEEDS, POLICIES
+from coverbook.functions import computed_once
 from coverbook.functions.money import money_sum
 from coverbook.functions.periods import wall_clock
 from coverbook.operators.joins import ParentLink, look_up, mark_parents
@@ -47,7 +48,8 @@ FACT_LABELS = {
     "endorsement_type": "endorsement_type",
     "sign": "sign(amount)",
     "sign_for_type": f"sign(amount * {IMPLIED_SIGN})",
-    "is_round": "amount % 100 = 0",
+    # In whole cents, as the remainder of a decimal is very slow.
+    "is_round": "bigint(amount * 100) % 10000 = 0",
     "same_policy": "first.policy_id = policy_id",
     "same_date": "first.fact_date = fact_date",
 }
@@ -61,19 +63,37 @@ TRAITS = (*LABELS, *(test for tests in STEP_TESTS.values() for test in tests))
 FEED_NAMES = [feed.name for feed in FACT_FEEDS]
 
 
-def _words(traits: Sequence[str]) -> Column:
-    """A fact's traits as words. Each names the feed, as the desk weighs the feeds differently."""
-    values = {t: f"string({t})" if t in LABELS else f"if({t}, 'true', NULL)" for t in traits}
-    words = (f"concat(feed, '{TRAITS.index(trait)}=', {value})" for trait, value in values.items())
-    return F.expr(f"array_compact(array({', '.join(words)})) AS traits")
-
-
 def _by_feed(values: Sequence[object]) -> str:
     """SQL that picks the value of the row's feed."""
     cases = (f"WHEN '{name}' THEN {value}" for name, value in zip(FEED_NAMES, values))
     return f"CASE feed {' '.join(cases)} END"
 
 
+def _label_words(labels: Sequence[str]) -> Column:
+    """A fact's labels as words. Each names the feed, as the desk weighs the feeds differently."""
+    words = (f"concat(feed, '{TRAITS.index(label)}=', string({label}))" for label in labels)
+    return F.expr(f"array_compact(array({', '.join(words)}))")
+
+
+def _by_steps(tests: Sequence[str], value: Callable[[list[str]], str]) -> Column:
+    """The SQL ``value`` of the words of the steps that a measure passes, worked out in advance."""
+    words = ([f"{name}{TRAITS.index(test)}=true" for test in tests] for name in FEED_NAMES)
+    values = (", ".join(value(own[:passed]) for passed in range(len(own) + 1)) for own in words)
+    cases = [f"WHEN {test} THEN {passed}" for passed, test in enumerate(tests, start=1)]
+    table = f"get(array({', '.join(f'array({own})' for own in values)}), feed_number)"
+    return F.expr(f"get({table}, CASE {' '.join(cases[::-1])} ELSE 0 END)")
+
+
+def _traits() -> Column:
+    """All of a fact's traits as words."""
+
+    def listed(words: list[str]) -> str:
+        return f"CAST(array({', '.join(map(repr, words))}) AS array<string>)"
+
+    steps = (_by_steps(tests, listed) for tests in STEP_TESTS.values())
+    return F.concat(_label_words(LABELS), *steps).alias("traits")
+
+
 def _identified_facts(book: HistoryBook, policies: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each identified fact with its labels, its past and its ``reviews``, from one aggregation."""
     versions = book.stored_facts().where(has_valid_amount() & F.isnotnull("record_id"))
@@ -112,12 +132,15 @@ def _with_measures(facts: DataFrame) -> DataFrame:
     """Add the stepped measures to facts that are joined to their accounts."""
     peers = {c: F.expr(_by_feed([f"{n}_{c}" for n in FEED_NAMES])) for c in ("facts", "volume")}
     measures = dict(zip(STEP_TESTS, map(F.expr, STEPPED_MEASURES)))
-    return facts.withColumns({**peers, "paid": F.col("payments_volume")}).withColumns(measures)
+    facts = facts.withColumns({**peers, "paid": F.col("payments_volume")})
+    # The generator also divides the generated method, which is too large for the JVM to compile.
+    feed_number = computed_once(F.expr(_by_feed(range(len(FEED_NAMES)))))
+    return facts.withColumns(measures).withColumn("feed_number", feed_number)
 
 
 def _label_effects(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """What each combination of a feed and labels in ``rows`` adds to the log odds."""
-    described = rows.distinct().select("*", _words(rows.drop("feed").columns))
+    described = rows.distinct().withColumn("traits", _label_words(rows.drop("feed").columns))
     effect = vector_to_array("rawPrediction")[1] - model.stages[-1].intercept
     return model.transform(described).select(*rows.columns, effect.alias(name))
 
@@ -125,14 +148,13 @@ def _label_effects(model: PipelineModel, rows: DataFrame, name: str) -> DataFram
 def _step_effects(model: PipelineModel) -> Column:
     """The intercept, plus what the steps that a fact's measures pass add to the log odds."""
     features, regression = model.stages
-    weights, total = regression.coefficients.toArray().tolist(), F.lit(regression.intercept)
-    feed = F.expr(_by_feed(range(len(FEED_NAMES))))
-    for tests in STEP_TESTS.values():
-        words = ([f"{name}{TRAITS.index(test)}=true" for test in tests] for name in FEED_NAMES)
-        sums = [[0.0, *accumulate(weights[features.indexOf(w)] for w in own)] for own in words]
-        cases = [f"WHEN {test} THEN {passed}" for passed, test in enumerate(tests, start=1)]
-        total += F.get(F.get(F.lit(sums), feed), F.expr(f"CASE {' '.join(cases[::-1])} ELSE 0 END"))
-    return total
+    weights, index_of = regression.coefficients.toArray(), cache(features.indexOf)
+
+    def effect(words: list[str]) -> str:
+        return f"{sum(weights[index_of(word)] for word in words)}D"
+
+    effects = (_by_steps(tests, effect) for tests in STEP_TESTS.values())
+    return sum(effects, F.lit(regression.intercept))
 
 
 def score_facts(book: HistoryBook, reviews: DataFrame, learn_before: datetime) -> DataFrame:
@@ -160,7 +182,7 @@ def score_facts(book: HistoryBook, reviews: DataFrame, learn_before: datetime) -
     if guilty in (0, count):
         return facts.select(*shown, F.lit((guilty + 1) / (count + 2)).alias("score"))
     examples = _with_measures(link.join(facts.where("learnt"), accounts))
-    examples = stage(examples.select(_words(TRAITS), F.expr("double(illegitimate) AS label")))
+    examples = stage(examples.select(_traits(), F.expr("double(illegitimate) AS label")))
     features = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
         regParam=PRIOR_PRECISION / count, standardization=False, tol=1e-4
